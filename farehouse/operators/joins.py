@@ -1,0 +1,44 @@
+"""Combining frames: unions, and joins to frames that are usually, but not provably, small."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
+
+from farehouse.functions.text import quoted
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_BYTES_PER_FIELD = 16
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a frame, and mark it for broadcast only if it fits ``max_bytes``.
+
+    A larger frame is returned as it is: the join then shuffles, and adaptive execution splits
+    its hot keys. Measuring runs the frame once, so pass one that is stored or cheap.
+    """
+    row_bytes = " + ".join(map(_field_bytes, df.schema))
+    size = df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(df) if size <= max_bytes else df
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames with the same columns."""
+    return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame with the given nullable columns, which the optimizer knows to be empty."""
+    return spark.range(1).limit(0).drop("id").to(schema)
+
+
+def _field_bytes(field: StructField) -> str:
+    kind = field.dataType
+    if isinstance(kind, AtomicType) and not isinstance(kind, StringType | BinaryType):
+        return f"{_BYTES_PER_FIELD}L"
+    return f"{_BYTES_PER_FIELD}L + coalesce(octet_length(string({quoted(field.name)})), 0)"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from farehouse.cleaning.lookups import PAYMENT, TRIP_TYPE, ZONE, Lookup
 from farehouse.functions.months import PERIOD
 from farehouse.operators.aggregate import summarize
-from farehouse.operators.joins import union_all
+from farehouse.operators.frames import union_all
 
 CODE_COLUMNS = {
     "pulocationid": ZONE,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from farehouse.cleaning.lookups import Lookup
 from farehouse.cleaning.trips import RAW_CONTENT
 from farehouse.operators.constraints import key_violations
-from farehouse.operators.joins import union_all
+from farehouse.operators.frames import union_all
 from farehouse.schemas import FILE_MONTH
 
 

@@ -1,11 +1,16 @@
-"""Do the amounts add up?"""
+"""Do the amounts add up, and how much of them reaches the reports?"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.functions.numbers import cents, is_finite
+from farehouse.cleaning.lookups import ZONE
+from farehouse.cleaning.refine import FENCED_MEASURES, distinct_trips, measured_trips
+from farehouse.cleaning.trips import RAW_RIDE
+from farehouse.functions.numbers import cents, finite_sum, is_finite
 from farehouse.operators.aggregate import summarize
+from farehouse.operators.outliers import fit_fences, within
 
 CHARGES = (
     "fare_amount",
@@ -24,10 +29,10 @@ def total_gaps(raw: DataFrame) -> DataFrame:
 
     A missing charge counts as 0. The gap is null without a total, or with a corrupt amount.
     """
-    charges = [f"{cents(f'coalesce({charge}, 0D)')} AS {charge}" for charge in CHARGES]
-    in_cents = raw.selectExpr("vendorid", f"{cents('total_amount')} AS total", *charges)
-    gap = f"total - ({' + '.join(CHARGES)}) AS gap_cents"
-    return summarize(in_cents, ["vendorid", gap], row_count="count(*)")
+    signed = ", ".join(["total_amount", *[f"-coalesce({charge}, 0D)" for charge in CHARGES]])
+    gap = f"aggregate(array({signed}), 0L, (gap, amount) -> gap + {cents('amount')}) AS gap_cents"
+    gaps = raw.selectExpr("vendorid", gap)
+    return summarize(gaps, gaps.columns, row_count="count(*)")
 
 
 def fare_reversals(raw: DataFrame) -> DataFrame:
@@ -36,11 +41,28 @@ def fare_reversals(raw: DataFrame) -> DataFrame:
     Validation drops a reversal but keeps its charge, so ``matched`` charges overstate revenue.
     The rows of a group are interchangeable, so they are counted and never paired up.
     """
-    trip = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "pulocationid", "dolocationid"]
     groups = summarize(
-        raw.dropna(subset=trip).where(f"total_amount != 0 AND {is_finite('total_amount')}"),
-        [*trip, "abs(total_amount) AS amount"],
+        raw.dropna(subset=RAW_RIDE).where(f"total_amount != 0 AND {is_finite('total_amount')}"),
+        [*RAW_RIDE, "abs(total_amount) AS amount"],
         reversals="count_if(total_amount < 0)",
         charges="count_if(total_amount > 0)",
     )
     return groups.where("reversals > 0").selectExpr("*", "least(reversals, charges) AS matched")
+
+
+def cleaning_losses(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each pickup borough's valid trips and revenue by their ``fate`` in the outlier chain.
+
+    The fences are city-wide, so they take most from boroughs with long rides, and a ranking by
+    revenue understates those. ``fate`` is ``kept`` or the first measure that is an outlier.
+    Repeats count once.
+    """
+    fences = fit_fences(measured_trips(raw), FENCED_MEASURES)
+    failures = [F.when(~within([fence]).eqNullSafe(True), fence.column) for fence in fences]
+    trips = distinct_trips(raw, fences=[]).withColumn("fate", F.coalesce(*failures, F.lit("kept")))
+    totals = {"trips": "count(*)", "total_revenue": finite_sum("total_amount")}
+    by_zone = summarize(trips, ["pickup_zone_id AS zone_id", "fate"], **totals)
+    labelled = by_zone.join(ZONE.first_listed(ZONE.standardize(zones)), "zone_id", "left")
+    boroughs = summarize(labelled, ["borough", "fate"], **{name: f"sum({name})" for name in totals})
+    share = "try_divide(total_revenue, sum(total_revenue) OVER (PARTITION BY borough))"
+    return boroughs.selectExpr("*", f"{share} AS revenue_share")

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.audits import codes, deliveries, keys, money, repeats
-from farehouse.cleaning.lookups import LOOKUPS, ZONE, Lookup
-from farehouse.sources.datasets import read_lookup, read_table, read_trips
+from farehouse.audits import codes, deliveries, integrity, keys, money, repeats
+from farehouse.cleaning.lookups import ZONE
+from farehouse.plans.lake import Lake
+from farehouse.plans.load import load_batch
+from farehouse.sources.datasets import read_lookup, read_lookups, read_table, read_trips
+from farehouse.sources.lineage import add_file_lineage
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each input table breaks the not-null and unique rules of its key."""
     control, trips = read_table(spark, data_dir, "load_control"), read_trips(spark, data_dir)
-    return keys.delivery_key_violations(control, trips, _lookups(spark, data_dir))
+    return keys.delivery_key_violations(control, trips, read_lookups(spark, data_dir))
 
 
 def load_funnel_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +66,29 @@ def match_fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes in the trips that no lookup lists, and that would get null keys in the fact."""
-    return codes.orphan_codes(read_trips(spark, data_dir), _lookups(spark, data_dir))
+    return codes.orphan_codes(read_trips(spark, data_dir), read_lookups(spark, data_dir))
 
 
 def stale_zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone attributes that insert-only loading has frozen, and how many trips that affects."""
-    zones = read_lookup(spark, data_dir, ZONE.name)
+    zones = read_lookup(spark, data_dir, ZONE)
     return codes.stale_zone_labels(read_trips(spark, data_dir), zones)
 
 
-def _lookups(spark: SparkSession, data_dir: str) -> dict[Lookup, DataFrame]:
-    return {lookup: read_lookup(spark, data_dir, lookup.name) for lookup in LOOKUPS}
+def cleaning_losses_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each borough's revenue the reports never see, and which step removes it."""
+    zones = read_lookup(spark, data_dir, ZONE)
+    return money.cleaning_losses(read_trips(spark, data_dir), zones)
+
+
+def corrected_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that a reissued file corrects, and that an insert-only load would count twice."""
+    reissued = read_table(spark, data_dir, "trip_reissues")
+    return repeats.corrected_rides(read_trips(spark, data_dir), reissued)
+
+
+def verify_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all trips into a scratch lake, and check its keys and its agreement with silver."""
+    lake = Lake.scratch(spark)
+    load_batch(lake, add_file_lineage(read_trips(spark, data_dir)), read_lookups(spark, data_dir))
+    return integrity.verify_lake(lake)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from farehouse.cleaning.trips import HASH, with_raw_trip_hash
+from farehouse.cleaning.rules import valid_trips
+from farehouse.cleaning.trips import HASH, RAW_CONTENT, RAW_RIDE, with_raw_trip_hash
 from farehouse.functions.months import PERIOD, in_months
+from farehouse.functions.numbers import finite_sum
 from farehouse.operators.aggregate import summarize
 from farehouse.operators.months import months_of
 from farehouse.schemas import FILE_MONTH
 
 
 def duplicate_trips(raw: DataFrame) -> DataFrame:
-    """One row per trip with several copies: how many, in how many files and from how many vendors."""
+    """One row per trip with several copies, and the files and vendors that they came from."""
     deliveries = summarize(with_raw_trip_hash(raw), [HASH, *FILE_MONTH, "vendorid"], n="count(*)")
     # Nearly all trips occur once. Dropping them first keeps the distinct counts cheap.
     counted = deliveries.selectExpr("*", f"sum(n) OVER (PARTITION BY {HASH}) AS all_copies")
@@ -43,3 +45,25 @@ def reissue_differences(published: DataFrame, reissued: DataFrame) -> DataFrame:
     )
     status = "CASE 0 WHEN old_copies THEN 'added' WHEN new_copies THEN 'withdrawn' ELSE 'recounted'"
     return copies.where("old_copies != new_copies").selectExpr("*", f"{status} END AS status")
+
+
+def corrected_rides(published: DataFrame, reissued: DataFrame) -> DataFrame:
+    """Rides, known by their times and zones, whose valid record a reissue swaps for another.
+
+    Silver keeps the old record and adds the new one, so ``withdrawn_revenue`` is counted on top
+    of ``corrected_revenue``. Copies of a record count once.
+    """
+    record = [*FILE_MONTH, *RAW_CONTENT]
+    old = valid_trips(published.where(in_months(months_of(reissued))))
+    new = valid_trips(reissued)
+    both = old.selectExpr(*record, "false AS is_new").union(new.selectExpr(*record, "true"))
+    records = summarize(both, record, added="every(is_new)", withdrawn="NOT any(is_new)")
+    rides = summarize(
+        records.where("added OR withdrawn"),
+        [*FILE_MONTH, *RAW_RIDE],
+        withdrawn_records="count_if(withdrawn)",
+        corrected_records="count_if(added)",
+        withdrawn_revenue=finite_sum("if(withdrawn, total_amount, 0D)"),
+        corrected_revenue=finite_sum("if(added, total_amount, 0D)"),
+    )
+    return rides.where("withdrawn_records > 0 AND corrected_records > 0")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.times import as_instant, seconds_between
+from farehouse.functions.times import as_instant, as_wall_clock, seconds_between
+from farehouse.operators.columns import derive
 
 CITY_TIME_ZONE = "America/Toronto"
 
+_DAY_MICROS = 24 * 3600 * 10**6
+
 
 def with_utc_times(raw: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
     """Add ``pickup_utc``, ``dropoff_utc`` and the ``elapsed_seconds`` between them.
@@ -16,19 +19,17 @@ def with_utc_times(raw: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame
     A time that the clocks skipped moves forward by the gap. A time that occurred twice is taken
     as the earlier one, unless that would put a drop-off before its pickup.
     """
-    local, utc = F.lit(time_zone), F.lit("UTC")
-
-    def to_utc(wall_time: Column) -> Column:
-        return F.convert_timezone(local, utc, wall_time)
-
-    pickup = to_utc(F.col("lpep_pickup_datetime"))
-    dropoff = F.col("lpep_dropoff_datetime")
+    pickup = F.to_utc_timestamp(F.expr(as_instant("lpep_pickup_datetime")), time_zone)
+    shown = F.expr(as_instant("lpep_dropoff_datetime"))
+    first = F.to_utc_timestamp(shown, time_zone)
     # The second reading of a repeated time uses the offset that is in force a day later.
-    day = F.expr("INTERVAL 24 HOURS")
-    first, second = to_utc(dropoff), to_utc(dropoff + day) - day
-    takes_second = (first < pickup) & (F.convert_timezone(utc, local, second) == dropoff)
-    converted = raw.withColumns(
-        {"pickup_utc": pickup, "dropoff_utc": F.when(takes_second, second).otherwise(first)}
-    )
-    elapsed = seconds_between(as_instant("pickup_utc"), as_instant("dropoff_utc"))
-    return converted.selectExpr("*", f"{elapsed} AS elapsed_seconds")
+    day_later = F.to_utc_timestamp(F.timestamp_micros(F.unix_micros(shown) + _DAY_MICROS), time_zone)
+    second = F.timestamp_micros(F.unix_micros(day_later) - _DAY_MICROS)
+    takes_second = (first < pickup) & (F.from_utc_timestamp(second, time_zone) == shown)
+    dropoff = F.when(takes_second, second).otherwise(first)
+    readings = {
+        "pickup_utc": as_wall_clock("pickup_utc"),
+        "dropoff_utc": as_wall_clock("dropoff_utc"),
+        "elapsed_seconds": seconds_between("pickup_utc", "dropoff_utc"),
+    }
+    return derive(raw.withColumns({"pickup_utc": pickup, "dropoff_utc": dropoff}), readings)

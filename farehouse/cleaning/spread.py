@@ -12,7 +12,7 @@ from farehouse.cleaning.rules import valid_trips
 from farehouse.cleaning.trips import ROUTE, standardize_trips
 from farehouse.functions.numbers import is_finite
 from farehouse.operators.aggregate import summarize
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.outliers import approximate_fences_by, fences_by
 from farehouse.operators.quantiles import value_counts
 from farehouse.schemas import FILE_MONTH
@@ -22,7 +22,7 @@ from farehouse.sources.scratch import materialize
 def monthly_fences(raw: DataFrame) -> DataFrame:
     """Exact quartiles, fences and the number of outliers of each measure in each monthly file."""
     by = [*FILE_MONTH, "measure"]
-    counts = value_counts(_finite_measures(raw, FILE_MONTH), "value", by)
+    counts = value_counts(_finite_measures(raw), "value", by)
     fences = fences_by(counts, "value", by)
     outliers = "sum(if(value < lower_fence OR value > upper_fence, copies, 0))"
     return summarize(counts.join(fences, by), fences.columns, outliers=outliers)
@@ -30,7 +30,7 @@ def monthly_fences(raw: DataFrame) -> DataFrame:
 
 def approximate_fences(raw: DataFrame, relative_error: float = USUAL_RANK_ERROR) -> DataFrame:
     """Approximate quartiles and fences of each measure over the whole batch, from one pass."""
-    return approximate_fences_by(_finite_measures(raw, ()), "value", ["measure"], relative_error)
+    return approximate_fences_by(_finite_measures(raw), "value", ["measure"], relative_error)
 
 
 def route_seconds(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +47,8 @@ def route_outliers(raw: DataFrame) -> DataFrame:
     return trips.join(limits, list(ROUTE)).where("seconds < lower_fence OR seconds > upper_fence")
 
 
-def _finite_measures(raw: DataFrame, ids: Sequence[str]) -> DataFrame:
+def _finite_measures(raw: DataFrame) -> DataFrame:
     """One row per valid trip and ``measure``; no measure is affected by another's outliers."""
-    values = measured_trips(raw).unpivot(list(ids), list(FENCED_MEASURES), "measure", "value")
-    return values.where(is_finite("value"))
+    named = ", ".join(f"'{measure}', {measure}" for measure in FENCED_MEASURES)
+    each = f"stack({len(FENCED_MEASURES)}, {named}) AS (measure, value)"
+    return measured_trips(raw).selectExpr(*FILE_MONTH, each).where(is_finite("value"))

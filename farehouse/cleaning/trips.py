@@ -32,6 +32,9 @@ RAW_CONTENT = tuple(raw for raw, _, _ in _CONTENT)
 CONTENT = tuple(name for _, name, _ in _CONTENT)
 ROUTE = ("pickup_zone_id", "dropoff_zone_id")
 
+# Both times and both zones: what a reversal or a correction has in common with its original.
+RAW_RIDE = RAW_CONTENT[:4]
+
 KEYED_TRIP = columns(
     **{HASH: STRING}, **{name: kind for _, name, kind in _CONTENT}, year=INT, month=INT
 )

@@ -9,7 +9,7 @@ from farehouse.functions.numbers import finite
 from farehouse.models.duration import DurationModel
 from farehouse.models.tariff import fit_tariffs
 from farehouse.operators.columns import derive
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.quantiles import MEDIAN, quantiles_by, value_counts
 from farehouse.schemas import FILE_MONTH
 from farehouse.session import run_together

@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType
 
 from farehouse.operators.aggregate import summarize
 from farehouse.operators.clustering import cluster_histograms
+from farehouse.operators.frames import no_rows
 from farehouse.operators.months import months_of
+from farehouse.schemas import BIGINT, DOUBLE, INT, columns
 from farehouse.sources.scratch import materialize
 
 # A zone's week is estimated as if this many pickups with the city's week had been seen as well.
@@ -51,8 +54,10 @@ def forecast_newest_month(raw: DataFrame) -> DataFrame:
     The forecast is the zone's mean for that weekday over all earlier months, days without trips
     included. The fewer pickups a zone has, the more its week is taken to be like the city's.
     """
-    starts = [date(y, m, 1) for y, m in months_of(raw) if 1 <= m <= 12 and 1 <= y <= 9999]
-    starts = starts or [date.min]
+    starts = [date(y, m, 1) for y, m in months_of(raw) if 1 <= m <= 12 and 1000 <= y <= 9999]
+    if not starts:
+        schema = columns(pulocationid=INT, pickup_date=DateType(), pickups=BIGINT, forecast=DOUBLE)
+        return no_rows(raw.sparkSession, schema)
     day = "date(lpep_pickup_datetime) AS pickup_date"
     daily = materialize(summarize(_pickups(raw), ["pulocationid", day], pickups="count(*)"))
     arguments = {"first_day": starts[0], "test_start": starts[-1], "prior": _PRIOR_PICKUPS}

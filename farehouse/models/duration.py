@@ -17,7 +17,7 @@ from farehouse.cleaning.trips import HASH, ROUTE
 from farehouse.functions.months import in_months
 from farehouse.functions.times import as_wall_clock
 from farehouse.operators.aggregate import summarize
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.months import months_of
 from farehouse.schemas import FILE_MONTH
 from farehouse.sources.scratch import materialize

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.months import in_months
 from farehouse.operators.aggregate import summarize
 from farehouse.operators.columns import derive
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.months import months_of
 from farehouse.sources.scratch import materialize
 

@@ -28,9 +28,10 @@ def running_totals(
     of ``order``: rows are summed within their band, and only one total per band meets the rest
     of its group. ``df`` has one row per group and value of ``order``, without nulls in either.
     """
-    value = f"double({quoted(order)})"
-    band = f"signum({value}) * floor(log1p(least(abs({value}), 1e308)) * {_BANDS_PER_LOG_UNIT})"
-    banded = df.selectExpr("*", f"{band} AS _band")
+    value = f"greatest(least(double({quoted(order)}), 1e308), -1e308)"
+    band = f"signum({value}) * log1p(abs({value})) * {_BANDS_PER_LOG_UNIT}"
+    # A nullable join key would add a filter to one side, and the two would not share their scan.
+    banded = df.selectExpr("*", f"coalesce(bigint({band}), 0) AS _band")
 
     group = Window.partitionBy(*by).orderBy("_band")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType
 
 from farehouse.functions.text import quoted
 from farehouse.operators.aggregate import summarize
+from farehouse.operators.frames import regroup
 
 # The most copies of a row that are produced in one place.
 COPIES_PER_CHUNK = 10_000
@@ -47,15 +48,15 @@ def count_copies(df: DataFrame, count_as: str, weight: str | None = None) -> Dat
     return counted.selectExpr(*values, quoted(count_as))
 
 
-def repeat_rows(df: DataFrame, count: str) -> DataFrame:
+def repeat_rows(df: DataFrame, count: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Each row as often as its ``count`` column says; the inverse of ``count_copies``.
 
-    Ordinary rows are repeated where they are. A row with very many copies is first cut into
-    chunks that are spread over the cluster.
+    A row with very many copies is first cut into chunks that are spread over the cluster. The
+    result is ready to be written by ``partition_by``: regrouping it would gather the copies again.
     """
     columns = [quoted(column) for column in df.columns if column != count]
     n, chunk = quoted(count), COPIES_PER_CHUNK
-    few = df.where(f"{n} > 0 AND {n} <= {chunk}")
+    few = regroup(df.where(f"{n} > 0 AND {n} <= {chunk}"), partition_by)
     many = (
         df.where(f"{n} > {chunk}")
         .selectExpr("*", f"explode(sequence(0L, {n} - 1, {chunk})) AS _done")
@@ -64,3 +65,9 @@ def repeat_rows(df: DataFrame, count: str) -> DataFrame:
     )
     repeated = f"explode(array_repeat(true, int({n}))) AS _copy"
     return few.unionByName(many).selectExpr(*columns, repeated).drop("_copy")
+
+
+def subtract_copies(df: DataFrame, other: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``df.exceptAll(other)``, without making all copies of a row in one task."""
+    signed = df.selectExpr("*", "1L AS _sign").unionByName(other.selectExpr("*", "-1L AS _sign"))
+    return repeat_rows(count_copies(signed, "_copies", weight="_sign"), "_copies", partition_by)

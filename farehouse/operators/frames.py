@@ -1,8 +1,8 @@
-"""Combining frames: unions, and joins to frames that are usually, but not provably, small."""
+"""Combining frames and placing their rows: broadcasts, unions and regrouping for a write."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def regroup(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together before a write, so that it makes few, large files.
+
+    Unlike ``repartition``, this splits a large partition over as many tasks as its size calls for.
+    """
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame with the given nullable columns, which the optimizer knows to be empty."""
     return spark.range(1).limit(0).drop("id").to(schema)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.text import quoted
 from farehouse.operators.copies import count_copies, repeat_rows
+from farehouse.operators.frames import regroup
 from farehouse.operators.keys import assign_surrogate_keys
 from farehouse.sources.scratch import materialized
 from farehouse.sources.table import Table
@@ -42,7 +43,7 @@ def insert_new(table: Table, source: DataFrame, batch: str | None = None) -> Non
     if has_history:
         stored_keys = match_candidates(table, source).select(*key).distinct()
         rows = rows.join(stored_keys, key, "left_anti")
-    table.append(repeat_rows(rows, "_copies"))
+    table.append(repeat_rows(rows, "_copies", table.spec.partition_by))
 
 
 def upsert(table: Table, source: DataFrame, update_if: str = "true") -> None:
@@ -54,7 +55,7 @@ def upsert(table: Table, source: DataFrame, update_if: str = "true") -> None:
     """
     table.recover()
     if not table.has_files():
-        table.append(_with_new_keys(table, source))
+        _insert(table, source)
         return
 
     with materialized(_find_changes(table, source, update_if)) as changes:
@@ -64,14 +65,14 @@ def upsert(table: Table, source: DataFrame, update_if: str = "true") -> None:
         if updated:
             _rewrite(table, changes.where("_matched"), updated)
         if not all(move["_matched"] for move in moves):
-            table.append(_with_new_keys(table, changes.where("NOT _matched")))
+            _insert(table, changes.where("NOT _matched"))
 
 
 def insert_missing(table: Table, source: DataFrame) -> None:
     """The inserts of ``upsert`` alone: new keys are appended, and numbered if the table asks."""
     table.recover()
     unknown = source.join(match_candidates(table, source), list(table.spec.key), "left_anti")
-    table.append(_with_new_keys(table, unknown))
+    _insert(table, unknown)
 
 
 def match_candidates(table: Table, source: DataFrame) -> DataFrame:
@@ -158,14 +159,13 @@ def _rewrite(table: Table, updates: DataFrame, partitions: set[tuple[int, ...]])
     untouched = stored.alias("old").join(updates.alias("new"), F.expr(same_key), "left_anti")
     rows = untouched.unionByName(updates.to(spec.schema))
     if spec.partition_by:
-        table.replace_partitions(rows, also=partitions)
+        table.replace_partitions(regroup(rows, spec.partition_by), also=partitions)
     else:
         table.replace(rows)
 
 
-def _with_new_keys(table: Table, rows: DataFrame) -> DataFrame:
-    spec = table.spec
-    rows = rows.selectExpr(*_source_columns(table))
-    if spec.surrogate is None:
-        return rows
-    return assign_surrogate_keys(rows, spec.key, spec.surrogate, highest_surrogate_key(table))
+def _insert(table: Table, rows: DataFrame) -> None:
+    spec, rows = table.spec, rows.selectExpr(*_source_columns(table))
+    if spec.surrogate:
+        rows = assign_surrogate_keys(rows, spec.key, spec.surrogate, highest_surrogate_key(table))
+    table.append(regroup(rows, spec.partition_by))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.numbers import is_finite
 from farehouse.functions.text import quoted
 from farehouse.operators.aggregate import summarize
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.quantiles import (
     QUARTILES,
     approximate_quantiles,

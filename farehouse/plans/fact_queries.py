@@ -6,19 +6,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.cleaning.lookups import LOOKUPS, ZONE
+from farehouse.cleaning.lookups import ZONE
 from farehouse.cleaning.refine import distinct_trips, refined_batches
 from farehouse.cleaning.trips import HASH, earliest_copy, with_raw_trip_hash
 from farehouse.functions.months import in_months
-from farehouse.operators.joins import union_all
+from farehouse.operators.frames import regroup, union_all
 from farehouse.operators.merge import insert_missing, upsert
 from farehouse.operators.months import months_of
 from farehouse.plans import gold, silver
 from farehouse.plans.lake import FACT_TRIPS, Lake
+from farehouse.plans.load import load_batch
 from farehouse.plans.star import DROPOFF, PICKUP, ROLES, Role, keyed_by_code
 from farehouse.schemas import BIGINT, FILE_MONTH, INT, STRING, columns
 from farehouse.session import run_together
-from farehouse.sources.datasets import read_lookup, read_table, read_trips
+from farehouse.sources.datasets import read_lookup, read_lookups, read_table, read_trips
 from farehouse.sources.lineage import add_file_lineage
 from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table, TableSpec, store
@@ -31,11 +32,8 @@ _TRIP_KEYS = TableSpec(
 def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after merging all of silver twice, with the codes that its keys lead back to."""
     lake = Lake.scratch(spark)
-    lookups = {lookup: read_lookup(spark, data_dir, lookup.name) for lookup in LOOKUPS}
-    seed = partial(gold.seed_dimensions, lake, lookups)
-    run_together(spark, [partial(_load_silver, lake, data_dir), seed])
-    for _ in range(2):
-        gold.load_fact(lake, lake.table("silver", "trip").read())
+    load_batch(lake, add_file_lineage(read_trips(spark, data_dir)), read_lookups(spark, data_dir))
+    gold.load_fact(lake, lake.table("silver", "trip").read())
     keys = ["trip_id", "trip_sk", *[role.key for role in ROLES]]
     codes = ["pickup_zone_id", "dropoff_zone_id", "trip_type_id", "payment_type_id"]
     facts = [name for name in FACT_TRIPS.schema.names if name not in keys]
@@ -88,7 +86,8 @@ def backfill_month_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         "average_speed",
         "extra_charge",
     )
-    return store(earliest_copy(survivors, ["trip_id"]).select(survivors.columns), FILE_MONTH)
+    history = earliest_copy(survivors, ["trip_id"]).select(survivors.columns)
+    return store(regroup(history, FILE_MONTH), FILE_MONTH)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +109,13 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone keys that the oldest lookup edition leaves null, and whether later ones repair them."""
-    lake, zones = Lake.scratch(spark), read_lookup(spark, data_dir, ZONE.name)
+    lake, zones = Lake.scratch(spark), read_lookup(spark, data_dir, ZONE)
     is_oldest = zones["edition"] == zones.selectExpr("min(edition)").first()[0]
     refresh = partial(gold.refresh_dimension, lake, ZONE)
-    load_silver = partial(_load_silver, lake, data_dir)
-    run_together(spark, [load_silver, partial(refresh, zones.where(is_oldest))])
-    gold.load_fact(lake, lake.table("silver", "trip").read())
+    trips = lake.table("silver", "trip")
+    refine = partial(silver.merge_trips, trips, add_file_lineage(read_trips(spark, data_dir)))
+    run_together(spark, [refine, partial(refresh, zones.where(is_oldest))])
+    gold.load_fact(lake, trips.read())
 
     incomplete = materialize(gold.trips_with_missing_keys(lake, [PICKUP, DROPOFF]))
     refresh(zones.where(~is_oldest))
@@ -135,8 +135,3 @@ def backfill_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return union_all([outcome("pickup", PICKUP), outcome("dropoff", DROPOFF)])
-
-
-def _load_silver(lake: Lake, data_dir: str) -> None:
-    bronze = add_file_lineage(read_trips(lake.spark, data_dir))
-    silver.merge_trips(lake.table("silver", "trip"), bronze)

@@ -9,14 +9,15 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.cleaning.lookups import LOOKUPS, PAYMENT, TRIP_TYPE, ZONE, Lookup
 from farehouse.cleaning.refine import REFINED_TRIP
-from farehouse.cleaning.trips import HASH
+from farehouse.cleaning.trips import HASH, earliest_copy
 from farehouse.functions.numbers import finite_sum
-from farehouse.operators.joins import union_all
+from farehouse.operators.frames import union_all
 from farehouse.plans.star import ROLES, Star
 from farehouse.schemas import (
     BIGINT,
@@ -150,6 +151,10 @@ class Lake:
         """The gold layer, ready for reports."""
         return Star(self.fact.read(), self.read_dimensions())
 
+    def trips(self) -> DataFrame:
+        """The fact's trips as silver has them, with natural codes in place of keys."""
+        return earliest_copy(self.table("silver", "trip").read().to(REFINED_TRIP))
+
     def declare(self) -> None:
         """Create the three namespaces and twelve tables, as far as the catalog lacks them."""
         for layer, tables in LAYERS.items():
@@ -158,7 +163,7 @@ class Lake:
             create = f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :folder"
             self.spark.sql(create, args={"folder": folder})
             declared_at = self.spark.catalog.getDatabase(namespace).locationUri
-            if declared_at != folder:
+            if folder not in (declared_at, unquote(declared_at)):
                 raise ValueError(f"{namespace} belongs to another lake, at {declared_at}.")
             for name in tables:
                 self.table(layer, name).declare()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.cleaning.lookups import LOOKUPS, PAYMENT, TRIP_TYPE, ZONE, Lookup
 from farehouse.operators.aggregate import summarize
-from farehouse.operators.joins import union_all
+from farehouse.operators.frames import union_all
 from farehouse.plans import gold, silver
 from farehouse.plans.lake import Lake
 from farehouse.schemas import BIGINT, INT, STRING, columns
@@ -63,7 +63,7 @@ def refresh_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     main_label = {PAYMENT: "payment_type", ZONE: "zone1", TRIP_TYPE: "trip_type"}
 
     def refresh(lookup: Lookup) -> DataFrame:
-        gold.refresh_dimension(lake, lookup, read_lookup(spark, data_dir, lookup.name))
+        gold.refresh_dimension(lake, lookup, read_lookup(spark, data_dir, lookup))
         names = {lookup.key: "id", main_label[lookup]: "label", lookup.surrogate: "sk"}
         rows = lake.dimension(lookup).read().withColumnsRenamed(names)
         return rows.selectExpr(f"'{lookup.table}' AS dimension", "*").to(_ANY_DIMENSION)
@@ -73,7 +73,7 @@ def refresh_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _refine(spark: SparkSession, data_dir: str, lookup: Lookup) -> DataFrame:
     table = Lake.scratch(spark).table("silver", lookup.table)
-    for _, edition in silver.each_batch(read_lookup(spark, data_dir, lookup.name), "edition"):
+    for _, edition in silver.each_batch(read_lookup(spark, data_dir, lookup), "edition"):
         silver.merge_lookup(table, lookup, edition)
     return table.read().select(lookup.key, *lookup.labels, "edition")
 
@@ -81,7 +81,7 @@ def _refine(spark: SparkSession, data_dir: str, lookup: Lookup) -> DataFrame:
 def _upsert(spark: SparkSession, data_dir: str, lookup: Lookup) -> DataFrame:
     """The dimension, and as ``first_sk`` the key that each code had when it was first stored."""
     dimension, states = Lake.scratch(spark).dimension(lookup), []
-    for number, edition in silver.each_batch(read_lookup(spark, data_dir, lookup.name), "edition"):
+    for number, edition in silver.each_batch(read_lookup(spark, data_dir, lookup), "edition"):
         gold.upsert_dimension(dimension, lookup, lookup.standardize(edition))
         keys = dimension.read().selectExpr(lookup.key, lookup.surrogate, f"{number} AS edition")
         states.append(materialize(keys))

@@ -33,8 +33,12 @@ def merge_trips(silver: Table, bronze: DataFrame, relative_error: float = 0.0) -
 
 
 def merge_lookup(silver: Table, lookup: Lookup, bronze: DataFrame) -> None:
-    """Insert the rows of one edition whose code silver lacks. A changed label is not taken."""
-    insert_new(silver, stamp_modified(lookup.standardize(bronze)))
+    """Insert the rows of one edition whose code silver lacks. A changed label is not taken.
+
+    An unreadable code matches nothing, so on a rerun such a line is recognized by its position.
+    """
+    unseen = bronze.join(silver.read(), ["edition", "file_name", "line_no"], "left_anti")
+    insert_new(silver, stamp_modified(lookup.standardize(unseen)))
 
 
 def merge_latest_version(silver: Table, feed: DataFrame) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from farehouse.cleaning.lookups import PAYMENT, TRIP_TYPE, ZONE, Lookup
 from farehouse.cleaning.refine import distinct_trips
 from farehouse.cleaning.trips import HASH
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.frames import broadcast_if_small
 from farehouse.session import run_together
 
 

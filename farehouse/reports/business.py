@@ -7,7 +7,7 @@ every report adds up to the fact. Revenue skips NaN and infinite amounts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -161,6 +161,23 @@ def trip_details(star: Star) -> DataFrame:
     return trips
 
 
+REPORTS: dict[str, Callable[[Star], DataFrame]] = {
+    report.__name__: report
+    for report in (
+        trips_by_payment,
+        fare_by_payment,
+        revenue_by_borough,
+        avg_distance_by_month,
+        borough_flow_matrix,
+        payment_share_by_month,
+        borough_revenue_trend,
+        top_routes_by_month,
+        dashboard_cube,
+        trip_details,
+    )
+}
+
+
 def _totals(star: Star, by: Sequence[str]) -> DataFrame:
     return summarize(star.fact, by, **_TOTALS)
 

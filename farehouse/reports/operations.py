@@ -6,6 +6,7 @@ zones that no lookup lists. Days and hours are those of the wall clock.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -87,6 +88,17 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     return days.where("peak_trips IS NOT NULL")
 
 
+REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    report.__name__: report
+    for report in (
+        weekday_hour_profile,
+        route_duration_percentiles,
+        rolling_zone_revenue,
+        peak_concurrent_trips,
+    )
+}
+
+
 def _fold(stretches: DataFrame, into: list[str]) -> DataFrame:
     """Combine consecutive stretches into longer ones. ``peak`` is null where nothing starts."""
     keys = [f"_key{i}" for i in range(len(into))]

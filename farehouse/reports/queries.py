@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.cleaning.lookups import LOOKUPS, PAYMENT, ZONE, Lookup
 from farehouse.cleaning.refine import distinct_trips
+from farehouse.operators.frames import regroup
 from farehouse.plans.star import Star
 from farehouse.reports import business, estimates, operations
 from farehouse.schemas import FILE_MONTH
@@ -60,7 +61,8 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_trip_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star as one flat table of labelled trips, and return it."""
-    return store(business.trip_details(_star(spark, data_dir, *LOOKUPS)), FILE_MONTH)
+    details = business.trip_details(_star(spark, data_dir, *LOOKUPS))
+    return store(regroup(details, FILE_MONTH), FILE_MONTH)
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +101,5 @@ def frequent_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, data_dir: str, *lookups: Lookup) -> Star:
-    editions = {lookup: read_lookup(spark, data_dir, lookup.name) for lookup in lookups}
+    editions = {lookup: read_lookup(spark, data_dir, lookup) for lookup in lookups}
     return Star.preview(read_trips(spark, data_dir), editions)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+_settings_lock = Lock()
+_earlier_values: dict[tuple[int, str], list[str]] = defaultdict(list)
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one that shows times in UTC and serves no web page."""
@@ -24,13 +29,18 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Give a session setting another value for the length of a block.
+
+    If blocks in several threads overlap, the original value returns when the last one ends.
+    """
+    with _settings_lock:
+        _earlier_values[id(spark), key].append(spark.conf.get(key))
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _settings_lock:
+            spark.conf.set(key, _earlier_values[id(spark), key].pop())
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

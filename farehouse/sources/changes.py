@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.text import quoted
 from farehouse.operators.aggregate import summarize
-from farehouse.operators.copies import count_copies, repeat_rows
+from farehouse.operators.copies import subtract_copies
+from farehouse.sources.table import Table
 
 # By how much a change alters the number of copies of its row; null for an unknown kind of change.
 SIGN = """CASE
@@ -65,7 +65,7 @@ def before_newest_version(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("commit_version") < newest_version(feed))
 
 
-def rebuild_table(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The table that the changes add up to, in any order: each row as often as it is left over."""
-    signed = feed.selectExpr(*map(quoted, columns), f"{SIGN} AS _sign").where("_sign IS NOT NULL")
-    return repeat_rows(count_copies(signed, "_copies", weight="_sign"), "_copies")
+def rebuild_table(feed: DataFrame, table: Table) -> None:
+    """Fill an empty table with what the changes add up to: each row as often as it is left over."""
+    added, removed = (feed.where(f"{SIGN} = {sign}").to(table.spec.schema) for sign in (1, -1))
+    table.append(subtract_copies(added, removed, table.spec.partition_by))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse import schemas
+from farehouse.cleaning.lookups import LOOKUPS, Lookup
 from farehouse.schemas import LOOKUP_POSITION, STRING, columns
 from farehouse.sources.streams import stream_parquet
 
@@ -37,8 +38,13 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{folder}/{{{name}.parquet}}", TABLES[name])
 
 
-def read_lookup(spark: SparkSession, folder: str, lookup_name: str) -> DataFrame:
+def read_lookup(spark: SparkSession, folder: str, lookup: Lookup) -> DataFrame:
     """All editions of a lookup, with the lineage that bronze rows carry."""
-    name = f"{lookup_name}_lookup"
+    name = f"{lookup.name}_lookup"
     lineage = {"file_name": F.lit(f"{folder}/{name}.parquet"), "created_on": F.current_timestamp()}
     return read_table(spark, folder, name).withColumns(lineage)
+
+
+def read_lookups(spark: SparkSession, folder: str) -> dict[Lookup, DataFrame]:
+    """All editions of all three lookups."""
+    return {lookup: read_lookup(spark, folder, lookup) for lookup in LOOKUPS}

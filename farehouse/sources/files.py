@@ -42,7 +42,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless it exists."""
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it was there already."""
     system, location = resolve(spark, path)
-    system.createNewFile(location)
+    return system.createNewFile(location)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.text import quoted
-from farehouse.operators.joins import no_rows
+from farehouse.operators.frames import no_rows
 from farehouse.schemas import FILE_MONTH, RAW_TRIP
 from farehouse.session import run_together
 from farehouse.sources import files

@@ -8,7 +8,7 @@ from farehouse.cleaning.trips import RAW_CONTENT
 from farehouse.schemas import FILE_MONTH, LOADED_TRIP, RAW_TRIP
 from farehouse.sources import changes
 from farehouse.sources.datasets import read_table, read_trips
-from farehouse.sources.table import Table, TableSpec, store
+from farehouse.sources.table import Table, TableSpec
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +38,6 @@ def read_projected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_table_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the bronze trip table as it stood before its newest version, from its feed alone."""
     feed = changes.before_newest_version(read_table(spark, data_dir, "trip_changes"))
-    return store(changes.rebuild_table(feed, LOADED_TRIP.names), FILE_MONTH)
+    table = Table.scratch(spark, TableSpec(LOADED_TRIP, FILE_MONTH))
+    changes.rebuild_table(feed, table)
+    return table.read()

@@ -10,9 +10,12 @@ from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from farehouse.sources import files
+
+Handler = Callable[[DataFrame], None]
+
 # By default Spark ignores files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
@@ -22,33 +25,34 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE).parquet(path)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a stream until it has caught up with its source."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def for_new_rows(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], None]) -> None:
+def for_new_rows(
+    stream: DataFrame, checkpoint: str, handle: Handler, redo: Handler | None = None
+) -> None:
     """Hand the rows that are new, or for an aggregate have changed, to ``handle``.
 
     Rows count as finished once ``handle`` has returned. If it fails, its error is raised and the
-    next call hands over the same rows again, so repeating it must be harmless.
+    next call hands over the same rows again: to ``redo``, or else to ``handle``, which must then
+    be harmless to repeat.
     """
     failures: list[Exception] = []
 
-    def on_batch(rows: DataFrame, _batch_id: int) -> None:
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
         try:
-            handle(rows)
+            if redo and not files.touch(stream.sparkSession, f"{checkpoint}/started/{batch_id}"):
+                redo(rows)
+            else:
+                handle(rows)
         except Exception as failure:
             failures.append(failure)
             raise
 
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        run_available(stream.writeStream.outputMode("update").foreachBatch(on_batch), checkpoint)
+        query.awaitTermination()
     except StreamingQueryException:
         if failures:
             raise failures[0] from None
         raise
+    finally:
+        query.stop()

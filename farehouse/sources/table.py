@@ -1,6 +1,7 @@
 """A Parquet folder with a declared schema, written through Spark's own writers.
 
-A table expects one writer at a time.
+A table expects one writer at a time. Writes don't shuffle: rows read from monthly files are already
+grouped by month. Rows that a join or an aggregate has scattered should pass ``regroup`` first.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from farehouse.operators.constraints import require_not_null
-from farehouse.operators.joins import no_rows
+from farehouse.operators.frames import no_rows
 from farehouse.schemas import columns
 from farehouse.session import setting
 from farehouse.sources import files
 from farehouse.sources.scratch import scratch_folder
-from farehouse.sources.streams import run_available, stream_parquet
+from farehouse.sources.streams import stream_parquet
 
 
 @dataclass(frozen=True)
@@ -99,14 +100,6 @@ class Table:
             self._writer(rows).mode("append").parquet(self.path)
         self._refresh_catalog()
 
-    def append_stream(self, stream: DataFrame, checkpoint: str) -> None:
-        """Add the stream's new rows exactly once. Such a table takes no other kind of write."""
-        if self.has_files() and not self._is_stream_sink():
-            raise ValueError(f"A stream would hide the rows that are already in {self.path}.")
-        writer = self._conform(stream).writeStream.format("parquet").option("path", self.path)
-        run_available(writer.partitionBy(*self.spec.partition_by), checkpoint)
-        self._refresh_catalog()
-
     def replace_partitions(self, rows: DataFrame, also: Iterable[tuple[int, ...]] = ()) -> None:
         """Replace each partition that occurs in ``rows`` as a whole, and no other.
 
@@ -162,12 +155,7 @@ class Table:
         return require_not_null(rows.to(self.spec.schema), self.spec.required)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self._is_stream_sink():
-            raise ValueError(f"Readers of {self.path} see only what its stream writes.")
         rows, partition_by = self._conform(rows), self.spec.partition_by
-        if partition_by:
-            # Unlike repartition, rebalance splits a large partition over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
         if self.spec.time_column:
             rows = rows.sortWithinPartitions(*partition_by, self.spec.time_column)
         return rows.write.partitionBy(*partition_by)
@@ -178,9 +166,6 @@ class Table:
             return nullcontext()
         return setting(self.spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
-    def _is_stream_sink(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/_spark_metadata")
-
     def _is_declared(self) -> bool:
         return self.name is not None and self.spark.catalog.tableExists(self.name)
 

@@ -18,10 +18,11 @@ WITH delivered AS (
                WHEN isnan(x) THEN 'NaN'
                WHEN isinf(x) THEN if(x > 0, 'Infinity', '-Infinity')
                WHEN x = 0 OR (abs(x) >= 0.001 AND abs(x) < 1e7) THEN x::VARCHAR
-               ELSE if(x < 0, '-', '')
-                   || regexp_replace(regexp_replace(
-                          trim(replace(split_part(abs(x)::VARCHAR, 'e', 1), '.', ''), '0'),
-                          '^(.)', '\1.'), '\.$', '.0')
+               ELSE if(printf('%.1e', x)::DOUBLE = x,
+                       split_part(printf('%.1e', x), 'e', 1),
+                       if(x < 0, '-', '') || regexp_replace(
+                           trim(replace(split_part(abs(x)::VARCHAR, 'e', 1), '.', ''), '0'),
+                           '^(.)', '\1.'))
                    || 'E' || split_part(printf('%.15e', x), 'e', 2)::INTEGER
            END) AS amounts
     FROM delivered

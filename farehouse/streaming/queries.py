@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.cleaning.lookups import LOOKUPS, ZONE
+from farehouse.cleaning.lookups import ZONE
 from farehouse.plans.gold import seed_dimensions
 from farehouse.plans.lake import Lake
 from farehouse.plans.star import Star
-from farehouse.sources.datasets import read_lookup, stream_table
+from farehouse.sources.datasets import read_lookup, read_lookups, stream_table
 from farehouse.sources.scratch import scratch_folder
 from farehouse.sources.table import Table, TableSpec
 from farehouse.streaming import totals, trips
@@ -25,7 +25,7 @@ def stream_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact current from bronze's changes; return it with the codes behind its keys."""
     lake, fact = Lake.scratch(spark), Table.scratch(spark, trips.VERSIONED_FACT)
-    seed_dimensions(lake, {each: read_lookup(spark, data_dir, each.name) for each in LOOKUPS})
+    seed_dimensions(lake, read_lookups(spark, data_dir))
     dimensions = lake.read_dimensions()
     feed = stream_table(spark, data_dir, "trip_changes")
     trips.upsert_fact_from_changes(feed, dimensions, fact, scratch_folder(spark))
@@ -48,7 +48,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_borough_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trips and revenue per month and pickup borough."""
-    zones = ZONE.first_listed(ZONE.standardize(read_lookup(spark, data_dir, ZONE.name)))
+    zones = ZONE.first_listed(ZONE.standardize(read_lookup(spark, data_dir, ZONE)))
     arriving = stream_table(spark, data_dir, "trip_records")
     return _caught_up(totals.borough_revenue(arriving, zones), totals.BOROUGH_REVENUE)
 

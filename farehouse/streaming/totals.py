@@ -11,7 +11,7 @@ from farehouse.cleaning.rules import REASONS, valid_trips
 from farehouse.functions.numbers import cents, finite_sum
 from farehouse.functions.times import hour_start
 from farehouse.operators.aggregate import summarize
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.merge import upsert
 from farehouse.schemas import BIGINT, DOUBLE, FILE_MONTH, INT, STRING, TIMESTAMP_NTZ, columns
 from farehouse.session import setting

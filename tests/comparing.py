@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from farehouse.sources.datasets import TABLES
+from farehouse.sources.table import Table
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -58,5 +61,25 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple("NaN" if _is_nan(value) else value for value in row) for row in ordered]
 
 
+def has_rank_near(values: np.ndarray, found: float, fraction: float) -> bool:
+    """Whether ``found`` is among the values, at a rank within 1% and one of ``fraction``."""
+    n, lowest, highest = len(values), (values < found).sum() + 1, (values <= found).sum()
+    slack = 0.01 * n + 1
+    return lowest <= highest and lowest - slack <= fraction * n <= highest + slack
+
+
+def data_files(table: Table) -> set[str]:
+    """A table's files. Spark never reuses a name, so equal names mean untouched files."""
+    return set(table.read().inputFiles())
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    df.collect()
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().rsplit("== Initial Plan ==", 1)[0]
+
+
 def _is_nan(value: object) -> bool:
     return isinstance(value, float) and math.isnan(value)

@@ -1,3 +1,3 @@
-"""Farehouse: monthly cab-trip files to a star schema and its reports, on plain Spark and Parquet."""
+"""Monthly cab-trip files to a star schema and its reports, on plain Spark and Parquet."""
 
 __version__ = "0.1.0"

@@ -47,5 +47,5 @@ def _against_silver(lake: Lake) -> DataFrame:
     silver = lake.table("silver", "trip").read().selectExpr(HASH, "false AS is_fact")
     both = silver.union(lake.fact.read().selectExpr("trip_id", "true"))
     trips = summarize(both, [HASH], only_fact="every(is_fact)", only_silver="NOT any(is_fact)")
-    counts = trips.selectExpr("count_if(only_fact) AS strays", "count_if(only_silver) AS gaps")
-    return counts.selectExpr("stack(2, 'in_silver', strays, 'complete', gaps) AS (rule, violations)")
+    counts = summarize(trips, [], in_silver="count_if(only_fact)", complete="count_if(only_silver)")
+    return counts.unpivot([], None, "rule", "violations")

@@ -16,7 +16,7 @@ from farehouse.schemas import FILE_MONTH
 def delivery_key_violations(
     control: DataFrame, raw: DataFrame, lookups: Mapping[Lookup, DataFrame]
 ) -> DataFrame:
-    """Both key rules for each table. A trip's key is its content, a lookup's its edition and code."""
+    """Both key rules for each table. Trips are keyed by content, lookups by edition and code."""
     checks = {
         "load_control": key_violations(control, FILE_MONTH),
         "trip_records": key_violations(raw, RAW_CONTENT),

@@ -25,7 +25,8 @@ WITH trip_keys AS (
            count(DISTINCT edition || ':' || trip_type_id)
     FROM trip_type_rows
 ), rules AS (
-    SELECT table_name, 'not_null' AS rule, checked_rows, checked_rows - filled AS violations FROM counts
+    SELECT table_name, 'not_null' AS rule, checked_rows, checked_rows - filled AS violations
+    FROM counts
     UNION ALL SELECT table_name, 'unique', checked_rows, filled - different FROM counts
 )
 SELECT *, violations = 0 AS passed FROM rules

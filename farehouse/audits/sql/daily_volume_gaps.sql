@@ -3,7 +3,8 @@ WITH months AS (
     FROM trip_records
     WHERE month BETWEEN 1 AND 12 AND year BETWEEN 1 AND 9999
 ), calendar AS (
-    SELECT unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))::DATE AS pickup_date
+    SELECT unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))::DATE
+               AS pickup_date
     FROM months
 ), days AS (
     SELECT pickup_date, count(lpep_pickup_datetime) AS trips

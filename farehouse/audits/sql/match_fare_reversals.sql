@@ -1,6 +1,7 @@
 SELECT lpep_pickup_datetime, lpep_dropoff_datetime, pulocationid, dolocationid,
        abs(total_amount) AS amount,
-       count(*) FILTER (total_amount < 0) AS reversals, count(*) FILTER (total_amount > 0) AS charges,
+       count(*) FILTER (total_amount < 0) AS reversals,
+       count(*) FILTER (total_amount > 0) AS charges,
        least(reversals, charges) AS matched
 FROM trip_records
 WHERE lpep_pickup_datetime IS NOT NULL AND lpep_dropoff_datetime IS NOT NULL

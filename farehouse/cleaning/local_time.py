@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import as_instant, as_wall_clock, seconds_between
@@ -10,8 +10,6 @@ from farehouse.operators.columns import derive
 
 CITY_TIME_ZONE = "America/Toronto"
 
-_DAY_MICROS = 24 * 3600 * 10**6
-
 
 def with_utc_times(raw: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
     """Add ``pickup_utc``, ``dropoff_utc`` and the ``elapsed_seconds`` between them.
@@ -23,8 +21,7 @@ def with_utc_times(raw: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame
     shown = F.expr(as_instant("lpep_dropoff_datetime"))
     first = F.to_utc_timestamp(shown, time_zone)
     # The second reading of a repeated time uses the offset that is in force a day later.
-    day_later = F.to_utc_timestamp(F.timestamp_micros(F.unix_micros(shown) + _DAY_MICROS), time_zone)
-    second = F.timestamp_micros(F.unix_micros(day_later) - _DAY_MICROS)
+    second = _shifted(F.to_utc_timestamp(_shifted(shown, hours=24), time_zone), hours=-24)
     takes_second = (first < pickup) & (F.from_utc_timestamp(second, time_zone) == shown)
     dropoff = F.when(takes_second, second).otherwise(first)
     readings = {
@@ -33,3 +30,8 @@ def with_utc_times(raw: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame
         "elapsed_seconds": seconds_between("pickup_utc", "dropoff_utc"),
     }
     return derive(raw.withColumns({"pickup_utc": pickup, "dropoff_utc": dropoff}), readings)
+
+
+def _shifted(instant: Column, hours: int) -> Column:
+    """Adding an interval would follow the clock changes of the session's time zone."""
+    return F.timestamp_micros(F.unix_micros(instant) + hours * 3600 * 10**6)

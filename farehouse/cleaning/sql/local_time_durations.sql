@@ -10,7 +10,8 @@ WITH trips AS (
            list_transform([-24, 24], lambda h:
                timezone('UTC', timezone('America/Toronto', wall + to_hours(h))) - to_hours(h)
            ) AS tried,
-           list_filter(tried, lambda t: timezone('America/Toronto', timezone('UTC', t)) = wall) AS shown,
+           list_filter(tried, lambda t: timezone('America/Toronto', timezone('UTC', t)) = wall)
+               AS shown,
            coalesce(list_min(shown), tried[1]) AS earlier,
            coalesce(list_max(shown), tried[1]) AS later
     FROM times

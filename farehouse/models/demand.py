@@ -36,10 +36,11 @@ _FORECAST = """
         SELECT z.pulocationid, z.pickup_date,
                z.total * (zeroifnull(h.pickups) + :prior * zeroifnull(c.share)) / (z.total + :prior)
                    AS on_such_weekdays,
-               (datediff(:test_start, :first_day) + 6 - datediff(z.pickup_date, :first_day) % 7) DIV 7
-                   AS such_weekdays
+               (datediff(:test_start, :first_day) + 6 - datediff(z.pickup_date, :first_day) % 7)
+                   DIV 7 AS such_weekdays
         FROM zone_days z
-        LEFT JOIN history h ON h.pulocationid = z.pulocationid AND h.weekday = weekday(z.pickup_date)
+        LEFT JOIN history h
+            ON h.pulocationid = z.pulocationid AND h.weekday = weekday(z.pickup_date)
         LEFT JOIN city c ON c.weekday = weekday(z.pickup_date)
     )
     SELECT pulocationid, pickup_date, zeroifnull(pickups) AS pickups,

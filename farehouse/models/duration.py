@@ -82,7 +82,7 @@ class DurationModel:
 def predict_newest_month(trips: DataFrame) -> DataFrame:
     """True and predicted minutes of the newest month's trips, learned from the months before."""
     needed = [*FILE_MONTH, *ROUTE, "pickup_datetime", "trip_distance", "trip_duration"]
+    trips = materialize(trips.selectExpr(f"{HASH} AS trip_id", *needed))
     is_newest = in_months(months_of(trips)[-1:])
-    model = DurationModel.fit(trips.where(f"NOT {is_newest}").select(needed))
-    predicted = model.predict(trips.where(is_newest).select(HASH, *needed))
-    return predicted.selectExpr(f"{HASH} AS trip_id", "trip_duration", "predicted_minutes")
+    predicted = DurationModel.fit(trips.where(f"NOT {is_newest}")).predict(trips.where(is_newest))
+    return predicted.select("trip_id", "trip_duration", "predicted_minutes")

@@ -14,7 +14,7 @@ _BANDS_PER_LOG_UNIT = 64
 
 
 def summarize(df: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
-    """``GROUP BY`` with groups and measures given as SQL: ``summarize(df, ["a"], n="count(*)")``."""
+    """Group and aggregate, both given as SQL: ``summarize(df, ["year"], trips="count(*)")``."""
     aggregates = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()]
     return df.groupBy(*map(F.expr, by)).agg(*aggregates)
 

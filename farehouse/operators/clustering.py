@@ -40,8 +40,9 @@ def cluster_histograms(items: DataFrame, key: str, k: int) -> DataFrame:
 
 def _assign(items: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
-    distances = f"""transform(CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>), centre -> sqrt(
-        aggregate(zip_with(counts, centre, (n, x) -> pow(n / total - x, 2)), 0D, (a, b) -> a + b)))"""
+    squares = "zip_with(counts, centre, (n, share) -> pow(n / total - share, 2))"
+    distance = f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square))"
+    distances = f"transform(CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>), centre -> {distance})"
     return (
         items.selectExpr("*", f"{distances} AS _distances")
         .selectExpr(

@@ -68,7 +68,7 @@ def shortest_paths(links: DataFrame, max_broadcast_links: int = MAX_BROADCAST_LI
 
 
 def _moves(links: DataFrame) -> DataFrame:
-    """Each link's ``chance``, and a row per node that keeps it in the sums if nothing leads there."""
+    """Each link's ``chance``, plus a row per node that keeps it even if nothing leads there."""
     chance = "weight / sum(weight) OVER (PARTITION BY src) AS chance"
     ends = links.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
     nodes = summarize(ends, ["node"], has_exit="max(leaves)")

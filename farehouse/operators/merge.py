@@ -158,10 +158,7 @@ def _rewrite(table: Table, updates: DataFrame, partitions: set[tuple[int, ...]])
     same_key = " AND ".join(f"new.{quoted(c)} <=> old.{quoted(c)}" for c in spec.key)
     untouched = stored.alias("old").join(updates.alias("new"), F.expr(same_key), "left_anti")
     rows = untouched.unionByName(updates.to(spec.schema))
-    if spec.partition_by:
-        table.replace_partitions(regroup(rows, spec.partition_by), also=partitions)
-    else:
-        table.replace(rows)
+    table.rewrite(regroup(rows, spec.partition_by), partitions)
 
 
 def _insert(table: Table, rows: DataFrame) -> None:

@@ -1,5 +1,6 @@
 SELECT *,
-       if(layer = 'bronze' AND table_name = 'trip', (SELECT count(*) FROM trip_records), 0) AS row_count
+       if(layer = 'bronze' AND table_name = 'trip', (SELECT count(*) FROM trip_records), 0)
+           AS row_count
 FROM (VALUES
     ('bronze', 'payment', 4, NULL), ('bronze', 'zone', 6, NULL), ('bronze', 'type', 4, NULL),
     ('bronze', 'trip', 24, 'year,month'),

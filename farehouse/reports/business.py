@@ -67,7 +67,7 @@ def borough_flow_matrix(star: Star) -> DataFrame:
 
 
 def payment_share_by_month(star: Star) -> DataFrame:
-    """Each method's share of each month's trips, zeros included, beside that of the month before."""
+    """Each method's share of each month's trips, zeros included, beside the month before's."""
     # A month's counts become one map, in which every method that was ever used is looked up.
     # Labels are wrapped in a struct, since null is one of them.
     months = summarize(

@@ -3,6 +3,7 @@ WITH ends AS (
     UNION ALL SELECT revenue, 'dropoff', dropoff_zone_id FROM fact_trips
 )
 SELECT zone_role, borough, sum(revenue) AS total_revenue,
-       rank() OVER (PARTITION BY zone_role ORDER BY round(sum(revenue) * 100) DESC)::INTEGER AS place
+       rank() OVER (PARTITION BY zone_role ORDER BY round(sum(revenue) * 100) DESC)::INTEGER
+           AS place
 FROM ends LEFT JOIN dim_zone USING (zone_id)
 GROUP BY zone_role, borough

@@ -7,4 +7,5 @@ WITH days AS (
 SELECT *, sum(trips) OVER seven_days::BIGINT AS trips_7d,
        sum(total_revenue) OVER seven_days AS revenue_7d
 FROM days
-WINDOW seven_days AS (PARTITION BY pickup_zone_id ORDER BY pickup_date RANGE INTERVAL 6 DAYS PRECEDING)
+WINDOW seven_days AS (PARTITION BY pickup_zone_id ORDER BY pickup_date
+                      RANGE INTERVAL 6 DAYS PRECEDING)

@@ -1,6 +1,7 @@
 SELECT year, month,
        row_number() OVER (PARTITION BY year, month
-                          ORDER BY count(*) DESC, pickup_zone_id, dropoff_zone_id)::INTEGER AS place,
+                          ORDER BY count(*) DESC, pickup_zone_id, dropoff_zone_id)::INTEGER
+           AS place,
        pickup_zone_id, dropoff_zone_id, pickup.zone1 AS pickup_zone, dropoff.zone1 AS dropoff_zone,
        count(*) AS trips, sum(revenue) AS total_revenue
 FROM fact_trips

@@ -24,16 +24,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def first_entry(spark: SparkSession, folder: str) -> str | None:
-    """The name of a folder's first data file or subfolder; None if it has none or is missing.
-
-    Names that start with a dot or an underscore are bookkeeping, as they are for Spark.
-    """
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is missing or holds only bookkeeping, whose names start with . or _."""
     system, location = resolve(spark, folder)
-    if not system.exists(location):
-        return None
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return next((name for name in names if not name.startswith((".", "_"))), None)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return all(entry.getPath().getName().startswith((".", "_")) for entry in entries)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with ``*``."""
+    system, location = resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -93,7 +93,7 @@ def land_months(source: Source, landing: Landing, control: Table) -> LandedMonth
         run_together(spark, [partial(copy, *month) for month in available])
     finally:
         if landed:
-            control.replace(mark_partitions_done(control.read(), landed))
+            control.rewrite(mark_partitions_done(control.read(), landed))
     return LandedMonths(available, [month for month in pending if month not in available])
 
 

@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor.
 
-Scratch folders are made inside the folder that ``spark.checkpoint.dir`` names. Each has a fresh
-random name, and only these folders are ever removed.
+Scratch folders are made inside the folder that ``spark.checkpoint.dir`` names. Every folder
+made here has a fresh random name, and no other folder is ever removed.
 """
 
 from __future__ import annotations
@@ -13,18 +13,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.session import setting
 from farehouse.sources import files
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach. It lasts until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/farehouse-{uuid.uuid4().hex}"
+    folder = _new_folder(spark, _scratch_prefix(spark))
     system, location = files.resolve(spark, folder)
-    system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def working_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new folder whose path starts with ``prefix``. It is removed if the block succeeds."""
+    folder = _new_folder(spark, prefix)
+    yield folder
+    system, location = files.resolve(spark, folder)
+    system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage. Later plans also learn its true size."""
     return _write_and_read(df, scratch_folder(df.sparkSession))
@@ -32,19 +41,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the space is given back when the block ends."""
-    folder = scratch_folder(df.sparkSession)
-    try:
+    """Like ``materialize``, for jobs that run for long: the space is given back after the block."""
+    with working_folder(df.sparkSession, _scratch_prefix(df.sparkSession)) as folder:
         yield _write_and_read(df, folder)
-    finally:
-        system, location = files.resolve(df.sparkSession, folder)
-        system.delete(location, True)
 
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors during a block. Lost parts are computed again."""
-    df.persist()
+    # Without this, a small cached aggregate keeps one partition for each shuffle partition.
+    sized_by_data = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with setting(df.sparkSession, sized_by_data, "true"):
+        df.persist()
     try:
         yield df
     finally:
@@ -56,11 +64,17 @@ def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _new_folder(spark: SparkSession, prefix: str) -> str:
+    folder = f"{prefix}{uuid.uuid4().hex}"
+    files.make_folder(spark, folder)
+    return folder
+
+
+def _scratch_prefix(spark: SparkSession) -> str:
     context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return f"file:{tempfile.gettempdir()}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        shared = f"file:{tempfile.gettempdir()}"
+    return f"{shared.rstrip('/')}/farehouse-"

@@ -7,10 +7,9 @@ grouped by month. Rows that a join or an aggregate has scattered should pass ``r
 from __future__ import annotations
 
 from collections.abc import Iterable
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from farehouse.operators.constraints import require_not_null
@@ -18,9 +17,12 @@ from farehouse.operators.frames import no_rows
 from farehouse.schemas import columns
 from farehouse.session import setting
 from farehouse.sources import files
-from farehouse.sources.scratch import scratch_folder
+from farehouse.sources.scratch import scratch_folder, working_folder
 from farehouse.sources.streams import stream_parquet
 
+# Parquet keeps minima and maxima for this encoding of instants, but not for Spark's default.
+_COMPARABLE_INSTANTS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -66,7 +68,7 @@ class Table:
 
     def has_files(self) -> bool:
         """Whether anything was ever written. This starts no job."""
-        return files.first_entry(self.spark, self.path) is not None
+        return not files.is_empty(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
@@ -96,75 +98,62 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. Stored files are not touched."""
-        with self._comparable_times():
-            self._writer(rows).mode("append").parquet(self.path)
-        self._refresh_catalog()
-
-    def replace_partitions(self, rows: DataFrame, also: Iterable[tuple[int, ...]] = ()) -> None:
-        """Replace each partition that occurs in ``rows`` as a whole, and no other.
+        self._write(rows, "append")
 
-        Partitions listed in ``also`` are replaced even if that leaves them without rows.
-        ``rows`` may be derived from this table.
-        """
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace each partition that occurs in ``rows`` as a whole, and no other."""
         if not self.spec.partition_by:
             raise ValueError(f"{self.path} has no partitions.")
-        folders = map(self._partition_folder, also)
-        old_files = {folder: files.first_entry(self.spark, folder) for folder in folders}
-        with self._comparable_times():
-            writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self.path)
-        for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, f"{folder}/{old_file}"):
-                nothing = no_rows(self.spark, self.spec.schema).drop(*self.spec.partition_by)
-                nothing.write.mode("overwrite").parquet(folder)
-        self._refresh_catalog()
+        self._write(rows, "overwrite")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows of a small table. ``rows`` may be derived from it.
+    def rewrite(self, rows: DataFrame, partitions: Iterable[tuple[int, ...]] = ()) -> None:
+        """Replace some partitions, or a whole table without any, by rows derived from them.
 
-        Spark empties a folder before it overwrites it. So the new rows first go to a standby
-        copy beside the table, from which ``recover`` can finish an interrupted replacement.
+        A listed partition that gets no rows is left empty. Spark drops old files before the new
+        ones are in place, and then nothing could derive the rows again. So they first go to a
+        standby copy beside the table, from which ``recover`` finishes an interrupted rewrite.
         """
-        self._writer(rows).mode("overwrite").parquet(self._standby)
-        self._copy_standby()
+        with working_folder(self.spark, self._standby_prefix) as standby:
+            Table(self.spark, standby, self.spec).append(rows)
+            for values in partitions:
+                names = [f"{c}={value:d}" for c, value in zip(self.spec.partition_by, values)]
+                files.make_folder(self.spark, "/".join([standby, *names]))
+            files.touch(self.spark, f"{standby}/_READY")
+            self._copy_from(standby)
 
     def recover(self) -> None:
-        """Finish a ``replace`` that was interrupted. Call this before reading in order to write."""
-        standby_is_whole = files.exists(self.spark, f"{self._standby}/_SUCCESS")
-        if standby_is_whole and not files.exists(self.spark, f"{self._standby}/_COPIED"):
-            self._copy_standby()
+        """Finish a ``rewrite`` that was interrupted. Call this before reading in order to write."""
+        for marker in files.matching(self.spark, f"{self._standby_prefix}*/_READY"):
+            standby = marker.removesuffix("/_READY")
+            if not files.exists(self.spark, f"{standby}/_COPIED"):
+                self._copy_from(standby)
 
     @property
-    def _standby(self) -> str:
-        return f"{self.path.rstrip('/')}.standby"
-
-    def _copy_standby(self) -> None:
-        rows = self.spark.read.schema(self.spec.schema).parquet(self._standby)
-        self._writer(rows).mode("overwrite").parquet(self.path)
-        files.touch(self.spark, f"{self._standby}/_COPIED")
-        self._refresh_catalog()
-
-    def _partition_folder(self, values: tuple[int, ...]) -> str:
-        names = (f"{column}={value:d}" for column, value in zip(self.spec.partition_by, values))
-        return "/".join([self.path, *names])
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        missing = set(self.spec.schema.names) - {column.lower() for column in rows.columns}
+    def _standby_prefix(self) -> str:
+        return f"{self.path.rstrip('/')}.standby-"
+
+    def _copy_from(self, standby: str) -> None:
+        spark, spec, depth = self.spark, self.spec, len(self.spec.partition_by)
+        for folder in files.matching(spark, standby + "/*=*" * depth):
+            if depth and files.is_empty(spark, folder):
+                emptied = "/".join([self.path, *folder.split("/")[-depth:]])
+                nothing = no_rows(spark, spec.schema).drop(*spec.partition_by)
+                nothing.write.parquet(emptied, "overwrite")
+        self._write(Table(spark, standby, spec).read(), "overwrite")
+        files.touch(spark, f"{standby}/_COPIED")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        spec = self.spec
+        missing = set(map(str.lower, spec.schema.names)) - set(map(str.lower, rows.columns))
         if missing:
             raise ValueError(f"Rows for {self.path} lack the columns {sorted(missing)}.")
-        return require_not_null(rows.to(self.spec.schema), self.spec.required)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows, partition_by = self._conform(rows), self.spec.partition_by
-        if self.spec.time_column:
-            rows = rows.sortWithinPartitions(*partition_by, self.spec.time_column)
-        return rows.write.partitionBy(*partition_by)
-
-    def _comparable_times(self) -> AbstractContextManager:
-        """Parquet keeps minima and maxima for this encoding of instants, not for the default."""
-        if not self.spec.time_column:
-            return nullcontext()
-        return setting(self.spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        rows = require_not_null(rows.to(spec.schema), spec.required)
+        if spec.time_column:
+            rows = rows.sortWithinPartitions(*spec.partition_by, spec.time_column)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        with setting(rows.sparkSession, *_COMPARABLE_INSTANTS):
+            writer.parquet(self.path, mode, list(spec.partition_by))
+        self._refresh_catalog()
 
     def _is_declared(self) -> bool:
         return self.name is not None and self.spark.catalog.tableExists(self.name)

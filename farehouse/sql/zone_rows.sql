@@ -1,5 +1,6 @@
 -- Every line of every edition of the zone lookup, typed and trimmed.
-SELECT TRY_CAST(regexp_extract(locationid, '^[\s\v]*([+-]?[0-9]+)[\s\v]*$', 1) AS INTEGER) AS zone_id,
+SELECT TRY_CAST(regexp_extract(locationid, '^[\s\v]*([+-]?[0-9]+)[\s\v]*$', 1) AS INTEGER)
+           AS zone_id,
        trim(borough, ' ') AS borough,
        trim(zone, ' ') AS zone,
        string_split(trim(zone, ' '), '/')[1] AS zone1,

@@ -5,7 +5,8 @@ WITH signed AS (
     FROM trip_changes
     WHERE change_type IN ('insert', 'update_postimage', 'delete', 'update_preimage')
 )
-SELECT year, month, payment_type, sum(sign)::BIGINT AS trips, sum(sign * cents)::BIGINT AS fare_cents
+SELECT year, month, payment_type, sum(sign)::BIGINT AS trips,
+       sum(sign * cents)::BIGINT AS fare_cents
 FROM signed
 GROUP BY year, month, payment_type
 HAVING trips > 0

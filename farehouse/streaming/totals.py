@@ -84,8 +84,9 @@ def hourly_demand(raw: DataFrame) -> DataFrame:
 def rule_violations(raw: DataFrame) -> DataFrame:
     """Rows per month, vendor and broken rule. Rows that break none count under ``valid``."""
     judged = raw.selectExpr(*FILE_MONTH, "vendorid", f"{REASONS} AS reasons")
-    rules = judged.selectExpr("*", "explode(split(if(reasons = '', 'valid', reasons), ',')) AS rule")
-    return summarize(rules, [*FILE_MONTH, "vendorid", "rule"], row_count="count(*)")
+    each = "explode(split(if(reasons = '', 'valid', reasons), ',')) AS rule"
+    rules = judged.selectExpr(*FILE_MONTH, "vendorid", each)
+    return summarize(rules, rules.columns, row_count="count(*)")
 
 
 def change_totals(feed: DataFrame) -> DataFrame:

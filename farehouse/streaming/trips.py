@@ -50,11 +50,12 @@ def upsert_fact_from_changes(
     A trip shows its newest version, and within that its earliest month. A change that arrives
     after a newer one is ignored.
     """
-    supersedes = """new.commit_version > old.commit_version
-        OR new.commit_version = old.commit_version AND (new.year, new.month) < (old.year, old.month)"""
+    supersedes = """if(new.commit_version = old.commit_version,
+                       (new.year, new.month) < (old.year, old.month),
+                       new.commit_version > old.commit_version)"""
 
     def merge(trips: DataFrame) -> None:
-        newest = dedupe_by_key(trips, CONTENT, ["~commit_version", *FILE_MONTH])
+        newest = dedupe_by_key(trips, CONTENT, ["-commit_version", *FILE_MONTH])
         upsert(fact, build_fact(with_measures(with_trip_hash(newest)), dimensions), supersedes)
 
     arrivals = valid_trips(feed.where("change_type IN ('insert', 'update_postimage')"))

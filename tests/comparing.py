@@ -29,11 +29,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def as_arrow(df: DataFrame) -> pa.Table:
     """A frame's rows, with instants as UTC clock readings."""
     table = df.toArrow()
-    plain = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
-    ]
-    return table.cast(pa.schema(plain))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
+    return table.cast(pa.schema(zip(table.schema.names, types)))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

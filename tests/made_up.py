@@ -86,10 +86,11 @@ def awkward_trips() -> list[dict]:
     """Ordinary trips mixed with every kind of odd value, and one trip that is a third of all."""
     months = [(2023, 11), (2023, 12), (2024, 1), (2024, 3)]
     trips = varied_trips(60, months)
+    not_finite = [math.nan, math.inf, -math.inf]
     odd_values = {
-        "trip_distance": [0.0, -0.0, -1.0, 1e-4, 0.001, 1.25e7, 1e300, math.nan, math.inf],
-        "fare_amount": [0.0, -0.0, -14.2, 1.005, 2.675, 5e-324, 2e12, math.nan, math.inf, -math.inf],
-        "total_amount": [0.0, -18.3, 15.205, 1e7, math.nan, math.inf],
+        "trip_distance": [0.0, -0.0, -1.0, 1e-4, 0.001, 1.25e7, 1e300, *not_finite],
+        "fare_amount": [0.0, -0.0, -14.2, 1.005, 2.675, 5e-324, 2e12, *not_finite],
+        "total_amount": [0.0, -18.3, 15.205, 1e7, *not_finite],
         "tip_amount": [-0.0, 0.005, math.nan],
         "passenger_count": [0, -1, 2**31 - 1, 2**31, 2**62, 2**62 + 1],
         "payment_type": [0, 3, 4, 5, 44, -(2**31), 2**40],
@@ -134,6 +135,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     march = [row for row in trips if (row["year"], row["month"]) == (2024, 3)]
     moved = [{**row, "year": 2024, "month": 3} for row in (trips[0], nth_trip(400))]
     new = [nth_trip(500, month=3), nth_trip(501, month=3, fare_amount=-0.0), nth_trip(502, month=4)]
+    corrected = [{**march[0], "total_amount": 9.5}, {**march[1], "total_amount": math.nan}]
 
     zones = [
         [
@@ -160,7 +162,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     control |= {"2024-03": False, "2024-3": True, "2024-05": True, "2022-13": True, "20*-..": True}
     return {
         "trip_records": trips,
-        "trip_reissues": march[3:] + march[-4:] + moved + new + new,
+        "trip_reissues": march[3:] + march[-4:] + moved + corrected + new + new,
         "trip_changes": [
             *version(1, "insert", trips[:150]),
             *version(2, "update_preimage", trips[:4]),

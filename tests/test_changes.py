@@ -10,7 +10,8 @@ from tests.made_up import frame, nth_trip, version
 
 
 def test_an_older_version_never_stands_in_for_a_newest_one_without_inserts(spark):
-    feed = frame(spark, version(1, "insert", [nth_trip(0)]) + version(5, "delete", [{}]), TRIP_CHANGE)
+    versions = version(1, "insert", [nth_trip(0)]) + version(5, "delete", [nth_trip(0)])
+    feed = frame(spark, versions, TRIP_CHANGE)
     assert changes.read_inserted_changes(feed).isEmpty()
     assert changes.read_inserted_changes(feed, after=0).count() == 1
     assert rows(changes.read_projected_changes(feed, ["commit_version"])) == [(5,)]

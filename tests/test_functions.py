@@ -24,7 +24,9 @@ def test_halves_of_the_decimal_form_go_away_from_zero(spark):
     assert evaluate(spark, numbers.round2("x"), values, DOUBLE) == rounded
 
 
-@pytest.mark.parametrize("value", ["id / 1000D", "id * 1.60934D / 100", "id * 4999.995D", "1D / 3 * id"])
+@pytest.mark.parametrize(
+    "value", ["id / 1000D", "id * 1.60934D / 100", "id * 4999.995D", "1D / 3 * id"]
+)
 def test_quick_rounding_equals_sparks_own_to_the_bit(spark, value):
     values = spark.range(-300_000, 300_000).selectExpr(f"{value} AS x")
     assert values.where(f"string({numbers.round2('x')}) != string(round(x, 2))").isEmpty()
@@ -43,7 +45,7 @@ def test_cents_are_null_for_corrupt_amounts(spark):
 
 def test_codes_are_plain_integers_with_optional_padding(spark):
     readable = {" 7\t": 7, "007": 7, "+3": 3, "-2147483648": -(2**31), "\r\n1\x0b": 1}
-    unreadable = ["", "x", "1.0", "1e2", "1 2", "2147483648", " 1", "1\x01", "1\x85", "٣", None]
+    unreadable = ["", "x", "1.0", "1e2", "1 2", "2147483648", "\xa01", "1\x01", "1\x85", "٣", None]
     parsed = evaluate(spark, numbers.parse_code("x"), [*readable, *unreadable], STRING)
     assert parsed == [*readable.values()] + [None] * len(unreadable)
 

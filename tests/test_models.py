@@ -17,6 +17,11 @@ def unfenced(spark, trips):
     return distinct_trips(frame(spark, trips), fences=[])
 
 
+def pickups_of(raw):
+    times = ["date(lpep_pickup_datetime) AS day", "hour(lpep_pickup_datetime) AS hour"]
+    return raw.selectExpr("pulocationid", *times).dropna().toPandas()
+
+
 @pytest.fixture(scope="module")
 def sample_trips(spark, sample_dir):
     return distinct_trips(read_trips(spark, sample_dir))
@@ -61,15 +66,15 @@ def test_predicted_durations_beat_the_median_by_far(sample_trips):
 def test_predictions_ignore_the_test_trips_own_outcome_and_the_partitioning(spark):
     history = varied_trips(200, [(2023, 12)])
     unseen = {"pulocationid": 77, "trip_distance": 0.001}
-    predictions = [
-        rows(duration.predict_newest_month(unfenced(spark, trips).repartition(n)), "predicted_minutes")
-        for n, trips in [
-            (1, [*history, trip(), trip(**unseen)]),
-            (5, [*history, trip(seconds=9000, fare_amount=90.0), trip(seconds=60, **unseen)]),
-        ]
-    ]
-    assert predictions[0] == predictions[1]
-    assert all(0 < minutes < 60 for (minutes,) in predictions[0])
+
+    def predict(newest, partitions):
+        trips = unfenced(spark, history + newest).repartition(partitions)
+        return rows(duration.predict_newest_month(trips), "predicted_minutes")
+
+    predicted = predict([trip(), trip(**unseen)], 1)
+    other_outcomes = [trip(seconds=9000, fare_amount=90.0), trip(seconds=60, **unseen)]
+    assert predict(other_outcomes, 5) == predicted
+    assert all(0 < minutes < 60 for (minutes,) in predicted)
 
 
 def test_nothing_is_predicted_without_history(spark):
@@ -101,8 +106,8 @@ def test_every_odd_row_gets_a_payment_code_that_was_learned(spark):
 def test_forecasts_hold_up_against_each_zones_mean(spark, request, folder, ratio):
     raw = read_trips(spark, request.getfixturevalue(folder))
     test = demand.forecast_newest_month(raw).toPandas()
-    first_day, test_start = raw.selectExpr("min(make_date(year, month, 1))").first()[0], test.pickup_date.min()
-    pickups = raw.selectExpr("pulocationid", "date(lpep_pickup_datetime) AS day").dropna().toPandas()
+    first_day = raw.selectExpr("min(make_date(year, month, 1))").first()[0]
+    test_start, pickups = test.pickup_date.min(), pickups_of(raw)
     history = pickups[(pickups.day >= first_day) & (pickups.day < test_start)]
     means = history.pulocationid.value_counts() / (test_start - first_day).days
     assert len(test) == len(means) * pd.Timestamp(test_start).days_in_month
@@ -112,7 +117,7 @@ def test_forecasts_hold_up_against_each_zones_mean(spark, request, folder, ratio
 
 def test_a_steady_weekly_rhythm_is_forecast_exactly(spark):
     days = [datetime(2023, 11, 1) + timedelta(days=n) for n in range(92)]
-    trips = [trip(day, year=day.year, month=day.month) for day in days for _ in range(day.weekday())]
+    trips = [trip(d, year=d.year, month=d.month) for d in days for _ in range(d.weekday())]
     strays = [trip(pulocationid=None), trip(datetime(2001, 1, 1), pulocationid=5)]
     forecasts = rows(demand.forecast_newest_month(frame(spark, trips + strays)))
     january = [date(2024, 1, day) for day in range(1, 32)]
@@ -123,7 +128,7 @@ def test_clusters_are_stable_and_the_same_in_every_run(spark, data_dir):
     raw = read_trips(spark, data_dir)
     clustered = demand.cluster_zones(raw)
     assert rows(clustered) == rows(demand.cluster_zones(raw.repartition(5)))
-    pickups = raw.selectExpr("pulocationid", "hour(lpep_pickup_datetime) AS hour").dropna().toPandas()
+    pickups = pickups_of(raw)
     zones = clustered.toPandas().set_index("pulocationid").sort_index()
     if pickups.empty:
         assert zones.empty

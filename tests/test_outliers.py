@@ -85,13 +85,15 @@ def test_a_grouped_chain_equals_one_chain_per_group(spark):
 
 def test_repeating_the_chain_ends_where_a_plain_loop_ends(spark, data_dir):
     measured = measured_trips(read_trips(spark, data_dir))
-    trips, passes = measured.selectExpr("*", "average_speed IS NULL AS stands").toPandas(), 0
+    nulls = [f"{measure} IS NULL AS no_{measure}" for measure in FENCED_MEASURES]
+    trips, passes = measured.selectExpr("*", *nulls).toPandas(), 0
     while True:
         size = len(trips)
         for measure in FENCED_MEASURES:
-            values = trips[measure][~trips.stands | (measure != "average_speed")]
+            values = trips[measure][~trips[f"no_{measure}"]]
             if len(values):
-                trips = trips[inside(trips[measure], *[by_sorting(values, q) for q in (0.25, 0.75)])]
+                q1, q3 = by_sorting(values, 0.25), by_sorting(values, 0.75)
+                trips = trips[inside(trips[measure], q1, q3)]
         if len(trips) == size:
             break
         passes += 1

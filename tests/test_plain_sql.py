@@ -14,7 +14,7 @@ WHOLE, PARTIAL = statements(), statements(partial=True)
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
-    """A function from a query's name to its rows. Small queries mostly wait, so four run at once."""
+    """A query's rows by its name. Small queries mostly wait, so four run at once."""
 
     def run(name):
         return as_arrow(QUERIES[name](spark, data_dir))

@@ -49,7 +49,7 @@ def test_peaks_equal_counting_the_trips_under_way_at_every_pickup(spark):
     dice, midnight, step = random.Random(3), datetime(2024, 1, 2), timedelta(seconds=20)
     starts = [midnight + dice.randint(-40, 40) * step for _ in range(80)]
     spans = [(start, start + dice.randint(1, 30) * step) for start in starts]
-    spans += [(midnight, midnight + timedelta(days=3)), (datetime(2024, 1, 4), datetime(2024, 1, 6))]
+    spans += [(midnight, datetime(2024, 1, 5)), (datetime(2024, 1, 4), datetime(2024, 1, 6))]
     trips = [trip(a, lpep_dropoff_datetime=b, pulocationid=n) for n, (a, b) in enumerate(spans)]
 
     peaks = {}
@@ -80,4 +80,4 @@ def test_fare_percentiles_keep_their_rank_error(spark, large_dir):
     groups = fares[fares.fare_amount > 0].groupby(by).fare_amount
     for row in queries.fare_percentiles_approx(spark, large_dir).collect():
         own = groups.get_group(row[:3]).values
-        assert all(has_rank_near(own, row[f"p{percent}"], percent / 100) for percent in (50, 90, 99))
+        assert all(has_rank_near(own, row[f"p{p}"], p / 100) for p in (50, 90, 99))

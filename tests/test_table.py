@@ -34,8 +34,12 @@ def test_only_the_partitions_being_written_are_replaced(spark):
     table.append(items(spark, (1, "kept"), (2, "old"), (3, "withdrawn")))
     untouched = {name for name in data_files(table) if "/part=1/" in name}
     for _ in range(2):
-        table.replace_partitions(items(spark, (2, "new"), (4, "added")), also=[(2,), (3,), (5,)])
-        assert rows(table.read()) == [(1, "kept"), (2, "new"), (4, "added")]
+        table.replace_partitions(items(spark, (2, "new"), (4, "added")))
+        assert rows(table.read()) == [(1, "kept"), (2, "new"), (3, "withdrawn"), (4, "added")]
+    table.rewrite(table.read().where("part = 2"), [(2,), (3,), (5,)])
+    assert rows(table.read()) == [(1, "kept"), (2, "new"), (4, "added")]
+    table.rewrite(items(spark), [(4,)])
+    assert rows(table.read()) == [(1, "kept"), (2, "new")]
     assert untouched <= data_files(table)
 
 
@@ -48,30 +52,33 @@ def test_a_write_with_a_missing_column_or_a_forbidden_null_stores_nothing(spark)
     assert rows(table.read()) == []
 
 
-def test_a_failed_replacement_leaves_the_old_rows(spark):
+def test_a_failed_rewrite_leaves_the_old_rows(spark):
     table = Table.scratch(spark, TableSpec(ITEM, required=("label",)))
     table.append(items(spark, (1, "old")))
     with pytest.raises(Exception, match="label must not be null"):
-        table.replace(table.read().selectExpr("part", "nullif(label, 'old') AS label"))
+        table.rewrite(table.read().selectExpr("part", "nullif(label, 'old') AS label"))
     table.recover()
     assert rows(table.read()) == [(1, "old")]
 
 
-def test_a_replacement_that_died_after_emptying_the_table_is_finished(spark, monkeypatch):
-    table = Table.scratch(spark, TableSpec(ITEM, key=("part",)))
-    table.append(items(spark, (1, "old"), (2, "other")))
+@pytest.mark.parametrize(("partition_by", "folder"), [((), ""), (("part",), "part=1")])
+def test_a_rewrite_that_died_after_dropping_the_old_files_is_finished(
+    spark, monkeypatch, partition_by, folder
+):
+    table = Table.scratch(spark, TableSpec(ITEM, partition_by, key=("label",)))
+    table.append(items(spark, (1, "moves"), (1, "stays")))
 
-    def die_while_copying(self):
-        items(spark).write.mode("overwrite").parquet(self.path)
+    def die_while_copying(self, _standby):
+        items(spark).drop(*partition_by).write.parquet(f"{self.path}/{folder}", "overwrite")
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "_copy_standby", die_while_copying)
-        upsert(table, items(spark, (1, "new")))
+        patch.setattr(Table, "_copy_from", die_while_copying)
+        upsert(table, items(spark, (2, "moves")))
 
-    for part in (3, 4):
-        upsert(table, items(spark, (part, "later")))
-    assert rows(table.read()) == [(1, "new"), (2, "other"), (3, "later"), (4, "later")]
+    for label in ("later", "latest"):
+        upsert(table, items(spark, (1, label)))
+    assert rows(table.read()) == [(1, "later"), (1, "latest"), (1, "stays"), (2, "moves")]
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark):
@@ -93,8 +100,8 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_bookkeeping_files_are_not_data(spark, tmp_path):
     for name in ("_SUCCESS", ".part.crc"):
         (tmp_path / name).touch()
-    assert files.first_entry(spark, str(tmp_path)) is None
-    assert files.first_entry(spark, str(tmp_path / "missing")) is None
+    assert files.is_empty(spark, str(tmp_path))
+    assert files.is_empty(spark, str(tmp_path / "missing"))
 
 
 def test_overlapping_settings_end_with_the_original_value(spark):

@@ -19,6 +19,7 @@ from farehouse.reports import business, operations
 from farehouse.session import get_session
 from farehouse.sources.control import MonthName, control_table, enable_partitions
 from farehouse.sources.landing import Source
+from farehouse.sources.scratch import materialized
 
 _ROWS_SHOWN = 50
 
@@ -52,7 +53,8 @@ def _transform(args: argparse.Namespace) -> None:
 def _repair_keys(args: argparse.Namespace) -> None:
     """Fill the fact's null keys whose codes the dimensions have learned since."""
     lake = _lake(args)
-    gold.fill_missing_keys(lake, gold.trips_with_missing_keys(lake))
+    with materialized(gold.trips_with_missing_keys(lake)) as incomplete:
+        gold.fill_missing_keys(lake, incomplete)
 
 
 def _verify(args: argparse.Namespace) -> int:

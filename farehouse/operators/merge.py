@@ -46,19 +46,23 @@ def insert_new(table: Table, source: DataFrame, batch: str | None = None) -> Non
     table.append(repeat_rows(rows, "_copies", table.spec.partition_by))
 
 
-def upsert(table: Table, source: DataFrame, update_if: str = "true") -> None:
+def upsert(
+    table: Table, source: DataFrame, update_if: str = "true", times: DataFrame | None = None
+) -> None:
     """Overwrite the stored rows that the source matches, even with nulls, and insert the rest.
 
     The source has one row per key; here a null key matches a null key. Matched rows keep their
     surrogate key, also when they move to another partition. ``update_if`` is an SQL condition
-    on ``new`` and ``old`` without which a matched row stays as it is.
+    on ``new`` and ``old`` without which a matched row stays as it is. If the source is costly to
+    compute, ``times`` can stand in for it in ``match_candidates``.
     """
     table.recover()
     if not table.has_files():
         _insert(table, source)
         return
 
-    with materialized(_find_changes(table, source, update_if)) as changes:
+    stored = match_candidates(table, source if times is None else times)
+    with materialized(_find_changes(table, source, stored, update_if)) as changes:
         # One row per pair of partitions between which rows move.
         moves = changes.select("_matched", "_from", "_to").distinct().collect()
         updated = {tuple(m[end]) for m in moves if m["_matched"] for end in ("_from", "_to")}
@@ -68,11 +72,11 @@ def upsert(table: Table, source: DataFrame, update_if: str = "true") -> None:
             _insert(table, changes.where("NOT _matched"))
 
 
-def insert_missing(table: Table, source: DataFrame) -> None:
+def insert_missing(table: Table, source: DataFrame, times: DataFrame | None = None) -> None:
     """The inserts of ``upsert`` alone: new keys are appended, and numbered if the table asks."""
     table.recover()
-    unknown = source.join(match_candidates(table, source), list(table.spec.key), "left_anti")
-    _insert(table, unknown)
+    stored = match_candidates(table, source if times is None else times)
+    _insert(table, source.join(stored, list(table.spec.key), "left_anti"))
 
 
 def match_candidates(table: Table, source: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def match_candidates(table: Table, source: DataFrame) -> DataFrame:
     A key may be stored in any partition, but it fixes the table's ``time_column``. So history
     from weeks that the source doesn't touch is skipped in the scan, and never shuffled.
     """
-    if table.spec.time_column is None:
+    if table.spec.time_column is None or not table.has_files():
         return table.read()
     time = quoted(table.spec.time_column)
     distinct_weeks = source.selectExpr(f"floor(unix_seconds({time}) / {_WEEK_SECONDS})").distinct()
@@ -125,7 +129,7 @@ def _source_columns(table: Table) -> list[str]:
     return [quoted(name) for name in table.spec.schema.names if name != table.spec.surrogate]
 
 
-def _find_changes(table: Table, source: DataFrame, update_if: str) -> DataFrame:
+def _find_changes(table: Table, source: DataFrame, stored: DataFrame, update_if: str) -> DataFrame:
     """Source rows that are new or differ, with their stored key and old and new partition."""
     spec, values = table.spec, _source_columns(table)
     same_key = " AND ".join(
@@ -138,7 +142,7 @@ def _find_changes(table: Table, source: DataFrame, update_if: str) -> DataFrame:
         parts = ", ".join(f"{side}.{quoted(column)}" for column in spec.partition_by)
         return f"CAST(array({parts}) AS ARRAY<BIGINT>)"
 
-    old = match_candidates(table, source).selectExpr("*", "true AS _stored").alias("old")
+    old = stored.selectExpr("*", "true AS _stored").alias("old")
     pairs = source.alias("new").join(old, F.expr(same_key), "left")
     return pairs.where(f"_stored IS NULL OR (NOT ({unchanged}) AND ({update_if}))").selectExpr(
         *[f"new.{column}" for column in values],
@@ -156,7 +160,8 @@ def _rewrite(table: Table, updates: DataFrame, partitions: set[tuple[int, ...]])
         listed = ", ".join(f"array({', '.join(map(str, values))})" for values in partitions)
         stored = stored.where(f"array({', '.join(map(quoted, spec.partition_by))}) IN ({listed})")
     same_key = " AND ".join(f"new.{quoted(c)} <=> old.{quoted(c)}" for c in spec.key)
-    untouched = stored.alias("old").join(updates.alias("new"), F.expr(same_key), "left_anti")
+    updated_keys = broadcast_if_small(updates.select(*spec.key)).alias("new")
+    untouched = stored.alias("old").join(updated_keys, F.expr(same_key), "left_anti")
     rows = untouched.unionByName(updates.to(spec.schema))
     table.rewrite(regroup(rows, spec.partition_by), partitions)
 

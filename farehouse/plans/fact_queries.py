@@ -51,7 +51,7 @@ def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     before = materialize(fact.read().selectExpr("trip_id", *earlier))
     upsert(fact, keyed_by_code(reissued))
 
-    delivered = reissued.selectExpr(f"{HASH} AS trip_id", "true AS delivered")
+    delivered = reissued.selectExpr(f"{HASH} AS trip_id", "true AS delivered").hint("merge")
     compared = fact.read().join(before, "trip_id", "left").join(delivered, "trip_id", "left")
     outcome = "CASE WHEN earlier_sk IS NULL THEN 'inserted' WHEN delivered THEN 'updated'"
     return compared.selectExpr(

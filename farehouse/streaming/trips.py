@@ -37,7 +37,7 @@ def store_new_trips(raw: DataFrame, table: Table, checkpoint: str) -> None:
     """Store each valid trip once, however late its repeats come. Outliers stay."""
 
     def merge(trips: DataFrame) -> None:
-        insert_missing(table, earliest_copy(with_trip_hash(trips)))
+        insert_missing(table, earliest_copy(with_trip_hash(trips)), times=trips)
 
     for_new_rows(standardize_trips(valid_trips(raw)), checkpoint, merge)
 
@@ -56,7 +56,8 @@ def upsert_fact_from_changes(
 
     def merge(trips: DataFrame) -> None:
         newest = dedupe_by_key(trips, CONTENT, ["-commit_version", *FILE_MONTH])
-        upsert(fact, build_fact(with_measures(with_trip_hash(newest)), dimensions), supersedes)
+        rows = build_fact(with_measures(with_trip_hash(newest)), dimensions)
+        upsert(fact, rows, update_if=supersedes, times=trips)
 
     arrivals = valid_trips(feed.where("change_type IN ('insert', 'update_postimage')"))
     for_new_rows(standardize_trips(arrivals, keep=["commit_version"]), checkpoint, merge)

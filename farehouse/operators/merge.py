@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.text import quoted
 from farehouse.operators.copies import count_copies, repeat_rows
-from farehouse.operators.frames import regroup
+from farehouse.operators.frames import broadcast_if_small, regroup
 from farehouse.operators.keys import assign_surrogate_keys
 from farehouse.sources.scratch import materialized
 from farehouse.sources.table import Table
@@ -24,12 +24,14 @@ _MAX_WEEKS = 10_000
 _MAX_TIME_RANGES = 16
 
 
-def insert_new(table: Table, source: DataFrame, batch: str | None = None) -> None:
+def insert_new(
+    table: Table, source: DataFrame, batch: str | None = None, against: str = "true"
+) -> None:
     """Append the source rows whose key the table lacks. Stored rows never change.
 
     Rows that share a new key are all inserted, and a null key matches nothing. With ``batch``,
     the source holds several batches, and the result is that of merging them one after another in
-    ascending order of that column.
+    ascending order of that column. ``against`` is an SQL condition for the stored rows that count.
     """
     key, has_history = list(table.spec.key), table.has_files()
     if not has_history and batch is None:
@@ -41,7 +43,7 @@ def insert_new(table: Table, source: DataFrame, batch: str | None = None) -> Non
     if batch is not None:
         rows = _from_first_batch(rows, key, batch)
     if has_history:
-        stored_keys = match_candidates(table, source).select(*key).distinct()
+        stored_keys = match_candidates(table, source).where(against).select(*key).distinct()
         rows = rows.join(stored_keys, key, "left_anti")
     table.append(repeat_rows(rows, "_copies", table.spec.partition_by))
 

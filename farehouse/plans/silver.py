@@ -7,12 +7,18 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from farehouse.cleaning.lookups import Lookup
-from farehouse.cleaning.refine import FENCED_MEASURES, measured_trips, refined_batches
+from farehouse.cleaning.refine import (
+    FENCED_MEASURES,
+    measured_trips,
+    refined_batches,
+    refined_trips,
+)
 from farehouse.functions.times import as_instant
 from farehouse.operators.columns import derive
+from farehouse.operators.copies import subtract_copies
 from farehouse.operators.merge import insert_new
 from farehouse.operators.outliers import Fence, fit_fences, within
-from farehouse.schemas import BIGINT, TIMESTAMP, columns
+from farehouse.schemas import BIGINT, FILE_MONTH, TIMESTAMP, columns
 from farehouse.sources.changes import IS_INSERT, read_changes
 from farehouse.sources.lineage import stamp_modified
 from farehouse.sources.table import Table, TableSpec
@@ -32,6 +38,16 @@ def merge_trips(silver: Table, bronze: DataFrame, relative_error: float = 0.0) -
     return fences
 
 
+def finish_trips(silver: Table, bronze: DataFrame, is_own: str, relative_error: float) -> None:
+    """Complete a ``merge_trips`` that was interrupted after storing the rows that ``is_own`` marks.
+
+    Merging again would take those rows for history, and leave out further copies of their trips.
+    """
+    refined = refined_trips(bronze, ["created_on"], relative_error)
+    missing = subtract_copies(refined, silver.read().where(is_own).drop("modified_on"), FILE_MONTH)
+    insert_new(silver, stamp_modified(missing), against=f"NOT ({is_own})")
+
+
 def merge_lookup(silver: Table, lookup: Lookup, bronze: DataFrame) -> None:
     """Insert the rows of one edition whose code silver lacks. A changed label is not taken.
 

@@ -16,15 +16,22 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A load runs many short streams with like plans. These let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _settings_lock = Lock()
 _earlier_values: dict[tuple[int, str], list[str]] = defaultdict(list)
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one that shows times in UTC and serves no web page."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName("farehouse")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

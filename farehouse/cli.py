@@ -10,7 +10,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from farehouse.audits import deliveries, money, repeats
 from farehouse.audits.integrity import verify_lake
+from farehouse.cleaning.rules import invalid_trips
+from farehouse.functions.months import in_months
 from farehouse.plans import gold
 from farehouse.plans.lake import Lake
 from farehouse.plans.load import LoadOptions, incremental_load, transform
@@ -23,6 +26,21 @@ from farehouse.sources.scratch import materialized
 
 _ROWS_SHOWN = 50
 
+_BRONZE_AUDITS = {
+    audit.__name__: audit
+    for audit in (
+        invalid_trips,
+        deliveries.load_funnel,
+        deliveries.column_profiles,
+        deliveries.late_arrivals,
+        deliveries.volume_gaps,
+        deliveries.distance_drift,
+        repeats.duplicate_trips,
+        money.total_gaps,
+        money.fare_reversals,
+    )
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -67,11 +85,17 @@ def _verify(args: argparse.Namespace) -> int:
 
 def _report(args: argparse.Namespace) -> None:
     """Run a report on a lake."""
-    lake = _lake(args)
+    lake, months = _lake(args), _chosen_months(args)
     if args.report in business.REPORTS:
-        _deliver(business.REPORTS[args.report](lake.star()), args.out)
+        _deliver(business.REPORTS[args.report](lake.star().where(months)), args.out)
     else:
-        _deliver(operations.REPORTS[args.report](lake.trips()), args.out)
+        _deliver(operations.REPORTS[args.report](lake.trips().where(months)), args.out)
+
+
+def _audit(args: argparse.Namespace) -> None:
+    """Run an audit on a lake's bronze trips."""
+    bronze = _lake(args).table("bronze", "trip").read().where(_chosen_months(args))
+    _deliver(_BRONZE_AUDITS[args.audit](bronze), args.out)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -89,6 +113,11 @@ def _lake(args: argparse.Namespace) -> Lake:
     return Lake(get_session(), args.lake, args.name)
 
 
+def _chosen_months(args: argparse.Namespace) -> str:
+    months = [(int(year), int(month)) for year, month in args.month or []]
+    return in_months(months) if months else "true"
+
+
 def _deliver(result: DataFrame, out: str | None) -> None:
     if out:
         result.write.parquet(out)
@@ -104,11 +133,13 @@ def _month(text: str) -> MonthName:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, control, fences, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake, control, fences, months, output = shared
     lake.add_argument("--lake", required=True, help="the lake's root folder")
     lake.add_argument("--name", default=Lake.name, help="prefix of its namespaces in the catalog")
     control.add_argument("--control", required=True, help="the control table's folder")
     fences.add_argument("--rank-error", type=float, default=0.0, help="of quartiles; 0 is exact")
+    months.add_argument("--month", type=_month, action="append", help="only this one; repeatable")
     output.add_argument("--out", help="a new folder for the whole result, instead of a preview")
 
     parser = argparse.ArgumentParser(prog="farehouse")
@@ -127,8 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     command("transform", _transform, lake, fences)
     command("repair-keys", _repair_keys, lake)
     command("verify", _verify, lake)
-    report = command("report", _report, lake, output)
+    report = command("report", _report, lake, months, output)
     report.add_argument("report", choices=[*business.REPORTS, *operations.REPORTS])
+    command("audit", _audit, lake, months, output).add_argument("audit", choices=_BRONZE_AUDITS)
     query = command("query", _query, output)
     query.add_argument("query", choices=QUERIES, metavar="QUERY", help="see the list command")
     query.add_argument("--data", required=True, help="a folder with the input tables")

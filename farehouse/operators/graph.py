@@ -44,12 +44,14 @@ def stationary_distribution(
         # Any constant share for the jumps gives the same scores up to a factor. Taking the
         # current one keeps their sum near 1, which saves steps.
         jump = (1 - damping * moving / total) / nodes
+        # Walking on the spot is solved for directly; iterating it would be the slowest part.
+        step = f"({jump!r}D + {damping!r}D * sum(score * chance)) / (1 - {damping!r}D * max(stay))"
         scores = before
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = summarize(
                 moves.join(scores.select("src", "score").hint("shuffle_hash"), "src"),
                 ["dst AS src"],
-                score=f"{jump!r}D + {damping!r}D * sum(score * chance)",
+                score=step,
                 has_exit="max(has_exit)",
             )
         compared = scores.join(before.toDF("src", "before"), "src")
@@ -68,12 +70,17 @@ def shortest_paths(links: DataFrame, max_broadcast_links: int = MAX_BROADCAST_LI
 
 
 def _moves(links: DataFrame) -> DataFrame:
-    """Each link's ``chance``, plus a row per node that keeps it even if nothing leads there."""
+    """The ``chance`` of each link between different nodes, and one row for each node itself.
+
+    A node's own row has its chance to ``stay`` and whether it ``has_exit``. It also keeps the node
+    in the sums if nothing leads there.
+    """
     chance = "weight / sum(weight) OVER (PARTITION BY src) AS chance"
-    ends = links.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
-    nodes = summarize(ends, ["node"], has_exit="max(leaves)")
-    stays = nodes.selectExpr("node AS src", "node AS dst", "0D AS chance", "has_exit")
-    return links.selectExpr("src", "dst", chance).unionByName(stays, allowMissingColumns=True)
+    chances = links.selectExpr("src", "dst", chance)
+    ends = "stack(2, src, true, if(src = dst, chance, 0D), dst, false, 0D) AS (node, leaves, loop)"
+    nodes = summarize(chances.selectExpr(ends), ["node"], has_exit="max(leaves)", stay="max(loop)")
+    own = nodes.selectExpr("node AS src", "node AS dst", "0D AS chance", "has_exit", "stay")
+    return chances.where("src != dst").unionByName(own, allowMissingColumns=True)
 
 
 def _paths_from_each_start(links: DataFrame) -> DataFrame:

@@ -14,14 +14,16 @@ LANES = 2**16
 def assign_surrogate_keys(
     rows: DataFrame, key: Sequence[str], surrogate: str, after: int = 0
 ) -> DataFrame:
-    """Give each row a different number above ``after``. ``rows`` has one row per key.
+    """Give each row a different number above ``after``. A repeated key fails the job.
 
     Keys are hashed into lanes, and lane ``i`` hands out every ``LANES``-th number starting from
     ``i``, in key order. So no task sees more than its lanes, and the numbers depend only on the
     set of keys: a task that is run again gives the same ones. They are not consecutive.
     """
     keys = ", ".join(map(quoted, key))
-    place = f"row_number() OVER (PARTITION BY _lane ORDER BY {keys})"
-    number = f"{after + 1:d}L + _lane + ({place} - 1) * {LANES}L"
+    in_lane = f"OVER (PARTITION BY _lane ORDER BY {keys})"
+    number = f"""if(row_number() {in_lane} = rank() {in_lane},
+                    {after + 1:d}L + _lane + (row_number() {in_lane} - 1) * {LANES}L,
+                    raise_error('A key is repeated: ' || string(struct({keys}))))"""
     in_lanes = rows.selectExpr("*", f"pmod(xxhash64({keys}), {LANES}) AS _lane")
     return in_lanes.selectExpr(f"{number} AS {quoted(surrogate)}", "*").drop("_lane")

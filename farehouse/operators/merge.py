@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import replace
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.text import quoted
@@ -53,10 +53,13 @@ def upsert(
 ) -> None:
     """Overwrite the stored rows that the source matches, even with nulls, and insert the rest.
 
-    The source has one row per key; here a null key matches a null key. Matched rows keep their
-    surrogate key, also when they move to another partition. ``update_if`` is an SQL condition
-    on ``new`` and ``old`` without which a matched row stays as it is. If the source is costly to
-    compute, ``times`` can stand in for it in ``match_candidates``.
+    Matched rows keep their surrogate key, also when they move to another partition.
+
+    Args:
+        source: One row per key; here a null key matches a null key. The merge fails rather than
+            update a row twice or give one key two surrogates.
+        update_if: An SQL condition on ``new`` and ``old``, without which a matched row stays.
+        times: Rows with the source's ``time_column``, if they are cheaper to compute than it.
     """
     table.recover()
     if not table.has_files():
@@ -77,8 +80,8 @@ def upsert(
 def insert_missing(table: Table, source: DataFrame, times: DataFrame | None = None) -> None:
     """The inserts of ``upsert`` alone: new keys are appended, and numbered if the table asks."""
     table.recover()
-    stored = match_candidates(table, source if times is None else times)
-    _insert(table, source.join(stored, list(table.spec.key), "left_anti"))
+    stored = match_candidates(table, source if times is None else times).alias("old")
+    _insert(table, source.alias("new").join(stored, _same_key(table), "left_anti"))
 
 
 def match_candidates(table: Table, source: DataFrame) -> DataFrame:
@@ -131,13 +134,18 @@ def _source_columns(table: Table) -> list[str]:
     return [quoted(name) for name in table.spec.schema.names if name != table.spec.surrogate]
 
 
+def _same_key(table: Table) -> Column:
+    """Matches ``new`` to ``old``. Plain equality, where it will do, can reuse a shuffle by key."""
+    tests = (
+        f"new.{quoted(name)} {'=' if name in table.spec.required else '<=>'} old.{quoted(name)}"
+        for name in table.spec.key
+    )
+    return F.expr(" AND ".join(tests))
+
+
 def _find_changes(table: Table, source: DataFrame, stored: DataFrame, update_if: str) -> DataFrame:
     """Source rows that are new or differ, with their stored key and old and new partition."""
     spec, values = table.spec, _source_columns(table)
-    same_key = " AND ".join(
-        f"new.{quoted(column)} {'=' if column in spec.required else '<=>'} old.{quoted(column)}"
-        for column in spec.key
-    )
     unchanged = " AND ".join(f"new.{column} <=> old.{column}" for column in values)
 
     def partition(side: str) -> str:
@@ -145,7 +153,7 @@ def _find_changes(table: Table, source: DataFrame, stored: DataFrame, update_if:
         return f"CAST(array({parts}) AS ARRAY<BIGINT>)"
 
     old = stored.selectExpr("*", "true AS _stored").alias("old")
-    pairs = source.alias("new").join(old, F.expr(same_key), "left")
+    pairs = source.alias("new").join(old, _same_key(table), "left")
     return pairs.where(f"_stored IS NULL OR (NOT ({unchanged}) AND ({update_if}))").selectExpr(
         *[f"new.{column}" for column in values],
         *([f"old.{quoted(spec.surrogate)}"] if spec.surrogate else []),
@@ -158,12 +166,13 @@ def _find_changes(table: Table, source: DataFrame, stored: DataFrame, update_if:
 def _rewrite(table: Table, updates: DataFrame, partitions: set[tuple[int, ...]]) -> None:
     """Write the partitions again, with the updates in place of the rows they match."""
     spec, stored = table.spec, table.read()
+    if repeated := updates.groupBy(*spec.key).count().where("count > 1").first():
+        raise ValueError(f"A key is repeated: {repeated}")
     if spec.partition_by:
         listed = ", ".join(f"array({', '.join(map(str, values))})" for values in partitions)
         stored = stored.where(f"array({', '.join(map(quoted, spec.partition_by))}) IN ({listed})")
-    same_key = " AND ".join(f"new.{quoted(c)} <=> old.{quoted(c)}" for c in spec.key)
     updated_keys = broadcast_if_small(updates.select(*spec.key)).alias("new")
-    untouched = stored.alias("old").join(updated_keys, F.expr(same_key), "left_anti")
+    untouched = stored.alias("old").join(updated_keys, _same_key(table), "left_anti")
     rows = untouched.unionByName(updates.to(spec.schema))
     table.rewrite(regroup(rows, spec.partition_by), partitions)
 

@@ -41,7 +41,11 @@ _STAMPED = columns(created_on=TIMESTAMP, modified_on=TIMESTAMP)
 BRONZE_TRIPS = TableSpec(columns(RAW_TRIP, _LOADED), FILE_MONTH)
 
 SILVER_TRIPS = TableSpec(
-    columns(REFINED_TRIP, _STAMPED), FILE_MONTH, key=(HASH,), time_column="pickup_datetime"
+    columns(REFINED_TRIP, _STAMPED),
+    FILE_MONTH,
+    key=(HASH,),
+    required=(HASH,),
+    time_column="pickup_datetime",
 )
 
 FACT_TRIPS = TableSpec(

@@ -70,12 +70,16 @@ def catch_up(silver: Table, finished: Table, feed: DataFrame) -> None:
     """
     last = finished.read().selectExpr("max(commit_version)").first()[0]
     unread = feed if last is None else read_changes(feed, after=last)
-    newest = unread.selectExpr("max(commit_version)").first()[0]
+    oldest, newest = unread.selectExpr("min(commit_version)", "max(commit_version)").first()
     if newest is None:
         return
     backlog = inserted_rows(unread.where(f"commit_version <= {newest:d}"))
-    refined = refined_batches(backlog, ["commit_version"], keep=["created_on", "commit_version"])
-    insert_new(silver, stamp_modified(refined), batch="commit_version")
+    lineage = ["created_on", "commit_version"]
+    if oldest == newest:
+        insert_new(silver, stamp_modified(refined_trips(backlog, lineage)))
+    else:
+        refined = refined_batches(backlog, ["commit_version"], lineage)
+        insert_new(silver, stamp_modified(refined), batch="commit_version")
     record = "SELECT :newest AS commit_version, current_timestamp() AS finished_on"
     finished.append(finished.spark.sql(record, args={"newest": newest}))
 

@@ -49,6 +49,10 @@ class Star:
         }
         return cls(keyed_by_code(distinct_trips(raw_trips)), dimensions)
 
+    def where(self, condition: str) -> Star:
+        """The star of some trips only. A condition on the month spares the other months' files."""
+        return Star(self.fact.where(condition), self.dimensions)
+
     def label(self, rows: DataFrame, role: Role, **attributes: str) -> DataFrame:
         """Follow a role's key to its dimension: ``label(rows, PICKUP, origin="borough")``.
 

@@ -56,7 +56,7 @@ def stream_borough_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running pickups per zone and clock hour, with late trips added to their own hour."""
     arriving = stream_table(spark, data_dir, "trip_records")
-    return _caught_up(totals.hourly_demand(arriving), totals.HOURLY_DEMAND).drop("pickup_year")
+    return _caught_up(totals.hourly_demand(arriving), totals.HOURLY_DEMAND).drop("pickup_period")
 
 
 def stream_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,9 @@ HOURLY_DEMAND = TableSpec(
         hour_start=TIMESTAMP_NTZ,
         pickups=BIGINT,
         late_pickups=BIGINT,
-        pickup_year=INT,
+        pickup_period=INT,
     ),
-    partition_by=("pickup_year",),
+    partition_by=("pickup_period",),
     key=("pulocationid", "hour_start"),
 )
 RULE_VIOLATIONS = TableSpec(
@@ -51,10 +51,16 @@ def keep_current(totals: DataFrame, table: Table, checkpoint: str) -> None:
     increments, so writing a batch twice does no harm.
     """
     spark, partitions = table.spark, "spark.sql.shuffle.partitions"
+
+    def merge(changed: DataFrame) -> None:
+        # Spark turns adaptive execution off for stateful streams, but the merge is a batch job.
+        with setting(changed.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            upsert(table, changed)
+
     # The state is one row per total. More stores than cores would only add checkpoint files.
     stores = min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism)
     with setting(spark, partitions, str(stores)):
-        for_new_rows(totals, checkpoint, lambda changed: upsert(table, changed))
+        for_new_rows(totals, checkpoint, merge)
 
 
 def borough_revenue(raw: DataFrame, dim_zone: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def hourly_demand(raw: DataFrame) -> DataFrame:
         pickups="count(*)",
         late_pickups=f"count_if({is_late})",
     )
-    return hours.selectExpr("*", "year(hour_start) AS pickup_year")
+    return hours.selectExpr("*", "year(hour_start) * 100 + month(hour_start) AS pickup_period")
 
 
 def rule_violations(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tests.comparing import rows
 from tests.made_up import TRIP_FILE, nth_trip, write_parquet, write_text
 
 
-def test_enable_load_verify_and_report(spark, tmp_path, capsys):
+def test_enable_load_verify_report_and_audit(spark, tmp_path, capsys):
     write_parquet(tmp_path / "in/cabs-202401.parquet", [nth_trip(0), nth_trip(1)], TRIP_FILE)
     write_text(tmp_path / "in/lookups/zone.csv", "locationid,borough,zone,service_zone\n")
     write_text(tmp_path / "in/lookups/payment.csv", "payment_type_code,payment_type\n1,Card\n")
@@ -22,6 +22,10 @@ def test_enable_load_verify_and_report(spark, tmp_path, capsys):
     assert main(["verify", *lake]) == 0
     assert main(["report", "trips_by_payment", *lake, f"--out={tmp_path}/report"]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/report")) == [("Card", 2, 1)]
+    for month, funnel in [("2024-01", [(2024, 1, *[2] * 6)]), ("2024-02", [])]:
+        out = f"{tmp_path}/{month}"
+        assert main(["audit", "load_funnel", *lake, f"--month={month}", f"--out={out}"]) == 0
+        assert rows(spark.read.parquet(out)) == funnel
 
 
 def test_named_queries_can_be_listed_and_run(spark, sample_dir, capsys):

@@ -105,6 +105,23 @@ def test_an_update_can_be_refused(spark):
     assert rows(table.read(), "id", "label") == [(1, "m"), (2, "z"), (3, "a"), (4, "q")]
 
 
+@pytest.mark.parametrize("key", [1, 2], ids=["stored", "new"])
+def test_an_upsert_refuses_two_rows_for_one_key(spark, key):
+    table = Table.scratch(spark, KEYED)
+    upsert(table, items(spark, (1, "a", 1)))
+    with pytest.raises(Exception, match="A key is repeated"):
+        upsert(table, items(spark, (key, "b", 1), (key, "c", 2)))
+    assert rows(table.read(), *ITEM.names) == [(1, "a", 1)]
+
+
+def test_rows_can_move_between_many_partitions_at_once(spark):
+    table = Table.scratch(spark, KEYED)
+    for shift in (0, 5):
+        placed = [(n, "a", n + shift) for n in range(15)]
+        upsert(table, items(spark, *placed, (99, "stays", 3)))
+    assert rows(table.read(), *ITEM.names) == [*placed, (99, "stays", 3)]
+
+
 def test_merges_look_only_at_history_from_the_weeks_of_their_source(spark):
     table = Table.scratch(spark, replace(SILVER_TRIPS, schema=KEYED_TRIP))
     history = [trip(datetime(year, 6, 1)) for year in range(1960, 2020)]

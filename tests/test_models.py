@@ -171,6 +171,19 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("query", "estimate"),
+    [
+        (queries.predict_trip_duration, "predicted_minutes"),
+        (queries.score_trip_anomalies, "score"),
+        (queries.forecast_zone_demand, "forecast"),
+    ],
+)
+def test_awkward_trips_give_finite_estimates(spark, awkward_dir, query, estimate):
+    estimates = query(spark, awkward_dir).select(estimate).toPandas()[estimate]
+    assert len(estimates) and (np.isfinite(estimates) & (estimates >= 0)).all()
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -179,6 +192,7 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
         queries.score_trip_anomalies,
         queries.impute_payment_type,
         queries.forecast_zone_demand,
+        queries.cluster_zones_by_hour,
     ],
 )
 def test_no_trips_give_no_rows(spark, empty_dir, query):

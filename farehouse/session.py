@@ -53,7 +53,7 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, so that small ones don't leave the cluster idle.
 
-    All jobs run to their end; then the first failure, if any, is raised.
+    All jobs run to their end; then the error of the first one listed that failed is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

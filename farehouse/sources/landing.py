@@ -71,11 +71,15 @@ class LandedMonths:
     missing: list[MonthName]
 
 
+class MonthNotCopied(RuntimeError):
+    """A month's file is there but could not be copied. The month stays enabled."""
+
+
 def land_months(source: Source, landing: Landing, control: Table) -> LandedMonths:
     """Copy each enabled month that has a file, with all its columns, and then disable it.
 
     Each month is a job of its own, since files of different months may differ in their columns.
-    If a copy fails, the others are still finished and marked before the error is raised.
+    If a copy fails, the others are still finished and marked before ``MonthNotCopied`` is raised.
     """
     spark = landing.spark
     control.recover()
@@ -84,9 +88,12 @@ def land_months(source: Source, landing: Landing, control: Table) -> LandedMonth
     landed: list[MonthName] = []
 
     def copy(year: str, month: str) -> None:
-        rows = spark.read.parquet(source.month(year, month))
-        rows = rows.withColumns({"year": F.lit(year), "month": F.lit(month)})
-        _replacing(rows, FILE_MONTH).parquet(landing.trips, compression="snappy")
+        try:
+            rows = spark.read.parquet(source.month(year, month))
+            rows = rows.withColumns({"year": F.lit(year), "month": F.lit(month)})
+            _replacing(rows, FILE_MONTH).parquet(landing.trips, compression="snappy")
+        except Exception as cause:
+            raise MonthNotCopied(source.month(year, month)) from cause
         landed.append((year, month))
 
     try:

@@ -11,7 +11,14 @@ from farehouse.schemas import DOUBLE, RAW_TRIP, columns
 from farehouse.session import setting
 from farehouse.sources.control import control_table, enable_partitions, pending_partitions
 from farehouse.sources.csv_files import CsvFolder
-from farehouse.sources.landing import Landing, Source, land_lookup, land_months, scan_months
+from farehouse.sources.landing import (
+    Landing,
+    MonthNotCopied,
+    Source,
+    land_lookup,
+    land_months,
+    scan_months,
+)
 from tests.comparing import rows
 from tests.made_up import TRIP_FILE, nth_trip, trip, write_parquet, write_text
 
@@ -59,7 +66,7 @@ def test_an_unreadable_month_stops_no_other(source, landing, control):
     write_text(source.month("2024", "01"), "not Parquet")
     write_parquet(source.month("2024", "02"), [trip()], TRIP_FILE)
     enable_partitions(control, [("2024", "01"), ("2024", "02")])
-    with pytest.raises(Exception, match="trips_2024-01"):
+    with pytest.raises(MonthNotCopied, match="trips_2024-01"):
         land_months(source, landing, control)
     assert pending_partitions(control.read()) == [("2024", "01")]
 

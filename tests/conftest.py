@@ -23,8 +23,6 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
-_QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -33,10 +31,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny jobs, which gain nothing from large pages or deep JIT.
-            "spark.driver.extraJavaOptions": _QUICK_START_JVM,
-            "spark.buffer.pageSize": "1m",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",

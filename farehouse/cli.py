@@ -20,6 +20,7 @@ from farehouse.plans.load import LoadOptions, incremental_load, transform
 from farehouse.queries import QUERIES
 from farehouse.reports import business, operations
 from farehouse.session import get_session
+from farehouse.sources import files
 from farehouse.sources.control import MonthName, control_table, enable_partitions
 from farehouse.sources.landing import Source
 from farehouse.sources.scratch import materialized
@@ -57,8 +58,11 @@ def _enable(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Take the enabled months from the source to the star schema."""
-    lake, source = _lake(args), Source(args.source, args.trip_file, args.lookup_files)
+    lake = Lake(get_session(), args.lake, args.name)
+    source = Source(_existing(args.source), args.trip_file, args.lookup_files)
     control = control_table(lake.spark, args.control)
+    control.recover()
+    _existing(control.path)
     months = incremental_load(source, lake, control, LoadOptions(args.rank_error))
     print(f"Months loaded: {len(months.landed)}. Still without a file: {len(months.missing)}.")
 
@@ -110,7 +114,14 @@ def _list(_args: argparse.Namespace) -> None:
 
 
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake(get_session(), args.lake, args.name)
+    return Lake(get_session(), _existing(args.lake), args.name)
+
+
+def _existing(folder: str) -> str:
+    """A missing table reads as empty, so a mistyped folder would otherwise look like success."""
+    if not files.exists(get_session(), folder):
+        raise SystemExit(f"There is no folder {folder}.")
+    return folder
 
 
 def _chosen_months(args: argparse.Namespace) -> str:

@@ -19,6 +19,7 @@ def test_enable_load_verify_report_and_audit(spark, tmp_path, capsys):
     assert main(["enable", control, "2024-01", "2024-02"]) == 0
     assert main(["load", *source, *lake, control, "--rank-error=0.01"]) == 0
     assert "Months loaded: 1. Still without a file: 1." in capsys.readouterr().out
+    assert main(["repair-keys", *lake]) == 0
     assert main(["verify", *lake]) == 0
     assert main(["report", "trips_by_payment", *lake, f"--out={tmp_path}/report"]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/report")) == [("Card", 2, 1)]
@@ -35,6 +36,14 @@ def test_named_queries_can_be_listed_and_run(spark, sample_dir, capsys):
     assert "is_latest" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_mistyped_folder_is_no_success(tmp_path):
+    with pytest.raises(SystemExit, match="no folder .*/typo"):
+        main(["verify", f"--lake={tmp_path}/typo"])
+    with pytest.raises(SystemExit, match="no folder .*/typo"):
+        main(["load", f"--source={tmp_path}", f"--lake={tmp_path}", f"--control={tmp_path}/typo"])
+
+
 def test_a_mistyped_month_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["enable", "--control=unused", "2024-9"])

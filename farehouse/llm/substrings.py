@@ -85,10 +85,13 @@ class _Windows:
 
     def anchors(self, batches: Batches) -> Iterator[np.ndarray]:
         """Each anchor, keyed by the bytes from it that all its windows hold."""
+        leading = self.length - self.reach
+        # The factor's trailing zeros keep bytes beyond the leading ones out of the product.
+        factor = np.uint64((0x9E3779B97F4A7C15 << 8 * max(8 - leading, 0)) % 2**64)
         for part in slices(batches, size=2**16):
             raw = utf8(part["text"])
             data, offsets = b"".join(raw), offsets_of([len(text) for text in raw])
-            least = (eight_bytes(data) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+            least = (eight_bytes(data) * factor).view(np.int64)
             least &= -(1 << 32)
             least |= np.arange(len(data))
             covered = 1
@@ -105,8 +108,7 @@ class _Windows:
             first, last, owner = first[inside], last[inside], owner[inside]
             at = least[first] & 0xFFFFFFFF
             entries = np.empty(len(at), _ANCHOR)
-            leading = np.full(len(at), self.length - self.reach)
-            entries["key"] = hash_spans(data, at, leading).view(np.int64)
+            entries["key"] = hash_spans(data, at, np.full(len(at), leading)).view(np.int64)
             entries["doc_id"] = part["doc_id"].to_numpy()[owner]
             entries["place"] = (at - offsets[owner]) << 16 | (at - first) << 8 | at - last
             yield entries

@@ -112,7 +112,7 @@ INSTRUCT = ChatTemplate(
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = INSTRUCT, trained_role: str = "assistant"
 ) -> DataFrame:
-    """One training text per conversation, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """One training text per conversation, from rows of ``conv_id, turn, role, text``.
 
     The result has ``conv_id``; ``formatted``; ``loss_spans``, the content of each turn of the
     ``trained_role`` as a ``start`` from 0 and a ``length`` in UTF-8 bytes; and ``round_trips``,
@@ -159,8 +159,8 @@ def loss_text(formatted: Column, spans: Column, template: ChatTemplate = INSTRUC
     """All content under the loss mask, unescaped, with nothing between its parts."""
 
     def cut(data: Column) -> Column:
-        parts = F.transform(spans, lambda s: F.substring(data, s.start + 1, s.length).cast("string"))
-        return F.array_join(F.transform(parts, template.unescape), "")
+        parts = F.transform(spans, lambda span: F.substring(data, span.start + 1, span.length))
+        return F.array_join(F.transform(parts.cast("array<string>"), template.unescape), "")
 
     # Binding the bytes once keeps the work linear in the length of the conversation.
     return F.transform(F.array(formatted.cast("binary")), cut)[0]

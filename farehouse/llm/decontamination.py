@@ -62,9 +62,10 @@ class Retrieval:
     block_bytes: int = 2**19
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Retrieval()) -> DataFrame:
-    """One row per ``doc_id`` and leaked ``item_id``, with the best ``cosine`` and ``overlap`` of
-    their passages, and ``has_answer``.
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Retrieval()
+) -> DataFrame:
+    """Each ``doc_id`` and leaked ``item_id``, with ``cosine``, ``overlap`` and ``has_answer``.
 
     Items have ``item_id``, ``text`` and optionally ``answer``. Without an answer, an item's closing
     words stand for one, as in a completion task. Case and punctuation don't count. Rows of either
@@ -76,7 +77,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Ret
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text", f"{answer} AS answer")
     size = "octet_length(concat_ws(' ', text, answer)) + 64"
     with workspace() as keep:
-        placed = with_position(items.dropna(subset=["item_id", "text"]).distinct(), items.columns, keep, size)
+        usable = items.dropna(subset=["item_id", "text"]).distinct()
+        placed = with_position(usable, items.columns, keep, size)
         items = keep(placed.withColumn("block", F.floor(F.col("position") / retrieval.block_bytes)))
         corpus = _Corpus.of(texts, retrieval.sample_passages, keep)
         found = [spark.createDataFrame([], _LEAKS).limit(0)]
@@ -170,7 +172,7 @@ class _Index:
             yield from zip((row + first).tolist(), probe.tolist(), cosines.ravel()[close].tolist())
 
     def verify(self, text: np.ndarray, start: int, probe: int) -> tuple[int, float, bool]:
-        """The item, its overlap and whether its answer is near, for a passage from word ``start``."""
+        """The item, its overlap and whether its answer is near, for a passage from ``start``."""
         item, own_start = self.passages.owners[probe], self.passages.starts[probe]
         passage = self.words[item][own_start : own_start + PASSAGE_WORDS]
         low = max(start - PASSAGE_WORDS // 2, 0)
@@ -203,7 +205,8 @@ def _index(items: pa.Table, words: Ragged, corpus: _Corpus, rank: int) -> _Index
     probes = latent * norms / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12)
     stated = plain_words(items["answer"].combine_chunks())
     answers = [(a if len(a) else w[-_CLOSING_WORDS:]).tobytes() for a, w in zip(stated, words)]
-    return _Index(items["item_id"].to_pylist(), words, answers, passages, idf, columns, basis, probes)
+    item_ids = items["item_id"].to_pylist()
+    return _Index(item_ids, words, answers, passages, idf, columns, basis, probes)
 
 
 def _latent_vectors(

@@ -77,7 +77,7 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     ends = links.toDF("a", "b").where("a != b")
     edges = keep(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _are_stars(edges):
-        # The minima are stored, as Spark splits a skewed join only if it shuffles both sides for it.
+        # The minima are stored, as Spark splits a skewed join only if it shuffles both sides.
         onward = keep(edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest"))
         lifted = edges.join(onward, "root", "left").selectExpr("node", "nvl(lowest, root) AS root")
         lowest = keep(lifted.groupBy("node").agg(F.min("root").alias("lowest")))

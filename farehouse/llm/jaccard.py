@@ -45,7 +45,7 @@ _LEAST_WEIGHT = 512
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts link if their sets of ``words``-word shingles have a Jaccard index of ``percent``."""
+    """Texts link if their sets of ``words``-word shingles reach a Jaccard index of ``percent``."""
 
     words: int = 5
     percent: int = 80
@@ -88,7 +88,8 @@ def jaccard_components(
         originals = join_by_id(identified_texts(docs), copies.select("doc_id"), "left_anti")
         shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
         meetings = keep(_meetings(originals, similarity, shingles, keep))
-        sets = keep(_sets(join_by_id(originals, meetings.select("doc_id"), "left_semi"), similarity))
+        candidates = join_by_id(originals, meetings.select("doc_id"), "left_semi")
+        sets = keep(_sets(candidates, similarity))
         roots = _connect(meetings, sets, similarity, tile_shingles, keep)
         nodes = profiles.join(copies, "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "nvl(original, doc_id) AS node"
@@ -135,7 +136,7 @@ def _later_copies(profiles: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _sketch_cells(doc_ids: np.ndarray, sets: Ragged, similarity: Similarity) -> np.ndarray:
-    """The cells of all sketches. Two sets meet in band ``b`` if the larger has up to 2**b shingles."""
+    """The cells of all sketches. Sets meet in band ``b`` if the larger has up to 2**b shingles."""
     filled = np.flatnonzero(sets.lengths)
     sizes = sets.lengths[filled]
     lowest, highest = (np.frexp(n - 1)[1] for n in (sizes, similarity.max_partner(sizes)))

@@ -70,8 +70,9 @@ class _Vocabulary:
         shared = _OWN_CELLS + ranks % (_RARE_CELL - _OWN_CELLS)
         cells = np.append(np.where(ranks < _OWN_CELLS, ranks, shared), _RARE_CELL)
         cell_counts = np.bincount(cells, np.append(own, total - own.sum()), CELLS)
-        log_shares = np.append(np.log(own / cell_counts[cells[:-1]]), -np.log(max(cell_counts[-1], 1)))
-        return cls(pd.Index(listed["key"].to_numpy()), cells.astype(np.int16), log_shares, cell_counts)
+        log_shares = np.log(np.append(own, 1) / np.maximum(cell_counts[cells], 1))
+        words = pd.Index(listed["key"].to_numpy())
+        return cls(words, cells.astype(np.int16), log_shares, cell_counts)
 
     def ranks(self, words: Ragged) -> np.ndarray:
         return self.words.get_indexer(words.values.view(np.int64))
@@ -149,14 +150,16 @@ def _score_cells(
         for part in slices(batches):
             words = plain_words(part["text"])
             ranks = known.ranks(words)
-            examples, terms = network.examples(words.with_values(known.cells[ranks])), known.log_shares[ranks]
+            examples = network.examples(words.with_values(known.cells[ranks]))
+            terms = known.log_shares[ranks]
             for first in range(0, len(examples), _EXAMPLES_SCORED_AT_ONCE):
                 some = slice(first, first + _EXAMPLES_SCORED_AT_ONCE)
                 terms[some] += network.log_probabilities(examples[some])
             rare = np.flatnonzero(ranks < 0)
             offsets = np.searchsorted(rare, words.offsets)
             rare_words = pa.ListArray.from_arrays(offsets, words.values[rare].view(np.int64))
-            yield part["doc_id"], words.lengths, np.bincount(words.owners, terms, len(part)), rare_words
+            sums = np.bincount(words.owners, terms, len(part))
+            yield part["doc_id"], words.lengths, sums, rare_words
 
     schema = "doc_id long, n_tokens long, listed_part double, rare_words array<long>"
     return map_batches(docs, score_texts, schema)

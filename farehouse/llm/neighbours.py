@@ -70,7 +70,8 @@ def nearest_neighbours(
     with workspace() as keep:
         # Of equal vectors, only the first k + 1 can ever be among anyone's k nearest.
         copies = "row_number() OVER (PARTITION BY embedding ORDER BY vec_id) AS copy"
-        rows = keep(_usable(vectors).selectExpr("*", copies).where(f"copy <= {k + 1:d}").drop("copy"))
+        numbered = _usable(vectors).selectExpr("*", copies)
+        rows = keep(numbered.where(f"copy <= {k + 1:d}").drop("copy"))
         queries = keep(_usable(queries))
         if rows.isEmpty() or queries.isEmpty():
             return vectors.sparkSession.createDataFrame([], _RESULT)
@@ -110,7 +111,8 @@ class _Space:
         projections = axes / (4 * spread + 1e-12)
         middles = chance.uniform(0.4, 0.6, (search.curves, axes.shape[2]))
         dtype = "f4" if dict(points.dtypes)["embedding"] == "array<float>" else "f8"
-        return cls(dtype, dimensions, radius, projections, middles - sample.mean(axis=0) @ projections)
+        shifts = middles - sample.mean(axis=0) @ projections
+        return cls(dtype, dimensions, radius, projections, shifts)
 
     def packed(self, points: DataFrame) -> DataFrame:
         """The points with each ``vector`` as bytes."""
@@ -124,7 +126,8 @@ class _Space:
 
     def matrix(self, vectors: Iterable[bytes]) -> np.ndarray:
         """Packed vectors as rows of doubles."""
-        return np.frombuffer(b"".join(vectors), self.dtype).reshape(-1, self.dimensions).astype(float)
+        components = np.frombuffer(b"".join(vectors), self.dtype)
+        return components.reshape(-1, self.dimensions).astype(float)
 
     def keys(self, matrix: np.ndarray, is_query: np.ndarray) -> Iterator[np.ndarray]:
         """The Hilbert keys of the rows on each curve in turn."""
@@ -147,7 +150,7 @@ def _dense(embeddings: pa.ListArray, dimensions: int) -> np.ndarray:
 
 
 def _on_sphere(matrix: np.ndarray, radius: float, is_query: np.ndarray | bool) -> np.ndarray:
-    """Unit vectors: rows shrink alike and gain a coordinate, and queries keep just their direction."""
+    """Unit vectors: rows shrink alike and gain a coordinate; queries keep their direction."""
     norms = np.hypot.reduce(matrix, axis=1, initial=0)
     scales = np.where(is_query, norms, radius)
     slack = np.sqrt(np.maximum(1 - np.square(norms / scales), 0))
@@ -155,7 +158,7 @@ def _on_sphere(matrix: np.ndarray, radius: float, is_query: np.ndarray | bool) -
 
 
 def _places(points: DataFrame, space: _Space, keep: Keep) -> DataFrame:
-    """Each point's ``position`` on each ``curve``: the rows before it, with the curves end to end."""
+    """Each point's ``position`` on each ``curve``: the rows before it, the curves end to end."""
 
     def curve_keys(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -163,7 +166,8 @@ def _places(points: DataFrame, space: _Space, keep: Keep) -> DataFrame:
             for curve, keys in enumerate(space.keys(matrix, is_query.to_numpy(False))):
                 yield np.full(len(batch), curve), keys, is_query, batch["vec_id"]
 
-    keyed = keep(map_batches(points, curve_keys, "curve int, key long, is_query boolean, vec_id long"))
+    schema = "curve int, key long, is_query boolean, vec_id long"
+    keyed = keep(map_batches(points, curve_keys, schema))
     placed = with_position(keyed, ["curve", "key", "vec_id", "is_query"], keep, "int(NOT is_query)")
     return placed.drop("key")
 
@@ -190,8 +194,10 @@ def _needed_reach(
     return int(np.quantile(gaps["gap"], search.recall, method="higher")) if len(gaps) else 0
 
 
-def _tiles(points: DataFrame, places: DataFrame, reach: int, rows: int, tile_rows: int) -> DataFrame:
-    """Each row in its ``tile`` of every curve, and each query in all tiles that its windows touch."""
+def _tiles(
+    points: DataFrame, places: DataFrame, reach: int, rows: int, tile_rows: int
+) -> DataFrame:
+    """Each row in its ``tile`` of every curve, and each query in the tiles of its windows."""
     position, first = F.col("position"), F.col("curve").cast("long") * rows
     around = F.when(F.col("is_query"), reach).otherwise(0)
     low, high = F.greatest(position - around, first), F.least(position + around, first + rows - 1)

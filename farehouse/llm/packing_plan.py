@@ -58,7 +58,9 @@ def filling_combinations(present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(lengths), np.concatenate(copies)
 
 
-def nonnegative_least_squares(rows: np.ndarray, values: np.ndarray, target: np.ndarray) -> np.ndarray:
+def nonnegative_least_squares(
+    rows: np.ndarray, values: np.ndarray, target: np.ndarray
+) -> np.ndarray:
     """The ``x >= 0`` that brings ``A @ x`` closest to the target (Lawson and Hanson, 1974).
 
     Column ``j`` of ``A`` is the sum of ``values[j]`` at ``rows[j]``. At most ``len(target)`` parts
@@ -82,7 +84,7 @@ def nonnegative_least_squares(rows: np.ndarray, values: np.ndarray, target: np.n
 
 
 class _Basis:
-    """Independent columns of a sparse matrix, with the inverse of their Gram matrix kept current."""
+    """Independent columns of a sparse matrix, and the current inverse of their Gram matrix."""
 
     def __init__(self, rows: np.ndarray, values: np.ndarray, height: int) -> None:
         self._rows, self._values, self._height = rows, values, height

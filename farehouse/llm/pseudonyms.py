@@ -98,7 +98,9 @@ def _splice(text: Column, pattern: str, replacements: Column) -> Column:
     return F.array_join(pieces, "")
 
 
-def _between(value: Column, pattern: str, alphabets: tuple[str, ...], permute: Permutation) -> Column:
+def _between(
+    value: Column, pattern: str, alphabets: tuple[str, ...], permute: Permutation
+) -> Column:
     """Respell the second of the pattern's three groups."""
     head, middle, tail = (F.regexp_extract(value, pattern, group) for group in (1, 2, 3))
     return F.concat(head, _respell(middle, alphabets, permute), tail)
@@ -170,7 +172,8 @@ def _date(value: Column, permute: Permutation) -> Column:
     def moved(day: Column) -> Column:
         digits = permute(F.array(F.floor(day / low), day % low), F.lit([high, low]))
         new = _let(digits, lambda d: F.date_add(F.lit(_FIRST_DAY), d[0] * low + d[1]))
-        written = _let(new.cast("timestamp_ntz"), lambda d: by_layout(lambda f: F.date_format(d, f)))
+        midnight = new.cast("timestamp_ntz")
+        written = _let(midnight, lambda time: by_layout(lambda form: F.date_format(time, form)))
         return F.when(day.between(0, high * low - 1), written)
 
     parsed = by_layout(lambda form: F.try_to_date(value, form))

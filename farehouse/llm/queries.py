@@ -44,7 +44,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, with its ids' checksum."""
+    """Where each piece of a document lies in sequences of 4,096 tokens, with its ids' checksum."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.cut_pieces(docs, tokenizer, end_id=2).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"

@@ -68,7 +68,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_rows: int = 60_
     kept = """transform(array(binary(nvl(text, ''))), whole -> if(size(removed_spans) = 0, whole,
         encode(array_join(zip_with(
             array_prepend(removed_spans.end, 0), array_append(removed_spans.start, length(whole)),
-            (a, b) -> decode(substring(whole, a + 1, b - a), 'ISO-8859-1')), ''), 'ISO-8859-1')))[0]"""
+            (a, b) -> decode(substring(whole, a + 1, b - a), 'ISO-8859-1')
+        ), ''), 'ISO-8859-1')))[0]"""
     return marked.withColumn("kept", F.expr(kept))
 
 
@@ -149,7 +150,8 @@ class _Windows:
         rows = pa.concat_batches(held).sort_by([("doc_id", "ascending"), ("anchor", "ascending")])
         held.clear()
         doc_id, start, end, at = (column.to_numpy() for column in rows.columns[:4])
-        suffixes, befores = _matrix(rows["suffix"], self.length), _matrix(rows["before"], self.reach)
+        suffixes = _matrix(rows["suffix"], self.length)
+        befores = _matrix(rows["before"], self.reach)
         right, left = SortedStrings(suffixes), SortedStrings(befores)
         at_bound = np.maximum(*(common_prefix(suffixes, e) for e in (right.first, right.last)))
         far, near = at - start, at + self.length - end
@@ -164,7 +166,8 @@ class _Windows:
             unsure = firsts[at_bound[firsts] >= ahead]
             window = np.hstack([befores[unsure, :back][:, ::-1], suffixes[unsure, :ahead]])
             begin, nothing = at[unsure] - back, np.zeros((len(unsure), self.reach), np.uint8)
-            yield doc_id[unsure], begin, begin + self.length, begin, *map(_binary, (window, nothing))
+            sides = _binary(window), _binary(nothing)
+            yield doc_id[unsure], begin, begin + self.length, begin, *sides
         found = low < high
         yield _span_rows(doc_id[found], low[found], high[found])
 

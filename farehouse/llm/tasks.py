@@ -93,7 +93,7 @@ def map_groups(
 
 
 def count_keys(rows: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndarray]]) -> DataFrame:
-    """Each integer ``key`` that the tasks yield, with its ``count``. Tasks count their own first."""
+    """Each integer ``key`` that the tasks yield, with its ``count``. Tasks count theirs first."""
 
     def count_locally(batches: Batches) -> Iterator[Columns]:
         for keys in gathered(keys_of(batches), _KEYS_PER_COUNT):

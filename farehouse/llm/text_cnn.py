@@ -8,6 +8,7 @@ text feeds a logistic output. An embedding is a trained vector plus, in one coor
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -57,7 +58,7 @@ class TextCnn:
 
     @classmethod
     def constant(cls, score: float) -> TextCnn:
-        """A network that gives every text the same score, and whose first filters pass evidence on."""
+        """A network that scores all texts alike, and whose first filters pass evidence on."""
         chance = np.random.default_rng(0)
         filters = chance.normal(0, 0.05, _IN_FILTER.shape) * _IN_FILTER
         filters[:_DIMENSIONS] = np.eye(_DIMENSIONS, _SPAN * _DIMENSIONS)
@@ -71,7 +72,9 @@ class TextCnn:
         layers = {name: array.astype(np.float32) for name, array in layers.items()}
         return cls(np.zeros(WORD_IDS, np.float32), vectors, layers)
 
-    def fit(self, texts: Ragged, evidence: Ragged, labels: np.ndarray, share: float, steps: int):
+    def fit(
+        self, texts: Ragged, evidence: Ragged, labels: np.ndarray, share: float, steps: int
+    ) -> None:
         """Train on batches with as many texts of either label, then shift to the true ``share``."""
         chance, optimizer = np.random.default_rng(0), Adam(self.layers)
         by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
@@ -107,7 +110,7 @@ class TextCnn:
         ids, leans, starts, offsets = self._laid_out(texts, evidence)
         filters, windows = self.layers["filters"], self._windows(ids, leans, starts)
         responses = filters @ windows.T
-        best = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in zip(offsets, offsets[1:])])
+        best = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(offsets)])
         features, scores = self._head(responses[np.arange(len(_WIDTHS)), best])
         errors = ((scores - labels) / len(labels)).astype(np.float32)
         at_peaks = errors[:, None] * self.layers["output"] * (features > 0)
@@ -123,7 +126,8 @@ class TextCnn:
     def _laid_out(self, texts: Ragged, evidence: np.ndarray | None) -> tuple[np.ndarray, ...]:
         """Padded ids and evidence, each window's start, and each text's first window."""
         evidence = self.evidence[texts.values] if evidence is None else evidence
-        (ids, firsts), (leans, _) = texts.spaced(_SPAN, 0), texts.with_values(evidence).spaced(_SPAN, 0)
+        ids, firsts = texts.spaced(_SPAN, 0)
+        leans, _ = texts.with_values(evidence).spaced(_SPAN, 0)
         counts = np.maximum(texts.lengths, 1)
         return ids, leans, ranges(firsts, counts), offsets_of(counts)
 
@@ -133,7 +137,8 @@ class TextCnn:
         embedded = self.vectors.take(ids[stretch] % _VECTORS, axis=0).ravel()
         coordinates = np.arange(0, len(embedded), _DIMENSIONS) + ids[stretch] % _DIMENSIONS
         embedded[coordinates] += leans[stretch]
-        return sliding_window_view(embedded, _SPAN * _DIMENSIONS)[(starts - starts[0]) * _DIMENSIONS]
+        windows = sliding_window_view(embedded, _SPAN * _DIMENSIONS)[::_DIMENSIONS]
+        return windows[starts - starts[0]]
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(pooled + self.layers["biases"], 0)

@@ -17,7 +17,7 @@ TOKEN = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 48 * 2**20
 _STRINGS_AT_ONCE = 2048
-_PROBE = " It's 42,\tcafé ́!\n\nA  b "
+_PROBE = " It's 42,\tcafe\u0301 \u0301!\n\nA  b "
 
 
 class Encoder:
@@ -70,7 +70,8 @@ class Encoder:
         ids = []
         for first in range(0, len(strings), _STRINGS_AT_ONCE):
             some = strings[first : first + _STRINGS_AT_ONCE]
-            ids += [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [encoding.ids for encoding in encodings]
         return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids))))
 
     def _forget(self) -> None:

@@ -98,7 +98,7 @@ def train_classifier(
             holders = _holders(examples)
             network.evidence = word_evidence(holders, share)
             texts, toxic = _sample(examples, max_rows, max_words, keep)
-            leans = [_unseen_evidence(text, label, holders, share) for text, label in zip(texts, toxic)]
+            leans = [_unseen_evidence(*example, holders, share) for example in zip(texts, toxic)]
             network.fit(texts, Ragged.of(leans, np.float32), toxic, share, steps)
         # Both have a fixed size, of 12 and 16 MB.
         shared, counted = context.broadcast(network), context.broadcast(holders)
@@ -129,7 +129,7 @@ def _word_ids(words: Ragged) -> Ragged:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
-    """Labelled texts as word ids; one for each label and family, which is a text's least shingle."""
+    """Labelled texts as word ids, one for each label and family: a text's least shingle."""
 
     def encode_examples(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches):

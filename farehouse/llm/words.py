@@ -29,7 +29,7 @@ _AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2**18
 ) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of about ``size`` bytes of one column, so that working arrays stay small."""
+    """The rows in batches of about ``size`` bytes of one column, to keep working arrays small."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
         cuts = np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // size))

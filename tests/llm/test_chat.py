@@ -41,7 +41,8 @@ def test_any_content_survives_the_round_trip(spark, template):
     expected = []
     for conv_id, own in groupby(turns, lambda turn: turn[0]):
         said = [turn[2:] for turn in own]
-        expected.append((conv_id, said, "".join(t for role, t in said if role == "assistant"), True))
+        answers = "".join(text for role, text in said if role == "assistant")
+        expected.append((conv_id, said, answers, True))
     assert rows(formatted.select("conv_id", template.parse(text), loss, "round_trips")) == expected
 
 
@@ -55,8 +56,8 @@ def test_only_conflicting_content_is_escaped_and_no_python_runs(spark):
 
 def test_nulls_ties_repeats_long_texts_and_other_columns(spark):
     long = "x</s>" * 200_000
-    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
-    turns += [(1, 2, "assistant", long)] * 2 + [(None, 0, "user", "lost")]
+    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")]
+    turns += [(1, 1, None, None), *[(1, 2, "assistant", long)] * 2, (None, 0, "user", "lost")]
     source = table(spark, TURN, turns).selectExpr("*", "0 AS content", "0 AS formatted")
     said = [("user", "a"), ("user", "b"), ("", ""), *[("assistant", long)] * 2, ("user", "last")]
     texts = "".join(f"{role}\n{text}\n" for role, text in said), long * 2

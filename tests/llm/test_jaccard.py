@@ -86,7 +86,8 @@ def test_the_first_of_each_group_stays_whatever_else_the_rows_hold(spark):
     docs = table(spark, schema, [(*row, "own", "own") for row in values])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "component_id") == [(n, "own") for n in (None, 2, 7, 10, 11, 12, 13)]
+    expected = [(n, "own") for n in (None, 2, 7, 10, 11, 12, 13)]
+    assert rows(kept, "doc_id", "component_id") == expected
 
 
 def test_no_documents_give_no_components(spark):

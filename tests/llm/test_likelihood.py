@@ -67,7 +67,8 @@ def test_odd_rows_and_very_long_texts_are_scored(spark):
     values.append((4, prose(random.Random(3), 300_000)))
     docs = table(spark, "doc_id long, text string", values).selectExpr("*", "0 AS row")
     found = rows(score_documents(docs, Training(listed_words=50)))
-    assert [row[:2] for row in found] == [(None, 1), (None, 1), (1, 0), (2, 0), (3, 2), (4, 300_000)]
+    sizes = [(None, 1), (None, 1), (1, 0), (2, 0), (3, 2), (4, 300_000)]
+    assert [row[:2] for row in found] == sizes
     assert all(row[2:] == (0, None) if row[1] == 0 else -math.inf < row[2] < 0 for row in found)
 
 

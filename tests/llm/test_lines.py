@@ -43,7 +43,8 @@ def test_blank_lines_margins_nulls_repeated_rows_and_other_columns(spark):
     values = [(1, "a\nb\nc\nx\na\nb\nc"), *[(2, "\nnew\n a\r\n\n\tb\nc \n\nend\n")] * 2]
     values += [(3, None), (4, ""), (5, "\n\n\n"), (6, "\n\n\n"), (None, "a\nb\nc")]
     docs = table(spark, "doc_id long, text string", values)
-    found = remove_common_blocks(docs.selectExpr("*", "1 AS removed_lines", "2 AS all", "3 AS number"))
+    docs = docs.selectExpr("*", "1 AS removed_lines", "2 AS all", "3 AS number")
+    found = remove_common_blocks(docs)
     expected = dict([values[-1], *values[:-1], (2, "\nnew\n\nend\n")])
     assert rows(found, "doc_id", "text", "number") == [(*row, 3) for row in expected.items()]
 

@@ -19,7 +19,7 @@ from farehouse.llm.tables import read_corpus_table
 from tests.comparing import rows
 from tests.llm.corpus import documents, prose, table
 
-ODD_TEXTS = [None, "", " \n", "It's <|endoftext|> ΟΔΟΣ İ", "e ́ é\xa0x\x1cy 😀", "x" * 3000]
+ODD_TEXTS = [None, "", " \n", "It's <|endoftext|> ΟΔΟΣ İ", "e \u0301 é\xa0x\x1cy 😀", "x" * 3000]
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
@@ -36,7 +36,7 @@ def test_the_encoder_gives_the_tokenizers_own_ids_whatever_it_remembers(monkeypa
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 20_000)
     dice, encoder = random.Random(1), tokens.Encoder(Path(tokenizer_file(name)).read_text("utf-8"))
     for _ in range(6):
-        texts = [prose(dice, 300), *ODD_TEXTS, "".join(dice.choices("a'sT. 1\t́", k=500))]
+        texts = [prose(dice, 300), *ODD_TEXTS, "".join(dice.choices("a'sT. 1\t\u0301", k=500))]
         found = encoder.encode(pa.array(["skipped", *texts])[1:])
         assert [ids.tolist() for ids in found] == plain_ids(texts, name)
 
@@ -75,12 +75,14 @@ def test_the_sample_corpus_is_packed_without_gaps_and_with_little_padding(spark,
 
 
 def test_repeated_and_nameless_rows_are_packed_and_a_power_of_two_is_not_padded(spark):
-    docs = table(spark, "doc_id long, text string, length int", [(1, "a", 9)] * 2 + [(None, "a a a", 9)])
+    values = [(1, "a", 9), (1, "a", 9), (None, "a a a", 9)]
+    docs = table(spark, "doc_id long, text string, length int", values)
     pieces = cut_pieces(docs, tokenizer_file(), 2).selectExpr("*", "7 AS key", "7 AS offset")
     packed = pack_pieces(pieces)
     assert rows(packed, "doc_id", "length", "key") == [(None, 4, 7), (1, 2, 7), (1, 2, 7)]
     assert rows(assemble_sequences(packed, 0), "length(ids) DIV 4") == [(8,)]
-    assert rows(assemble_sequences(pack_pieces(pieces.distinct()), 0), "length(ids) DIV 4") == [(4096,)]
+    fewer = pack_pieces(pieces.distinct())
+    assert rows(assemble_sequences(fewer, 0), "length(ids) DIV 4") == [(4096,)]
 
 
 def test_no_documents_give_no_pieces(spark):

@@ -79,7 +79,8 @@ def test_a_value_has_one_pseudonym_however_it_is_written(pseudonym):
 
 def test_values_stay_linked_across_documents_under_one_secret_only(spark, pseudonym):
     def sentences(name):
-        return [f"({name(a)}), “{name(b)}”. End {name(a)}." for a, b in itertools.pairwise(pseudonym)]
+        pairs = itertools.pairwise(map(name, pseudonym))
+        return [f"({one}), “{other}”. End {one}." for one, other in pairs]
 
     assert replaced(spark, sentences(str)) == sentences(pseudonym.get)
     assert not set(replaced(spark, pseudonym, "another")) & set(pseudonym.values())

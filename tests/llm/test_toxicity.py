@@ -42,7 +42,8 @@ def test_every_row_is_scored_by_its_whole_text_alone(spark, classifier):
     long = prose(random.Random(2), 200_000)
     values = [(1, None, None), (2, "", "xx"), (3, long, "en"), (4, f"{long} JARN, nittle!", "en")]
     values += [(5, "harmless little words then", "en"), *[(None, "quimp grawlix", None)] * 2]
-    docs = table(spark, DOCUMENT, values).selectExpr("*", "9 AS threshold", "9 AS score", "9 AS row")
+    docs = table(spark, DOCUMENT, values)
+    docs = docs.selectExpr("*", "9 AS threshold", "9 AS score", "9 AS row")
     found = rows(classifier.classify(docs), "doc_id", "rejected", "score")
     assert [row[:2] for row in found] == [(None, True)] * 2 + [(n, n == 4) for n in range(1, 6)]
     assert all(0 <= row[2] <= 1 for row in found) and found[2][2] == pytest.approx(found[3][2])

@@ -29,7 +29,14 @@ from pyspark.sql import functions as F
 from farehouse.llm.arrays import eight_bytes, hash_spans, offsets_of, run_heads
 from farehouse.llm.frames import Keep, identified_texts, join_by_id, one_row_per_id, workspace
 from farehouse.llm.string_sort import SortedStrings, common_prefix
-from farehouse.llm.tasks import Batches, Columns, map_batches, map_groups, repeated_entries
+from farehouse.llm.tasks import (
+    Batches,
+    Columns,
+    in_fixed_order,
+    map_batches,
+    map_groups,
+    repeated_entries,
+)
 from farehouse.llm.words import slices, utf8
 from farehouse.operators.aggregate import summarize
 from farehouse.sources.scratch import materialize
@@ -118,7 +125,6 @@ class _Windows:
         """The segments at the listed ``places``. Later copies within a slice are settled here."""
         reach, width = self.reach, self.reach + self.length
         for part in slices(batches):
-            part = part.sort_by("doc_id")
             raw = utf8(part["text"])
             data = np.frombuffer(b"".join([bytes(reach), *raw, bytes(self.length)]), np.uint8)
             offsets = offsets_of([len(text) for text in raw])
@@ -187,7 +193,7 @@ def _repeats(texts: DataFrame, windows: _Windows, bucket_rows: int, keep: Keep)
     places = keep(summarize(anchors, ["doc_id"], places="sort_array(collect_list(place))"))
     buckets = (places.selectExpr("sum(size(places))").first()[0] or 0) // bucket_rows + 1
 
-    segments = map_batches(join_by_id(texts, places), windows.segments, _SEGMENTS)
+    segments = map_batches(in_fixed_order(join_by_id(texts, places)), windows.segments, _SEGMENTS)
     ranged = segments.repartitionByRange(buckets, "suffix", "doc_id", "start")
     within = keep(map_batches(ranged, windows.settle_bucket, _SEGMENTS))
     unsure = within.where("suffix IS NOT NULL")

@@ -92,6 +92,15 @@ def map_groups(
     return map_batches(_grouped(rows, keys, order), each_group, schema)
 
 
+def in_fixed_order(docs: DataFrame) -> DataFrame:
+    """Each partition sorted by ``doc_id``, for code that routes a row by the rows it came with.
+
+    Shuffled rows arrive in any order. A task that is run again after an executor was lost must
+    still send every record where its first attempt did, or some would be missed.
+    """
+    return docs.sortWithinPartitions("doc_id")
+
+
 def count_keys(rows: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndarray]]) -> DataFrame:
     """Each integer ``key`` that the tasks yield, with its ``count``. Tasks count theirs first."""
 
@@ -131,7 +140,7 @@ def sum_over_tasks(
 
 
 def repeated_entries(
-    rows: DataFrame,
+    docs: DataFrame,
     entries_of: Callable[[Batches], Iterable[np.ndarray]],
     entry: np.dtype,
     expected: int,
@@ -172,7 +181,7 @@ def repeated_entries(
                 records = records[np.sort(order[follows | np.roll(follows, -1)])]
             yield [records[name].copy() for name in entry.names]
 
-    parcels = map_batches(rows, in_parcels, "bucket long, parcel binary")
+    parcels = map_batches(in_fixed_order(docs), in_parcels, "bucket long, parcel binary")
     fields = pa.schema([(name, pa.from_numpy_dtype(entry[name])) for name in entry.names])
     return map_batches(_grouped(parcels, ["bucket"]), keep_repeated, from_arrow_schema(fields))
 

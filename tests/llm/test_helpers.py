@@ -43,12 +43,13 @@ def test_slices_hold_every_row_once_and_few_bytes():
 
 def test_just_the_repeated_entries_come_back_also_of_a_hot_key(spark):
     entry = np.dtype([("key", "i8"), ("id", "i8")])
-    keyed = spark.range(0, 30_000, 1, 5).selectExpr("if(id % 3 = 0, 0, id % 25000) AS key", "id")
+    numbers = spark.range(0, 30_000, 1, 5)
+    keyed = numbers.selectExpr("if(id % 3 = 0, 0, id % 25000) AS key", "id AS doc_id")
 
     def entries_of(batches):
         for batch in batches:
             entries = np.empty(len(batch), entry)
-            entries["key"], entries["id"] = mix(batch["key"].to_numpy()).view("i8"), batch["id"]
+            entries["key"], entries["id"] = mix(batch["key"].to_numpy()).view("i8"), batch["doc_id"]
             yield entries
 
     counts = Counter(key for key, _ in rows(keyed))

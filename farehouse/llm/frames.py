@@ -41,14 +41,16 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
 
 
-def join_by_id(docs: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
-    """Join wide rows to a stored, narrow frame on ``doc_id``. Its columns replace their namesakes.
+def join_by_id(
+    wide: DataFrame, side: DataFrame, how: str = "inner", key: str = "doc_id"
+) -> DataFrame:
+    """Join wide rows to a stored, narrow frame. Its columns replace their namesakes.
 
     The side is broadcast if it measures small. Otherwise it is hashed, so texts are never sorted.
     """
     measured = broadcast_if_small(side, _MAX_BROADCAST_BYTES)
     hinted = side.hint("shuffle_hash") if measured is side else measured
-    return docs.drop(*set(side.columns) - {"doc_id"}).join(hinted, "doc_id", how)
+    return wide.drop(*set(side.columns) - {key}).join(hinted, key, how)
 
 
 def with_position(

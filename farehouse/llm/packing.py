@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import Ragged, offsets_of, ranges
-from farehouse.llm.frames import with_position, workspace
+from farehouse.llm.frames import join_by_id, with_position, workspace
 from farehouse.llm.packing_plan import Pattern, plan_packing
 from farehouse.llm.tasks import Batches, Columns, count_table, map_batches, map_groups
 from farehouse.llm.tokens import TOKEN, shared_encoder
@@ -55,9 +55,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int =
 def pack_pieces(pieces: DataFrame, window: int = 4096) -> DataFrame:
     """Add, or replace, each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``window``; other columns are
-    carried along. Pieces of like length take their slots in order of ``doc_id`` and ``start``, so
-    the result doesn't depend on partitioning. Repeated rows are all packed, and no rows give none.
+    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``window``. They are stored once,
+    and their other columns are joined to the places at the end. Pieces of like length take their
+    slots in order of ``doc_id`` and ``start``, so the result doesn't depend on partitioning.
+    Repeated rows are all packed, and no rows give none.
     """
     unit = -(-window // _LENGTH_CLASSES)
     classes = window // unit
@@ -65,18 +66,21 @@ def pack_pieces(pieces: DataFrame, window: int = 4096) -> DataFrame:
     size = F.least(F.ceil(F.col("length") / unit), F.lit(classes))
     too_odd = F.raise_error(F.lit(f"A piece's length must lie in 1 to {window}."))
     key = F.when(F.col("length").between(1, window), size).otherwise(too_odd)
+    number = F.monotonically_increasing_id().alias("number")
+    stored = materialize(pieces.select(carried.alias("piece"), key.alias("key"), number))
+    plan = plan_packing(count_table(stored.groupBy("key").count(), classes + 1))
     with workspace() as keep:
-        sized = keep(pieces.select(carried.alias("piece"), key.alias("key")))
-        plan = plan_packing(count_table(sized.groupBy("key").count(), classes + 1))
-        ranked = with_position(sized, ["key", "piece.doc_id", "piece.start"], keep)
+        slim = stored.select("key", "piece.doc_id", "piece.start", "piece.length", "number")
+        ranked = with_position(slim, slim.columns, keep)
         # The plan has a few rows for each of the length classes.
         slots = ranked.join(F.broadcast(_slots(pieces.sparkSession, plan)), "key")
         placed = slots.where("position >= first AND position < beyond").selectExpr(
-            "piece", "position", "first_sequence + (position - first) DIV copies AS sequence_id"
+            "*", "first_sequence + (position - first) DIV copies AS sequence_id"
         )
         so_far = Window.partitionBy("sequence_id").orderBy(F.desc("position"))
-        offset = F.sum("piece.length").over(so_far) - F.col("piece.length")
-        return materialize(placed.select("piece.*", "sequence_id", offset.alias("offset")))
+        offset = F.sum("length").over(so_far) - F.col("length")
+        places = materialize(placed.select("number", "sequence_id", offset.alias("offset")))
+    return join_by_id(stored, places, key="number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:

@@ -43,18 +43,17 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of a document lies in sequences of 4,096 tokens, with its ids' checksum."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents as pieces of up to 4,096 ids of the word-level tokenizer, each with a checksum."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.cut_pieces(docs, tokenizer, end_id=2).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
+    return packing.cut_pieces(docs, tokenizer, end_id=2).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids"
     )
-    return packing.pack_pieces(pieces)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The packing manifest of all documents."""
-    return packing_manifest(_texts(spark, folder))
+    """Where each piece of a document lies in sequences of 4,096 tokens."""
+    return packing.pack_pieces(token_pieces(_texts(spark, folder)).drop("ids"))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,7 +86,7 @@ def test_repeated_and_nameless_rows_are_packed_and_a_power_of_two_is_not_padded(
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert rows(queries.packing_manifest(documents(spark, []))) == []
+    assert rows(pack_pieces(queries.token_pieces(documents(spark, [])))) == []
 
 
 @pytest.mark.parametrize("seed", range(5))

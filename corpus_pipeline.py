@@ -1,4 +1,4 @@
-"""From raw documents to a manifest of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given. The operators in ``farehouse.llm`` say
@@ -14,10 +14,10 @@ from farehouse.llm.decontamination import drop_contaminated
 from farehouse.llm.frames import workspace
 from farehouse.llm.jaccard import Similarity, drop_near_duplicates
 from farehouse.llm.lines import remove_common_blocks
-from farehouse.llm.queries import packing_manifest
+from farehouse.llm.packing import pack_pieces
+from farehouse.llm.queries import token_pieces
 from farehouse.llm.tables import read_corpus_table
 from farehouse.llm.toxicity import train_classifier
-from farehouse.sources.scratch import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its place in a sequence of 4,096 tokens."""
-    return packing_manifest(docs)
+    """Each piece of a document, with its ids and its place in a sequence of 4,096 tokens."""
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [
@@ -69,4 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with workspace() as keep:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        # Packing stores its own result, which outlasts the workspace.
+        return last(spark, docs, sf_dir)

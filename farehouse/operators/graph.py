@@ -5,19 +5,12 @@ The links are read several times, so pass a frame that is stored or cheap.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from farehouse.operators.aggregate import summarize
-from farehouse.schemas import BIGINT, INT, columns
+from farehouse.operators.frames import broadcast_if_small
 from farehouse.sources.scratch import materialize
 
-# About 24 MB of arrays on each executor.
-MAX_BROADCAST_LINKS = 1_000_000
-
 _STEPS_PER_CHECKPOINT = 8
 
 
@@ -58,15 +51,25 @@ def stationary_distribution(
         scores = materialize(compared.selectExpr("*", "abs(score - before) AS change"))
 
 
-def shortest_paths(links: DataFrame, max_broadcast_links: int = MAX_BROADCAST_LINKS) -> DataFrame:
+def shortest_paths(links: DataFrame) -> DataFrame:
     """For each two different nodes joined by a path, its least ``cost`` and fewest ``legs`` at it.
 
-    Weights are whole numbers from 0. If the links are few enough to broadcast, each task searches
-    from its share of the start nodes. Otherwise all paths are extended together by joins.
+    Weights are whole numbers from 0. This is Bellman-Ford from all nodes at once: each pass extends
+    the paths that the one before it improved. Cost and legs are packed into one number, whose
+    minimum Spark takes in a hash table before it shuffles.
     """
-    links = links.selectExpr("src", "dst", "bigint(weight) AS weight")
-    fits = links.count() <= max_broadcast_links
-    return _paths_from_each_start(links) if fits else _paths_by_joins(links)
+    base = links.select("src").distinct().count() + 2
+    steps = links.where("src != dst").selectExpr("src", "dst", f"weight * {base}L + 1 AS path")
+    onward = broadcast_if_small(steps.toDF("dst", "next", "step"))
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    best, longest = steps, 1
+    while not (improved := best.where(f"path % {base} = {longest}")).isEmpty():
+        # The join multiplies its rows, so they are spread over more tasks than their size asks for.
+        longer = improved.repartition(tasks, "src").join(onward, "dst").where("src != next")
+        candidates = best.union(longer.selectExpr("src", "next", "path + step"))
+        best = materialize(summarize(candidates, ["src", "dst"], path="min(path)"))
+        longest += 1
+    return best.selectExpr("src", "dst", f"path DIV {base} AS cost", f"int(path % {base}) AS legs")
 
 
 def _moves(links: DataFrame) -> DataFrame:
@@ -81,42 +84,3 @@ def _moves(links: DataFrame) -> DataFrame:
     nodes = summarize(chances.selectExpr(ends), ["node"], has_exit="max(leaves)", stay="max(loop)")
     own = nodes.selectExpr("node AS src", "node AS dst", "0D AS chance", "has_exit", "stay")
     return chances.where("src != dst").unionByName(own, allowMissingColumns=True)
-
-
-def _paths_from_each_start(links: DataFrame) -> DataFrame:
-    context, node_type = links.sparkSession.sparkContext, links.schema["src"].dataType
-    shared = context.broadcast(links.toArrow())
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Bellman-Ford. Pass ``n`` finds the paths that need ``n`` legs to be any cheaper."""
-        sources, targets, weights = (column.to_numpy() for column in shared.value.columns)
-        nodes, positions = np.unique(np.concatenate([sources, targets]), return_inverse=True)
-        tails, heads = np.split(positions, 2)
-        for start in (node for batch in batches for node in batch["src"].to_numpy(False)):
-            improved = nodes == start
-            cost = np.where(improved, 0, np.iinfo(np.int64).max)
-            legs, n = np.zeros(len(nodes), np.int32), 0
-            while improved.any():
-                before, usable, n = cost.copy(), improved[tails], n + 1
-                np.minimum.at(cost, heads[usable], before[tails[usable]] + weights[usable])
-                improved = cost < before
-                legs[improved] = n
-            reached = legs > 0
-            found = [np.full(reached.sum(), start), nodes[reached], cost[reached], legs[reached]]
-            yield pa.record_batch(found, names=["src", "dst", "cost", "legs"])
-
-    starts = links.select("src").distinct().repartition(context.defaultParallelism)
-    return starts.mapInArrow(search, columns(src=node_type, dst=node_type, cost=BIGINT, legs=INT))
-
-
-def _paths_by_joins(links: DataFrame) -> DataFrame:
-    """Bellman-Ford from all nodes at once. Only paths that have just improved are extended."""
-    onward = links.toDF("dst", "next", "weight")
-    best = links.where("src != dst").selectExpr("src", "dst", "weight AS cost", "1 AS legs")
-    longest = 1
-    while not (improved := best.where(f"legs = {longest}")).isEmpty():
-        longer = improved.join(onward, "dst").where("src != next")
-        candidates = best.union(longer.selectExpr("src", "next", "cost + weight", "legs + 1"))
-        chosen = summarize(candidates, ["src", "dst"], path="min(struct(cost, legs))")
-        best, longest = materialize(chosen.select("src", "dst", "path.*")), longest + 1
-    return best

@@ -73,9 +73,8 @@ def test_fastest_paths_chain_the_median_times(spark, data_dir):
     assert rows(queries.fastest_zone_paths(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("max_broadcast_links", [100, 0], ids=["broadcast", "joins"])
-def test_both_path_searches_prefer_fewer_legs_at_equal_cost(spark, max_broadcast_links):
+def test_paths_prefer_fewer_legs_at_equal_cost(spark):
     links = {(n, n + 1): 1 for n in range(5)} | {(0, 2): 2, (0, 5): 9, (2, 1): 0, (3, 3): 0}
     links |= {(-7, 8): 0, (8, -7): 0, (9, 0): 2**40}
-    found = shortest_paths(link_frame(spark, links), max_broadcast_links)
+    found = shortest_paths(link_frame(spark, links))
     assert rows(found) == floyd_warshall(links)

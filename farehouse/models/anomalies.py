@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from farehouse.cleaning.trips import HASH, ROUTE
-from farehouse.functions.numbers import finite
+from farehouse.functions.numbers import finite, is_finite
 from farehouse.models.duration import DurationModel
 from farehouse.models.tariff import fit_tariffs
 from farehouse.operators.columns import derive
 from farehouse.operators.frames import broadcast_if_small
-from farehouse.operators.quantiles import MEDIAN, quantiles_by, value_counts
+from farehouse.operators.quantiles import MEDIAN, exact_quantiles, quantiles_by, value_counts
 from farehouse.schemas import FILE_MONTH
 from farehouse.session import run_together
 from farehouse.sources.scratch import materialize
@@ -22,15 +25,18 @@ _SIGNALS = {
     "fare": ("fare_amount", "expected_fare"),
 }
 
-# A route with fewer trips has no usual distance.
-_MIN_ROUTE_TRIPS = 5
-
-# For normal noise, the standard deviation is this multiple of the mean absolute deviation.
-_DEVIATION_TO_SIGMA = 1.2533
+# For normal noise, the standard deviation is this multiple of the median absolute deviation.
+_DEVIATION_TO_SIGMA = 1.4826
 
 # Differences of 2% are never remarkable, however exact the other trips are.
 _MIN_SIGMA = 0.02
 
+# Fares further from their expectation than this many deviations have no say in the tariff.
+_GROSS_SIGMAS = 5
+
+# The signal of a fare that is infinite or not a number.
+_IMPOSSIBLE_Z = 999
+
 
 def score_trips(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Score each trip on its distance for its route, its minutes for its distance, hour and zones,
@@ -38,17 +44,25 @@ def score_trips(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
 
     Each ``<signal>_z`` is the log ratio of actual to expected, in units of its usual size, and null
     where nothing can be expected. ``score`` is the length of the three, ``main_signal`` names the
-    largest, and ``is_anomaly`` tells whether the score is above ``threshold``.
+    largest, and ``is_anomaly`` tells whether the score is above ``threshold``. Usual sizes are
+    medians, so that absurd values stand out instead of setting the scale.
     """
     actual = [value for value, _ in _SIGNALS.values()]
     facts = [*FILE_MONTH, *ROUTE, "pickup_datetime", *actual]
-    compared = _with_expectations(materialize(trips.selectExpr(f"{HASH} AS trip_id", *facts)))
-
-    # Adding 1 keeps the ratios of very small values from counting for much.
-    gaps = [finite(f"log1p({value}) - log1p({expected})") for value, expected in _SIGNALS.values()]
-    deviations = compared.selectExpr(*[f"round(avg(abs({gap})), 6)" for gap in gaps]).first()
-    sigmas = [max(_DEVIATION_TO_SIGMA * (deviation or 0), _MIN_SIGMA) for deviation in deviations]
-    z = {f"{s}_z": f"round({gap} / {sigma!r}D, 3)" for s, gap, sigma in zip(_SIGNALS, gaps, sigmas)}
+    stored = materialize(trips.selectExpr(f"{HASH} AS trip_id", *facts))
+    compared = materialize(_with_expectations(stored))
+
+    gaps = {name: _gap(*pair) for name, pair in _SIGNALS.items()}
+    # The trip that is its route's median tells nothing about the spread around it.
+    on_route = f"nullif({_gap('trip_distance', 'route_km')}, 0)"
+    spreads = [on_route, _gap("trip_distance", "zone_km"), gaps["duration"], gaps["fare"]]
+    measuring = [partial(_sigma, compared, gap) for gap in spreads]
+    route, zones, duration, fare = run_together(trips.sparkSession, measuring)
+    # The more a distance is judged by its zones alone, the further off it may be.
+    distance = f"hypot({route}, {zones} / route_trips)"
+    sigmas = {"distance": distance, "duration": duration, "fare": fare}
+    z = {f"{name}_z": f"round({gap} / {sigmas[name]}, 3)" for name, gap in gaps.items()}
+    z["fare_z"] = f"if({is_finite('fare_amount')}, {z['fare_z']}, {_IMPOSSIBLE_Z})"
 
     length = f"sqrt({' + '.join(f'pow(zeroifnull({name}), 2)' for name in z)})"
     sizes = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS name)" for name in _SIGNALS)
@@ -63,18 +77,53 @@ def score_trips(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
+def _gap(value: str, expected: str) -> str:
+    """The log ratio. Adding 1 keeps that of very small values from counting for much."""
+    return finite(f"log1p({value}) - log1p({expected})")
+
+
+def _median(rows: DataFrame, value: str) -> float:
+    """To four decimals, which one histogram settles."""
+    hundredfold = rows.selectExpr(f"round(100 * ({value}), 2) AS value")
+    return (exact_quantiles(hundredfold, "value", [MEDIAN])[0] or 0) / 100
+
+
+def _sigma(rows: DataFrame, gap: str) -> str:
+    """The usual size of a gap, as an SQL constant."""
+    return f"{max(_DEVIATION_TO_SIGMA * _median(rows, f'abs({gap})'), _MIN_SIGMA)!r}D"
+
+
 def _with_expectations(trips: DataFrame) -> DataFrame:
-    def usual_distances() -> DataFrame:
-        counts = value_counts(trips, "trip_distance", ROUTE)
-        routes = quantiles_by(counts, "trip_distance", {"expected_km": MEDIAN}, ROUTE)
-        return broadcast_if_small(materialize(routes.where(f"n >= {_MIN_ROUTE_TRIPS}").drop("n")))
+    """A route's distance is its median, drawn towards its zones' by one over its trip count."""
 
-    def tariffs() -> DataFrame:
-        return broadcast_if_small(materialize(fit_tariffs(trips)))
+    def medians(name: str, by: Sequence[str]) -> DataFrame:
+        counts = value_counts(trips, "trip_distance", by)
+        found = quantiles_by(counts, "trip_distance", {f"{name}_km": MEDIAN}, by)
+        return broadcast_if_small(materialize(found.withColumnRenamed("n", f"{name}_trips")))
 
-    fitting = [usual_distances, tariffs, lambda: DurationModel.fit(trips)]
-    routes, months, model = run_together(trips.sparkSession, fitting)
+    groups = {"route": ROUTE, "pickup": ROUTE[:1], "dropoff": ROUTE[1:]}
+    fitting = [partial(DurationModel.fit, trips), partial(_robust_tariffs, trips)]
+    fitting += [partial(medians, *group) for group in groups.items()]
+    model, tariffs, *distances = run_together(trips.sparkSession, fitting)
     rows = model.predict(trips).withColumnRenamed("predicted_minutes", "expected_minutes")
-    rows = rows.join(routes, list(ROUTE), "left").join(months, list(FILE_MONTH), "left")
+    for by, usual in zip(groups.values(), distances):
+        rows = rows.join(usual, list(by), "left")
+    rows = derive(_with_fares(rows, tariffs), {"zone_km": "sqrt(pickup_km * dropoff_km)"})
+    drawn = "expm1(log1p(route_km) + (log1p(zone_km) - log1p(route_km)) / route_trips)"
+    return derive(rows, {"expected_km": drawn})
+
+
+def _robust_tariffs(trips: DataFrame) -> DataFrame:
+    """Fit to the fares near the median fare, and again to those near that first tariff."""
+    usual = f"expm1({_median(trips, finite('log1p(fare_amount)'))!r}D)"
+    compared, gap = derive(trips, {"expected_fare": usual}), _gap(*_SIGNALS["fare"])
+    for _ in range(2):
+        plausible = compared.where(f"abs({gap}) <= {_GROSS_SIGMAS} * {_sigma(compared, gap)}")
+        tariffs = broadcast_if_small(materialize(fit_tariffs(plausible)))
+        compared = _with_fares(trips, tariffs)
+    return tariffs
+
+
+def _with_fares(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
     fare = "base_fare + per_km * trip_distance + per_minute * trip_duration"
-    return derive(rows, {"expected_fare": fare})
+    return derive(trips.join(tariffs, list(FILE_MONTH), "left"), {"expected_fare": fare})

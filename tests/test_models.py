@@ -168,9 +168,20 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
         ("distance", 21.25),
         ("duration", 14.2),
         ("fare", 21.0),
+        ("fare", "NaN"),
     ]
 
 
+def test_absurd_fares_are_flagged_and_leave_the_other_flags_alone(spark, sample_dir):
+    trips, fares = distinct_trips(read_trips(spark, sample_dir)), [4e5, np.inf, np.nan]
+    absurd = unfenced(spark, [trip(fare_amount=fare) for fare in fares])
+    before, after = (anomalies.score_trips(each) for each in (trips, trips.unionByName(absurd)))
+    assert before.where("distance_z IS NULL").isEmpty()
+    earlier, now = (set(rows(each.where("is_anomaly"), "trip_id")) for each in (before, after))
+    added = set(rows(absurd, "deterministic_hash_key"))
+    assert added <= now and len(now - added ^ earlier) < 0.01 * len(earlier)
+
+
 @pytest.mark.parametrize(
     ("query", "estimate"),
     [

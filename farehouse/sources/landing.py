@@ -1,9 +1,9 @@
-"""Copying delivered files, unchanged, into the lake's landing folder."""
+"""Copying delivered files, with no value changed, into the lake's landing folder."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +17,7 @@ from farehouse.session import run_together
 from farehouse.sources import files
 from farehouse.sources.control import MonthName, mark_partitions_done, pending_partitions
 from farehouse.sources.csv_files import CsvFile, CsvFolder, by_header, dialect
+from farehouse.sources.retyping import with_declared_types
 from farehouse.sources.table import Table
 
 
@@ -72,35 +73,40 @@ class LandedMonths:
 
 
 class MonthNotCopied(RuntimeError):
-    """A month's file is there but could not be copied. The month stays enabled."""
+    """Some months' files are there but unusable. They stay enabled; ``causes`` has the reasons."""
+
+    def __init__(self, source: Source, causes: Mapping[MonthName, Exception]) -> None:
+        super().__init__("\n".join(f"{source.month(*m)}: {causes[m]}" for m in sorted(causes)))
+        self.causes = causes
 
 
 def land_months(source: Source, landing: Landing, control: Table) -> LandedMonths:
     """Copy each enabled month that has a file, with all its columns, and then disable it.
 
-    Each month is a job of its own, since files of different months may differ in their columns.
-    If a copy fails, the others are still finished and marked before ``MonthNotCopied`` is raised.
+    Each month is a job of its own, since files of different months may differ in their columns and
+    types. Declared columns land under their declared types. A month that is unreadable, or would
+    lose a value that way, lands nothing. ``MonthNotCopied`` is raised once the others are done.
     """
     spark = landing.spark
     control.recover()
     pending = pending_partitions(control.read())
     available = [m for m in pending if _is_plain(m) and files.exists(spark, source.month(*m))]
-    landed: list[MonthName] = []
+    refused: dict[MonthName, Exception] = {}
 
     def copy(year: str, month: str) -> None:
         try:
-            rows = spark.read.parquet(source.month(year, month))
+            delivered = spark.read.parquet(source.month(year, month)).drop(*FILE_MONTH)
+            rows = with_declared_types(delivered, RAW_TRIP)
             rows = rows.withColumns({"year": F.lit(year), "month": F.lit(month)})
             _replacing(rows, FILE_MONTH).parquet(landing.trips, compression="snappy")
         except Exception as cause:
-            raise MonthNotCopied(source.month(year, month)) from cause
-        landed.append((year, month))
-
-    try:
-        run_together(spark, [partial(copy, *month) for month in available])
-    finally:
-        if landed:
-            control.rewrite(mark_partitions_done(control.read(), landed))
+            refused[year, month] = cause
+
+    run_together(spark, [partial(copy, *month) for month in available])
+    if landed := [month for month in available if month not in refused]:
+        control.rewrite(mark_partitions_done(control.read(), landed))
+    if refused:
+        raise MonthNotCopied(source, refused) from refused[min(refused)]
     return LandedMonths(available, [month for month in pending if month not in available])
 
 

@@ -1,5 +1,6 @@
 """Landing delivered files. The CSV text in here is made up, and dirty on purpose."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,6 +20,7 @@ from farehouse.sources.landing import (
     land_months,
     scan_months,
 )
+from farehouse.sources.retyping import LossyColumns, with_declared_types
 from tests.comparing import rows
 from tests.made_up import TRIP_FILE, nth_trip, trip, write_parquet, write_text
 
@@ -144,3 +146,42 @@ def test_lines_keep_their_order_in_a_file_that_many_tasks_read(spark, source, la
         in_order = lines.orderBy("file_name", "line_no").collect()
     assert len(landed_files(landing)) > 10
     assert [int(line.id) for line in in_order] == list(range(3000))
+
+
+def test_a_header_is_landed_as_it_is_spelled(spark, source, landing):
+    write_text(f"{source.lookup('zone')}/a.csv", 'dir\\name,"a \\"b\\", c", x ,\n1,2,3,4\n')
+    land_lookup(source, landing, "zone")
+    (copy,) = CsvFolder(spark, landing.lookup("zone")).files()
+    assert copy.header == ("dir\\name", 'a "b", c', " x ", "_c3")
+
+
+def test_values_that_fit_get_their_declared_name_and_type(spark):
+    delivered = spark.range(1).selectExpr(
+        "2D AS PASSENGER_COUNT",
+        "' 2.0' AS Trip_Type",
+        "2L AS vendorid",
+        "2 AS extra",
+        "int(NULL) AS lpep_dropoff_datetime",
+        "timestamp_seconds(0) AS lpep_pickup_datetime",
+        "'x' AS Further",
+    )
+    converted = with_declared_types(delivered, RAW_TRIP)
+    assert rows(converted) == [(2, 2, 2, 2.0, None, datetime(1970, 1, 1), "x")]
+    assert all(RAW_TRIP[f.name].dataType == f.dataType for f in converted.drop("Further").schema)
+
+
+@pytest.mark.parametrize(
+    "column",
+    [
+        "2.5D AS passenger_count",
+        "double('NaN') AS trip_type",
+        "'2.5' AS payment_type",
+        "'' AS fare_amount",
+        "2147483648 AS vendorid",
+        "9007199254740993 AS extra",
+        "5 AS lpep_pickup_datetime",
+    ],
+)
+def test_a_value_that_would_change_is_refused(spark, column):
+    with pytest.raises(LossyColumns, match=column.split()[-1]):
+        with_declared_types(spark.range(1).selectExpr(column), RAW_TRIP)

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from farehouse.cleaning.refine import FENCED_MEASURES, distinct_trips, measured_trips
-from farehouse.functions.months import MONTH_INDEX
+from farehouse.cleaning.measures import with_measures
+from farehouse.cleaning.refine import FENCED_MEASURES, measured_trips
+from farehouse.cleaning.rules import IS_VALID
+from farehouse.cleaning.trips import CONTENT, standardize_trips
+from farehouse.functions.months import MONTH_INDEX, PACKED_MONTH, unpack_month
 from farehouse.functions.numbers import finite, is_finite
 from farehouse.functions.text import quoted
 from farehouse.operators.aggregate import running_totals, summarize
@@ -19,16 +22,25 @@ _PICKUP = "lpep_pickup_datetime"
 
 
 def load_funnel(raw: DataFrame) -> DataFrame:
-    """How many of each month's rows are left after each stage, if all are loaded as one batch."""
-    measured, by = measured_trips(raw), list(FILE_MONTH)
-    fences = fit_fences(measured, FENCED_MEASURES)
-    stages = ["valid_rows", "after_distance", "after_duration", "silver_rows"]
-    left = [F.count_if(within(fences[:n])).alias(stage) for n, stage in enumerate(stages)]
-    return (
-        summarize(raw, by, raw_rows="count(*)")
-        .join(measured.groupBy(by).agg(*left), by, "left")
-        .join(summarize(distinct_trips(raw, fences), by, fact_rows="count(*)"), by, "left")
-        .fillna(0, [*stages, "fact_rows"])
+    """How many of each month's rows are left after each stage, if all are loaded as one batch.
+
+    After the scan for the fences, one more both counts the rows and finds each trip's first month.
+    """
+    fences = fit_fences(measured_trips(raw), FENCED_MEASURES)
+    tests = [F.col("is_valid") & within(fences[:n]) for n in range(len(fences) + 1)]
+    passed = sum(F.when(test, 1).otherwise(0) for test in tests)
+    rows = standardize_trips(raw, [f"{IS_VALID} AS is_valid", "trip_distance AS miles"])
+    rows = with_measures(rows).withColumns({"passed": passed, "filed": F.expr(PACKED_MONTH)})
+    by_month, by_trip = ["passed", *FILE_MONTH], ["passed", *CONTENT, "miles"]
+    counted = rows.groupingSets([by_month, by_trip], *by_trip, *FILE_MONTH).agg(
+        *map(F.expr, ["grouping(year) = 1 AS is_trip", "min(filed) AS filed", "count(*) AS n"])
+    )
+    stages = ["raw_rows", "valid_rows", "after_distance", "after_duration", "silver_rows"]
+    return summarize(
+        counted.drop(*FILE_MONTH),
+        unpack_month("filed"),
+        **{name: f"sum(if(NOT is_trip AND passed >= {n}, n, 0))" for n, name in enumerate(stages)},
+        fact_rows=f"count_if(is_trip AND passed = {len(tests)})",
     )
 
 

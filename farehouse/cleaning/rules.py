@@ -54,7 +54,10 @@ def invalid_trips(raw: DataFrame) -> DataFrame:
 
 
 def quarantine(raw: DataFrame, accepted: Table, rejected: Table) -> None:
-    """Append each row to one of two tables, so that rejected rows can be inspected and repaired."""
-    accept = partial(accepted.append, valid_trips(raw))
-    reject = partial(rejected.append, invalid_trips(raw))
+    """Store each row in one of two tables, so that rejected rows can be inspected and repaired.
+
+    Each table's months are replaced by those that it receives, so a rerun adds nothing.
+    """
+    accept = partial(accepted.replace_partitions, valid_trips(raw))
+    reject = partial(rejected.replace_partitions, invalid_trips(raw))
     run_together(raw.sparkSession, [accept, reject])

@@ -8,8 +8,16 @@ import pytest
 
 from farehouse.cleaning.local_time import with_utc_times
 from farehouse.cleaning.refine import distinct_trips, measured_trips, refined_trips
-from farehouse.cleaning.rules import invalid_trips, valid_trips
+from farehouse.cleaning.rules import (
+    ACCEPTED_TRIPS,
+    QUARANTINED_TRIPS,
+    invalid_trips,
+    quarantine,
+    valid_trips,
+)
 from farehouse.cleaning.trips import HASH, keyed_trips, with_raw_trip_hash
+from farehouse.sources.datasets import read_trips
+from farehouse.sources.table import Table
 from tests.comparing import rows
 from tests.made_up import START, awkward_trips, frame, nth_trip, trip
 
@@ -94,3 +102,12 @@ def test_repeats_stay_in_silver_and_count_once_under_their_earliest_month(spark)
 def test_durations_are_right_across_clock_changes(spark, pickup, dropoff, seconds):
     raw = frame(spark, [trip(pickup, lpep_dropoff_datetime=dropoff)])
     assert rows(with_utc_times(raw), "elapsed_seconds") == [(seconds,)]
+
+
+def test_the_quarantine_stores_every_row_in_just_one_of_its_tables(spark, awkward_dir):
+    raw = read_trips(spark, awkward_dir)
+    accepted, rejected = (Table.scratch(spark, s) for s in (ACCEPTED_TRIPS, QUARANTINED_TRIPS))
+    for _ in range(2):
+        quarantine(raw, accepted, rejected)
+    assert rows(accepted.read()) == rows(valid_trips(raw))
+    assert rows(accepted.read().union(rejected.read().drop("reasons"))) == rows(raw)

@@ -6,22 +6,29 @@ and only partitions in which a stored row really changes are written again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.functions.months import MONTH_INDEX
 from farehouse.functions.text import quoted
-from farehouse.operators.copies import count_copies, repeat_rows
+from farehouse.functions.times import as_wall_clock
+from farehouse.operators.aggregate import summarize
+from farehouse.operators.copies import count_copies, repeat_rows, subtract_copies
 from farehouse.operators.frames import broadcast_if_small, regroup
 from farehouse.operators.keys import assign_surrogate_keys
-from farehouse.sources.scratch import materialized
-from farehouse.sources.table import Table
+from farehouse.session import session_like
+from farehouse.sources import files
+from farehouse.sources.scratch import cached, materialized
+from farehouse.sources.table import Partition, Table
 
-_WEEK_SECONDS = 7 * 24 * 3600
-_MAX_WEEKS = 10_000
-_MAX_TIME_RANGES = 16
+_FROM_FOOTERS = {
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.sources.useV1SourceList": "",
+}
 
 
 def insert_new(
@@ -33,8 +40,8 @@ def insert_new(
     the source holds several batches, and the result is that of merging them one after another in
     ascending order of that column. ``against`` is an SQL condition for the stored rows that count.
     """
-    key, has_history = list(table.spec.key), table.has_files()
-    if not has_history and batch is None:
+    key = list(table.spec.key)
+    if not table.has_files() and batch is None:
         table.append(source)
         return
 
@@ -42,14 +49,20 @@ def insert_new(
     rows = count_copies(source, "_copies")
     if batch is not None:
         rows = _from_first_batch(rows, key, batch)
-    if has_history:
-        stored_keys = match_candidates(table, source).where(against).select(*key).distinct()
-        rows = rows.join(stored_keys, key, "left_anti")
-    table.append(repeat_rows(rows, "_copies", table.spec.partition_by))
+    with match_candidates(table, source) as stored:
+        rows = rows.join(stored.where(against).select(*key).distinct(), key, "left_anti")
+        table.append(repeat_rows(rows, "_copies", table.spec.partition_by))
+
+
+def finish_append(table: Table, rows: DataFrame) -> None:
+    """Add what an interrupted append of the same rows left out. No earlier row may equal them."""
+    by = table.spec.partition_by
+    stored = table.read_partitions(map(tuple, rows.select(*by).distinct().collect()))
+    table.append(subtract_copies(rows.to(table.spec.schema), stored, by))
 
 
 def upsert(
-    table: Table, source: DataFrame, update_if: str = "true", times: DataFrame | None = None
+    table: Table, source: DataFrame, update_if: str = "true", outline: DataFrame | None = None
 ) -> None:
     """Overwrite the stored rows that the source matches, even with nulls, and insert the rest.
 
@@ -59,69 +72,91 @@ def upsert(
         source: One row per key; here a null key matches a null key. The merge fails rather than
             update a row twice or give one key two surrogates.
         update_if: An SQL condition on ``new`` and ``old``, without which a matched row stays.
-        times: Rows with the source's ``time_column``, if they are cheaper to compute than it.
+        outline: Rows with the source's keys, times and months, if they are cheaper to compute.
     """
     table.recover()
     if not table.has_files():
         _insert(table, source)
         return
 
-    stored = match_candidates(table, source if times is None else times)
-    with materialized(_find_changes(table, source, stored, update_if)) as changes:
+    with (
+        match_candidates(table, source if outline is None else outline) as stored,
+        materialized(_find_changes(table, source, stored, update_if)) as changes,
+    ):
         # One row per pair of partitions between which rows move.
         moves = changes.select("_matched", "_from", "_to").distinct().collect()
         updated = {tuple(m[end]) for m in moves if m["_matched"] for end in ("_from", "_to")}
         if updated:
-            _rewrite(table, changes.where("_matched"), updated)
+            _rewrite(table, changes.where("_matched"), changes.where("_matched"), updated)
         if not all(move["_matched"] for move in moves):
             _insert(table, changes.where("NOT _matched"))
 
 
-def insert_missing(table: Table, source: DataFrame, times: DataFrame | None = None) -> None:
+def insert_missing(table: Table, source: DataFrame, outline: DataFrame | None = None) -> None:
     """The inserts of ``upsert`` alone: new keys are appended, and numbered if the table asks."""
     table.recover()
-    stored = match_candidates(table, source if times is None else times).alias("old")
-    _insert(table, source.alias("new").join(stored, _same_key(table), "left_anti"))
+    with match_candidates(table, source if outline is None else outline) as stored:
+        _insert(table, source.alias("new").join(stored.alias("old"), _same_key(table), "left_anti"))
+
+
+def replace_rows(table: Table, old: DataFrame, new: DataFrame) -> None:
+    """Take the stored rows ``old`` out of a table and put ``new`` in, surrogate keys included.
+
+    Both are read several times and must not depend on the table's files. The surrogate keys of
+    ``old`` are never handed out again.
+    """
+    by = table.spec.partition_by
+    partitions = {tuple(row) for row in old.select(*by).union(new.select(*by)).distinct().collect()}
+    if not partitions:
+        return
+    if table.spec.surrogate:
+        files.touch(table.spark, f"{_key_marks(table)}/{highest_surrogate_key(table)}")
+    _rewrite(table, old, new, partitions)
 
 
-def match_candidates(table: Table, source: DataFrame) -> DataFrame:
-    """The stored rows that can have a key of the source, and as few others as is cheap.
+@contextmanager
+def match_candidates(table: Table, source: DataFrame) -> Iterator[DataFrame]:
+    """The stored rows that can have a key of the source, and few others.
 
-    A key may be stored in any partition, but it fixes the table's ``time_column``. So history
-    from weeks that the source doesn't touch is skipped in the scan, and never shuffled.
+    A key may be stored under any month, but it fixes the table's ``time_column``. Most source rows
+    date from their own month, and stored rows from those spans of time are candidates. The rest of
+    the history is cut down to the keys of the few stray rows before anything shuffles it.
     """
     if table.spec.time_column is None or not table.has_files():
-        return table.read()
-    time = quoted(table.spec.time_column)
-    distinct_weeks = source.selectExpr(f"floor(unix_seconds({time}) / {_WEEK_SECONDS})").distinct()
-    weeks = {week for (week,) in distinct_weeks.take(_MAX_WEEKS + 1)}
-    if len(weeks) > _MAX_WEEKS:
-        return table.read()
-    conditions = [f"{time} IS NULL" if None in weeks else "false"]
-    for first, last in _covering_ranges(sorted(weeks - {None})):
-        start, end = (f"timestamp_seconds({week * _WEEK_SECONDS})" for week in (first, last + 1))
-        conditions.append(f"{time} >= {start} AND {time} < {end}")
-    return table.read().where(" OR ".join(conditions))
+        yield table.read()
+        return
+    time, key = quoted(table.spec.time_column), [quoted(name) for name in table.spec.key]
+    on_time = f"year({as_wall_clock(time)}) = year AND month({as_wall_clock(time)}) = month"
+    by = [f"if({on_time}, {MONTH_INDEX}, NULL) AS _month"]
+    by += [f"if({on_time}, NULL, {name}) AS {name}" for name in key]
+    instant = f"unix_micros({time})"
+    with cached(summarize(source, by, first=f"min({instant})", last=f"max({instant})")) as outline:
+        bounds = summarize(outline, ["_month"], first="min(first)", last="max(last)").collect()
+        between = f"{time} BETWEEN timestamp_micros({{}}) AND timestamp_micros({{}})".format
+        spans = {month: between(first or 0, last or 0) for month, first, last in bounds}
+        stray_span = spans.pop(None, None)
+        in_own_months = " OR ".join(spans.values()) or "false"
+        candidates = table.read().where(in_own_months)
+        if stray_span:
+            strays = broadcast_if_small(outline.where("_month IS NULL").select(*key)).alias("new")
+            rest = table.read().where(f"{time} IS NULL OR {stray_span} AND NOT ({in_own_months})")
+            candidates = candidates.union(rest.alias("old").join(strays, _same_key(table), "semi"))
+        yield candidates
 
 
 def highest_surrogate_key(table: Table) -> int:
     """The highest key handed out so far, read from Parquet footers instead of from the rows."""
     if not table.has_files():
         return 0
-    session = table.spark.newSession()
-    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-    session.conf.set("spark.sql.sources.useV1SourceList", "")
-    stored = replace(table, spark=session).read()
-    return stored.agg(F.max(table.spec.surrogate)).first()[0] or 0
+    stored = replace(table, spark=session_like(table.spark, _FROM_FOOTERS)).read()
+    marks = files.matching(table.spark, f"{_key_marks(table)}/*")
+    before_deletes = [int(mark.rsplit("/", 1)[1]) for mark in marks]
+    return max([stored.agg(F.max(table.spec.surrogate)).first()[0] or 0, *before_deletes])
 
 
-def _covering_ranges(numbers: list[int]) -> list[tuple[int, int]]:
-    """A few ranges that hold all of the sorted numbers, split at the widest gaps."""
-    gaps = [(before, after) for before, after in pairwise(numbers) if after - before > 1]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1])
-    starts = numbers[:1] + [after for _, after in widest]
-    ends = [before for before, _ in widest] + numbers[-1:]
-    return list(zip(starts, ends))
+def _key_marks(table: Table) -> str:
+    """A folder of empty files, each named after the highest surrogate key before some delete."""
+    return f"{table.path.rstrip('/')}.keys"
 
 
 def _from_first_batch(rows: DataFrame, key: list[str], batch: str) -> DataFrame:
@@ -163,18 +198,18 @@ def _find_changes(table: Table, source: DataFrame, stored: DataFrame, update_if:
     )
 
 
-def _rewrite(table: Table, updates: DataFrame, partitions: set[tuple[int, ...]]) -> None:
-    """Write the partitions again, with the updates in place of the rows they match."""
-    spec, stored = table.spec, table.read()
-    if repeated := updates.groupBy(*spec.key).count().where("count > 1").first():
+def _rewrite(table: Table, old: DataFrame, new: DataFrame, partitions: set[Partition]) -> None:
+    """Write the partitions again, without the keys of ``old`` and with the rows ``new``.
+
+    The rows that stay are grouped by partition already, so only the new ones are shuffled.
+    """
+    spec, stored = table.spec, table.read_partitions(partitions).alias("old")
+    if repeated := new.groupBy(*spec.key).count().where("count > 1").first():
         raise ValueError(f"A key is repeated: {repeated}")
-    if spec.partition_by:
-        listed = ", ".join(f"array({', '.join(map(str, values))})" for values in partitions)
-        stored = stored.where(f"array({', '.join(map(quoted, spec.partition_by))}) IN ({listed})")
-    updated_keys = broadcast_if_small(updates.select(*spec.key)).alias("new")
-    untouched = stored.alias("old").join(updated_keys, _same_key(table), "left_anti")
-    rows = untouched.unionByName(updates.to(spec.schema))
-    table.rewrite(regroup(rows, spec.partition_by), partitions)
+    leaving = broadcast_if_small(old.select(*spec.key)).alias("new")
+    untouched = stored.join(leaving, _same_key(table), "left_anti")
+    arriving = regroup(new.to(spec.schema), spec.partition_by)
+    table.rewrite(untouched.unionByName(arriving), partitions)
 
 
 def _insert(table: Table, rows: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Creating a Spark session, and two small aids for working with one."""
+"""Creating a Spark session, and some small aids for working with one."""
 
 from __future__ import annotations
 
@@ -34,6 +34,14 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def session_like(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A further session with this one's settings, also those made at run time, and some changes."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **changes}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the length of a block.

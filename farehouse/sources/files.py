@@ -18,6 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    system, location = resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in its absolute form, with the scheme of its file system."""
     system, location = resolve(spark, path)

@@ -6,12 +6,14 @@ grouped by month. Rows that a join or an aggregate has scattered should pass ``r
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
+from farehouse.functions.text import quoted
 from farehouse.operators.constraints import require_not_null
 from farehouse.operators.frames import no_rows
 from farehouse.schemas import columns
@@ -20,6 +22,8 @@ from farehouse.sources import files
 from farehouse.sources.scratch import scratch_folder, working_folder
 from farehouse.sources.streams import stream_parquet
 
+Partition = tuple[int, ...]
+
 # Parquet keeps minima and maxima for this encoding of instants, but not for Spark's default.
 _COMPARABLE_INSTANTS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
@@ -35,7 +39,7 @@ class TableSpec:
         surrogate: A column that upserts fill with a new, lasting number.
         required: Columns in which a null fails the write.
         time_column: An instant that is equal in all rows with the same key. Files are sorted by
-            it, and merges skip stored rows from times that their source doesn't touch.
+            it, and merges use it to skip history. Such a table has ``year`` and ``month``.
         internal: Columns that the jobs need but the catalog doesn't show.
     """
 
@@ -76,6 +80,22 @@ class Table:
             return no_rows(self.spark, self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(self.path).to(self.spec.schema)
 
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows of some partitions. A table without partitions is the one partition ``()``."""
+        if not self.spec.partition_by:
+            return self.read()
+        own = f"array({', '.join(map(quoted, self.spec.partition_by))})"
+        listed = ", ".join(f"array({', '.join(map(str, values))})" for values in partitions)
+        return self.read().where(f"{own} IN ({listed})" if listed else "false")
+
+    def data_files(self) -> dict[Partition, list[str]]:
+        """The names of each partition's files, sorted. Spark never uses a name twice."""
+        found = defaultdict(list)
+        for path in sorted(self.read().inputFiles()):
+            *folders, name = path.split("/")[-1 - len(self.spec.partition_by) :]
+            found[tuple(int(folder.split("=")[1]) for folder in folders)].append(name)
+        return dict(found)
+
     def read_stream(self) -> DataFrame:
         """The rows of a table that is only appended to, as a stream."""
         return stream_parquet(self.spark, self.path, self.spec.schema)
@@ -106,20 +126,26 @@ class Table:
             raise ValueError(f"{self.path} has no partitions.")
         self._write(rows, "overwrite")
 
-    def rewrite(self, rows: DataFrame, partitions: Iterable[tuple[int, ...]] = ()) -> None:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition] = (),
+        *arrangements: Callable[[DataFrame], DataFrame],
+    ) -> None:
         """Replace some partitions, or a whole table without any, by rows derived from them.
 
         A listed partition that gets no rows is left empty. Spark drops old files before the new
         ones are in place, and then nothing could derive the rows again. So they first go to a
         standby copy beside the table, from which ``recover`` finishes an interrupted rewrite.
+        They are sorted, and pass any ``arrangements``, only on their way from there to the table.
         """
         with working_folder(self.spark, self._standby_prefix) as standby:
-            Table(self.spark, standby, self.spec).append(rows)
+            Table(self.spark, standby, replace(self.spec, time_column=None)).append(rows)
             for values in partitions:
                 names = [f"{c}={value:d}" for c, value in zip(self.spec.partition_by, values)]
                 files.make_folder(self.spark, "/".join([standby, *names]))
             files.touch(self.spark, f"{standby}/_READY")
-            self._copy_from(standby)
+            self._copy_from(standby, *arrangements)
 
     def recover(self) -> None:
         """Finish a ``rewrite`` that was interrupted. Call this before reading in order to write."""
@@ -132,14 +158,17 @@ class Table:
     def _standby_prefix(self) -> str:
         return f"{self.path.rstrip('/')}.standby-"
 
-    def _copy_from(self, standby: str) -> None:
+    def _copy_from(self, standby: str, *arrangements: Callable[[DataFrame], DataFrame]) -> None:
         spark, spec, depth = self.spark, self.spec, len(self.spec.partition_by)
         for folder in files.matching(spark, standby + "/*=*" * depth):
             if depth and files.is_empty(spark, folder):
                 emptied = "/".join([self.path, *folder.split("/")[-depth:]])
                 nothing = no_rows(spark, spec.schema).drop(*spec.partition_by)
                 nothing.write.parquet(emptied, "overwrite")
-        self._write(Table(spark, standby, spec).read(), "overwrite")
+        rows = Table(spark, standby, spec).read()
+        for arrange in arrangements:
+            rows = arrange(rows)
+        self._write(rows, "overwrite")
         files.touch(spark, f"{standby}/_COPIED")
 
     def _write(self, rows: DataFrame, mode: str) -> None:

@@ -16,6 +16,7 @@ from farehouse.cleaning.measures import with_measures
 from farehouse.cleaning.rules import valid_trips
 from farehouse.cleaning.trips import (
     CONTENT,
+    HASH,
     KEYED_TRIP,
     earliest_copy,
     standardize_trips,
@@ -37,7 +38,8 @@ def store_new_trips(raw: DataFrame, table: Table, checkpoint: str) -> None:
     """Store each valid trip once, however late its repeats come. Outliers stay."""
 
     def merge(trips: DataFrame) -> None:
-        insert_missing(table, earliest_copy(with_trip_hash(trips)), times=trips)
+        keyed = with_trip_hash(trips)
+        insert_missing(table, earliest_copy(keyed), outline=keyed)
 
     for_new_rows(standardize_trips(valid_trips(raw)), checkpoint, merge)
 
@@ -57,7 +59,8 @@ def upsert_fact_from_changes(
     def merge(trips: DataFrame) -> None:
         newest = dedupe_by_key(trips, CONTENT, ["-commit_version", *FILE_MONTH])
         rows = build_fact(with_measures(with_trip_hash(newest)), dimensions)
-        upsert(fact, rows, update_if=supersedes, times=trips)
+        outline = with_trip_hash(trips).withColumnRenamed(HASH, "trip_id")
+        upsert(fact, rows, update_if=supersedes, outline=outline)
 
     arrivals = valid_trips(feed.where("change_type IN ('insert', 'update_postimage')"))
     for_new_rows(standardize_trips(arrivals, keep=["commit_version"]), checkpoint, merge)

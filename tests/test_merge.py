@@ -1,7 +1,7 @@
 """Merges into stored tables, against the same merges into a dictionary."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from hypothesis import given, settings
@@ -10,11 +10,18 @@ from hypothesis import strategies as st
 from farehouse.cleaning.trips import KEYED_TRIP, keyed_trips
 from farehouse.operators.copies import COPIES_PER_CHUNK, count_copies, dedupe_by_key, repeat_rows
 from farehouse.operators.keys import assign_surrogate_keys
-from farehouse.operators.merge import insert_missing, insert_new, match_candidates, upsert
+from farehouse.operators.merge import (
+    insert_missing,
+    insert_new,
+    match_candidates,
+    replace_rows,
+    upsert,
+)
 from farehouse.plans.lake import SILVER_TRIPS
 from farehouse.schemas import BIGINT, DOUBLE, INT, STRING, columns
+from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table, TableSpec
-from tests.comparing import data_files, rows
+from tests.comparing import data_files, final_plan, rows
 from tests.made_up import frame, trip
 
 ITEM = columns(id=INT, label=STRING, part=INT)
@@ -122,20 +129,58 @@ def test_rows_can_move_between_many_partitions_at_once(spark):
     assert rows(table.read(), *ITEM.names) == [*placed, (99, "stays", 3)]
 
 
-def test_merges_look_only_at_history_from_the_weeks_of_their_source(spark):
+def test_a_key_is_matched_under_any_month_and_without_a_time(spark):
     table = Table.scratch(spark, replace(SILVER_TRIPS, schema=KEYED_TRIP))
     history = [trip(datetime(year, 6, 1)) for year in range(1960, 2020)]
     history.append(trip(lpep_pickup_datetime=None))
     table.append(keyed_trips(frame(spark, history)))
 
     few = keyed_trips(frame(spark, [history[0], history[30], history[-1]]))
-    assert rows(match_candidates(table, few)) == rows(few)
+    with match_candidates(table, few) as candidates:
+        assert rows(candidates) == rows(few)
 
     scattered = [{**row, "month": 9} for row in history[::2]]
     insert_new(table, keyed_trips(frame(spark, scattered)))
     assert table.read().count() == len(history)
 
 
+def test_a_late_row_in_every_past_week_draws_in_no_other_history(spark):
+    def filed_on_time(day):
+        pickup = datetime(2021, 1, 1) + timedelta(days=day)
+        return trip(pickup, year=pickup.year, month=pickup.month)
+
+    table = Table.scratch(spark, replace(SILVER_TRIPS, schema=KEYED_TRIP))
+    days = [filed_on_time(day) for day in range(1126)]
+    history, january = days[:-31], days[-31:]
+    batch = [*january, *({**row, "year": 2024, "month": 1} for row in history[::7])]
+    table.append(keyed_trips(frame(spark, [*history, {**batch[3], "year": 2022}])))
+
+    with match_candidates(table, keyed_trips(frame(spark, batch))) as candidates:
+        assert candidates.count() == len(history[::7]) + 1
+        plan = final_plan(candidates)
+        assert "Exchange" not in plan[: plan.index("BroadcastExchange")]
+    insert_new(table, keyed_trips(frame(spark, batch)))
+    assert table.read().count() == 1126
+
+
+def test_an_update_shuffles_no_untouched_row(spark, monkeypatch):
+    table, plans = Table.scratch(spark, KEYED), []
+    upsert(table, items(spark, (1, "a", 1), (2, "b", 1)))
+    monkeypatch.setattr(Table, "rewrite", lambda _, written, __: plans.append(final_plan(written)))
+    upsert(table, items(spark, (1, "changed", 1)))
+    assert "Exchange" not in plans[0][: plans[0].index("FileScan")]
+
+
+def test_the_key_of_a_deleted_row_is_not_given_again(spark):
+    table = Table.scratch(spark, KEYED)
+    upsert(table, items(spark, (1, "a", 1)))
+    stored = materialize(table.read())
+    replace_rows(table, stored, stored.limit(0))
+    assert rows(table.read()) == []
+    upsert(table, items(spark, (1, "a", 1)))
+    assert rows(table.read(), "sk") > rows(stored, "sk")
+
+
 def test_surrogate_keys_are_unique_and_independent_of_partitioning(spark):
     ids = spark.range(200_000)
     keyed = assign_surrogate_keys(ids, ["id"], "sk", after=500)

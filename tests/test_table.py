@@ -8,7 +8,7 @@ import pytest
 
 from farehouse.operators.merge import upsert
 from farehouse.schemas import INT, STRING, columns
-from farehouse.session import run_together, setting
+from farehouse.session import run_together, session_like, setting
 from farehouse.sources import files
 from farehouse.sources.scratch import materialized, scratch_folder
 from farehouse.sources.table import Table, TableSpec
@@ -115,6 +115,14 @@ def test_overlapping_settings_end_with_the_original_value(spark):
     assert spark.conf.get(key) == original
 
 
+def test_a_further_session_has_the_settings_made_at_run_time(spark):
+    own = spark.newSession()
+    own.conf.set("fs.example.endpoint", "made up")
+    further = session_like(own, {"spark.sql.shuffle.partitions": "77"})
+    assert further.conf.get("fs.example.endpoint") == "made up"
+    assert [s.conf.get("spark.sql.shuffle.partitions") for s in (own, further)] == ["4", "77"]
+
+
 def test_a_failing_job_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from farehouse import schemas
 from farehouse.cleaning.lookups import LOOKUPS, Lookup
 from farehouse.schemas import LOOKUP_POSITION, STRING, columns
+from farehouse.sources import files
 from farehouse.sources.streams import stream_parquet
 
+MAX_BYTES_SETTING = "spark.farehouse.maxBytesPerTrigger"
+
 TABLES = {
     "trip_records": schemas.RAW_TRIP,
     "trip_reissues": schemas.RAW_TRIP,
@@ -33,9 +36,15 @@ def read_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table as a stream of its files."""
-    # A stream's path must be a folder or a pattern; the braces let it be a single file too.
-    return stream_parquet(spark, f"{folder}/{{{name}.parquet}}", TABLES[name])
+    """An input table as a stream of its files, be it one file, a folder or a folder of partitions.
+
+    The setting ``spark.farehouse.maxBytesPerTrigger`` limits the size of a micro-batch.
+    """
+    path, max_bytes = f"{folder}/{name}.parquet", int(spark.conf.get(MAX_BYTES_SETTING, "0"))
+    if not files.is_folder(spark, path):
+        # A stream's path must be a folder or a pattern.
+        path = f"{folder}/{{{name}.parquet}}"
+    return stream_parquet(spark, path, TABLES[name], max_bytes)
 
 
 def read_lookup(spark: SparkSession, folder: str, lookup: Lookup) -> DataFrame:

@@ -20,9 +20,15 @@ Handler = Callable[[DataFrame], None]
 _ANY_AGE = "36500d"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files under a path as a stream, however old they are when they appear."""
-    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE).parquet(path)
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, max_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files under a path as a stream, however old they are when they appear.
+
+    ``max_bytes`` cuts a backlog into micro-batches of about that size, of one file at least.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(path)
 
 
 def for_new_rows(

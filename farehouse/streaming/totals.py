@@ -48,19 +48,16 @@ def keep_current(totals: DataFrame, table: Table, checkpoint: str) -> None:
     """Upsert the totals that new input has changed.
 
     Spark's state store counts each input row exactly once and hands over whole totals, not
-    increments, so writing a batch twice does no harm.
+    increments, so writing a batch twice does no harm. There are as many stores as
+    ``spark.sql.shuffle.partitions`` asks for on the first run; the checkpoint keeps that number.
     """
-    spark, partitions = table.spark, "spark.sql.shuffle.partitions"
 
     def merge(changed: DataFrame) -> None:
         # Spark turns adaptive execution off for stateful streams, but the merge is a batch job.
         with setting(changed.sparkSession, "spark.sql.adaptive.enabled", "true"):
             upsert(table, changed)
 
-    # The state is one row per total. More stores than cores would only add checkpoint files.
-    stores = min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism)
-    with setting(spark, partitions, str(stores)):
-        for_new_rows(totals, checkpoint, merge)
+    for_new_rows(totals, checkpoint, merge)
 
 
 def borough_revenue(raw: DataFrame, dim_zone: DataFrame) -> DataFrame:

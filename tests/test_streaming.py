@@ -10,13 +10,16 @@ from farehouse.plain_sql import statements
 from farehouse.plans.gold import seed_dimensions
 from farehouse.plans.lake import Lake
 from farehouse.plans.star import Star
-from farehouse.sources.datasets import TABLES, read_lookups
+from farehouse.queries import defined_in
+from farehouse.session import run_together, session_like
+from farehouse.sources import files
+from farehouse.sources.datasets import MAX_BYTES_SETTING, TABLES, read_lookups, read_table
 from farehouse.sources.scratch import scratch_folder
 from farehouse.sources.streams import stream_parquet
 from farehouse.sources.table import Table
-from farehouse.streaming import totals, trips
+from farehouse.streaming import queries, totals, trips
 from tests.comparing import as_arrow, assert_same_rows, connect, data_files, rows
-from tests.made_up import awkward_tables, frame, write_parquet
+from tests.made_up import awkward_tables, frame, trip, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +40,7 @@ def arrivals(spark, folder, name):
 
 def assert_as_stated(df, name, data_dir):
     with connect(data_dir) as duck:
-        expected = duck.sql(statements(partial=True)[name]).to_arrow_table()
+        expected = duck.sql((statements() | statements(partial=True))[name]).to_arrow_table()
     assert_same_rows(as_arrow(df.select(expected.schema.names)), expected)
 
 
@@ -47,9 +50,9 @@ def test_each_trip_is_stored_once(spark, tmp_path, awkward_dir):
         trips.store_new_trips(stream, table, checkpoint)
     assert_as_stated(table.read(), "stream_new_trips", awkward_dir)
 
-    files = data_files(table)
+    stored = data_files(table)
     trips.store_new_trips(stream, table, scratch_folder(spark))
-    assert data_files(table) == files
+    assert data_files(table) == stored
 
 
 def test_the_fact_shows_each_trips_newest_version(spark, tmp_path, awkward_dir, dimensions):
@@ -62,9 +65,9 @@ def test_the_fact_shows_each_trips_newest_version(spark, tmp_path, awkward_dir,
     assert len({surrogate for _, surrogate in keys}) == len(keys)
     assert_as_stated(Star(fact.read(), dimensions).with_codes(), "stream_fact_upsert", awkward_dir)
 
-    files = data_files(fact)
+    stored = data_files(fact)
     trips.upsert_fact_from_changes(stream, dimensions, fact, scratch_folder(spark))
-    assert data_files(fact) == files
+    assert data_files(fact) == stored
 
 
 @pytest.mark.parametrize(
@@ -98,3 +101,27 @@ def test_running_totals_count_each_row_once_despite_a_crash(
 
     at_once = define(frame(spark, awkward_tables()[name], TABLES[name]))
     assert_same_rows(as_arrow(table.read()), as_arrow(at_once))
+
+
+@pytest.mark.parametrize("layout", [(), ("year", "month")], ids=["flat", "partitioned"])
+def test_the_named_streams_read_folders_in_several_batches(spark, tmp_path, awkward_dir, layout):
+    for name in TABLES:
+        by = layout if name in ("trip_records", "trip_changes") else ()
+        spread = read_table(spark, awkward_dir, name).repartition(1 if by else 8)
+        spread.write.parquet(f"{tmp_path}/{name}.parquet", partitionBy=list(by))
+    session, streams = session_like(spark, {MAX_BYTES_SETTING: "45000"}), defined_in(queries)
+    runs = [partial(stream, session, str(tmp_path)) for stream in streams.values()]
+    results = run_together(session, runs)
+    for name, result in zip(streams, results):
+        assert_as_stated(result, name, awkward_dir)
+
+
+def test_batch_size_and_state_stores_follow_the_users_settings(spark, tmp_path):
+    session = session_like(spark, {"spark.sql.shuffle.partitions": "5"})
+    for name in ("a", "b"):
+        write_parquet(tmp_path / f"{name}.parquet", [trip()])
+    stream = stream_parquet(session, str(tmp_path), TABLES["trip_records"], max_bytes=1)
+    table, checkpoint = Table.scratch(session, totals.RULE_VIOLATIONS), scratch_folder(spark)
+    totals.keep_current(totals.rule_violations(stream), table, checkpoint)
+    assert len(files.matching(spark, f"{checkpoint}/commits/[0-9]")) == 2
+    assert len(files.matching(spark, f"{checkpoint}/state/0/[0-9]")) == 5

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from farehouse.audits import deliveries, money, repeats
 from farehouse.audits.integrity import verify_lake
 from farehouse.cleaning.rules import invalid_trips
-from farehouse.functions.months import in_months
-from farehouse.plans import gold
+from farehouse.functions.months import Month, in_months
+from farehouse.operators.compaction import compact
+from farehouse.plans import dashboard, gold
 from farehouse.plans.lake import Lake
 from farehouse.plans.load import LoadOptions, incremental_load, transform
+from farehouse.plans.restate import latest_delivery, restate_months
+from farehouse.plans.versions import History
 from farehouse.queries import QUERIES
 from farehouse.reports import business, operations
 from farehouse.session import get_session
@@ -63,13 +66,13 @@ def _load(args: argparse.Namespace) -> None:
     control = control_table(lake.spark, args.control)
     control.recover()
     _existing(control.path)
-    months = incremental_load(source, lake, control, LoadOptions(args.rank_error))
+    months = incremental_load(source, lake, control, _load_options(args))
     print(f"Months loaded: {len(months.landed)}. Still without a file: {len(months.missing)}.")
 
 
 def _transform(args: argparse.Namespace) -> None:
     """Take files that are already in the landing folder to the star schema."""
-    transform(_lake(args), LoadOptions(args.rank_error))
+    transform(_lake(args), _load_options(args))
 
 
 def _repair_keys(args: argparse.Namespace) -> None:
@@ -79,6 +82,31 @@ def _repair_keys(args: argparse.Namespace) -> None:
         gold.fill_missing_keys(lake, incomplete)
 
 
+def _restate(args: argparse.Namespace) -> None:
+    """Let the last loaded delivery of some months replace all earlier ones in silver and gold."""
+    lake = _lake(args)
+    restate_months(lake, latest_delivery(lake, _as_numbers(args.months)))
+
+
+def _refresh_dashboard(args: argparse.Namespace) -> None:
+    """Bring the cube, the extract and the quarantine up to date without waiting for a load."""
+    dashboard.refresh(_lake(args))
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the fact's small files."""
+    print(f"Months compacted: {len(compact(_lake(args).fact))}.")
+
+
+def _history(args: argparse.Namespace) -> None:
+    """Show what each load added to a layer's trips, or the trips as of one version."""
+    history = History.of(_lake(args))
+    if args.as_of is None:
+        _deliver(history.monthly_growth(args.layer), args.out)
+    else:
+        _deliver(history.as_of(args.layer, args.as_of), args.out)
+
+
 def _verify(args: argparse.Namespace) -> int:
     """Check the star schema's keys, and that it agrees with silver. Exits with 1 if not."""
     checks = verify_lake(_lake(args)).collect()
@@ -93,7 +121,7 @@ def _report(args: argparse.Namespace) -> None:
     if args.report in business.REPORTS:
         _deliver(business.REPORTS[args.report](lake.star().where(months)), args.out)
     else:
-        _deliver(operations.REPORTS[args.report](lake.trips().where(months)), args.out)
+        _deliver(operations.REPORTS[args.report](lake.trips(months)), args.out)
 
 
 def _audit(args: argparse.Namespace) -> None:
@@ -125,8 +153,15 @@ def _existing(folder: str) -> str:
 
 
 def _chosen_months(args: argparse.Namespace) -> str:
-    months = [(int(year), int(month)) for year, month in args.month or []]
-    return in_months(months) if months else "true"
+    return in_months(_as_numbers(args.month)) if args.month else "true"
+
+
+def _as_numbers(months: Sequence[MonthName]) -> list[Month]:
+    return [(int(year), int(month)) for year, month in months]
+
+
+def _load_options(args: argparse.Namespace) -> LoadOptions:
+    return LoadOptions(args.rank_error, dashboard=not args.no_dashboard)
 
 
 def _deliver(result: DataFrame, out: str | None) -> None:
@@ -145,11 +180,12 @@ def _month(text: str) -> MonthName:
 
 def _parser() -> argparse.ArgumentParser:
     shared = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    lake, control, fences, months, output = shared
+    lake, control, loading, months, output = shared
     lake.add_argument("--lake", required=True, help="the lake's root folder")
     lake.add_argument("--name", default=Lake.name, help="prefix of its namespaces in the catalog")
     control.add_argument("--control", required=True, help="the control table's folder")
-    fences.add_argument("--rank-error", type=float, default=0.0, help="of quartiles; 0 is exact")
+    loading.add_argument("--rank-error", type=float, default=0.0, help="of quartiles; 0 is exact")
+    loading.add_argument("--no-dashboard", action="store_true", help="leave its tables for later")
     months.add_argument("--month", type=_month, action="append", help="only this one; repeatable")
     output.add_argument("--out", help="a new folder for the whole result, instead of a preview")
 
@@ -162,12 +198,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("enable", _enable, control).add_argument("months", nargs="+", type=_month)
-    load = command("load", _load, lake, control, fences)
+    load = command("load", _load, lake, control, loading)
     load.add_argument("--source", required=True, help="the folder where files are published")
     load.add_argument("--trip-file", default=Source.trip_file, help="default: %(default)s")
     load.add_argument("--lookup-files", default=Source.lookup_files, help="default: %(default)s")
-    command("transform", _transform, lake, fences)
+    command("transform", _transform, lake, loading)
     command("repair-keys", _repair_keys, lake)
+    command("restate", _restate, lake).add_argument("months", nargs="+", type=_month)
+    command("refresh-dashboard", _refresh_dashboard, lake)
+    command("compact", _compact, lake)
+    history = command("history", _history, lake, output)
+    history.add_argument("layer", choices=["bronze", "silver"])
+    history.add_argument("--as-of", type=int, metavar="VERSION")
     command("verify", _verify, lake)
     report = command("report", _report, lake, months, output)
     report.add_argument("report", choices=[*business.REPORTS, *operations.REPORTS])

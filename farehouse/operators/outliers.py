@@ -76,14 +76,25 @@ def fit_fences(
     df: DataFrame, columns: Sequence[str], k: float = TUKEY_FACTOR, relative_error: float = 0.0
 ) -> list[Fence]:
     """The chain of fences for one batch. Quartiles are exact unless a rank error is allowed."""
-    if relative_error:
-        sketched = partial(
-            approximate_quantiles, fractions=_BOTH_QUARTILES, relative_error=relative_error
-        )
-        with cached(df.select(*columns)) as values:
-            return _fit_chain(values, columns, k, sketched)
-    with cached(_combinations(df, columns)) as counts:
-        return _fit_chain(counts, columns, k, _counted_quartiles)
+    with cached(_reduced(df, columns, relative_error)) as values:
+        return _fit_chain(values, columns, k, _quartile_method(relative_error))
+
+
+def fit_fences_by_batch(
+    df: DataFrame,
+    columns: Sequence[str],
+    batch: str,
+    k: float = TUKEY_FACTOR,
+    relative_error: float = 0.0,
+) -> dict[int, list[Fence]]:
+    """From one scan, the chains of the few batches that an SQL expression numbers, lowest first."""
+    numbered = df.selectExpr(f"{batch} AS _batch", *map(quoted, columns))
+    quartiles = _quartile_method(relative_error)
+    with cached(_reduced(numbered, numbered.columns, relative_error)) as values:
+        return {
+            number: _fit_chain(values.where(f"_batch = {number:d}"), columns, k, quartiles)
+            for (number,) in sorted(values.select("_batch").distinct().collect())
+        }
 
 
 def fit_until_stable(
@@ -180,6 +191,16 @@ def _combinations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summarize(df, list(map(quoted, columns)), _copies="count(*)")
 
 
+def _reduced(df: DataFrame, columns: Sequence[str], relative_error: float) -> DataFrame:
+    return df.select(*columns) if relative_error else _combinations(df, columns)
+
+
+def _quartile_method(relative_error: float) -> Callable[[DataFrame, str], list[float | None]]:
+    if not relative_error:
+        return _counted_quartiles
+    return partial(approximate_quantiles, fractions=_BOTH_QUARTILES, relative_error=relative_error)
+
+
 def _fit_chain(
     df: DataFrame,
     columns: Sequence[str],

@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.cleaning.lookups import ZONE
 from farehouse.cleaning.refine import distinct_trips, refined_batches
-from farehouse.cleaning.trips import HASH, earliest_copy, with_raw_trip_hash
+from farehouse.cleaning.trips import HASH, earliest_copy, keyed_trips
 from farehouse.functions.months import in_months
+from farehouse.operators.aggregate import summarize
 from farehouse.operators.frames import regroup, union_all
 from farehouse.operators.merge import insert_missing, upsert
 from farehouse.operators.months import months_of
 from farehouse.plans import gold, silver
 from farehouse.plans.lake import FACT_TRIPS, Lake
 from farehouse.plans.load import load_batch
+from farehouse.plans.restate import restate_months
 from farehouse.plans.star import DROPOFF, PICKUP, ROLES, Role, keyed_by_code
-from farehouse.schemas import BIGINT, FILE_MONTH, INT, STRING, columns
+from farehouse.schemas import BIGINT, FILE_MONTH, INT, STRING, TIMESTAMP, columns
 from farehouse.session import run_together
 from farehouse.sources.datasets import read_lookup, read_lookups, read_table, read_trips
 from farehouse.sources.lineage import add_file_lineage
 from farehouse.sources.scratch import materialize
-from farehouse.sources.table import Table, TableSpec, store
-
-_TRIP_KEYS = TableSpec(
-    columns(trip_sk=BIGINT, trip_id=STRING, first_load=INT), key=("trip_id",), surrogate="trip_sk"
+from farehouse.sources.table import Table, store
+
+_TRIP_KEYS = replace(
+    FACT_TRIPS,
+    schema=columns(
+        trip_sk=BIGINT,
+        trip_id=STRING,
+        first_load=INT,
+        pickup_datetime=TIMESTAMP,
+        year=INT,
+        month=INT,
+    ),
 )
 
 
@@ -47,8 +58,7 @@ def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     reissued = distinct_trips(read_table(spark, data_dir, "trip_reissues"), fences=[])
 
     upsert(fact, keyed_by_code(published))
-    earlier = ["year AS earlier_year", "month AS earlier_month", "trip_sk AS earlier_sk"]
-    before = materialize(fact.read().selectExpr("trip_id", *earlier))
+    before = _snapshot(fact)
     upsert(fact, keyed_by_code(reissued))
 
     delivered = reissued.selectExpr(f"{HASH} AS trip_id", "true AS delivered").hint("merge")
@@ -69,6 +79,39 @@ def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restate_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip of the fact before or after the reissued months replace their first versions."""
+    lake = Lake.scratch(spark)
+    load_batch(lake, add_file_lineage(read_trips(spark, data_dir)), read_lookups(spark, data_dir))
+    before = _snapshot(lake.fact)
+    restate_months(lake, add_file_lineage(read_table(spark, data_dir, "trip_reissues")))
+
+    stored = lake.table("silver", "trip").read()
+    copies = summarize(stored, [f"{HASH} AS trip_id"], copies="count(*)")
+    after = lake.star().with_codes().join(copies, "trip_id", "left")
+    return after.join(before, "trip_id", "full").selectExpr(
+        "trip_id",
+        """CASE WHEN earlier_sk IS NULL THEN 'added'
+                WHEN trip_sk IS NULL THEN 'removed'
+                WHEN year = earlier_year AND month = earlier_month THEN 'kept'
+                ELSE 'moved' END AS outcome""",
+        *FILE_MONTH,
+        "earlier_year",
+        "earlier_month",
+        "zeroifnull(copies) AS silver_copies",
+        "pickup_zone_id",
+        "dropoff_zone_id",
+        "payment_type_id",
+        "trip_type_id",
+        "pickup_datetime",
+        "trip_distance",
+        "fare_amount",
+        "total_amount",
+        "trip_sk",
+        "earlier_sk",
+    )
+
+
 def backfill_month_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's history as monthly loads would have made it, computed for all months at once.
 
@@ -99,8 +142,9 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     given = []
     for number, raw in enumerate(loads, start=1):
-        ids = with_raw_trip_hash(raw).selectExpr(f"{HASH} AS trip_id").distinct()
-        insert_missing(keys, ids.selectExpr("trip_id", f"{number} AS first_load"))
+        ids = keyed_trips(raw).selectExpr(f"{HASH} AS trip_id", "pickup_datetime", *FILE_MONTH)
+        once = earliest_copy(ids, ["trip_id"]).selectExpr("*", f"{number} AS first_load")
+        insert_missing(keys, once, outline=ids)
         # A frame keeps the list of files that it found, and appends don't touch those files.
         given.append(keys.read().where(f"first_load = {number}"))
     first = union_all(given).selectExpr("trip_id", "first_load", "trip_sk AS first_sk")
@@ -135,3 +179,9 @@ def backfill_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return union_all([outcome("pickup", PICKUP), outcome("dropoff", DROPOFF)])
+
+
+def _snapshot(fact: Table) -> DataFrame:
+    """Each trip's month and surrogate key, kept apart from the files that a merge replaces."""
+    earlier = ["year AS earlier_year", "month AS earlier_month", "trip_sk AS earlier_sk"]
+    return materialize(fact.read().selectExpr("trip_id", *earlier))

@@ -1,13 +1,16 @@
 """The lake: a landing folder and three layers of four tables under one root folder.
 
 Bronze holds rows as they were delivered, silver holds them typed and cleaned, and gold holds the
-star schema. Bronze and silver only ever grow.
+star schema. Bronze only ever grows, and so does silver unless a month is restated. Three further
+tables, derived from these, serve a dashboard.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -48,6 +51,9 @@ SILVER_TRIPS = TableSpec(
     time_column="pickup_datetime",
 )
 
+# Silver as it is filled from a change feed.
+VERSIONED_SILVER = SILVER_TRIPS.with_columns(commit_version=BIGINT)
+
 FACT_TRIPS = TableSpec(
     columns(
         trip_sk=BIGINT,
@@ -106,6 +112,32 @@ LAYERS = {
     },
 }
 
+_CUBE = columns(
+    rolled_up=INT,
+    period=INT,
+    **dict.fromkeys(("borough", "payment_type", "trip_type"), STRING),
+    trips=BIGINT,
+    **dict.fromkeys(("fare_revenue", "total_revenue", "avg_distance_km"), DOUBLE),
+)
+_EXTRACT = columns(
+    trip_id=STRING,
+    year=INT,
+    month=INT,
+    pickup_datetime=TIMESTAMP,
+    **dict.fromkeys(("trip_distance", "fare_amount", "total_amount"), DOUBLE),
+    **dict.fromkeys(("pickup_borough", "pickup_zone", "pickup_service_zone"), STRING),
+    **dict.fromkeys(("dropoff_borough", "dropoff_zone", "dropoff_service_zone"), STRING),
+    payment_type=STRING,
+    trip_type=STRING,
+)
+DASHBOARD = {
+    "cube": TableSpec(_CUBE),
+    "extract": TableSpec(_EXTRACT, FILE_MONTH),
+    "quarantine": BRONZE_TRIPS.with_columns(reasons=STRING),
+}
+
+_NAMESPACES = {**LAYERS, "dashboard": DASHBOARD}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -124,6 +156,17 @@ class Lake:
         """An empty lake with a name of its own, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex}")
 
+    @classmethod
+    @contextmanager
+    def trial(cls, spark: SparkSession) -> Iterator[Lake]:
+        """A scratch lake that may be declared: after the block, the catalog forgets it again."""
+        lake = cls.scratch(spark)
+        try:
+            yield lake
+        finally:
+            for layer in _NAMESPACES:
+                spark.sql(f"DROP DATABASE IF EXISTS {lake.name}_{layer} CASCADE")
+
     @property
     def landing(self) -> Landing:
         """Where delivered files are copied first."""
@@ -135,9 +178,9 @@ class Lake:
         return self.table("gold", "fact_trips")
 
     def table(self, layer: str, name: str) -> Table:
-        """One of the tables in ``LAYERS``."""
+        """One of the tables in ``LAYERS``, or with the layer "dashboard" in ``DASHBOARD``."""
         path = files.qualified(self.spark, f"{self.root}/{layer}/{name}")
-        return Table(self.spark, path, LAYERS[layer][name], f"{self.name}_{layer}.{name}")
+        return Table(self.spark, path, _NAMESPACES[layer][name], f"{self.name}_{layer}.{name}")
 
     def dimension(self, lookup: Lookup) -> Table:
         """The gold table of a lookup."""
@@ -155,21 +198,29 @@ class Lake:
         """The gold layer, ready for reports."""
         return Star(self.fact.read(), self.read_dimensions())
 
-    def trips(self) -> DataFrame:
-        """The fact's trips as silver has them, with natural codes in place of keys."""
-        return earliest_copy(self.table("silver", "trip").read().to(REFINED_TRIP))
+    def trips(self, months: str = "true") -> DataFrame:
+        """The fact's trips as silver has them, with natural codes in place of keys.
+
+        ``months`` is a condition on year and month. No other month of either table is read.
+        """
+        silver = self.table("silver", "trip").read().where(months).to(REFINED_TRIP)
+        filed_here = self.fact.read().where(months).selectExpr(f"trip_id AS {HASH}")
+        return earliest_copy(silver).join(filed_here, HASH, "left_semi")
+
+    def declare(self, layers: Iterable[str] = tuple(LAYERS)) -> None:
+        """Create the layers' namespaces and tables, as far as the catalog lacks them.
 
-    def declare(self) -> None:
-        """Create the three namespaces and twelve tables, as far as the catalog lacks them."""
-        for layer, tables in LAYERS.items():
-            namespace = f"{self.name}_{layer}"
-            folder = files.qualified(self.spark, f"{self.root}/{layer}")
+        A namespace's own folder holds no table, so that dropping it deletes no rows.
+        """
+        root = files.qualified(self.spark, self.root)
+        for layer in layers:
+            namespace, folder = f"{self.name}_{layer}", f"{root}/catalog/{layer}"
             create = f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :folder"
             self.spark.sql(create, args={"folder": folder})
             declared_at = self.spark.catalog.getDatabase(namespace).locationUri
-            if folder not in (declared_at, unquote(declared_at)):
+            if not {folder, f"{root}/{layer}"} & {declared_at, unquote(declared_at)}:
                 raise ValueError(f"{namespace} belongs to another lake, at {declared_at}.")
-            for name in tables:
+            for name in _NAMESPACES[layer]:
                 self.table(layer, name).declare()
 
     def inventory(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.cleaning.lookups import Lookup
 from farehouse.cleaning.refine import (
@@ -17,9 +18,9 @@ from farehouse.functions.times import as_instant
 from farehouse.operators.columns import derive
 from farehouse.operators.copies import subtract_copies
 from farehouse.operators.merge import insert_new
-from farehouse.operators.outliers import Fence, fit_fences, within
+from farehouse.operators.outliers import Fence, fit_fences, fit_fences_by_batch, within
 from farehouse.schemas import BIGINT, FILE_MONTH, TIMESTAMP, columns
-from farehouse.sources.changes import IS_INSERT, read_changes
+from farehouse.sources.changes import IS_INSERT, newest_version, read_changes
 from farehouse.sources.lineage import stamp_modified
 from farehouse.sources.table import Table, TableSpec
 
@@ -32,20 +33,35 @@ def merge_trips(silver: Table, bronze: DataFrame, relative_error: float = 0.0) -
 
     The fences are the batch's own and are set before any comparison with silver.
     """
-    measured = measured_trips(bronze, keep=["created_on"])
+    measured = measured_trips(bronze, _lineage(silver))
     fences = fit_fences(measured, FENCED_MEASURES, relative_error=relative_error)
     insert_new(silver, stamp_modified(measured.where(within(fences))))
     return fences
 
 
-def finish_trips(silver: Table, bronze: DataFrame, is_own: str, relative_error: float) -> None:
-    """Complete a ``merge_trips`` that was interrupted after storing the rows that ``is_own`` marks.
+def merge_batches(
+    silver: Table, bronze: DataFrame, batch: str, relative_error: float = 0.0
+) -> None:
+    """``merge_trips`` for each batch that the SQL expression ``batch`` numbers, in turn."""
+    measured = measured_trips(bronze, _lineage(silver))
+    chains = fit_fences_by_batch(measured, FENCED_MEASURES, batch, relative_error=relative_error)
+    for number, fences in chains.items():
+        own = measured.where(f"{batch} = {number:d}")
+        insert_new(silver, stamp_modified(own.where(within(fences))))
 
-    Merging again would take those rows for history, and leave out further copies of their trips.
+
+def finish_trips(silver: Table, bronze: DataFrame, batch: str, relative_error: float = 0.0) -> None:
+    """Complete interrupted merges of the batches that the SQL expression ``batch`` numbers.
+
+    Merging again would take a batch's stored rows for history, and leave out further copies of
+    their trips. So those rows are subtracted, and only the other batches count as history.
     """
-    refined = refined_trips(bronze, ["created_on"], relative_error)
-    missing = subtract_copies(refined, silver.read().where(is_own).drop("modified_on"), FILE_MONTH)
-    insert_new(silver, stamp_modified(missing), against=f"NOT ({is_own})")
+    for number, rows in each_batch(bronze, batch):
+        refined = refined_trips(rows, _lineage(silver), relative_error)
+        is_own = f"{batch} = {number}"
+        written = silver.read().where(is_own).drop("modified_on")
+        missing = subtract_copies(refined, written, FILE_MONTH)
+        insert_new(silver, stamp_modified(missing), against=f"NOT ({is_own})")
 
 
 def merge_lookup(silver: Table, lookup: Lookup, bronze: DataFrame) -> None:
@@ -58,15 +74,23 @@ def merge_lookup(silver: Table, lookup: Lookup, bronze: DataFrame) -> None:
 
 
 def merge_latest_version(silver: Table, feed: DataFrame) -> None:
-    """Merge the rows that the newest version of a bronze change feed inserted, as one batch."""
-    merge_trips(silver, inserted_rows(read_changes(feed)))
+    """Merge the rows that the newest version of a bronze change feed inserted, as one batch.
+
+    Silver needs a ``commit_version`` column, by which a rerun knows what a failed run has stored.
+    """
+    latest = inserted_rows(read_changes(feed))
+    if silver.read().where(F.col("commit_version") == newest_version(feed)).isEmpty():
+        merge_trips(silver, latest)
+    else:
+        finish_trips(silver, latest, "commit_version")
 
 
 def catch_up(silver: Table, finished: Table, feed: DataFrame) -> None:
     """Merge all versions of a bronze change feed that ``finished`` doesn't cover yet.
 
     The result is that of merging each version as a batch of its own, oldest first, but a backlog
-    of any length takes the same few jobs. Progress is recorded last, so a failed run is repeated.
+    of any length takes the same few jobs. Progress is recorded last, and the next run completes
+    whatever a failed one has stored.
     """
     last = finished.read().selectExpr("max(commit_version)").first()[0]
     unread = feed if last is None else read_changes(feed, after=last)
@@ -74,11 +98,12 @@ def catch_up(silver: Table, finished: Table, feed: DataFrame) -> None:
     if newest is None:
         return
     backlog = inserted_rows(unread.where(f"commit_version <= {newest:d}"))
-    lineage = ["created_on", "commit_version"]
-    if oldest == newest:
-        insert_new(silver, stamp_modified(refined_trips(backlog, lineage)))
+    if not silver.read().where(f"commit_version >= {oldest:d}").isEmpty():
+        finish_trips(silver, backlog, "commit_version")
+    elif oldest == newest:
+        merge_trips(silver, backlog)
     else:
-        refined = refined_batches(backlog, ["commit_version"], lineage)
+        refined = refined_batches(backlog, ["commit_version"], _lineage(silver))
         insert_new(silver, stamp_modified(refined), batch="commit_version")
     record = "SELECT :newest AS commit_version, current_timestamp() AS finished_on"
     finished.append(finished.spark.sql(record, args={"newest": newest}))
@@ -93,3 +118,7 @@ def each_batch(rows: DataFrame, number: str) -> Iterator[tuple[int, DataFrame]]:
     """The batches among some rows, in ascending order of an SQL expression that numbers them."""
     for (value,) in sorted(rows.selectExpr(number).distinct().collect()):
         yield value, rows.where(f"{number} = {value:d}")
+
+
+def _lineage(silver: Table) -> list[str]:
+    return [name for name in ("created_on", "commit_version") if name in silver.spec.schema.names]

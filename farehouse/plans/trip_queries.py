@@ -15,21 +15,22 @@ from farehouse.cleaning.trips import KEYED_TRIP, keyed_trips
 from farehouse.operators.merge import insert_new
 from farehouse.operators.outliers import within
 from farehouse.plans import silver
-from farehouse.plans.lake import SILVER_TRIPS, Lake
-from farehouse.schemas import BIGINT, BOOLEAN, columns
+from farehouse.plans.lake import SILVER_TRIPS, VERSIONED_SILVER, Lake
+from farehouse.schemas import BOOLEAN, columns
 from farehouse.sources.changes import before_newest_version
 from farehouse.sources.datasets import read_table, read_trips
 from farehouse.sources.lineage import add_file_lineage
+from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table
 
 
 def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve tables after declaring them, loading bronze trips and declaring them again."""
-    lake = Lake.scratch(spark)
-    lake.declare()
-    lake.table("bronze", "trip").append(add_file_lineage(read_trips(spark, data_dir)))
-    lake.declare()
-    return lake.inventory().drop("total_revenue")
+    with Lake.trial(spark) as lake:
+        lake.declare()
+        lake.table("bronze", "trip").append(add_file_lineage(read_trips(spark, data_dir)))
+        lake.declare()
+        return materialize(lake.inventory().drop("total_revenue"))
 
 
 def refine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +54,18 @@ def refine_trips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that bronze's newest version adds to a silver table built from all earlier ones."""
     feed = read_table(spark, data_dir, "trip_changes")
-    table = Table.scratch(spark, SILVER_TRIPS)
+    table = Table.scratch(spark, VERSIONED_SILVER)
     silver.merge_trips(table, silver.inserted_rows(before_newest_version(feed)))
     last_write = table.read().selectExpr("coalesce(unix_micros(max(modified_on)), 0)").first()[0]
     silver.merge_latest_version(table, feed)
-    return table.read().where(f"modified_on > timestamp_micros({last_write})")
+    added = table.read().where(f"modified_on > timestamp_micros({last_write})")
+    return added.drop("commit_version")
 
 
 def catch_up_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after a run on bronze's first version, a run on all the others, and an idle run."""
     feed = read_table(spark, data_dir, "trip_changes")
-    table = Table.scratch(spark, SILVER_TRIPS.with_columns(commit_version=BIGINT))
+    table = Table.scratch(spark, VERSIONED_SILVER)
     finished = Table.scratch(spark, silver.FINISHED_VERSIONS)
     is_first = F.col("commit_version") == feed.agg(F.min("commit_version")).scalar()
     for visible in (feed.where(is_first), feed, feed):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -10,8 +11,7 @@ from pyspark.sql import SparkSession
 
 from farehouse.session import get_session
 from tests import made_up
-
-pytest.register_assert_rewrite("tests.comparing")
+from tests.sites import Site
 
 settings.register_profile(
     "spark",
@@ -32,6 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -72,3 +73,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the three small data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def site(spark: SparkSession, tmp_path: Path) -> Site:
+    """An empty lake, and a source that has the three lookups."""
+    return Site.under(spark, tmp_path)

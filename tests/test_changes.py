@@ -1,7 +1,7 @@
 """Following a change feed."""
 
 from farehouse.plans import silver
-from farehouse.plans.lake import SILVER_TRIPS
+from farehouse.plans.lake import VERSIONED_SILVER
 from farehouse.schemas import TRIP_CHANGE
 from farehouse.sources import changes
 from farehouse.sources.table import Table
@@ -18,7 +18,7 @@ def test_an_older_version_never_stands_in_for_a_newest_one_without_inserts(spark
 
 
 def test_replaying_the_latest_version_adds_nothing(spark):
-    table = Table.scratch(spark, SILVER_TRIPS)
+    table = Table.scratch(spark, VERSIONED_SILVER)
     feed = frame(spark, version(1, "insert", [nth_trip(0)] * 2), TRIP_CHANGE)
     for _ in range(2):
         silver.merge_latest_version(table, feed)
@@ -26,7 +26,7 @@ def test_replaying_the_latest_version_adds_nothing(spark):
 
 
 def test_catching_up_moves_past_empty_versions_and_never_looks_back(spark):
-    table = Table.scratch(spark, SILVER_TRIPS)
+    table = Table.scratch(spark, VERSIONED_SILVER)
     finished = Table.scratch(spark, silver.FINISHED_VERSIONS)
     feed = version(1, "insert", [nth_trip(0)]) + version(3, "insert", [nth_trip(1, seconds=0)])
     feed += version(4, "delete", [nth_trip(0)])

@@ -19,8 +19,12 @@ def test_enable_load_verify_report_and_audit(spark, tmp_path, capsys):
     assert main(["enable", control, "2024-01", "2024-02"]) == 0
     assert main(["load", *source, *lake, control, "--rank-error=0.01"]) == 0
     assert "Months loaded: 1. Still without a file: 1." in capsys.readouterr().out
-    assert main(["repair-keys", *lake]) == 0
+    for upkeep in (["repair-keys"], ["restate", "2024-01"], ["compact"], ["refresh-dashboard"]):
+        assert main([*upkeep, *lake]) == 0
     assert main(["verify", *lake]) == 0
+    assert spark.table("cli_dashboard.extract").count() == 2
+    assert main(["history", "silver", *lake, "--as-of=1", f"--out={tmp_path}/first"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/first").count() == 2
     assert main(["report", "trips_by_payment", *lake, f"--out={tmp_path}/report"]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/report")) == [("Card", 2, 1)]
     for month, funnel in [("2024-01", [(2024, 1, *[2] * 6)]), ("2024-02", [])]:

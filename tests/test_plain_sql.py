@@ -60,8 +60,20 @@ def test_surrogate_keys_are_filled_unique_and_lasting(results, name, key, earlie
         assert pc.coalesce(table[earlier_key], table[key]).equals(table[key])
 
 
+def test_a_restatement_keeps_keys_and_uses_none_twice(results):
+    trips = results("restate_reissued_months")
+    ever_used = pc.coalesce(trips["trip_sk"], trips["earlier_sk"])
+    assert pc.count_distinct(ever_used).as_py() == trips.num_rows
+    assert pc.coalesce(trips["earlier_sk"], trips["trip_sk"]).equals(ever_used)
+
+
 def test_deduplication_returns_whole_source_rows(results, duck):
     duck.register("chosen", results("dedupe_by_key"))
     mixed = """SELECT * EXCLUDE (deterministic_hash_key, copies) FROM chosen
                EXCEPT SELECT * FROM trip_records"""
     assert duck.sql(mixed).fetchall() == []
+
+
+def test_each_dimension_has_filled_and_distinct_keys(results):
+    keys = results("refresh_dimensions").select(["dimension", "sk"]).to_pandas()
+    assert keys.sk.notna().all() and not keys.duplicated().any()

@@ -21,6 +21,11 @@ SECRET_SETTING = "spark.farehouse.pseudonyms.secret"
 _HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
 
+def training_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as one training text, with the spans that count towards the loss."""
+    return chat.format_conversations(read_corpus_table(spark, folder, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and sum up the turns and the loss text as read back from the result."""
     formatted = F.col("formatted")

@@ -75,13 +75,26 @@ def nearest_neighbours(
         queries = keep(_usable(queries))
         if rows.isEmpty() or queries.isEmpty():
             return vectors.sparkSession.createDataFrame([], _RESULT)
-        points = rows.selectExpr("false AS is_query", "*").union(queries.selectExpr("true", "*"))
-        space = _Space.fit(points, rows, search)
-        points = keep(space.packed(points))
-        places = keep(_places(points, space, keep))
-        reach = max(_needed_reach(points, places, space, k, search, keep), k + 1)
-        tiles = _tiles(points, places, reach, rows.count(), search.tile_rows)
-        return materialize(_ranked(_search_tiles(tiles, space, k, reach), k))
+        # Equal queries are searched once, for one hit more than any of them needs.
+        searched = keep(queries.groupBy("embedding").agg(F.min("vec_id").alias("query_id")))
+        hits = keep(_search(rows, searched.select("query_id", "embedding"), k + 1, search, keep))
+        askers = queries.toDF("asker", "embedding").join(searched, "embedding")
+        others = askers.join(hits, "query_id").where("asker != vec_id")
+        rank = "row_number() OVER (PARTITION BY asker ORDER BY rank) AS rank"
+        ranked = others.selectExpr("asker AS query_id", rank, "vec_id", "score")
+        return materialize(ranked.where(F.col("rank") <= k))
+
+
+def _search(
+    rows: DataFrame, queries: DataFrame, k: int, search: CurveSearch, keep: Keep
+) -> DataFrame:
+    points = rows.selectExpr("false AS is_query", "*").union(queries.selectExpr("true", "*"))
+    space = _Space.fit(points, rows, search)
+    points = keep(space.packed(points))
+    places = keep(_places(points, space, keep))
+    reach = max(_needed_reach(points, places, space, k, search, keep), k)
+    tiles = _tiles(points, places, reach, rows.count(), search.tile_rows)
+    return _ranked(_search_tiles(tiles, space, k, reach), k)
 
 
 @dataclass(frozen=True)
@@ -183,7 +196,7 @@ def _needed_reach(
     def search_all(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             ids, matrix = batch["vec_id"].to_numpy(), space.matrix(batch["vector"].to_pylist())
-            yield own_ids, _shortlists(own, matrix, ids, own_ids[:, None] != ids, k)
+            yield own_ids, _shortlists(own, matrix, ids, k)
 
     truth = keep(_ranked(map_batches(points.where("NOT is_query"), search_all, _SHORTLISTS), k))
     starts = places.where("is_query").selectExpr("vec_id AS query_id", "curve", "position AS start")
@@ -217,14 +230,14 @@ def _search_tiles(tiles: DataFrame, space: _Space, k: int, reach: int) -> DataFr
         queries = next(sides, iter(()))
         while some := list(islice(queries, _QUERIES_AT_ONCE)):
             own_ids, starts, own = unpacked(some)
-            allowed = (np.abs(positions - starts[:, None]) <= reach) & (own_ids[:, None] != ids)
-            yield from zip(own_ids.tolist(), _shortlists(own, matrix, ids, allowed, k))
+            in_window = np.abs(positions - starts[:, None]) <= reach
+            yield from zip(own_ids.tolist(), _shortlists(own, matrix, ids, k, in_window))
 
     return map_groups(tiles, ["curve", "tile"], search_tile, _SHORTLISTS, order=["is_query"])
 
 
 def _shortlists(
-    queries: np.ndarray, matrix: np.ndarray, ids: np.ndarray, allowed: np.ndarray, k: int
+    queries: np.ndarray, matrix: np.ndarray, ids: np.ndarray, k: int, allowed: np.ndarray | bool = True
 ) -> list[bytes]:
     """Each query's best ``k`` of the rows allowed to it.
 

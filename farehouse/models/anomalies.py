@@ -28,8 +28,8 @@ _SIGNALS = {
 # For normal noise, the standard deviation is this multiple of the median absolute deviation.
 _DEVIATION_TO_SIGMA = 1.4826
 
-# Differences of 2% are never remarkable, however exact the other trips are.
-_MIN_SIGMA = 0.02
+# Differences of 5% are never remarkable, however exact the other trips are.
+_MIN_SIGMA = 0.05
 
 # Fares further from their expectation than this many deviations have no say in the tariff.
 _GROSS_SIGMAS = 5

@@ -18,7 +18,7 @@ from farehouse.llm.arrays import Ragged, offsets_of, ranges
 from farehouse.llm.frames import join_by_id, with_position, workspace
 from farehouse.llm.packing_plan import Pattern, plan_packing
 from farehouse.llm.tasks import Batches, Columns, count_table, map_batches, map_groups
-from farehouse.llm.tokens import TOKEN, shared_encoder
+from farehouse.llm.tokens import TOKEN, Encoder
 from farehouse.llm.words import slices
 from farehouse.sources.scratch import materialize
 
@@ -36,11 +36,13 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int =
     Args:
         tokenizer_file: A local JSON file of the ``tokenizers`` library. Executors don't need it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    # A worker keeps a broadcast, and so the encoder's words, just while its tasks go on using it.
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
 
     def tokenize(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches, size=2**21):
-            plain = shared_encoder(definition.value).encode(part["text"])
+            plain = encoder.value.encode(part["text"])
             ids, totals = np.insert(plain.values, plain.offsets[1:], end_id), plain.lengths + 1
             counts = -(-totals // window)
             owner, start = np.repeat(np.arange(len(part)), counts), window * ranges(0, counts)
@@ -62,12 +64,12 @@ def pack_pieces(pieces: DataFrame, window: int = 4096) -> DataFrame:
     """
     unit = -(-window // _LENGTH_CLASSES)
     classes = window // unit
-    carried = F.struct(*(pieces[name] for name in pieces.drop("sequence_id", "offset").columns))
+    pieces = pieces.drop("sequence_id", "offset")
     size = F.least(F.ceil(F.col("length") / unit), F.lit(classes))
     too_odd = F.raise_error(F.lit(f"A piece's length must lie in 1 to {window}."))
     key = F.when(F.col("length").between(1, window), size).otherwise(too_odd)
     number = F.monotonically_increasing_id().alias("number")
-    stored = materialize(pieces.select(carried.alias("piece"), key.alias("key"), number))
+    stored = materialize(pieces.select(F.struct("*").alias("piece"), key.alias("key"), number))
     plan = plan_packing(count_table(stored.groupBy("key").count(), classes + 1))
     with workspace() as keep:
         slim = stored.select("key", "piece.doc_id", "piece.start", "piece.length", "number")

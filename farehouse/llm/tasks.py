@@ -26,16 +26,22 @@ from farehouse.sources.scratch import scratch_folder
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _KEYS_PER_COUNT = 2**22
 _ENTRIES_PER_BUCKET = 2**19
-_ROWS_PER_BATCH = 4096
+_ROWS_PER_BATCH = 512
 _LANES = 32
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Let executors import this library although it isn't installed there. Once is enough."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let executors import this library, and hand it small batches unless the user chose a size.
+
+    With Spark's own limit, the copies of one batch of texts take hundreds of megabytes per core.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
@@ -56,7 +62,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
-    supply_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
@@ -192,7 +198,8 @@ def _grouped(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) ->
 
 
 def _groups(batches: Batches, width: int) -> Iterator[tuple[tuple, Iterator[tuple]]]:
-    pieces = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
+    tables = (pa.Table.from_batches([batch]) for batch in batches)
+    pieces = (piece for table in tables for piece in table.to_batches(_ROWS_PER_BATCH))
     rows = (row for piece in pieces for row in zip(*(c.to_pylist() for c in piece.columns)))
     for key, members in groupby(rows, lambda row: row[:width]):
         yield key, (row[width:] for row in members)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -24,17 +24,11 @@ class Encoder:
     """Gives the ids of texts, without special tokens around them; a null text has none.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Words are then
-    encoded once and remembered, which is some twenty times faster.
+    encoded once and remembered, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, by_word = self._directly([_PROBE]), self._directly(_PROBE.split())
-        self._drops_white_space = np.array_equal(whole.values, by_word.values)
+        self._definition = definition
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -49,6 +43,20 @@ class Encoder:
         values = self._ids.values[ranges(self._ids.offsets[entries], lengths)]
         return Ragged(values, offsets_of(lengths)[split.offsets.to_numpy()])
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _drops_white_space(self) -> bool:
+        whole, by_word = self._directly([_PROBE]), self._directly(_PROBE.split())
+        return np.array_equal(whole.values, by_word.values)
+
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of the distinct words is remembered, once the new ones have been encoded."""
         if self._words.nbytes + self._ids.values.nbytes > _REMEMBERED_BYTES:
@@ -76,9 +84,3 @@ class Encoder:
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), Ragged.of([], TOKEN)
-
-
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """One encoder for all tasks of a Python worker, so that they share its memory of words."""
-    return Encoder(definition)

@@ -19,7 +19,7 @@ from farehouse.llm.tasks import (
     count_keys,
     count_table,
     map_batches,
-    supply_library,
+    prepare_tasks,
 )
 from farehouse.llm.text_cnn import WORD_IDS, TextCnn, word_evidence
 from farehouse.llm.words import distinct, plain_words, shingle_sets, slices
@@ -49,7 +49,7 @@ class ToxicityClassifier:
         one. A ``lang`` that is null or had no labels gets the default threshold. Every row is
         returned, repeated or not, and none is shuffled.
         """
-        supply_library(docs.sparkSession)
+        prepare_tasks(docs.sparkSession)
         network = self.network
 
         @F.arrow_udf("double")
@@ -58,7 +58,9 @@ class ToxicityClassifier:
             scores = [network.value.scores(_word_ids(plain_words(p["text"]))) for p in parts]
             return pa.array(np.concatenate([np.empty(0), *scores]))
 
-        scored = docs.drop("threshold").withColumn("score", toxicity("text"))
+        # Otherwise Spark copies the call into a later filter, and scores every text twice.
+        score = toxicity.asNondeterministic()("text")
+        scored = docs.drop("threshold").withColumn("score", score)
         limits = broadcast_if_small(self.thresholds)
         joined = scored.join(limits, scored["lang"] == limits["lang"], "left").drop(limits["lang"])
         threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
@@ -170,8 +172,10 @@ def _sample(
            - first(n_words) OVER (PARTITION BY toxic ORDER BY lot) AS words_so_far""",
     )
     chosen = keep(drawn.where(F.col("words_so_far") <= max_words).select("doc_id"))
-    rows = join_by_id(examples, chosen, "left_semi").toArrow().sort_by("doc_id")
-    return Ragged.from_bytes(rows["words"].to_pylist(), np.int32), rows["toxic"].to_numpy()
+    rows = join_by_id(examples, chosen, "left_semi").toArrow()
+    order = np.argsort(rows["doc_id"].to_numpy())
+    words = (rows["words"][row].as_buffer() for row in order.tolist())
+    return Ragged.from_bytes(words, np.int32), rows["toxic"].to_numpy()[order]
 
 
 def _unseen_evidence(

@@ -11,7 +11,7 @@ from farehouse.llm.arrays import Ragged
 from farehouse.llm.tables import read_corpus_table
 from farehouse.llm.text_cnn import TextCnn
 from farehouse.llm.toxicity import calibrate, train_classifier
-from tests.comparing import rows
+from tests.comparing import final_plan, rows
 from tests.llm.corpus import prose, table
 
 DOCUMENT, LABEL = "doc_id long, text string, lang string", "doc_id long, toxic int"
@@ -47,7 +47,9 @@ def test_every_row_is_scored_by_its_whole_text_alone(spark, classifier):
     found = rows(classifier.classify(docs), "doc_id", "rejected", "score")
     assert [row[:2] for row in found] == [(None, True)] * 2 + [(n, n == 4) for n in range(1, 6)]
     assert all(0 <= row[2] <= 1 for row in found) and found[2][2] == pytest.approx(found[3][2])
-    assert rows(classifier.drop_rejected(docs)) == rows(docs.where("doc_id != 4"))
+    kept = classifier.drop_rejected(docs)
+    assert rows(kept) == rows(docs.where("doc_id != 4"))
+    assert final_plan(kept).count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(0, 0)], 0), ([(0, 1)], 1)])

@@ -43,10 +43,14 @@ class ChatTemplate:
         """All control strings."""
         return sorted({marker for own in (*self.roles.values(), self.other_role) for marker in own})
 
+    @property
+    def initials(self) -> list[str]:
+        """The characters with which control strings start."""
+        return sorted({marker[0] for marker in self.markers})
+
     def escapes(self) -> list[Callable[[Column], Column]]:
         """Ways to write content, from the weakest to one that always survives the round trip."""
-        initials = sorted({marker[0] for marker in self.markers})
-        codes = _any_of(_entity(sign)[1:] for sign in ["&", *initials])
+        codes = _any_of(_entity(sign)[1:] for sign in ["&", *self.initials])
 
         def where_ambiguous(text: Column) -> Column:
             text = F.regexp_replace(text, f"&(?={codes})", _entity("&"))
@@ -55,7 +59,7 @@ class ChatTemplate:
             return text
 
         def everywhere(text: Column) -> Column:
-            for sign in ["&", *initials]:
+            for sign in ["&", *self.initials]:
                 text = F.replace(text, F.lit(sign), F.lit(_entity(sign)))
             return text
 
@@ -63,7 +67,7 @@ class ChatTemplate:
 
     def unescape(self, text: Column) -> Column:
         """The content that escaped text stands for."""
-        for sign in [*sorted({marker[0] for marker in self.markers}), "&"]:
+        for sign in [*self.initials, "&"]:
             text = F.replace(text, F.lit(_entity(sign)), F.lit(sign))
         return text
 
@@ -84,7 +88,7 @@ class ChatTemplate:
         """
         before, after, end = self.other_role
         marker = _any_of(self.markers)
-        content = rf"(?>(.*?)(?={marker}|\z))"
+        content = f"((?:[^{re.escape(''.join(self.initials))}]+|(?!{marker}).)*+)"
         named = f"{re.escape(before)}{content}{re.escape(after)}"
         opener = _any_of(pair[0] for pair in self.roles.values())
         grammar = f"(?s)(?:({opener})|{named}){content}({marker})?"

@@ -55,7 +55,7 @@ def test_only_conflicting_content_is_escaped_and_no_python_runs(spark):
 
 
 def test_nulls_ties_repeats_long_texts_and_other_columns(spark):
-    long = "x</s>" * 200_000
+    long = "x</s> < [" * 100_000
     turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")]
     turns += [(1, 1, None, None), *[(1, 2, "assistant", long)] * 2, (None, 0, "user", "lost")]
     source = table(spark, TURN, turns).selectExpr("*", "0 AS content", "0 AS formatted")

@@ -88,7 +88,7 @@ def _partners(outlines: DataFrame, rule: BlockRule, rare_holders: int, keep: Kee
 
     before = Window.partitionBy("hash").orderBy("doc_id").rowsBetween(-rare_holders, -1)
     holders = shared.where(is_rare).withColumn("earlier", F.collect_list("doc_id").over(before))
-    by_line = holders.selectExpr("doc_id", "explode(earlier) AS earlier")
+    by_line = keep(holders.selectExpr("doc_id", "explode(earlier) AS earlier"))
 
     common = shared.where(~is_rare)
     firsts = keep(summarize(common, ["block"], earlier="min(doc_id)"))

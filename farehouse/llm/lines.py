@@ -2,21 +2,21 @@
 
 Documents are paired through the hashes of their lines, and each pair is aligned by patience diff.
 A rare line pairs a document with its few earlier holders. A common line would pair it with
-thousands, so the shortest block that starts with it is hashed instead, and only that block's first
-holder is taken. Either way, a document meets an earlier holder of every block that it repeats.
-Only hashes are shuffled until the lines to delete are known.
+thousands, so the shortest blocks that start and that end with it are hashed instead, and only their
+first holders are taken. Either way, each line of a repeated block meets an earlier holder of a
+block around it. Only hashes are shuffled until the lines to delete are known.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.frames import Keep, identified_texts, join_by_id, one_row_per_id, workspace
-from farehouse.llm.patience import common_blocks
+from farehouse.llm.patience import long_blocks
 from farehouse.llm.tasks import Batches, Columns, map_batches
 from farehouse.operators.aggregate import summarize
 from farehouse.sources.scratch import materialize
@@ -29,6 +29,20 @@ class BlockRule:
     lines: int = 3
     characters: int = 100
 
+    def __post_init__(self) -> None:
+        if self.lines < 1:
+            raise ValueError("A block has a line or more.")
+
+    def repeated(
+        self, hashes: Sequence[int], sizes: Sequence[int], theirs: Sequence[int]
+    ) -> list[range]:
+        """The blocks to delete from lines of these hashes and sizes, given an earlier text's."""
+
+        def is_long(block: range) -> bool:
+            return len(block) >= self.lines or sum(sizes[n] for n in block) >= self.characters
+
+        return long_blocks(hashes, theirs, is_long, self.lines)
+
 
 def remove_common_blocks(
     docs: DataFrame, rule: BlockRule = BlockRule(), rare_holders: int = 4
@@ -37,14 +51,16 @@ def remove_common_blocks(
 
     Lines end at line feeds and are compared without the spaces, tabs and carriage returns around
     them. Blank lines are passed over, and go only from within a deleted block. Documents are
-    aligned as they came in, so a block stays in its first document; repeats within one document
-    stay too. Adds, or replaces, ``removed_lines``: the numbers of the deleted lines, from 0.
+    aligned as they came in, so a block stays in its first document, however often it stands there.
+    Later documents lose it wherever they have it, also where blocks have changed places. Adds, or
+    replaces, ``removed_lines``: the numbers of the deleted lines, from 0.
 
     A null text stays null. Of rows with one id, the one with the greatest text is returned. A row
     without an id is matched with nothing. Other columns stay as they are, and no rows give none.
 
     Args:
-        rare_holders: A line is rare if it occurs at most this often.
+        rare_holders: A line is rare if it occurs at most this often. Whatever the number, the same
+            lines with text are deleted.
     """
     docs = one_row_per_id(docs)
     with workspace() as keep:
@@ -73,24 +89,33 @@ def _outlines(texts: DataFrame) -> DataFrame:
     )
 
 
+def _shortest_block(rule: BlockRule, start: str, room: str) -> str:
+    """SQL for the hash of the fewest lines that make a block; null if ``room`` lines make none.
+
+    ``start`` gives the place, from 1, at which a block of ``n`` lines begins.
+    """
+    long_enough = f"""n -> n = {rule.lines:d} OR
+        aggregate(slice(sizes, {start}, n), 0, (a, b) -> a + b) >= {rule.characters:d}"""
+    fitting = f"filter(sequence(1, least({rule.lines:d}, {room})), {long_enough})"
+    return f"get(transform(slice({fitting}, 1, 1), n -> xxhash64(slice(hashes, {start}, n))), 0)"
+
+
 def _partners(outlines: DataFrame, rule: BlockRule, rare_holders: int, keep: Keep) -> DataFrame:
     """Pairs of ``doc_id`` and an ``earlier`` document to align it with."""
-    long_enough = f"""n -> n = {rule.lines:d} OR
-        aggregate(slice(sizes, i + 1, n), 0, (a, b) -> a + b) >= {rule.characters:d}"""
-    fitting = f"filter(sequence(1, least({rule.lines:d}, size(hashes) - i)), {long_enough})"
-    block = f"get(transform(slice({fitting}, 1, 1), n -> xxhash64(slice(hashes, i + 1, n))), 0)"
-    lines = outlines.selectExpr(
-        "doc_id", f"inline(transform(hashes, (hash, i) -> struct(hash AS hash, {block} AS block)))"
-    )
+    opened = _shortest_block(rule, start="i + 1", room="size(hashes) - i")
+    closed = _shortest_block(rule, start="i + 2 - n", room="i + 1")
+    blocks = f"array_distinct(array_compact(array({opened}, {closed})))"
+    line = f"struct(hash AS hash, {blocks} AS blocks)"
+    lines = outlines.selectExpr("doc_id", f"inline(transform(hashes, (hash, i) -> {line}))")
     counts = summarize(lines, ["hash"], holders="count(*)").where("holders > 1")
-    shared = keep(lines.where("block IS NOT NULL").join(keep(counts), "hash"))
+    shared = keep(lines.where("size(blocks) > 0").join(keep(counts), "hash"))
     is_rare = F.col("holders") <= rare_holders
 
     before = Window.partitionBy("hash").orderBy("doc_id").rowsBetween(-rare_holders, -1)
     holders = shared.where(is_rare).withColumn("earlier", F.collect_list("doc_id").over(before))
     by_line = keep(holders.selectExpr("doc_id", "explode(earlier) AS earlier"))
 
-    common = shared.where(~is_rare)
+    common = shared.where(~is_rare).selectExpr("doc_id", "explode(blocks) AS block")
     firsts = keep(summarize(common, ["block"], earlier="min(doc_id)"))
     by_block = common.join(firsts, "block").select("doc_id", "earlier")
     return by_line.union(by_block).where("earlier < doc_id").distinct()
@@ -104,10 +129,8 @@ def _aligned(partners: DataFrame, outlines: DataFrame, rule: BlockRule) -> DataF
             found = []
             for row in zip(*batch.columns):
                 doc_id, hashes, sizes, numbers, theirs = (value.as_py() for value in row)
-                for block in common_blocks(hashes, theirs):
-                    size = sum(sizes[block.start : block.stop])
-                    if len(block) >= rule.lines or size >= rule.characters:
-                        found.append((doc_id, numbers[block[0]], numbers[block[-1]]))
+                for block in rule.repeated(hashes, sizes, theirs):
+                    found.append((doc_id, numbers[block[0]], numbers[block[-1]]))
             if found:
                 yield list(zip(*found))
 

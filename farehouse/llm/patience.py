@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from itertools import pairwise
 
 Match = tuple[int, int]
@@ -35,6 +35,55 @@ def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[r
     return blocks
 
 
+def long_blocks(
+    left: Sequence[Hashable],
+    right: Sequence[Hashable],
+    is_long: Callable[[range], bool],
+    always_long: int,
+) -> list[range]:
+    """Stretches of ``left`` that together cover every long block that ``right`` has too.
+
+    An alignment keeps the order of both sides, so it passes over a block that moved or that stands
+    twice. The shared items that it leaves are therefore aligned again, each on its own.
+
+    Args:
+        is_long: Judges positions in ``left``. A block that holds a long one must be long too.
+        always_long: A number of items that makes any block long.
+    """
+    blocks = [block for block in common_blocks(left, right) if is_long(block)]
+    shared = set(left).intersection(right)
+    loose = {i for i, item in enumerate(left) if item in shared}.difference(*blocks)
+    if not loose:
+        return blocks
+    starts = [j for j, item in enumerate(right) if item in shared]
+    first = {tuple(right[j : j + n + 1]): j for j in reversed(starts) for n in range(always_long)}
+    for place in sorted(loose):
+        for seed in _stretches_over(place, always_long, len(left)):
+            if place not in loose:
+                break
+            there = first.get(tuple(left[seed.start : seed.stop]))
+            if there is not None and is_long(seed):
+                blocks.append(_widened(left, right, seed.start, there))
+                loose.difference_update(blocks[-1])
+    return blocks
+
+
+def _stretches_over(place: int, longest: int, end: int) -> Iterator[range]:
+    for start in range(max(place - longest + 1, 0), place + 1):
+        for stop in range(place + 1, min(start + longest, end) + 1):
+            yield range(start, stop)
+
+
+def _widened(left: Sequence[Hashable], right: Sequence[Hashable], i: int, j: int) -> range:
+    """The positions in ``left`` of the longest unbroken stretch that pairs ``i`` with ``j``."""
+    back = ahead = 0
+    while back < min(i, j) and left[i - back - 1] == right[j - back - 1]:
+        back += 1
+    while ahead < min(len(left) - i, len(right) - j) and left[i + ahead] == right[j + ahead]:
+        ahead += 1
+    return range(i - back, i + ahead)
+
+
 def _places(items: Sequence[Hashable], within: range) -> dict[Hashable, list[int]]:
     places = defaultdict(list)
     for place in within:

@@ -1,26 +1,34 @@
-"""Deleting common blocks of lines, against aligning every pair of documents."""
+"""Deleting common blocks of lines, against a search of all earlier documents for every block."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farehouse.llm.decontamination import common_subsequence
-from farehouse.llm.lines import remove_common_blocks
-from farehouse.llm.patience import align, common_blocks
+from farehouse.llm.lines import BlockRule, remove_common_blocks
+from farehouse.llm.patience import align
 from tests.comparing import rows
 from tests.llm.corpus import documents, prose, table
 
 
+def stretches(lines):
+    return {range(a, b): tuple(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2)}
+
+
+def repeated_lines(lines, seen):
+    long = {at: s for at, s in stretches(lines).items() if len(s) >= 3 or len("".join(s)) >= 100}
+    return {number for at, stretch in long.items() if stretch in seen for number in at}
+
+
 def brute_force(texts):
+    seen = set()
     for doc_id, text in enumerate(texts):
-        lines, gone = text.split("\n"), set()
-        for earlier in texts[:doc_id]:
-            for block in common_blocks(lines, earlier.split("\n")):
-                if len(block) >= 3 or sum(len(lines[n]) for n in block) >= 100:
-                    gone.update(block)
+        lines = text.split("\n")
+        gone = repeated_lines(lines, seen)
+        seen.update(stretches(lines).values())
         yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone), sorted(gone)
 
 
@@ -39,6 +47,35 @@ def test_the_blocks_of_all_pairs_are_deleted_however_common_their_lines(spark, r
     assert rows(found) == list(brute_force(texts))
 
 
+@pytest.mark.parametrize("rare_holders", [1, 4, 500])
+def test_lines_in_any_order_lose_exactly_the_blocks_seen_before(spark, rare_holders):
+    dice = random.Random(2)
+    lines = [prose(dice, dice.choice([1, 1, 12, 30])) for _ in range(60)]
+    weights = [1 / rank for rank in range(1, 61)]
+    texts = ["\n".join(dice.choices(lines, weights, k=dice.randint(1, 14))) for _ in range(80)]
+    found = remove_common_blocks(documents(spark, texts), rare_holders=rare_holders)
+    assert rows(found) == list(brute_force(texts))
+
+
+def test_blocks_that_changed_places_or_stand_twice_are_all_deleted(spark):
+    one, other = "a\nb\nc", "d\n\ne\nf"
+    texts = [f"{one}\n{other}", f"{other}\nown\n{one}\nwords\n{other}"]
+    found = remove_common_blocks(documents(spark, texts))
+    assert rows(found, "doc_id", "text") == [(0, texts[0]), (1, "own\nwords")]
+
+
+@settings(max_examples=300)
+@given(*[st.lists(st.sampled_from(["a", "b", "c", "d" * 60, "e" * 100]), max_size=16)] * 2)
+def test_a_pair_gives_every_long_block_that_both_have(later, earlier):
+    blocks = BlockRule().repeated(later, [len(line) for line in later], earlier)
+    assert set().union(*blocks) == repeated_lines(later, set(stretches(earlier).values()))
+
+
+def test_a_very_long_document_in_reverse_is_all_repeats():
+    hashes = list(range(50_000))
+    assert set().union(*BlockRule().repeated(hashes, [100] * 50_000, hashes[::-1])) == set(hashes)
+
+
 def test_blank_lines_margins_nulls_repeated_rows_and_other_columns(spark):
     values = [(1, "a\nb\nc\nx\na\nb\nc"), *[(2, "\nnew\n a\r\n\n\tb\nc \n\nend\n")] * 2]
     values += [(3, None), (4, ""), (5, "\n\n\n"), (6, "\n\n\n"), (None, "a\nb\nc")]

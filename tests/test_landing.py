@@ -185,3 +185,12 @@ def test_values_that_fit_get_their_declared_name_and_type(spark):
 def test_a_value_that_would_change_is_refused(spark, column):
     with pytest.raises(LossyColumns, match=column.split()[-1]):
         with_declared_types(spark.range(1).selectExpr(column), RAW_TRIP)
+
+
+def test_files_that_are_known_are_left_out_of_a_listing(spark, tmp_path):
+    for name in ("new.csv", "old one.csv"):
+        (tmp_path / name).write_text("code,label\n1,a\n")
+    folder = CsvFolder(spark, str(tmp_path))
+    new, old = folder.files()
+    assert folder.files(except_for=folder.read(["code"], [old]).select("file_name")) == [new]
+    assert folder.files(except_for=folder.read(["code"]).select("file_name")) == []

@@ -8,8 +8,9 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.operators.aggregate import summarize
 from farehouse.operators.frames import broadcast_if_small
-from farehouse.sources.scratch import materialized
+from farehouse.sources.scratch import materialize, materialized
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -48,9 +49,38 @@ def join_by_id(
 
     The side is broadcast if it measures small. Otherwise it is hashed, so texts are never sorted.
     """
+    return wide.drop(*set(side.columns) - {key}).join(_as_hash_table(side), key, how)
+
+
+def only_ids(wide: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose integer ``doc_id`` is listed. A null id never is."""
+    return _join_bitmap(wide, listed, "left_semi")
+
+
+def without_ids(wide: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows, unchanged, that ``only_ids`` leaves out."""
+    return _join_bitmap(wide, listed, "left_anti")
+
+
+def _join_bitmap(wide: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Join to the ids as a bitmap, in which 64 neighbouring ids share one row.
+
+    Where ids are numbered densely, a list of millions is then still small enough to broadcast,
+    and the wide rows stay where they are.
+    """
+    words = summarize(
+        listed.selectExpr("bigint(doc_id) AS id").dropna(),
+        ["shiftright(id, 6) AS word"],
+        bits="bit_or(shiftleft(1L, int(id & 63)))",
+    )
+    bitmap, own = _as_hash_table(materialize(words)), wide["doc_id"].cast("long")
+    is_set = F.getbit(bitmap["bits"], own.bitwiseAND(63).cast("int")) == 1
+    return wide.join(bitmap, (F.shiftright(own, 6) == bitmap["word"]) & is_set, how)
+
+
+def _as_hash_table(side: DataFrame) -> DataFrame:
     measured = broadcast_if_small(side, _MAX_BROADCAST_BYTES)
-    hinted = side.hint("shuffle_hash") if measured is side else measured
-    return wide.drop(*set(side.columns) - {key}).join(hinted, key, how)
+    return side.hint("shuffle_hash") if measured is side else measured
 
 
 def with_position(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import Ragged
-from farehouse.llm.frames import Keep, join_by_id, one_row_per_id, workspace
+from farehouse.llm.frames import Keep, one_row_per_id, only_ids, workspace
 from farehouse.llm.tasks import (
     Batches,
     Columns,
@@ -24,7 +24,7 @@ from farehouse.llm.tasks import (
 from farehouse.llm.text_cnn import WORD_IDS, TextCnn, word_evidence
 from farehouse.llm.words import distinct, plain_words, shingle_sets, slices
 from farehouse.operators.aggregate import summarize
-from farehouse.operators.frames import broadcast_if_small
+from farehouse.operators.frames import broadcast_if_small, union_all
 from farehouse.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -99,7 +99,7 @@ def train_classifier(
         if 0 < share < 1:
             holders = _holders(examples)
             network.evidence = word_evidence(holders, share)
-            texts, toxic = _sample(examples, max_rows, max_words, keep)
+            texts, toxic = _sample(examples, max_rows, max_words)
             leans = [_unseen_evidence(*example, holders, share) for example in zip(texts, toxic)]
             network.fit(texts, Ragged.of(leans, np.float32), toxic, share, steps)
         # Both have a fixed size, of 12 and 16 MB.
@@ -142,11 +142,13 @@ def _examples(docs: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
 
     usable = labels.selectExpr("doc_id", "try_cast(toxic AS INT) AS toxic").where("toxic IN (0, 1)")
     known = keep(summarize(usable, ["doc_id"], toxic="max(toxic)"))
-    labelled = join_by_id(one_row_per_id(docs.select("doc_id", "lang", "text")), known)
+    texts = one_row_per_id(docs.select("doc_id", "lang", "text"))
+    labelled = union_all(
+        only_ids(texts, known.where(f"toxic = {n}")).withColumn("toxic", F.lit(n)) for n in (0, 1)
+    )
     schema = "doc_id long, lang string, toxic int, family long, n_words long, words binary"
     encoded = keep(map_batches(labelled, encode_examples, schema))
-    firsts = summarize(encoded, ["family", "toxic"], doc_id="min(doc_id)").select("doc_id")
-    return join_by_id(encoded, keep(firsts), "left_semi")
+    return only_ids(encoded, summarize(encoded, ["family", "toxic"], doc_id="min(doc_id)"))
 
 
 def _holders(examples: DataFrame) -> np.ndarray:
@@ -161,9 +163,7 @@ def _holders(examples: DataFrame) -> np.ndarray:
     return count_table(counts, 2 * WORD_IDS).astype(np.float32).reshape(-1, 2)
 
 
-def _sample(
-    examples: DataFrame, max_rows: int, max_words: int, keep: Keep
-) -> tuple[Ragged, np.ndarray]:
+def _sample(examples: DataFrame, max_rows: int, max_words: int) -> tuple[Ragged, np.ndarray]:
     lots = examples.selectExpr("doc_id", "toxic", "n_words", "xxhash64(doc_id) AS lot")
     clean, toxic = (lots.where(f"toxic = {n}").orderBy("lot").limit(max_rows) for n in (0, 1))
     drawn = clean.union(toxic).selectExpr(
@@ -171,8 +171,7 @@ def _sample(
         """sum(n_words) OVER (PARTITION BY toxic ORDER BY lot)
            - first(n_words) OVER (PARTITION BY toxic ORDER BY lot) AS words_so_far""",
     )
-    chosen = keep(drawn.where(F.col("words_so_far") <= max_words).select("doc_id"))
-    rows = join_by_id(examples, chosen, "left_semi").toArrow()
+    rows = only_ids(examples, drawn.where(F.col("words_so_far") <= max_words)).toArrow()
     order = np.argsort(rows["doc_id"].to_numpy())
     words = (rows["words"][row].as_buffer() for row in order.tolist())
     return Ragged.from_bytes(words, np.int32), rows["toxic"].to_numpy()[order]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import Ragged, mix
-from farehouse.llm.frames import Keep, identified_texts, join_by_id, with_position, workspace
+from farehouse.llm.frames import Keep, identified_texts, with_position, without_ids, workspace
 from farehouse.llm.latent import (
     PASSAGE_WORDS,
     TERMS,
@@ -93,7 +93,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Retrieval()
 ) -> DataFrame:
     """The rows, with all their columns, under whose ``doc_id`` no item is found."""
-    return join_by_id(docs, find_leaks(docs, benchmark, retrieval).select("doc_id"), "left_anti")
+    return without_ids(docs, find_leaks(docs, benchmark, retrieval))
 
 
 def common_subsequence(left: Sequence[int], right: Sequence[int]) -> int:

@@ -29,6 +29,8 @@ from farehouse.llm.frames import (
     identified_texts,
     join_by_id,
     one_row_per_id,
+    only_ids,
+    without_ids,
     workspace,
 )
 from farehouse.llm.tasks import Batches, Columns, map_batches, map_groups, repeated_entries
@@ -85,11 +87,10 @@ def jaccard_components(
     with workspace() as keep:
         profiles = keep(_profiles(docs, similarity))
         copies = keep(_later_copies(profiles, keep))
-        originals = join_by_id(identified_texts(docs), copies.select("doc_id"), "left_anti")
+        originals = without_ids(identified_texts(docs), copies)
         shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
         meetings = keep(_meetings(originals, similarity, shingles, keep))
-        candidates = join_by_id(originals, meetings.select("doc_id"), "left_semi")
-        sets = keep(_sets(candidates, similarity))
+        sets = keep(_sets(only_ids(identified_texts(docs), meetings), similarity))
         roots = _connect(meetings, sets, similarity, tile_shingles, keep)
         nodes = profiles.join(copies, "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "nvl(original, doc_id) AS node"
@@ -104,7 +105,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The first document of each component, with all its columns. Rows without an id stay."""
     docs = one_row_per_id(docs)
     later = jaccard_components(docs, similarity).where("doc_id != component_id")
-    return join_by_id(docs, later.select("doc_id"), "left_anti")
+    return without_ids(docs, later)
 
 
 def parity_sketches(sets: Ragged, bits: int) -> np.ndarray:

@@ -27,7 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import eight_bytes, hash_spans, offsets_of, run_heads
-from farehouse.llm.frames import Keep, identified_texts, join_by_id, one_row_per_id, workspace
+from farehouse.llm.frames import (
+    Keep,
+    identified_texts,
+    join_by_id,
+    one_row_per_id,
+    without_ids,
+    workspace,
+)
 from farehouse.llm.string_sort import SortedStrings, common_prefix
 from farehouse.llm.tasks import (
     Batches,
@@ -187,7 +194,7 @@ def _repeats(texts: DataFrame, windows: _Windows, bucket_rows: int, keep: Keep)
     copies = digests.join(keep(groups.where("copies > 1")), "digest").where("doc_id != original")
     copies = keep(copies.selectExpr("doc_id", "0 AS start", "end"))
 
-    originals = join_by_id(texts, copies.select("doc_id"), "left_anti")
+    originals = without_ids(texts, copies)
     expected = 2 * (digests.agg(F.sum("end")).first()[0] or 0) // windows.reach
     anchors = repeated_entries(originals, windows.anchors, _ANCHOR, expected)
     places = keep(summarize(anchors, ["doc_id"], places="sort_array(collect_list(place))"))

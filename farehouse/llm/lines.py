@@ -5,6 +5,9 @@ A rare line pairs a document with its few earlier holders. A common line would p
 thousands, so the shortest blocks that start and that end with it are hashed instead, and only their
 first holders are taken. Either way, each line of a repeated block meets an earlier holder of a
 block around it. Only hashes are shuffled until the lines to delete are known.
+
+A long document is paired and aligned in overlapping sections. Each pair then costs a bounded
+amount, also where a book is the first holder of a footer that millions of pages repeat.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ class BlockRule:
 
 
 def remove_common_blocks(
-    docs: DataFrame, rule: BlockRule = BlockRule(), rare_holders: int = 4
+    docs: DataFrame, rule: BlockRule = BlockRule(), rare_holders: int = 4, section_lines: int = 256
 ) -> DataFrame:
     """Delete from ``text`` the blocks that align with a document of a smaller ``doc_id``.
 
@@ -61,10 +64,14 @@ def remove_common_blocks(
     Args:
         rare_holders: A line is rare if it occurs at most this often. Whatever the number, the same
             lines with text are deleted.
+        section_lines: A new section starts after this many lines that are not blank. This doesn't
+            change which lines with text are deleted either.
     """
+    if section_lines < 1:
+        raise ValueError("A section has a line or more.")
     docs = one_row_per_id(docs)
     with workspace() as keep:
-        outlines = keep(_outlines(identified_texts(docs)))
+        outlines = keep(_outlines(identified_texts(docs), section_lines, overlap=rule.lines))
         blocks = _aligned(keep(_partners(outlines, rule, rare_holders, keep)), outlines, rule)
         numbers = blocks.distinct().selectExpr("doc_id", "explode(sequence(first, last)) AS number")
         removed = materialize(
@@ -78,14 +85,23 @@ def remove_common_blocks(
     )
 
 
-def _outlines(texts: DataFrame) -> DataFrame:
-    """Per document, the ``hashes``, ``sizes`` and ``numbers`` of its lines that are not blank."""
+def _outlines(texts: DataFrame, section_lines: int, overlap: int) -> DataFrame:
+    """Per ``section`` of a document, the ``hashes``, ``sizes`` and ``numbers`` of its lines.
+
+    Blank lines are left out. A section reaches ``overlap`` lines into the next, so that a block of
+    that many lines lies whole in one.
+    """
     lines = """filter(transform(
         transform(split(text, '\\n'), line -> btrim(line, ' \\t\\r')),
         (line, number) -> struct(xxhash64(line) AS hash, length(line) AS size, number AS number)),
         line -> line.size > 0)"""
-    return texts.selectExpr("doc_id", f"{lines} AS lines").selectExpr(
-        "doc_id", "lines.hash AS hashes", "lines.size AS sizes", "lines.number AS numbers"
+    starts = f"sequence(1, greatest(size(lines) - {overlap:d}, 1), {section_lines:d})"
+    sections = f"transform({starts}, start -> slice(lines, start, {section_lines + overlap:d}))"
+    fields = "own.hash AS hashes", "own.size AS sizes", "own.number AS numbers"
+    return (
+        texts.selectExpr("doc_id", f"{lines} AS lines")
+        .selectExpr("doc_id", f"posexplode({sections}) AS (section, own)")
+        .selectExpr("doc_id", "section", *fields)
     )
 
 
@@ -101,23 +117,24 @@ def _shortest_block(rule: BlockRule, start: str, room: str) -> str:
 
 
 def _partners(outlines: DataFrame, rule: BlockRule, rare_holders: int, keep: Keep) -> DataFrame:
-    """Pairs of ``doc_id`` and an ``earlier`` document to align it with."""
+    """Pairs to align: a ``section`` of ``doc_id``, and ``their_section`` of an ``earlier`` one."""
     opened = _shortest_block(rule, start="i + 1", room="size(hashes) - i")
     closed = _shortest_block(rule, start="i + 2 - n", room="i + 1")
     blocks = f"array_distinct(array_compact(array({opened}, {closed})))"
     line = f"struct(hash AS hash, {blocks} AS blocks)"
-    lines = outlines.selectExpr("doc_id", f"inline(transform(hashes, (hash, i) -> {line}))")
+    own, holder = ("doc_id", "section"), "struct(doc_id AS earlier, section AS their_section)"
+    lines = outlines.selectExpr(*own, f"inline(transform(hashes, (hash, i) -> {line}))")
     counts = summarize(lines, ["hash"], holders="count(*)").where("holders > 1")
     shared = keep(lines.where("size(blocks) > 0").join(keep(counts), "hash"))
     is_rare = F.col("holders") <= rare_holders
 
     before = Window.partitionBy("hash").orderBy("doc_id").rowsBetween(-rare_holders, -1)
-    holders = shared.where(is_rare).withColumn("earlier", F.collect_list("doc_id").over(before))
-    by_line = keep(holders.selectExpr("doc_id", "explode(earlier) AS earlier"))
+    rare = shared.where(is_rare).withColumn("others", F.collect_list(F.expr(holder)).over(before))
+    by_line = keep(rare.selectExpr(*own, "inline(others)"))
 
-    common = shared.where(~is_rare).selectExpr("doc_id", "explode(blocks) AS block")
-    firsts = keep(summarize(common, ["block"], earlier="min(doc_id)"))
-    by_block = common.join(firsts, "block").select("doc_id", "earlier")
+    common = shared.where(~is_rare).selectExpr(*own, "explode(blocks) AS block")
+    firsts = keep(summarize(common, ["block"], holder=f"min({holder})"))
+    by_block = common.join(firsts, "block").select(*own, "holder.*")
     return by_line.union(by_block).where("earlier < doc_id").distinct()
 
 
@@ -134,7 +151,8 @@ def _aligned(partners: DataFrame, outlines: DataFrame, rule: BlockRule) -> DataF
             if found:
                 yield list(zip(*found))
 
-    earlier = outlines.selectExpr("doc_id AS earlier", "hashes AS theirs")
-    pairs = partners.join(earlier, "earlier").join(outlines, "doc_id")
-    rows = pairs.select(*outlines.columns, "theirs")
+    partner = ["earlier", "their_section"]
+    earlier = outlines.select("doc_id", "section", "hashes").toDF(*partner, "theirs")
+    pairs = partners.join(earlier, partner).join(outlines, ["doc_id", "section"])
+    rows = pairs.select("doc_id", "hashes", "sizes", "numbers", "theirs")
     return map_batches(rows, align_pairs, "doc_id long, first int, last int")

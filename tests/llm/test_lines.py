@@ -57,6 +57,38 @@ def test_lines_in_any_order_lose_exactly_the_blocks_seen_before(spark, rare_hold
     assert rows(found) == list(brute_force(texts))
 
 
+@pytest.mark.parametrize(("section_lines", "rare_holders"), [(1, 4), (2, 500), (5, 1)])
+def test_blocks_across_the_bounds_of_sections_are_deleted(spark, section_lines, rare_holders):
+    dice, texts = random.Random(6), []
+    lines = [prose(dice, dice.choice([1, 1, 12, 30])) for _ in range(150)]
+    for _ in range(40):
+        starts = dice.choices(range(len(lines)), k=dice.randint(1, 8))
+        texts.append("\n".join(line for n in starts for line in lines[n : n + dice.randint(1, 5)]))
+    found = remove_common_blocks(documents(spark, texts), BlockRule(), rare_holders, section_lines)
+    assert rows(found) == list(brute_force(texts))
+
+
+def test_a_copy_loses_its_blank_lines_between_sections_too(spark):
+    text = "\n\n".join(f"line {n}" for n in range(20))
+    found = remove_common_blocks(documents(spark, [text, text]), section_lines=4)
+    assert rows(found, "doc_id", "text") == [(0, text), (1, "")]
+
+
+def test_a_long_first_holder_is_not_aligned_whole_with_each_later_one(spark):
+    class ShortPairsOnly(BlockRule):
+        def repeated(self, hashes, sizes, theirs):
+            if max(len(hashes), len(theirs)) > 300:
+                raise ValueError("A whole book was sent to an alignment.")
+            return super().repeated(hashes, sizes, theirs)
+
+    book = [f"line {n}" for n in range(5_000)]
+    pages = ["\n".join([f"page {n}", *book[254:259]]) for n in range(1, 200)]
+    found = remove_common_blocks(documents(spark, ["\n".join(book), *pages]), ShortPairsOnly())
+    assert rows(found.where("doc_id > 0"), "doc_id", "text") == [
+        (n, f"page {n}") for n in range(1, 200)
+    ]
+
+
 def test_blocks_that_changed_places_or_stand_twice_are_all_deleted(spark):
     one, other = "a\nb\nc", "d\n\ne\nf"
     texts = [f"{one}\n{other}", f"{other}\nown\n{one}\nwords\n{other}"]

@@ -42,28 +42,45 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna()
 
 
-def join_by_id(
-    wide: DataFrame, side: DataFrame, how: str = "inner", key: str = "doc_id"
-) -> DataFrame:
+def join_by_id(wide: DataFrame, side: DataFrame, key: str = "doc_id") -> DataFrame:
     """Join wide rows to a stored, narrow frame. Its columns replace their namesakes.
 
     The side is broadcast if it measures small. Otherwise it is hashed, so texts are never sorted.
     """
-    return wide.drop(*set(side.columns) - {key}).join(_as_hash_table(side), key, how)
+    return wide.drop(*set(side.columns) - {key}).join(_as_hash_table(side), key)
+
+
+def join_listed(wide: DataFrame, side: DataFrame, keep_others: bool = False) -> DataFrame:
+    """Like ``join_by_id``, for a side that lists only some of the documents.
+
+    If the side is too large to broadcast but the bitmap of its ids is not, only the listed rows are
+    shuffled. With ``keep_others`` the rest follow from a second scan, with nulls for the side's
+    columns, so ``wide`` should be cheap to read.
+    """
+    wide, how = wide.drop(*set(side.columns) - {"doc_id"}), "left" if keep_others else "inner"
+    if (small := _broadcast_or_none(side)) is not None:
+        return wide.join(small, "doc_id", how)
+    hashed, bitmap = side.hint("shuffle_hash"), _broadcast_or_none(_bitmap(side))
+    if bitmap is None:
+        return wide.join(hashed, "doc_id", how)
+    joined = _join_bitmap(wide, bitmap, "left_semi").join(hashed, "doc_id")
+    if not keep_others:
+        return joined
+    return joined.unionByName(_join_bitmap(wide, bitmap, "left_anti"), allowMissingColumns=True)
 
 
 def only_ids(wide: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows, unchanged, whose integer ``doc_id`` is listed. A null id never is."""
-    return _join_bitmap(wide, listed, "left_semi")
+    return _join_bitmap(wide, _as_hash_table(_bitmap(listed)), "left_semi")
 
 
 def without_ids(wide: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows, unchanged, that ``only_ids`` leaves out."""
-    return _join_bitmap(wide, listed, "left_anti")
+    return _join_bitmap(wide, _as_hash_table(_bitmap(listed)), "left_anti")
 
 
-def _join_bitmap(wide: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """Join to the ids as a bitmap, in which 64 neighbouring ids share one row.
+def _bitmap(listed: DataFrame) -> DataFrame:
+    """The ids as a stored bitmap, in which 64 neighbouring ids share one row.
 
     Where ids are numbered densely, a list of millions is then still small enough to broadcast,
     and the wide rows stay where they are.
@@ -73,14 +90,23 @@ def _join_bitmap(wide: DataFrame, listed: DataFrame, how: str) -> DataFrame:
         ["shiftright(id, 6) AS word"],
         bits="bit_or(shiftleft(1L, int(id & 63)))",
     )
-    bitmap, own = _as_hash_table(materialize(words)), wide["doc_id"].cast("long")
+    return materialize(words)
+
+
+def _join_bitmap(wide: DataFrame, bitmap: DataFrame, how: str) -> DataFrame:
+    own = wide["doc_id"].cast("long")
     is_set = F.getbit(bitmap["bits"], own.bitwiseAND(63).cast("int")) == 1
     return wide.join(bitmap, (F.shiftright(own, 6) == bitmap["word"]) & is_set, how)
 
 
 def _as_hash_table(side: DataFrame) -> DataFrame:
+    small = _broadcast_or_none(side)
+    return side.hint("shuffle_hash") if small is None else small
+
+
+def _broadcast_or_none(side: DataFrame) -> DataFrame | None:
     measured = broadcast_if_small(side, _MAX_BROADCAST_BYTES)
-    return side.hint("shuffle_hash") if measured is side else measured
+    return None if measured is side else measured
 
 
 def with_position(

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.frames import Keep, identified_texts, join_by_id, one_row_per_id, workspace
+from farehouse.llm.frames import Keep, identified_texts, join_listed, one_row_per_id, workspace
 from farehouse.llm.patience import long_blocks
 from farehouse.llm.tasks import Batches, Columns, map_batches
 from farehouse.operators.aggregate import summarize
@@ -80,7 +80,7 @@ def remove_common_blocks(
     shortened = """if(removed_lines IS NULL, text, transform(array(split(text, '\\n')), all ->
         array_join(transform(array_except(sequence(0, size(all) - 1), removed_lines),
                              number -> all[number]), '\\n'))[0])"""
-    return join_by_id(docs, removed, "left").withColumns(
+    return join_listed(docs, removed, keep_others=True).withColumns(
         {"text": F.expr(shortened), "removed_lines": F.expr("nvl(removed_lines, array())")}
     )
 

@@ -30,7 +30,7 @@ from farehouse.llm.arrays import eight_bytes, hash_spans, offsets_of, run_heads
 from farehouse.llm.frames import (
     Keep,
     identified_texts,
-    join_by_id,
+    join_listed,
     one_row_per_id,
     without_ids,
     workspace,
@@ -76,7 +76,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_rows: int = 60_
     texts = identified_texts(docs).where(F.octet_length("text") >= min_bytes)
     with workspace() as keep:
         spans = materialize(_merged(_repeats(texts, _Windows(min_bytes), bucket_rows, keep)))
-    marked = join_by_id(docs, spans, "left")
+    marked = join_listed(docs, spans, keep_others=True)
     marked = marked.withColumn("removed_spans", F.expr("nvl(removed_spans, array())"))
     # Latin-1 gives each byte a character, which lets array_join put the pieces together.
     kept = """transform(array(binary(nvl(text, ''))), whole -> if(size(removed_spans) = 0, whole,
@@ -200,7 +200,7 @@ def _repeats(texts: DataFrame, windows: _Windows, bucket_rows: int, keep: Keep)
     places = keep(summarize(anchors, ["doc_id"], places="sort_array(collect_list(place))"))
     buckets = (places.selectExpr("sum(size(places))").first()[0] or 0) // bucket_rows + 1
 
-    segments = map_batches(in_fixed_order(join_by_id(texts, places)), windows.segments, _SEGMENTS)
+    segments = map_batches(in_fixed_order(join_listed(texts, places)), windows.segments, _SEGMENTS)
     ranged = segments.repartitionByRange(buckets, "suffix", "doc_id", "start")
     within = keep(map_batches(ranged, windows.settle_bucket, _SEGMENTS))
     unsure = within.where("suffix IS NOT NULL")

@@ -1,9 +1,9 @@
-"""Keeping and dropping documents by a list of ids."""
+"""Keeping, dropping and joining documents by a list of ids."""
 
 import pytest
 
 from farehouse.llm import frames
-from farehouse.llm.frames import only_ids, without_ids
+from farehouse.llm.frames import join_listed, only_ids, without_ids
 from tests.comparing import final_plan, rows
 from tests.llm.corpus import table
 
@@ -22,6 +22,22 @@ def test_exactly_the_listed_ids_are_kept_or_dropped(spark, monkeypatch, max_byte
     assert rows(without_ids(docs, listed.limit(0))) == rows(docs)
 
 
+@pytest.mark.parametrize(
+    ("max_bytes", "filters_first"),
+    [(0, False), (1000, True), (2**20, False)],
+    ids=["shuffled", "bitmap", "broadcast"],
+)
+def test_listed_rows_are_joined_alike_at_every_size(spark, monkeypatch, max_bytes, filters_first):
+    monkeypatch.setattr(frames, "_MAX_BROADCAST_BYTES", max_bytes)
+    docs = table(spark, "doc_id long", zip(IDS)).selectExpr("7 AS bits", "doc_id", "0 AS note")
+    notes = {n: f"{n:>500}" for n in LISTED}
+    side = table(spark, "doc_id long, note string", notes.items())
+    listed, everything = join_listed(docs, side), join_listed(docs, side, keep_others=True)
+    assert rows(listed) == [(n, 7, notes[n]) for n in IDS if n in notes]
+    assert rows(everything) == [(n, 7, notes.get(n)) for n in IDS]
+    assert ("LeftSemi" in final_plan(listed)) == filters_first
+
+
 def test_texts_stay_in_place_for_more_ids_than_could_be_broadcast_as_rows(spark, monkeypatch):
     monkeypatch.setattr(frames, "_MAX_BROADCAST_BYTES", 100_000)
     docs = spark.range(100_000).selectExpr("id AS doc_id", "string(id) AS text")

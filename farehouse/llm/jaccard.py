@@ -10,6 +10,7 @@ so the Hamming distance of two sketches is at most the sets' symmetric differenc
 3. Sets that meet are compared in tiles of bounded size: first by sketches with one-bit cells, then
    exactly. Sets that are already connected are not compared, and only a spanning forest leaves a
    tile, so a huge group of near copies costs time in proportion to its size.
+4. Where links are to be counted as well, tiles cover all pairs that meet, and yield only counts.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ _CELL = np.dtype([("key", "i8"), ("doc_id", "i8"), ("needed", "i4"), ("band", "i
 # In a tile, a set counts as at least this many shingles, which bounds the number of sets too.
 _LEAST_WEIGHT = 512
 
+_PLACED = "doc_id", "n_shingles", "nvl(root, node) AS component_id"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -83,22 +86,31 @@ def jaccard_components(
         tile_shingles: About how many shingles are compared in one piece of work. It has no effect
             on the result.
     """
-    docs = one_row_per_id(docs.select("doc_id", "text"))
     with workspace() as keep:
-        profiles = keep(_profiles(docs, similarity))
-        copies = keep(_later_copies(profiles, keep))
-        originals = without_ids(identified_texts(docs), copies)
-        shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-        meetings = keep(_meetings(originals, similarity, shingles, keep))
-        sets = keep(_sets(only_ids(identified_texts(docs), meetings), similarity))
+        nodes, meetings, sets = _candidates(docs, similarity, keep)
         roots = _connect(meetings, sets, similarity, tile_shingles, keep)
-        nodes = profiles.join(copies, "doc_id", "left").selectExpr(
-            "doc_id", "n_shingles", "nvl(original, doc_id) AS node"
-        )
-        placed = nodes.join(roots, "node", "left")
-        return materialize(
-            placed.selectExpr("doc_id", "n_shingles", "nvl(root, node) AS component_id")
-        )
+        return materialize(nodes.join(roots, "node", "left").selectExpr(*_PLACED))
+
+
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = 2**20
+) -> DataFrame:
+    """``jaccard_components`` with ``n_links``: how many other documents each links with directly.
+
+    Copies count one by one; a row without words or without an id has no links. This tells the heart
+    of a group from a text that only a chain of edits ties to it. Exact copies cost nothing extra,
+    but a group of near copies takes time in proportion to its pairs, spread over many tasks.
+    """
+    with workspace() as keep:
+        nodes, meetings, sets = _candidates(docs, similarity, keep)
+        roots = _connect(meetings, sets, similarity, tile_shingles, keep)
+        copies = keep(summarize(nodes.where("node IS NOT NULL"), ["node"], copies="count(*)"))
+        members = meetings.join(copies.toDF("doc_id", "copies"), "doc_id")
+        partners = _count_partners(members, sets, similarity, tile_shingles, keep)
+        counts = partners.union(copies.selectExpr("node", "copies - 1"))
+        links = keep(summarize(counts, ["node"], n_links="sum(partners)"))
+        placed = nodes.join(keep(links.join(roots, "node", "left")), "node", "left")
+        return materialize(placed.selectExpr(*_PLACED, "nvl(n_links, 0) AS n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -116,6 +128,23 @@ def parity_sketches(sets: Ragged, bits: int) -> np.ndarray:
     return sketches.reshape(len(sets), -1)
 
 
+def _candidates(
+    docs: DataFrame, similarity: Similarity, keep: Keep
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's ``node``, the first with its set; where nodes meet; and those nodes' sets."""
+    docs = one_row_per_id(docs.select("doc_id", "text"))
+    profiles = keep(_profiles(docs, similarity))
+    copies = keep(_later_copies(profiles, keep))
+    originals = without_ids(identified_texts(docs), copies)
+    shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
+    meetings = keep(_meetings(originals, similarity, shingles, keep))
+    sets = keep(_sets(only_ids(identified_texts(docs), meetings), similarity))
+    nodes = profiles.join(copies, "doc_id", "left").selectExpr(
+        "doc_id", "n_shingles", "nvl(original, doc_id) AS node"
+    )
+    return nodes, meetings, sets
+
+
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The size of each set, and a 128-bit fingerprint of it in two halves."""
 
@@ -254,15 +283,68 @@ def _spanning_links(
     labels: np.ndarray, sets: Ragged, similarity: Similarity
 ) -> Iterator[tuple[int, int]]:
     """Links from each label to the least label that it reaches through similar sets."""
-    sizes, roots = sets.lengths, labels.copy()
+    roots = labels.copy()
+    for one, other in _links_across(roots, sets, similarity):
+        low, high = sorted((roots[one], roots[other]))
+        roots[roots == high] = low
+    moved = labels != roots
+    return iter(set(zip(labels[moved].tolist(), roots[moved].tolist())))
+
+
+def _count_partners(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int, keep: Keep
+) -> DataFrame:
+    """Rows of ``node`` and ``partners`` that add up to the ``copies`` of the sets linked with it.
+
+    A hub's members are dealt into stacks, and a tile pairs one stack with another or with itself.
+    Two sets count only at the first hub that they share.
+    """
+
+    def count_tile(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+        _, low, high = key
+        doc_ids, stacks, copies, earlier_hubs, blobs = zip(*rows)
+        stacks, counts = np.array(stacks), [0] * len(doc_ids)
+        met_before = [set(hubs) for hubs in earlier_hubs]
+        sides = np.arange(len(stacks)) if low == high else stacks
+        for one, other in _links_across(sides, Ragged.from_bytes(blobs, "u8"), similarity):
+            if met_before[one].isdisjoint(met_before[other]):
+                counts[one] += copies[other]
+                counts[other] += copies[one]
+        return ((doc_id, count) for doc_id, count in zip(doc_ids, counts) if count)
+
+    hubs_of = summarize(members, ["doc_id"], hubs="collect_list(hub)")
+    members = keep(members.join(hubs_of, "doc_id").join(sets.drop("shingles"), "doc_id"))
+    stacks = f"ceil(sum(weight) / {tile_shingles:d})"
+    hubs = summarize(members, ["hub"], stacks=stacks, size="count(*)").where("size > 1")
+    tiled = members.join(keep(hubs), "hub").selectExpr(
+        "hub",
+        "doc_id",
+        "copies",
+        "filter(hubs, one -> one < hub) AS earlier_hubs",
+        "pmod(xxhash64(doc_id), stacks) AS own",
+        "explode(sequence(0, stacks - 1)) AS other",
+    )
+    tile = "hub", "least(own, other) AS low", "greatest(own, other) AS high"
+    filled = join_by_id(sets, keep(tiled)).selectExpr(
+        *tile, "doc_id", "own", "copies", "earlier_hubs", "shingles"
+    )
+    return map_groups(filled, ["hub", "low", "high"], count_tile, "node long, partners long")
+
+
+def _links_across(
+    sides: np.ndarray, sets: Ragged, similarity: Similarity
+) -> Iterator[tuple[int, int]]:
+    """The numbers of each two linked sets that are not on the same side.
+
+    A caller that unites sides between two results spares the comparisons within them.
+    """
+    sizes = sets.lengths
     sketches = parity_sketches(sets, 64 * (int(sizes.max()) // 16 + 1))
     for one in range(len(sets) - 1):
-        others = one + 1 + np.flatnonzero(roots[one + 1 :] != roots[one])
+        others = one + 1 + np.flatnonzero(sides[one + 1 :] != sides[one])
         allowed = similarity.max_difference(sizes[one], sizes[others])
         near = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
         for other, most in zip(others[near], allowed[near]):
-            low, high = sorted((roots[one], roots[other]))
-            if low != high and len(np.setxor1d(sets[one], sets[other], True)) <= most:
-                roots[roots == high] = low
-    moved = labels != roots
-    return iter(set(zip(labels[moved].tolist(), roots[moved].tolist())))
+            apart = sides[one] != sides[other]
+            if apart and len(np.setxor1d(sets[one], sets[other], True)) <= most:
+                yield one, other

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -13,6 +14,7 @@ from farehouse.llm.jaccard import (
     Similarity,
     drop_near_duplicates,
     jaccard_components,
+    jaccard_join,
     parity_sketches,
 )
 from farehouse.llm.tables import read_corpus_table
@@ -63,6 +65,25 @@ def test_components_equal_those_of_all_pairs(spark, similarity, tile_shingles):
     assert rows(found) == brute_force(enumerate(texts), similarity)
 
 
+@pytest.mark.parametrize(
+    ("similarity", "tile_shingles"),
+    [(Similarity(), 6000), (Similarity(1, 45), 2**20)],
+    ids=["split hubs", "many bands"],
+)
+def test_each_link_is_counted_once_at_both_ends(spark, similarity, tile_shingles):
+    texts = borderline_texts()
+    texts += texts[:40] + texts[:10] + [None, ""]
+    sets, links = [shingles(text, similarity.words) for text in texts], Counter()
+    for (one, a), (other, b) in combinations(enumerate(sets), 2):
+        if a and 100 * len(a & b) >= similarity.percent * len(a | b):
+            links.update((one, other))
+    expected = [(*row, links[row[0]]) for row in brute_force(enumerate(texts), similarity)]
+    odd = table(spark, "doc_id long, text string", [(None, "a b"), (0, texts[0])])
+    docs = documents(spark, texts).union(odd).selectExpr("*", "'own' AS n_links")
+    found = jaccard_join(docs, similarity, tile_shingles)
+    assert rows(found) == [(None, len(shingles("a b", similarity.words)), None, 0), *expected]
+
+
 def test_the_sample_corpus_has_the_components_of_all_pairs(spark, sample_dir):
     texts = rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
     found = queries.near_duplicate_components(spark, sample_dir)
@@ -92,3 +113,4 @@ def test_the_first_of_each_group_stays_whatever_else_the_rows_hold(spark):
 
 def test_no_documents_give_no_components(spark):
     assert rows(jaccard_components(documents(spark, []))) == []
+    assert rows(jaccard_join(documents(spark, []))) == []

@@ -3,6 +3,8 @@
 1. Documents and items are cut into overlapping passages, weighted by TF-IDF over the whole corpus.
 2. A randomized SVD of the items' passages and a sample of the corpus's gives a latent space.
 3. Every passage of the corpus is projected into it and held against the items' by cosine.
+   A rewording can have any cosine, so a passage is also a candidate if enough of an item's words
+   or its answer stand near it. No leak depends on the latent space to be found.
 4. Around each candidate, the longest common subsequence of words decides. A weaker overlap
    suffices if the item's answer stands there too.
 
@@ -28,7 +30,9 @@ from farehouse.llm.latent import (
     Passages,
     right_singular_vectors,
     sum_rows,
+    term_ids,
 )
+from farehouse.llm.screening import WINDOW, WORDS_BEFORE, WORDS_ONWARD, Screen
 from farehouse.llm.tasks import Batches, Columns, count_keys, count_table, map_batches
 from farehouse.llm.words import plain_words, slices
 from farehouse.operators.aggregate import summarize
@@ -39,6 +43,9 @@ _LEAKS = "doc_id long, item_id long, cosine double, overlap double, has_answer b
 _CLOSING_WORDS = 5
 _PASSAGES_AT_ONCE = 512
 
+# An answer is worth looking up if chance puts its words into under one passage in a thousand.
+_RARE_ANSWER = np.log(1000)
+
 
 @dataclass(frozen=True)
 class Retrieval:
@@ -47,6 +54,7 @@ class Retrieval:
     Attributes:
         rank: The dimensions of the latent space.
         min_cosine: From this cosine, a passage of a document is a candidate for one of an item.
+            Those below it are screened by their words, which misses no leak.
         min_overlap: The share of that passage's words that must recur, in order, nearby.
         min_overlap_with_answer: The share that suffices beside the item's answer.
         sample_passages: At most this many passages of the corpus take part in the SVD.
@@ -150,6 +158,7 @@ class _Index:
         basis: Each column's weight times its latent vector.
         probes: For each of the items' passages, its latent vector, lengthened so that its product
             with a projected unit vector estimates their cosine.
+        least_words: For each of those passages, the fewest common words that any leak has.
     """
 
     item_ids: list[int]
@@ -160,28 +169,41 @@ class _Index:
     columns: np.ndarray
     basis: np.ndarray
     probes: np.ndarray
-
-    def candidates(self, terms: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int, float]]:
-        """Rows of ``terms`` that are close to one of the items' passages: both, and the cosine."""
-        for first in range(0, len(terms), _PASSAGES_AT_ONCE):
-            some = terms[first : first + _PASSAGES_AT_ONCE]
-            norms = np.linalg.norm(self.idf[some], axis=1, keepdims=True)
-            cosines = (sum_rows(self.basis, self.columns[some]) / norms) @ self.probes.T
-            close = np.flatnonzero(cosines >= min_cosine)
+    screen: Screen
+    least_words: np.ndarray
+
+    def candidates(self, words: Ragged, min_cosine: float) -> Iterator[tuple[int, int, int, float]]:
+        """Passages that may leak one of the items': their text and start, that one, the cosine."""
+        passages = Passages.of(words)
+        text, firsts = words.with_values(self.columns[term_ids(words).values]).spaced(WINDOW, 0)
+        for first in range(0, len(passages.terms), _PASSAGES_AT_ONCE):
+            some = slice(first, first + _PASSAGES_AT_ONCE)
+            owners, starts = passages.owners[some], passages.starts[some]
+            terms, places = passages.terms[some], firsts[owners] + starts
+            norms = np.linalg.norm(self.idf[terms], axis=1, keepdims=True)
+            cosines = (sum_rows(self.basis, self.columns[terms]) / norms) @ self.probes.T
+            close = np.flatnonzero((cosines >= min_cosine) | self.screen.marks(text, places))
             row, probe = np.divmod(close, len(self.probes))
-            yield from zip((row + first).tolist(), probe.tolist(), cosines.ravel()[close].tolist())
+            enough = self.screen.common_words(text, places[row], probe) >= self.least_words[probe]
+            found = owners[row], starts[row], probe, cosines[row, probe]
+            yield from zip(*(column[enough].tolist() for column in found))
 
     def verify(self, text: np.ndarray, start: int, probe: int) -> tuple[int, float, bool]:
         """The item, its overlap and whether its answer is near, for a passage from ``start``."""
         item, own_start = self.passages.owners[probe], self.passages.starts[probe]
         passage = self.words[item][own_start : own_start + PASSAGE_WORDS]
-        low = max(start - PASSAGE_WORDS // 2, 0)
-        nearby = text[low : start + PASSAGE_WORDS * 3 // 2]
+        low = max(start - WORDS_BEFORE, 0)
+        nearby = text[low : start + WORDS_ONWARD]
         overlap = common_subsequence(passage.tolist(), nearby.tolist()) / len(passage)
-        onward = text[low : start + 2 * (len(self.words[item]) - own_start + PASSAGE_WORDS)]
+        onward = text[low : start + _answer_reach(len(self.words[item]) - own_start)]
         return self.item_ids[item], overlap, self.answers[item] in onward.tobytes()
 
 
+def _answer_reach(words_left: int) -> int:
+    """How far from a passage's start the answer may end, if the item has so many words to go."""
+    return 2 * (words_left + PASSAGE_WORDS)
+
+
 def _search_block(
     texts: DataFrame, items: pa.Table, corpus: _Corpus, retrieval: Retrieval
 ) -> Iterator[DataFrame]:
@@ -189,24 +211,48 @@ def _search_block(
     words = plain_words(items["text"].combine_chunks())
     if not len(words.values):
         return
-    index = texts.sparkSession.sparkContext.broadcast(_index(items, words, corpus, retrieval.rank))
+    index = texts.sparkSession.sparkContext.broadcast(_index(items, words, corpus, retrieval))
     yield _verified(texts, index, retrieval)
     index.unpersist()
 
 
-def _index(items: pa.Table, words: Ragged, corpus: _Corpus, rank: int) -> _Index:
+def _index(items: pa.Table, words: Ragged, corpus: _Corpus, retrieval: Retrieval) -> _Index:
     passages, idf = Passages.of(words), corpus.idf
     used, columns = np.union1d(passages.terms, [0]), np.zeros(TERMS, np.int32)
     columns[used] = np.arange(len(used))
-    vectors = _latent_vectors(passages.terms, corpus, columns, idf[used], rank)
+    vectors = _latent_vectors(passages.terms, corpus, columns, idf[used], retrieval.rank)
     basis = idf[used, None] * vectors
     latent = sum_rows(basis, columns[passages.terms])
     norms = np.linalg.norm(idf[passages.terms], axis=1, keepdims=True)
     probes = latent * norms / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12)
     stated = plain_words(items["answer"].combine_chunks())
-    answers = [(a if len(a) else w[-_CLOSING_WORDS:]).tobytes() for a, w in zip(stated, words)]
-    item_ids = items["item_id"].to_pylist()
-    return _Index(item_ids, words, answers, passages, idf, columns, basis, probes)
+    answers = Ragged.of([a if len(a) else w[-_CLOSING_WORDS:] for a, w in zip(stated, words)], "u8")
+    numbered = (each.with_values(columns[term_ids(each).values]) for each in (words, answers))
+    screen, least_words = _screen(*numbered, passages, np.maximum(idf[used] - 1, 0), retrieval)
+    item_ids, packed = items["item_id"].to_pylist(), answers.to_bytes()
+    return _Index(
+        item_ids, words, packed, passages, idf, columns, basis, probes, screen, least_words
+    )
+
+
+def _screen(
+    words: Ragged, answers: Ragged, passages: Passages, rarity: np.ndarray, retrieval: Retrieval
+) -> tuple[Screen, np.ndarray]:
+    """A screen that every leak passes, and the fewest common words of a leak of each passage.
+
+    A rare answer is looked up as a phrase. For a common one, the weaker overlap is screened for.
+    """
+    weaker = min(retrieval.min_overlap, retrieval.min_overlap_with_answer)
+    own, shares, phrases = [], [], []
+    for probe, (item, start) in enumerate(zip(passages.owners, passages.starts)):
+        own.append(words[item][start : start + PASSAGE_WORDS])
+        is_rare = rarity[answers[item]].sum() >= _RARE_ANSWER
+        shares.append(retrieval.min_overlap if is_rare else weaker)
+        if is_rare:
+            phrases.append((probe, answers[item], _answer_reach(len(words[item]) - start)))
+    sought = Ragged.of(own, np.int32)
+    needed, least = (np.ceil(sought.lengths * s - 1e-9).astype(int) for s in (shares, weaker))
+    return Screen.of(sought, needed, phrases, rarity), least
 
 
 def _latent_vectors(
@@ -239,9 +285,7 @@ def _verified(texts: DataFrame, index: Broadcast[_Index], retrieval: Retrieval)
     def retrieve_items(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches):
             words, doc_ids, found = plain_words(part["text"]), part["doc_id"].to_pylist(), []
-            passages = Passages.of(words)
-            for row, probe, cosine in index.value.candidates(passages.terms, retrieval.min_cosine):
-                owner, start = passages.owners[row], passages.starts[row]
+            for owner, start, probe, cosine in index.value.candidates(words, retrieval.min_cosine):
                 item_id, overlap, has_answer = index.value.verify(words[owner], start, probe)
                 if overlap >= needed[has_answer]:
                     found.append((doc_ids[owner], item_id, min(cosine, 1), overlap, has_answer))

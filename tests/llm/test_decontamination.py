@@ -1,6 +1,7 @@
 """Finding leaks, against planted ones and a plain search. All benchmark items are made up."""
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -48,6 +49,41 @@ def test_a_loose_rewording_counts_only_beside_the_answer(spark):
     assert rows(found, "doc_id", "item_id", "overlap", "has_answer") == [(0, 7, 0.5, True)]
 
 
+def leaks_by_the_rule(text, item, answer):
+    def starts(words):
+        return range(0, max(len(words) - 16, 1), 16)
+
+    for start, own in product(starts(text), starts(item)):
+        passage, low = item[own : own + 32], max(start - 16, 0)
+        onward = " ".join(text[low : start + 2 * (len(item) - own + 32)])
+        needed = 0.4 if f" {answer} " in f" {onward} " else 0.6
+        if common_subsequence(passage, text[low : start + 48]) / len(passage) >= needed:
+            return True
+    return False
+
+
+def test_rewordings_of_the_rare_words_are_found_as_by_comparing_all_pairs(spark):
+    dice, common = random.Random(4), [f"w{n}" for n in range(12)]
+
+    def mixed(size):
+        return [dice.choice(common) if dice.random() < 0.6 else prose(dice, 1) for _ in range(size)]
+
+    items = [mixed(dice.randint(8, 70)) for _ in range(60)]
+    stated = [(None, "w0", "forty two")[n % 3] for n in range(60)]
+    answers = [answer or " ".join(item[-5:]) for item, answer in zip(items, stated)]
+    texts = []
+    for (item, answer), with_answer in product(zip(items, answers), (False, True)):
+        reworded = [word if word in common else prose(dice, 1) for word in item]
+        ending = [*mixed(dice.randrange(120)), *answer.split() * with_answer]
+        texts.append([*mixed(dice.randrange(90)), *reworded, *ending])
+    pairs = product(enumerate(texts), enumerate(zip(items, answers)))
+    expected = [(d, i) for (d, text), (i, item) in pairs if leaks_by_the_rule(text, *item)]
+    values = zip(range(60), map(" ".join, items), stated)
+    benchmark = table(spark, f"{ITEM}, answer string", values)
+    found = find_leaks(documents(spark, map(" ".join, texts)).coalesce(1), benchmark)
+    assert len(expected) > 60 and rows(found, "doc_id", "item_id") == expected
+
+
 def test_the_corpus_leaks_are_those_of_a_search_for_runs_of_words(spark, large_dir):
     def runs(text):
         words = [word.strip(".,!#$%&*|") for word in text.lower().split() if word != "|"]

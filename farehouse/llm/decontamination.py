@@ -6,7 +6,7 @@
    A rewording can have any cosine, so a passage is also a candidate if enough of an item's words
    or its answer stand near it. No leak depends on the latent space to be found.
 4. Around each candidate, the longest common subsequence of words decides. A weaker overlap
-   suffices if the item's answer stands there too.
+   suffices if the item's answer stands there too, and so does an unbroken quote of 13 words.
 
 Texts are only scanned, never shuffled.
 """
@@ -41,6 +41,8 @@ from farehouse.sources.scratch import materialize
 
 _LEAKS = "doc_id long, item_id long, cosine double, overlap double, has_answer boolean"
 _CLOSING_WORDS = 5
+# Passages overlap by more than this, so every such quote lies whole in one of them.
+_QUOTED_WORDS = 13
 _PASSAGES_AT_ONCE = 512
 
 # An answer is worth looking up if chance puts its words into under one passage in a thousand.
@@ -188,15 +190,20 @@ class _Index:
             found = owners[row], starts[row], probe, cosines[row, probe]
             yield from zip(*(column[enough].tolist() for column in found))
 
-    def verify(self, text: np.ndarray, start: int, probe: int) -> tuple[int, float, bool]:
-        """The item, its overlap and whether its answer is near, for a passage from ``start``."""
+    def verify(self, text: np.ndarray, start: int, probe: int) -> tuple[int, float, bool, bool]:
+        """The item, its overlap, and whether its answer and a quote are near ``start``."""
         item, own_start = self.passages.owners[probe], self.passages.starts[probe]
         passage = self.words[item][own_start : own_start + PASSAGE_WORDS]
         low = max(start - WORDS_BEFORE, 0)
         nearby = text[low : start + WORDS_ONWARD]
         overlap = common_subsequence(passage.tolist(), nearby.tolist()) / len(passage)
         onward = text[low : start + _answer_reach(len(self.words[item]) - own_start)]
-        return self.item_ids[item], overlap, self.answers[item] in onward.tobytes()
+        quoted = any(quote.tobytes() in nearby.tobytes() for quote in _quotes(passage))
+        return self.item_ids[item], overlap, self.answers[item] in onward.tobytes(), quoted
+
+
+def _quotes(passage: np.ndarray) -> Iterator[np.ndarray]:
+    return (passage[end - _QUOTED_WORDS : end] for end in range(_QUOTED_WORDS, len(passage) + 1))
 
 
 def _answer_reach(words_left: int) -> int:
@@ -246,13 +253,14 @@ def _screen(
     own, shares, phrases = [], [], []
     for probe, (item, start) in enumerate(zip(passages.owners, passages.starts)):
         own.append(words[item][start : start + PASSAGE_WORDS])
+        phrases += [(probe, quote, WORDS_ONWARD) for quote in _quotes(own[-1])]
         is_rare = rarity[answers[item]].sum() >= _RARE_ANSWER
         shares.append(retrieval.min_overlap if is_rare else weaker)
         if is_rare:
             phrases.append((probe, answers[item], _answer_reach(len(words[item]) - start)))
     sought = Ragged.of(own, np.int32)
     needed, least = (np.ceil(sought.lengths * s - 1e-9).astype(int) for s in (shares, weaker))
-    return Screen.of(sought, needed, phrases, rarity), least
+    return Screen.of(sought, needed, phrases, rarity), np.minimum(least, _QUOTED_WORDS)
 
 
 def _latent_vectors(
@@ -286,9 +294,9 @@ def _verified(texts: DataFrame, index: Broadcast[_Index], retrieval: Retrieval)
         for part in slices(batches):
             words, doc_ids, found = plain_words(part["text"]), part["doc_id"].to_pylist(), []
             for owner, start, probe, cosine in index.value.candidates(words, retrieval.min_cosine):
-                item_id, overlap, has_answer = index.value.verify(words[owner], start, probe)
-                if overlap >= needed[has_answer]:
-                    found.append((doc_ids[owner], item_id, min(cosine, 1), overlap, has_answer))
+                item_id, overlap, answered, quoted = index.value.verify(words[owner], start, probe)
+                if quoted or overlap >= needed[answered]:
+                    found.append((doc_ids[owner], item_id, min(cosine, 1), overlap, answered))
             if found:
                 yield list(zip(*found))
 

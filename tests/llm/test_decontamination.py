@@ -84,6 +84,17 @@ def test_rewordings_of_the_rare_words_are_found_as_by_comparing_all_pairs(spark)
     assert len(expected) > 60 and rows(found, "doc_id", "item_id") == expected
 
 
+def test_a_quote_of_thirteen_words_from_anywhere_in_an_item_is_a_leak(spark):
+    dice = random.Random(5)
+    item = prose(dice, 64).split()
+    quotes = [item[n : n + 13] for n in range(52)]
+    too_short, broken = item[:12], [*item[:7], "and", *item[7:14]]
+    parts = map(" ".join, [*quotes, too_short, broken])
+    texts = [f"{prose(dice, n % 37)} {part} {prose(dice, n % 20)}" for n, part in enumerate(parts)]
+    found = find_leaks(documents(spark, texts), table(spark, ITEM, [(7, " ".join(item))]))
+    assert rows(found, "doc_id", "item_id") == [(n, 7) for n in range(52)]
+
+
 def test_the_corpus_leaks_are_those_of_a_search_for_runs_of_words(spark, large_dir):
     def runs(text):
         words = [word.strip(".,!#$%&*|") for word in text.lower().split() if word != "|"]

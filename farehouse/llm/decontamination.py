@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, word for word or reworded, by latent semantic retrieval.
 
 1. Documents and items are cut into overlapping passages, weighted by TF-IDF over the whole corpus.
-2. A randomized SVD of the items' passages and a sample of the corpus's gives a latent space.
+2. A randomized SVD of the items' passages and all of the corpus's gives a latent space.
 3. Every passage of the corpus is projected into it and held against the items' by cosine.
    A rewording can have any cosine, so a passage is also a candidate if enough of an item's words
    or its answer stand near it. No leak depends on the latent space to be found.
@@ -22,9 +22,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import Ragged, mix
-from farehouse.llm.frames import Keep, identified_texts, with_position, without_ids, workspace
+from farehouse.llm.arrays import Ragged
+from farehouse.llm.frames import identified_texts, with_position, without_ids, workspace
 from farehouse.llm.latent import (
+    PACKED_ROW,
     PASSAGE_WORDS,
     TERMS,
     Passages,
@@ -59,7 +60,6 @@ class Retrieval:
             Those below it are screened by their words, which misses no leak.
         min_overlap: The share of that passage's words that must recur, in order, nearby.
         min_overlap_with_answer: The share that suffices beside the item's answer.
-        sample_passages: At most this many passages of the corpus take part in the SVD.
         block_bytes: Items are collected and searched for in blocks of about this size, each with
             a latent space and a scan of its own.
     """
@@ -68,7 +68,6 @@ class Retrieval:
     min_cosine: float = 0.3
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
-    sample_passages: int = 20_000
     block_bytes: int = 2**19
 
 
@@ -90,7 +89,7 @@ def find_leaks(
         usable = items.dropna(subset=["item_id", "text"]).distinct()
         placed = with_position(usable, items.columns, keep, size)
         items = keep(placed.withColumn("block", F.floor(F.col("position") / retrieval.block_bytes)))
-        corpus = _Corpus.of(texts, retrieval.sample_passages, keep)
+        corpus = _Corpus.of(texts)
         found = [spark.createDataFrame([], _LEAKS).limit(0)]
         for (block,) in items.select("block").distinct().collect():
             own = items.where(F.col("block") == block).toArrow().sort_by("position")
@@ -120,33 +119,24 @@ def common_subsequence(left: Sequence[int], right: Sequence[int]) -> int:
 
 @dataclass(frozen=True)
 class _Corpus:
-    """Each term's inverse passage frequency, and the packed ``terms`` of some passages."""
+    """The texts, the number of their passages, and each term's inverse passage frequency."""
 
+    texts: DataFrame
+    passages: int
     idf: np.ndarray
-    sample: DataFrame
 
     @classmethod
-    def of(cls, texts: DataFrame, sample_size: int, keep: Keep) -> _Corpus:
+    def of(cls, texts: DataFrame) -> _Corpus:
         def passage_terms(batches: Batches) -> Iterator[np.ndarray]:
             """Each passage counts once for its terms, and once for term 0."""
             for part in slices(batches):
                 terms = Passages.of(plain_words(part["text"])).terms
                 yield np.pad(terms[terms > 0], (0, len(terms)))
 
-        def draw_passages(batches: Batches) -> Iterator[Columns]:
-            for part in slices(batches):
-                terms = Passages.of(plain_words(part["text"])).terms
-                yield mix(terms).sum(axis=1).view(np.int64), [row.tobytes() for row in terms]
-
         holders = count_table(count_keys(texts.select("text"), passage_terms), TERMS)
         idf = np.log((holders[0] + 1) / (holders + 1), dtype=np.float32) + 1
         idf[0] = 0
-        one_in = max(int(holders[0]) // (2 * sample_size), 1)
-        some = texts.where(F.pmod(F.xxhash64("doc_id"), one_in) == 0)
-        drawn = map_batches(some, draw_passages, "lot long, terms binary").distinct()
-        spread = texts.sparkSession.sparkContext.defaultParallelism
-        sample = drawn.orderBy("lot").limit(sample_size).repartition(min(spread, 8))
-        return cls(idf, keep(sample))
+        return cls(texts.select("text"), int(holders[0]), idf)
 
 
 @dataclass(frozen=True)
@@ -227,7 +217,9 @@ def _index(items: pa.Table, words: Ragged, corpus: _Corpus, retrieval: Retrieval
     passages, idf = Passages.of(words), corpus.idf
     used, columns = np.union1d(passages.terms, [0]), np.zeros(TERMS, np.int32)
     columns[used] = np.arange(len(used))
-    vectors = _latent_vectors(passages.terms, corpus, columns, idf[used], retrieval.rank)
+    own = corpus.texts.sparkSession.createDataFrame(items.select(["text"])).coalesce(1)
+    sides = (own, len(passages.terms)), (corpus.texts, corpus.passages)
+    vectors = _latent_vectors(sides, idf, columns, idf[used], retrieval.rank)
     basis = idf[used, None] * vectors
     latent = sum_rows(basis, columns[passages.terms])
     norms = np.linalg.norm(idf[passages.terms], axis=1, keepdims=True)
@@ -264,23 +256,25 @@ def _screen(
 
 
 def _latent_vectors(
-    item_terms: np.ndarray, corpus: _Corpus, columns: np.ndarray, weights: np.ndarray, rank: int
+    sides: Sequence[tuple[DataFrame, int]],
+    idf: np.ndarray,
+    columns: np.ndarray,
+    weights: np.ndarray,
+    rank: int,
 ) -> np.ndarray:
-    """The SVD of unit TF-IDF rows, in which the items together weigh as much as the sample."""
-    spark = corpus.sample.sparkSession
-    tables = spark.sparkContext.broadcast((corpus.idf, columns))
+    """The SVD of unit TF-IDF rows. Each side, texts and their number of passages, weighs alike."""
+    tables = sides[0][0].sparkSession.sparkContext.broadcast((idf, columns))
 
     def matrix_rows(batches: Batches) -> Iterator[Columns]:
-        idf, column_of = tables.value
-        for batch in batches:
-            packed = b"".join(batch["terms"].to_pylist())
-            terms = np.frombuffer(packed, np.int32).reshape(-1, PASSAGE_WORDS)
-            scales = batch["weight"].to_numpy() / np.linalg.norm(idf[terms], axis=1)
-            yield [row.tobytes() for row in column_of[terms]], scales
-
-    own = spark.createDataFrame(pa.table({"terms": [row.tobytes() for row in item_terms]}))
-    sides = (own.coalesce(1), len(item_terms)), (corpus.sample, corpus.sample.count())
-    weighted = (side.select("terms", F.lit(max(n, 1) ** -0.5).alias("weight")) for side, n in sides)
+        idf_of, column_of = tables.value
+        for part in slices(batches):
+            passages = Passages.of(plain_words(part["text"]))
+            norms = np.linalg.norm(idf_of[passages.terms], axis=1)
+            data = pa.py_buffer(column_of[passages.terms].tobytes())
+            packed = pa.Array.from_buffers(PACKED_ROW, len(norms), [None, data])
+            yield packed.cast(pa.binary()), part["weight"].to_numpy()[passages.owners] / norms
+
+    weighted = (side.select("text", F.lit(max(n, 1) ** -0.5).alias("weight")) for side, n in sides)
     with workspace() as keep:
         rows = keep(map_batches(union_all(weighted), matrix_rows, "columns binary, scale double"))
         tables.unpersist()

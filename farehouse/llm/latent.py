@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farehouse.llm.arrays import Ragged, ranges, run_heads
+from farehouse.llm.arrays import Ragged, offsets_of, ranges, run_heads
 from farehouse.llm.tasks import Batches, sum_over_tasks
 from farehouse.llm.words import slices
 
@@ -17,8 +18,12 @@ TERMS = 2**20
 PASSAGE_WORDS = 32
 _STRIDE = PASSAGE_WORDS // 2
 
+# A passage's columns as 32-bit numbers.
+PACKED_ROW = pa.binary(4 * PASSAGE_WORDS)
+
 _OVERSAMPLING = 16
 _POWER_STEPS = 1
+_PICKS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -80,21 +85,36 @@ def right_singular_vectors(rows: DataFrame, weights: np.ndarray, rank: int) -> n
     return (subspace @ directions[:, ::-1][:, :real]).astype(np.float32)
 
 
+def _sum_lists(table: np.ndarray, picks: Ragged) -> np.ndarray:
+    """``sum_rows`` for lists of any length. Those of one length are summed together."""
+    total, lengths = np.zeros((len(picks), table.shape[1]), table.dtype), picks.lengths
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        alike, step = np.flatnonzero(lengths == length), _PICKS_AT_ONCE // length + 1
+        named = picks.values[picks.offsets[alike] + np.arange(length)[:, None]]
+        for first in range(0, len(alike), step):
+            some = slice(first, first + step)
+            total[alike[some]] = table.take(named[:, some], axis=0).sum(axis=0)
+    return total
+
+
 def _times_gram(rows: DataFrame, weights: np.ndarray, subspace: np.ndarray) -> np.ndarray:
     shared = rows.sparkSession.sparkContext.broadcast((weights[:, None] * subspace).astype("f4"))
 
     def multiply_rows(batches: Batches) -> np.ndarray:
         total = np.zeros(shared.value.shape)
-        for part in slices(batches, "columns"):
-            packed = b"".join(part["columns"].to_pylist())
-            columns = np.frombuffer(packed, np.int32).reshape(-1, PASSAGE_WORDS)
-            scales = np.square(part["scale"].to_numpy(), dtype=np.float32)
-            images = sum_rows(shared.value, columns) * scales[:, None]
-            row, place = np.nonzero(columns)
-            order = np.argsort(columns[row, place])
-            ordered = columns[row, place][order]
-            heads = np.flatnonzero(run_heads(ordered))
-            total[ordered[heads]] += np.add.reduceat(images.T[:, row[order]], heads, axis=1).T
+        for part in slices(batches, "columns", 2**20):
+            packed = part["columns"].cast(PACKED_ROW)
+            size, skip = len(packed) * PASSAGE_WORDS, packed.offset * PACKED_ROW.byte_width
+            entries = np.frombuffer(packed.buffers()[1], np.int32, size, skip)
+            filled = np.flatnonzero(entries != 0)
+            row, column = filled // PASSAGE_WORDS, entries[filled].astype(np.int64)
+            by_row = Ragged(column, offsets_of(np.bincount(row, minlength=len(part))))
+            images = _sum_lists(shared.value, by_row)
+            images *= np.square(part["scale"].to_numpy(), dtype=np.float32)[:, None]
+            pairs = np.sort(column << 32 | row)
+            heads = np.flatnonzero(run_heads(pairs >> 32))
+            by_column = Ragged(pairs & 2**32 - 1, np.append(heads, len(pairs)))
+            total[pairs[heads] >> 32] += _sum_lists(images, by_column)
         return total
 
     product = weights[:, None] * sum_over_tasks(rows, multiply_rows, subspace.shape)

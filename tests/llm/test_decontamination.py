@@ -7,13 +7,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farehouse.llm import queries
+from farehouse.llm import decontamination, queries
 from farehouse.llm.decontamination import (
     Retrieval,
     common_subsequence,
     drop_contaminated,
     find_leaks,
 )
+from farehouse.llm.latent import right_singular_vectors
 from farehouse.llm.tables import read_corpus_table
 from tests.comparing import rows
 from tests.llm.corpus import documents, edited, prose, table
@@ -95,6 +96,18 @@ def test_a_quote_of_thirteen_words_from_anywhere_in_an_item_is_a_leak(spark):
     assert rows(found, "doc_id", "item_id") == [(n, 7) for n in range(52)]
 
 
+def test_every_passage_takes_part_in_the_latent_space(spark, monkeypatch):
+    def counted(matrix, weights, rank):
+        sizes.append(matrix.count())
+        return right_singular_vectors(matrix, weights, rank)
+
+    dice, sizes = random.Random(6), []
+    monkeypatch.setattr(decontamination, "right_singular_vectors", counted)
+    docs = documents(spark, [prose(dice, 16 * 101) for _ in range(250)])
+    find_leaks(docs, table(spark, ITEM, [(1, prose(dice, 20))]))
+    assert sizes == [250 * 100 + 1]
+
+
 def test_the_corpus_leaks_are_those_of_a_search_for_runs_of_words(spark, large_dir):
     def runs(text):
         words = [word.strip(".,!#$%&*|") for word in text.lower().split() if word != "|"]

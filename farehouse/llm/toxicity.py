@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import Ragged
-from farehouse.llm.frames import Keep, one_row_per_id, only_ids, workspace
+from farehouse.llm.frames import Keep, join_by_id, one_row_per_id, only_ids, without_ids, workspace
 from farehouse.llm.tasks import (
     Batches,
     Columns,
@@ -31,6 +31,9 @@ DEFAULT_THRESHOLD = 0.5
 
 _SCORE_STEPS = 20
 
+# Near copies reach this Jaccard index, in percent, with their shingles of so many words.
+_COPY_PERCENT, _SHINGLE_WORDS = 80, 5
+
 # How many fewer errors a language needs, per unit of distance, to leave the default threshold.
 _PULL_TO_DEFAULT = 8
 
@@ -81,8 +84,9 @@ def train_classifier(
 ) -> ToxicityClassifier:
     """Learn from the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    Copies and most near copies count as one example. Word counts and thresholds come from all
-    examples. Other or null labels and null ids teach nothing; an id labelled both ways is toxic.
+    Equal texts with one label count as one example, and so do most near copies, each only after
+    it is compared with the text that stays. Word counts and thresholds come from all examples.
+    Other or null labels and null ids teach nothing; an id labelled both ways is toxic.
     If only one label occurs, every text gets it; without any, nothing is toxic.
 
     Args:
@@ -131,12 +135,13 @@ def _word_ids(words: Ragged) -> Ragged:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
-    """Labelled texts as word ids, one for each label and family: a text's least shingle."""
+    """Labelled texts as word ids, without the copies of an earlier one that has their label."""
 
     def encode_examples(batches: Batches) -> Iterator[Columns]:
         for part in slices(batches):
             words = plain_words(part["text"])
-            family = [int(one[:1].view(np.int64).sum()) for one in shingle_sets(words, 5)]
+            sets = shingle_sets(words, _SHINGLE_WORDS)
+            family = [int(one[:1].view(np.int64).sum()) for one in sets]
             ids = _word_ids(words).to_bytes()
             yield part["doc_id"], part["lang"], part["toxic"], family, words.lengths, ids
 
@@ -148,7 +153,34 @@ def _examples(docs: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
     )
     schema = "doc_id long, lang string, toxic int, family long, n_words long, words binary"
     encoded = keep(map_batches(labelled, encode_examples, schema))
-    return only_ids(encoded, summarize(encoded, ["family", "toxic"], doc_id="min(doc_id)"))
+    firsts = summarize(encoded, ["sha2(words, 256) AS digest", "toxic"], doc_id="min(doc_id)")
+    different = only_ids(encoded, firsts)
+    return without_ids(different, _near_copies(different, keep))
+
+
+def _near_copies(examples: DataFrame, keep: Keep) -> DataFrame:
+    """The ids of near copies of the first example with their label and ``family``.
+
+    A family is a text's least shingle. Near copies mostly share it, but so may unrelated texts.
+    """
+
+    def compare_examples(batches: Batches) -> Iterator[Columns]:
+        for part in slices(batches, "words"):
+            own, first = _shingles(part["words"]), _shingles(part["original"])
+            shared = np.array([len(np.intersect1d(a, b, True)) for a, b in zip(own, first)])
+            alike = 100 * shared >= _COPY_PERCENT * (own.lengths + first.lengths - shared)
+            yield [part["doc_id"].to_numpy()[alike]]
+
+    members = examples.selectExpr("xxhash64(family, toxic) AS kin", "doc_id", "words")
+    families = summarize(members, ["kin"], doc_id="min(doc_id)", size="count(*)").where("size > 1")
+    firsts = keep(only_ids(members, families).toDF("kin", "first_id", "original"))
+    pairs = join_by_id(members, firsts, "kin").where("doc_id != first_id")
+    return map_batches(pairs, compare_examples, "doc_id long")
+
+
+def _shingles(packed: pa.Array) -> Ragged:
+    ids = Ragged.from_bytes(packed.to_pylist(), np.int32)
+    return shingle_sets(ids.with_values(ids.values.astype(np.uint64)), _SHINGLE_WORDS)
 
 
 def _holders(examples: DataFrame) -> np.ndarray:

@@ -60,6 +60,17 @@ def test_without_both_labels_all_texts_score_alike(spark, labels, score):
     assert rows(trained.classify(docs.limit(0))) == []
 
 
+def test_texts_that_only_share_a_passage_all_count_and_copies_do_not(spark):
+    """Each text has a language of its own, which gets a threshold only if the text counts."""
+    dice = random.Random(3)
+    passage, long = prose(dice, 60), prose(dice, 2000)
+    texts = [f"{passage} {prose(dice, 40)}" for _ in range(40)]
+    texts += [long, f"{long} jarn", long.upper(), *texts]
+    docs = table(spark, DOCUMENT, [(n, text, f"{n:02}") for n, text in enumerate(texts)])
+    trained = train_classifier(docs, table(spark, LABEL, [(n, 0) for n in range(len(texts))]))
+    assert rows(trained.thresholds, "lang") == [(f"{n:02}",) for n in range(41)]
+
+
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     values = [("low", 0, 0.08), ("low", 1, 0.22), ("high", 0, 0.72), ("high", 1, 0.9)] * 20
     values += [("rare", 1, 0.1), (None, 1, 0.1)]

@@ -42,13 +42,14 @@ class Training:
 
     Attributes:
         reach: The words seen on either side.
-        mask_rate: The share of words that a pass hides and learns from.
+        mask_rate: The share of words that a pass hides and learns from. Each pass goes on where
+            the last one stopped, so by default every word of the corpus is learned from once.
         listed_words: The commonest words, which every task is told. The others are joined.
     """
 
     reach: int = 2
     passes: int = 2
-    mask_rate: float = 0.05
+    mask_rate: float = 0.5
     learning_rate: float = 0.01
     listed_words: int = 2**17
 
@@ -121,8 +122,9 @@ def _train_once(
         for part in slices(batches):
             words = plain_words(part["text"])
             cells = words.with_values(vocabulary.value.cells[vocabulary.value.ranks(words)])
-            lots = mix(words.values + mix(ranges(number << 32, words.lengths)))
-            yield start.examples(cells)[lots <= training.mask_rate * 2.0**64]
+            lots = (mix(words.values + mix(ranges(0, words.lengths))) >> np.uint64(32)) / 2**32
+            masked = (lots - number * training.mask_rate) % 1 < training.mask_rate
+            yield start.examples(cells)[masked]
 
     def train_copy(batches: Batches) -> np.ndarray:
         """The copy's change of weights, and 1, both times the number of its examples."""

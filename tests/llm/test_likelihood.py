@@ -62,6 +62,16 @@ def test_training_learns_word_order(spark):
     assert max(found[:600]) < 5 and min(found[600:]) > 120
 
 
+def test_the_default_training_learns_word_order_from_a_small_corpus(spark):
+    dice = random.Random(4)
+    phrases = [VOCABULARY[n : n + 3] for n in range(0, 120, 3)]
+    orderly = [sum(dice.choices(phrases, k=100), []) for _ in range(600)]
+    shuffled = [dice.sample(words, len(words)) for words in orderly[:10]]
+    docs = documents(spark, map(" ".join, orderly + shuffled))
+    found = [row[-1] for row in rows(score_documents(docs))]
+    assert max(found[:600]) < 5 and min(found[600:]) > 120
+
+
 def test_odd_rows_and_very_long_texts_are_scored(spark):
     values = [(1, None), (2, " ?! "), (3, "A b"), (3, "A b"), (None, "a"), (None, "a")]
     values.append((4, prose(random.Random(3), 300_000)))

@@ -62,8 +62,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of texts that share 85% of their four-word shingles, link by link."""
-    return jaccard.jaccard_components(_texts(spark, folder), jaccard.Similarity(4, 85))
+    """Each document's group of texts that share 85% of their four-word shingles, link by link.
+
+    ``n_links`` is the number of documents with which it links directly.
+    """
+    return jaccard.jaccard_join(_texts(spark, folder), jaccard.Similarity(4, 85))
 
 
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,10 +84,15 @@ def test_each_link_is_counted_once_at_both_ends(spark, similarity, tile_shingles
     assert rows(found) == [(None, len(shingles("a b", similarity.words)), None, 0), *expected]
 
 
-def test_the_sample_corpus_has_the_components_of_all_pairs(spark, sample_dir):
+def test_the_sample_corpus_has_the_components_and_links_of_all_pairs(spark, sample_dir):
     texts = rows(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
     found = queries.near_duplicate_components(spark, sample_dir)
-    assert rows(found) == brute_force(texts, Similarity(4, 85))
+    sets, links = [(doc_id, shingles(text, 4)) for doc_id, text in texts], Counter()
+    for (one, a), (other, b) in combinations(sets, 2):
+        if a and 100 * len(a & b) >= 85 * len(a | b):
+            links.update((one, other))
+    assert links and found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert rows(found) == [(*row, links[row[0]]) for row in brute_force(texts, Similarity(4, 85))]
 
 
 def test_the_hamming_distance_of_sketches_never_exceeds_the_symmetric_difference():

@@ -78,5 +78,22 @@ def final_plan(df: DataFrame) -> str:
     return printed.getvalue().rsplit("== Initial Plan ==", 1)[0]
 
 
+def shuffled_texts(df: DataFrame) -> int:
+    """How many rows with a text column, such as a trip's hash, are shuffled to compute a frame."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        total = sum(below(node.children().apply(n)) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange" and ":string" in node.schema().catalogString():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        return total
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def _is_nan(value: object) -> bool:
     return isinstance(value, float) and math.isnan(value)

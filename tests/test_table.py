@@ -81,6 +81,28 @@ def test_a_rewrite_that_died_after_dropping_the_old_files_is_finished(
     assert rows(table.read()) == [(1, "later"), (1, "latest"), (1, "stays"), (2, "moves")]
 
 
+@pytest.mark.parametrize("moves_before_failing", [1, 2])
+def test_a_rewrite_moves_its_files_in_and_resumes_without_losing_them(
+    spark, monkeypatch, moves_before_failing
+):
+    table, move, moved = Table.scratch(spark, TableSpec(ITEM, ("part",))), files.move, []
+    table.append(items(spark, (1, "old"), (2, "kept"), (3, "withdrawn")))
+    in_three_files = spark.range(0, 3, 1, 3).selectExpr("1 AS part", "string(id) AS label")
+
+    def move_and_die(session, path, target):
+        move(session, path, target)
+        moved.append(target)
+        if len(moved) == moves_before_failing:
+            raise ConnectionError
+
+    monkeypatch.setattr(files, "move", move_and_die)
+    with pytest.raises(ConnectionError):
+        table.rewrite(in_three_files, [(1,), (3,)])
+    table.recover()
+    assert rows(table.read()) == [(1, "0"), (1, "1"), (1, "2"), (2, "kept")]
+    assert len(moved) == 2
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     shared, neighbour = (Path(urlparse(folder).path) for folder in (named, scratch_folder(spark)))

@@ -15,6 +15,7 @@ from farehouse.operators.aggregate import summarize
 from farehouse.operators.frames import regroup, union_all
 from farehouse.operators.merge import insert_missing, upsert
 from farehouse.operators.months import months_of
+from farehouse.operators.sieve import Sieve, differing_keys
 from farehouse.plans import gold, silver
 from farehouse.plans.lake import FACT_TRIPS, Lake
 from farehouse.plans.load import load_batch
@@ -23,10 +24,14 @@ from farehouse.plans.star import DROPOFF, PICKUP, ROLES, Role, keyed_by_code
 from farehouse.schemas import BIGINT, FILE_MONTH, INT, STRING, TIMESTAMP, columns
 from farehouse.session import run_together
 from farehouse.sources.datasets import read_lookup, read_lookups, read_table, read_trips
+from farehouse.sources.files import COMPRESSION
 from farehouse.sources.lineage import add_file_lineage
 from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table, store
 
+_ID = ["trip_id"]
+_EARLIER = ["year AS earlier_year", "month AS earlier_month", "trip_sk AS earlier_sk"]
+
 _TRIP_KEYS = replace(
     FACT_TRIPS,
     schema=columns(
@@ -86,10 +91,13 @@ def restate_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     before = _snapshot(lake.fact)
     restate_months(lake, add_file_lineage(read_table(spark, data_dir, "trip_reissues")))
 
-    stored = lake.table("silver", "trip").read()
-    copies = summarize(stored, [f"{HASH} AS trip_id"], copies="count(*)")
-    after = lake.star().with_codes().join(copies, "trip_id", "left")
-    return after.join(before, "trip_id", "full").selectExpr(
+    stored = lake.table("silver", "trip").read().selectExpr(f"{HASH} AS trip_id")
+    not_once_in_both = differing_keys(stored, lake.fact.read(), _ID)
+    sieve = Sieve.of(_changed_since(before, lake.fact), not_once_in_both)
+    caught, plain = sieve.split(lake.star().with_codes(), _ID)
+    copies = summarize(sieve.catch(stored, _ID), _ID, copies="count(*)")
+    joined = caught.join(copies, _ID, "left").join(sieve.catch(before, _ID), _ID, "full")
+    return joined.unionByName(plain.selectExpr("*", "1L AS copies", *_EARLIER)).selectExpr(
         "trip_id",
         """CASE WHEN earlier_sk IS NULL THEN 'added'
                 WHEN trip_sk IS NULL THEN 'removed'
@@ -183,5 +191,9 @@ def backfill_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _snapshot(fact: Table) -> DataFrame:
     """Each trip's month and surrogate key, kept apart from the files that a merge replaces."""
-    earlier = ["year AS earlier_year", "month AS earlier_month", "trip_sk AS earlier_sk"]
-    return materialize(fact.read().selectExpr("trip_id", *earlier))
+    return materialize(fact.read().selectExpr("trip_id", *_EARLIER), COMPRESSION)
+
+
+def _changed_since(snapshot: DataFrame, fact: Table) -> DataFrame:
+    """The trips that came, left or have another month or key. All others equal their snapshot."""
+    return differing_keys(snapshot, fact.read().selectExpr("trip_id", *_EARLIER), _ID)

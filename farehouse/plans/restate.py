@@ -18,9 +18,11 @@ from farehouse.operators.aggregate import summarize
 from farehouse.operators.copies import count_copies
 from farehouse.operators.merge import insert_missing, match_candidates, replace_rows
 from farehouse.operators.months import months_of
+from farehouse.operators.sieve import Sieve, differing_keys
 from farehouse.plans.gold import build_fact
 from farehouse.plans.lake import Lake
 from farehouse.schemas import FILE_MONTH
+from farehouse.sources.files import COMPRESSION
 from farehouse.sources.lineage import stamp_modified
 from farehouse.sources.scratch import materialized
 from farehouse.sources.table import Table
@@ -43,18 +45,25 @@ def restate_months(lake: Lake, reissued: DataFrame) -> None:
     months, silver = months_of(reissued), lake.table("silver", "trip")
     silver.recover()
     lake.fact.recover()
-    with materialized(refined_trips(reissued, ["created_on"])) as refined:
+    with materialized(refined_trips(reissued, ["created_on"]), COMPRESSION) as refined:
         if changed := _differing_months(silver, refined, months):
             silver.rewrite(stamp_modified(refined.where(in_months(changed))), changed)
     _reconcile_fact(lake, months)
 
 
 def _differing_months(silver: Table, refined: DataFrame, months: list[Month]) -> list[Month]:
-    stored = silver.read().where(in_months(months)).selectExpr(HASH, *FILE_MONTH, "-1L AS sign")
-    both = stored.union(refined.selectExpr(HASH, *FILE_MONTH, "1L"))
+    stored, refined = _filed_differently(silver.read().where(in_months(months)), refined)
+    withdrawn = stored.selectExpr(HASH, *FILE_MONTH, "-1L AS sign")
+    both = withdrawn.union(refined.selectExpr(HASH, *FILE_MONTH, "1L"))
     return months_of(count_copies(both, "surplus", weight="sign").where("surplus != 0"))
 
 
+def _filed_differently(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides without most of the trips that they hold equally often in each month."""
+    sieve = Sieve.of(differing_keys(left.select(HASH, *FILE_MONTH), right, [HASH]))
+    return sieve.catch(left, [HASH]), sieve.catch(right, [HASH])
+
+
 def _reconcile_fact(lake: Lake, months: list[Month]) -> None:
     """Only a trip that either table files under one of the months can be out of place."""
     silver, fact, place = lake.table("silver", "trip"), lake.fact, ["pickup_datetime", *FILE_MONTH]
@@ -64,11 +73,12 @@ def _reconcile_fact(lake: Lake, months: list[Month]) -> None:
         match_candidates(silver, touched) as copies,
         match_candidates(fact, touched.withColumnRenamed(HASH, "trip_id")) as stored,
     ):
+        copies, stored = _filed_differently(copies, stored.selectExpr("*", f"trip_id AS {HASH}"))
         wanted = earliest_copy(copies.to(REFINED_TRIP)).selectExpr(HASH, "struct(*) AS new")
-        present = stored.selectExpr(f"trip_id AS {HASH}", "struct(*) AS old")
+        present = stored.drop(HASH).selectExpr(f"trip_id AS {HASH}", "struct(*) AS old")
         pairs = wanted.join(present, HASH, "full")
         differing = pairs.where("NOT (new.year <=> old.year AND new.month <=> old.month)")
-        with materialized(differing) as changes:
+        with materialized(differing, COMPRESSION) as changes:
             leaving = changes.where("old IS NOT NULL")
             moved = leaving.where("new IS NOT NULL").selectExpr(
                 "old.* EXCEPT (year, month)", "new.year", "new.month"

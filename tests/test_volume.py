@@ -54,3 +54,14 @@ def test_repairing_more_keys_than_can_be_broadcast(strict, folder, shuffled, mon
     repairs = fact_queries.backfill_missing_keys(strict, folder)
     assert rows(repairs, "zone_id", "repaired") == [(3, True)]
     assert 0 < max(shuffled) < FEW
+
+
+def outcomes(compared):
+    return dict(rows(compared.groupBy("outcome").count()))
+
+
+def test_restating_a_month(strict, folder):
+    compared = fact_queries.restate_reissued_months(strict, folder)
+    assert outcomes(compared) == {"added": 1, "removed": 1, "kept": TRIPS - 1}
+    assert rows(compared.groupBy("silver_copies").count()) == [(0, 1), (1, TRIPS - 1), (2, 1)]
+    assert shuffled_texts(compared) < FEW

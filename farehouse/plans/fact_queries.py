@@ -59,15 +59,23 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of all valid trips after merging the reissued files, with each row's outcome."""
     fact = Table.scratch(spark, FACT_TRIPS)
-    published = distinct_trips(read_trips(spark, data_dir), fences=[])
-    reissued = distinct_trips(read_table(spark, data_dir, "trip_reissues"), fences=[])
+    reissues = read_table(spark, data_dir, "trip_reissues")
+    published = distinct_trips(read_trips(spark, data_dir), fences=[], in_place=True)
+    reissued = distinct_trips(reissues, fences=[], in_place=True)
 
-    upsert(fact, keyed_by_code(published))
+    upsert(fact, keyed_by_code(published), in_place=True)
     before = _snapshot(fact)
-    upsert(fact, keyed_by_code(reissued))
+    upsert(fact, keyed_by_code(reissued), in_place=True)
 
+    sieve = Sieve.of(_changed_since(before, fact))
+    caught, same = sieve.split(fact.read(), _ID)
+    changed = caught.join(sieve.catch(before, _ID), _ID, "left")
+    # A delivered trip takes the month of its delivery, so other months need no join with it.
+    same, is_reissued = same.selectExpr("*", *_EARLIER), in_months(months_of(reissues))
     delivered = reissued.selectExpr(f"{HASH} AS trip_id", "true AS delivered").hint("merge")
-    compared = fact.read().join(before, "trip_id", "left").join(delivered, "trip_id", "left")
+    joined = changed.unionByName(same.where(is_reissued)).join(delivered, _ID, "left")
+    elsewhere = same.where(f"{is_reissued} IS NOT TRUE").selectExpr("*", "false AS delivered")
+    compared = joined.unionByName(elsewhere)
     outcome = "CASE WHEN earlier_sk IS NULL THEN 'inserted' WHEN delivered THEN 'updated'"
     return compared.selectExpr(
         "trip_id",

@@ -65,3 +65,9 @@ def test_restating_a_month(strict, folder):
     assert outcomes(compared) == {"added": 1, "removed": 1, "kept": TRIPS - 1}
     assert rows(compared.groupBy("silver_copies").count()) == [(0, 1), (1, TRIPS - 1), (2, 1)]
     assert shuffled_texts(compared) < FEW
+
+
+def test_merging_a_reissue(strict, folder, shuffled):
+    compared = fact_queries.upsert_fact(strict, folder)
+    assert outcomes(compared) == {"inserted": 1, "updated": 3, "kept": TRIPS - 3}
+    assert max(shuffled_texts(compared), *shuffled) < FEW

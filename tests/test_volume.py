@@ -3,7 +3,9 @@
 import pytest
 
 from farehouse.operators import merge
-from farehouse.plans import fact_queries
+from farehouse.plans import fact_queries, gold, silver
+from farehouse.plans.lake import Lake
+from farehouse.sources.datasets import read_trips
 from farehouse.sources.table import Table
 from tests import made_up
 from tests.comparing import rows, shuffled_texts
@@ -71,3 +73,23 @@ def test_merging_a_reissue(strict, folder, shuffled):
     compared = fact_queries.upsert_fact(strict, folder)
     assert outcomes(compared) == {"inserted": 1, "updated": 3, "kept": TRIPS - 3}
     assert max(shuffled_texts(compared), *shuffled) < FEW
+
+
+def bronze(spark, folder):
+    return read_trips(spark, folder).selectExpr("*", "timestamp_seconds(month) AS created_on")
+
+
+@pytest.fixture
+def lake(strict, folder):
+    """A lake with the trips in silver, and nothing in gold."""
+    filled = Lake.scratch(strict)
+    silver.merge_trips(filled.table("silver", "trip"), bronze(strict, folder))
+    return filled
+
+
+def test_extending_the_fact(lake, shuffled):
+    trips = lake.table("silver", "trip").read()
+    for arrived in (trips.where("hour(pickup_datetime) % 2 = 0"), trips, trips):
+        gold.extend_fact(lake, arrived)
+    assert rows(lake.fact.read(), "count(*)", "count(DISTINCT trip_sk)") == [(TRIPS, TRIPS)]
+    assert max(shuffled) < FEW

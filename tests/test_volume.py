@@ -93,3 +93,18 @@ def test_extending_the_fact(lake, shuffled):
         gold.extend_fact(lake, arrived)
     assert rows(lake.fact.read(), "count(*)", "count(DISTINCT trip_sk)") == [(TRIPS, TRIPS)]
     assert max(shuffled) < FEW
+
+
+def test_finishing_a_batch_that_is_nearly_stored(lake, folder, monkeypatch):
+    whole, compared, subtract = lake.table("silver", "trip"), [], silver.subtract_copies
+    torn = Table.scratch(lake.spark, whole.spec)
+    torn.append(whole.read().where("pickup_zone_id != 3"))
+
+    def count_and_subtract(wanted, stored, by):
+        compared.append(wanted.count() + stored.count())
+        return subtract(wanted, stored, by)
+
+    monkeypatch.setattr(silver, "subtract_copies", count_and_subtract)
+    silver.finish_trips(torn, bronze(lake.spark, folder), "unix_micros(created_on)")
+    assert rows(torn.read().drop("modified_on")) == rows(whole.read().drop("modified_on"))
+    assert sum(compared) < FEW

@@ -108,3 +108,18 @@ def test_finishing_a_batch_that_is_nearly_stored(lake, folder, monkeypatch):
     silver.finish_trips(torn, bronze(lake.spark, folder), "unix_micros(created_on)")
     assert rows(torn.read().drop("modified_on")) == rows(whole.read().drop("modified_on"))
     assert sum(compared) < FEW
+
+
+def test_loading_the_same_trips_again(lake, shuffled, monkeypatch):
+    trips, keep = lake.table("silver", "trip").read(), merge.materialized
+
+    def count_and_keep(changes):
+        shuffled.append(shuffled_texts(changes))
+        return keep(changes)
+
+    monkeypatch.setattr(merge, "materialized", count_and_keep)
+    gold.load_fact(lake, trips)
+    stored = lake.fact.data_files()
+    gold.load_fact(lake, trips)
+    assert lake.fact.data_files() == stored
+    assert max(shuffled) < FEW

@@ -123,3 +123,11 @@ def test_loading_the_same_trips_again(lake, shuffled, monkeypatch):
     gold.load_fact(lake, trips)
     assert lake.fact.data_files() == stored
     assert max(shuffled) < FEW
+
+
+def test_an_older_month_arrives_in_a_filled_silver(strict, folder, shuffled):
+    table = Lake.scratch(strict).table("silver", "trip")
+    for month in (2, 1):
+        silver.merge_trips(table, bronze(strict, folder).where(f"month = {month}"))
+    assert rows(table.read().groupBy("month").count()) == [(1, TRIPS - 4), (2, 4)]
+    assert max(shuffled) < FEW

@@ -8,6 +8,7 @@ from farehouse.cleaning.trips import HASH
 from farehouse.operators.aggregate import summarize
 from farehouse.operators.constraints import key_violations
 from farehouse.operators.frames import union_all
+from farehouse.operators.sieve import Sieve, differing_keys, split_repeats
 from farehouse.plans.lake import Lake
 from farehouse.plans.star import ROLES, Role, Star
 
@@ -19,7 +20,9 @@ def verify_lake(lake: Lake) -> DataFrame:
     ``in_dimension``. The fact's trips are all ``in_silver``, and it is ``complete``.
     """
     star = lake.star()
-    checks = [("fact_trips", k, key_violations(star.fact, [k])) for k in ("trip_id", "trip_sk")]
+    repeats, single = split_repeats(star.fact.select("trip_id"), ["trip_id"])
+    doubtful = {"trip_id": repeats.union(single.where("trip_id IS NULL")), "trip_sk": star.fact}
+    checks = [("fact_trips", key, key_violations(rows, [key])) for key, rows in doubtful.items()]
     checks += [("fact_trips", role.key, _dangling_keys(star, role)) for role in ROLES]
     checks += [("fact_trips", "trip_id", _against_silver(lake))]
     for lookup, rows in star.dimensions.items():
@@ -44,8 +47,10 @@ def _dangling_keys(star: Star, role: Role) -> DataFrame:
 
 
 def _against_silver(lake: Lake) -> DataFrame:
-    silver = lake.table("silver", "trip").read().selectExpr(HASH, "false AS is_fact")
-    both = silver.union(lake.fact.read().selectExpr("trip_id", "true"))
+    silver = lake.table("silver", "trip").read().select(HASH)
+    fact = lake.fact.read().selectExpr(f"trip_id AS {HASH}")
+    both = silver.selectExpr(HASH, "false AS is_fact").union(fact.selectExpr(HASH, "true"))
+    both = Sieve.of(differing_keys(silver, fact, [HASH])).catch(both, [HASH])
     trips = summarize(both, [HASH], only_fact="every(is_fact)", only_silver="NOT any(is_fact)")
     counts = summarize(trips, [], in_silver="count_if(only_fact)", complete="count_if(only_silver)")
     return counts.unpivot([], None, "rule", "violations")

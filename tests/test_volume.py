@@ -2,6 +2,7 @@
 
 import pytest
 
+from farehouse.audits.integrity import verify_lake
 from farehouse.operators import merge
 from farehouse.plans import fact_queries, gold, silver
 from farehouse.plans.lake import Lake
@@ -131,3 +132,13 @@ def test_an_older_month_arrives_in_a_filled_silver(strict, folder, shuffled):
         silver.merge_trips(table, bronze(strict, folder).where(f"month = {month}"))
     assert rows(table.read().groupBy("month").count()) == [(1, TRIPS - 4), (2, 4)]
     assert max(shuffled) < FEW
+
+
+def test_verifying_a_lake(lake):
+    gold.load_fact(lake, lake.table("silver", "trip").read())
+    # One trip is doubled on purpose.
+    lake.fact.append(lake.fact.read().limit(1))
+    checks = verify_lake(lake)
+    assert shuffled_texts(checks) < FEW
+    failed = [(row.column_name, row.rule, row.violations) for row in checks.collect()]
+    assert sorted(f for f in failed if f[2]) == [("trip_id", "unique", 1), ("trip_sk", "unique", 1)]

@@ -4,7 +4,7 @@ import pytest
 
 from farehouse.audits.integrity import verify_lake
 from farehouse.operators import merge
-from farehouse.plans import fact_queries, gold, silver
+from farehouse.plans import fact_queries, gold, load, silver
 from farehouse.plans.lake import Lake
 from farehouse.sources.datasets import read_trips
 from farehouse.sources.table import Table
@@ -142,3 +142,16 @@ def test_verifying_a_lake(lake):
     assert shuffled_texts(checks) < FEW
     failed = [(row.column_name, row.rule, row.violations) for row in checks.collect()]
     assert sorted(f for f in failed if f[2]) == [("trip_id", "unique", 1), ("trip_sk", "unique", 1)]
+
+
+def land(lake, trips):
+    trips.write.parquet(lake.landing.trips, "append", ["year", "month"])
+
+
+def test_one_load_after_another(strict, folder, shuffled):
+    with Lake.trial(strict) as lake:
+        for month in (2, 1):
+            land(lake, read_trips(strict, folder).where(f"month = {month}"))
+            load.transform(lake, load.LoadOptions(dashboard=False))
+    assert lake.fact.read().count() == TRIPS
+    assert max(shuffled) < FEW

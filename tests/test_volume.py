@@ -6,8 +6,9 @@ from farehouse.audits.integrity import verify_lake
 from farehouse.operators import merge
 from farehouse.plans import fact_queries, gold, load, silver
 from farehouse.plans.lake import Lake
+from farehouse.sources import files
 from farehouse.sources.datasets import read_trips
-from farehouse.sources.table import Table
+from farehouse.sources.table import Table, store
 from tests import made_up
 from tests.comparing import rows, shuffled_texts
 
@@ -155,3 +156,8 @@ def test_one_load_after_another(strict, folder, shuffled):
             load.transform(lake, load.LoadOptions(dashboard=False))
     assert lake.fact.read().count() == TRIPS
     assert max(shuffled) < FEW
+
+
+def test_a_stored_hash_takes_little_more_than_its_32_bytes(spark):
+    stored = store(spark.range(0, 10_000, 1, 1).selectExpr("sha2(string(id), 256) AS trip_id"))
+    assert sum(files.size(spark, path) for path in stored.inputFiles()) < 40 * 10_000

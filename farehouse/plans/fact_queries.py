@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.cleaning.lookups import ZONE
 from farehouse.cleaning.refine import distinct_trips, refined_batches
-from farehouse.cleaning.trips import HASH, earliest_copy, keyed_trips
+from farehouse.cleaning.trips import HASH, earliest_copy, earliest_copy_in_place, keyed_trips
 from farehouse.functions.months import in_months
 from farehouse.operators.aggregate import summarize
 from farehouse.operators.frames import regroup, union_all
@@ -159,12 +159,16 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     given = []
     for number, raw in enumerate(loads, start=1):
         ids = keyed_trips(raw).selectExpr(f"{HASH} AS trip_id", "pickup_datetime", *FILE_MONTH)
-        once = earliest_copy(ids, ["trip_id"]).selectExpr("*", f"{number} AS first_load")
-        insert_missing(keys, once, outline=ids)
+        once = earliest_copy_in_place(ids, _ID).selectExpr("*", f"{number} AS first_load")
+        insert_missing(keys, once, outline=ids, in_place=True)
         # A frame keeps the list of files that it found, and appends don't touch those files.
         given.append(keys.read().where(f"first_load = {number}"))
     first = union_all(given).selectExpr("trip_id", "first_load", "trip_sk AS first_sk")
-    return first.join(keys.read().drop("first_load"), "trip_id")
+    last = keys.read().selectExpr("*", "trip_sk AS first_sk")
+    sieve = Sieve.of(differing_keys(first, last, _ID))
+    changed, same = sieve.split(last, _ID)
+    joined = sieve.catch(first, _ID).join(changed.drop("first_load", "first_sk"), _ID)
+    return joined.unionByName(same)
 
 
 def backfill_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,3 +161,9 @@ def test_one_load_after_another(strict, folder, shuffled):
 def test_a_stored_hash_takes_little_more_than_its_32_bytes(spark):
     stored = store(spark.range(0, 10_000, 1, 1).selectExpr("sha2(string(id), 256) AS trip_id"))
     assert sum(files.size(spark, path) for path in stored.inputFiles()) < 40 * 10_000
+
+
+def test_giving_keys_over_three_loads(strict, folder, shuffled):
+    keys = fact_queries.assign_surrogate_keys(strict, folder)
+    assert rows(keys.groupBy("first_load").count()) == [(1, TRIPS - 3), (2, 3), (3, 1)]
+    assert max(shuffled_texts(keys), *shuffled) < FEW

@@ -2,6 +2,7 @@
 
 import pytest
 
+from farehouse import session
 from farehouse.audits.integrity import verify_lake
 from farehouse.operators import merge
 from farehouse.plans import fact_queries, gold, load, silver
@@ -48,9 +49,9 @@ def shuffled(monkeypatch):
 @pytest.fixture(scope="module")
 def strict(spark):
     """A session in which nothing is broadcast for being small by itself."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return own
 
 
 def test_repairing_more_keys_than_can_be_broadcast(strict, folder, shuffled, monkeypatch):
@@ -167,3 +168,16 @@ def test_giving_keys_over_three_loads(strict, folder, shuffled):
     keys = fact_queries.assign_surrogate_keys(strict, folder)
     assert rows(keys.groupBy("first_load").count()) == [(1, TRIPS - 3), (2, 3), (3, 1)]
     assert max(shuffled_texts(keys), *shuffled) < FEW
+
+
+@pytest.fixture
+def one_core(spark, monkeypatch):
+    """A session that would scan all files in one task, where the limit allows one file."""
+    monkeypatch.setattr(session, "MAX_SPLIT_BYTES", 2**20)
+    return session.session_like(spark, {"spark.sql.files.minPartitionNum": "1"})
+
+
+def test_a_task_that_writes_to_a_table_scans_a_bounded_amount(one_core):
+    in_four_files = store(one_core.range(0, 4, 1, 4))
+    assert len(store(in_four_files).inputFiles()) == 4
+    assert rows(in_four_files, "spark_partition_id()") == [(0,)] * 4

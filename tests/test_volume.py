@@ -6,6 +6,7 @@ from farehouse import session
 from farehouse.audits.integrity import verify_lake
 from farehouse.operators import merge
 from farehouse.plans import fact_queries, gold, load, silver
+from farehouse.plans.bronze import ingest_trips
 from farehouse.plans.lake import Lake
 from farehouse.sources import files
 from farehouse.sources.datasets import read_trips
@@ -181,3 +182,10 @@ def test_a_task_that_writes_to_a_table_scans_a_bounded_amount(one_core):
     in_four_files = store(one_core.range(0, 4, 1, 4))
     assert len(store(in_four_files).inputFiles()) == 4
     assert rows(in_four_files, "spark_partition_id()") == [(0,)] * 4
+
+
+def test_a_task_that_ingests_files_scans_a_bounded_amount(one_core, folder):
+    lake = Lake.scratch(one_core)
+    land(lake, read_trips(one_core, folder).where("month = 1").repartition(4))
+    ingest_trips(lake)
+    assert len(lake.table("bronze", "trip").data_files()[2024, 1]) == 4

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from farehouse.llm.arrays import Ragged, offsets_of, ranges, run_heads
+from farehouse.llm.arrays import Ragged, offsets_of, ranges
 from farehouse.llm.tasks import Batches, sum_over_tasks
 from farehouse.llm.words import slices
 
@@ -24,6 +26,7 @@ PACKED_ROW = pa.binary(4 * PASSAGE_WORDS)
 _OVERSAMPLING = 16
 _POWER_STEPS = 1
 _PICKS_AT_ONCE = 1024
+_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -77,10 +80,11 @@ def right_singular_vectors(rows: DataFrame, weights: np.ndarray, rank: int) -> n
     """
     width = min(rank + _OVERSAMPLING, len(weights))
     image = np.random.default_rng(0).normal(size=(len(weights), width))
-    for _ in range(_POWER_STEPS + 2):
-        subspace = np.linalg.qr(image).Q
-        image = _times_gram(rows, weights, subspace)
-    strengths, directions = np.linalg.eigh(subspace.T @ image)
+    rows = _in_long_tasks(rows)
+    for _ in range(_POWER_STEPS + 1):
+        image = _times_gram(rows, weights, np.linalg.qr(image).Q)
+    subspace = np.linalg.qr(image).Q
+    strengths, directions = np.linalg.eigh(_gram_within(rows, weights, subspace))
     real = min(rank, np.count_nonzero(strengths > 1e-6 * strengths[-1]))
     return (subspace @ directions[:, ::-1][:, :real]).astype(np.float32)
 
@@ -97,26 +101,56 @@ def _sum_lists(table: np.ndarray, picks: Ragged) -> np.ndarray:
     return total
 
 
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Several files to a task, since each task sends a dense product however little it read."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(cores * (len(rows.inputFiles()) // (cores * _FILES_PER_TASK) + 1))
+
+
+def _share(rows: DataFrame, weights: np.ndarray, subspace: np.ndarray) -> Broadcast[np.ndarray]:
+    return rows.sparkSession.sparkContext.broadcast((weights[:, None] * subspace).astype("f4"))
+
+
+def _images(batches: Batches, table: np.ndarray) -> Iterator[tuple[Ragged, np.ndarray, np.ndarray]]:
+    """For some rows at a time: their columns, their scales, and the sums of ``table`` over them."""
+    for part in slices(batches, "columns", 2**21):
+        packed = part["columns"].cast(PACKED_ROW)
+        size, skip = len(packed) * PASSAGE_WORDS, packed.offset * PACKED_ROW.byte_width
+        entries = np.frombuffer(packed.buffers()[1], np.int32, size, skip)
+        filled = np.flatnonzero(entries != 0)
+        lengths = np.bincount(filled // PASSAGE_WORDS, minlength=len(part))
+        by_row = Ragged(entries[filled].astype(np.int64), offsets_of(lengths))
+        yield by_row, part["scale"].to_numpy().astype("f4")[:, None], _sum_lists(table, by_row)
+
+
 def _times_gram(rows: DataFrame, weights: np.ndarray, subspace: np.ndarray) -> np.ndarray:
-    shared = rows.sparkSession.sparkContext.broadcast((weights[:, None] * subspace).astype("f4"))
+    shared = _share(rows, weights, subspace)
 
     def multiply_rows(batches: Batches) -> np.ndarray:
         total = np.zeros(shared.value.shape)
-        for part in slices(batches, "columns", 2**20):
-            packed = part["columns"].cast(PACKED_ROW)
-            size, skip = len(packed) * PASSAGE_WORDS, packed.offset * PACKED_ROW.byte_width
-            entries = np.frombuffer(packed.buffers()[1], np.int32, size, skip)
-            filled = np.flatnonzero(entries != 0)
-            row, column = filled // PASSAGE_WORDS, entries[filled].astype(np.int64)
-            by_row = Ragged(column, offsets_of(np.bincount(row, minlength=len(part))))
-            images = _sum_lists(shared.value, by_row)
-            images *= np.square(part["scale"].to_numpy(), dtype=np.float32)[:, None]
-            pairs = np.sort(column << 32 | row)
-            heads = np.flatnonzero(run_heads(pairs >> 32))
-            by_column = Ragged(pairs & 2**32 - 1, np.append(heads, len(pairs)))
-            total[pairs[heads] >> 32] += _sum_lists(images, by_column)
+        for by_row, scales, images in _images(batches, shared.value):
+            images *= np.square(scales)
+            pairs = np.sort(by_row.values << 32 | by_row.owners)
+            holders = np.bincount(by_row.values, minlength=len(total))
+            total += _sum_lists(images, Ragged(pairs & 2**32 - 1, offsets_of(holders)))
         return total
 
     product = weights[:, None] * sum_over_tasks(rows, multiply_rows, subspace.shape)
     shared.unpersist()
     return product
+
+
+def _gram_within(rows: DataFrame, weights: np.ndarray, subspace: np.ndarray) -> np.ndarray:
+    """``subspace.T @ _times_gram(...)``, which needs only the rows' images and is far smaller."""
+    shared, shape = _share(rows, weights, subspace), (subspace.shape[1],) * 2
+
+    def square_images(batches: Batches) -> np.ndarray:
+        total = np.zeros(shape)
+        for _, scales, images in _images(batches, shared.value):
+            images *= scales
+            total += images.T @ images
+        return total
+
+    product = sum_over_tasks(rows, square_images, shape)
+    shared.unpersist()
+    return product

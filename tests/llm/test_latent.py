@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+from farehouse.llm import latent
 from farehouse.llm.latent import PASSAGE_WORDS, Passages, right_singular_vectors, term_ids
 from farehouse.llm.words import plain_words
 from tests.llm.corpus import VOCABULARY, table
@@ -25,3 +26,18 @@ def test_the_leading_singular_vectors_are_those_of_the_dense_matrix(spark):
     packed = table(spark, "columns binary, scale double", zip(map(bytes, columns), scales))
     found = right_singular_vectors(packed.repartition(3), weights, rank=5)
     np.testing.assert_allclose(np.abs(np.linalg.svd(dense).Vh[:5] @ found), np.eye(5), atol=0.01)
+
+
+def test_few_tasks_send_products_and_the_last_product_is_small(spark, monkeypatch):
+    passes, add_up = [], latent.sum_over_tasks
+
+    def record(rows, partial, shape):
+        passes.append((rows.rdd.getNumPartitions(), shape))
+        return add_up(rows, partial, shape)
+
+    monkeypatch.setattr(latent, "sum_over_tasks", record)
+    columns = np.arange(20 * PASSAGE_WORDS, dtype=np.int32).reshape(20, -1)
+    packed = table(spark, "columns binary, scale double", zip(map(bytes, columns), [1.0] * 20))
+    right_singular_vectors(packed.repartition(20), np.ones(columns.size), rank=4)
+    cores = spark.sparkContext.defaultParallelism
+    assert passes == [(cores, (columns.size, 20))] * 2 + [(cores, (20, 20))]

@@ -6,6 +6,7 @@ from farehouse.operators.keys import assign_keys_in_place, assign_surrogate_keys
 from farehouse.operators.sieve import (
     FINGERPRINTS,
     Sieve,
+    differing_groups,
     differing_keys,
     split_matches,
     split_repeats,
@@ -33,6 +34,14 @@ def test_rows_differ_by_their_values_their_nulls_and_their_number(spark):
         assert rows(sieve.catch(right, ["id"]), "id") == [(n,) for n in expected]
 
 
+def test_groups_differ_by_their_rows_in_any_order(spark):
+    equal = ["(1, 5, 5)", "(1, 6, NULL)", "(1, 6, NULL)"]
+    left = [*equal, "(2, 5, NULL), (3, 5, 5), (3, 5, 5), (4, 1, 2), (4, 3, 4), (NULL, 1, 1)"]
+    right = ["(2, NULL, 5), (3, 6, 6), (3, 6, 6), (4, 1, 4), (4, 3, 2), (5, 5, 5)", *equal[::-1]]
+    sides = (values(spark, ", ".join(side), "part, a, b") for side in (left, right))
+    assert rows(differing_groups(*sides, ["part"])) == [(None,), (2,), (3,), (4,), (5,)]
+
+
 def test_keys_given_in_place_are_unique_also_where_fingerprints_collide(spark):
     ids = spark.range(1_000_000)
     keyed = assign_keys_in_place(ids, ["id"], "sk", after=500)

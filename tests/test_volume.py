@@ -5,6 +5,7 @@ import pytest
 from farehouse import session
 from farehouse.audits.integrity import verify_lake
 from farehouse.operators import merge
+from farehouse.operators.columns import derive
 from farehouse.plans import fact_queries, gold, load, silver
 from farehouse.plans.bronze import ingest_trips
 from farehouse.plans.lake import Lake
@@ -129,6 +130,24 @@ def test_loading_the_same_trips_again(lake, shuffled, monkeypatch):
     assert max(shuffled) < FEW
 
 
+def test_only_months_that_changed_are_compared_trip_by_trip(lake, monkeypatch):
+    trips, compared, compare = lake.table("silver", "trip").read(), [], merge.differing_keys
+
+    def count_and_compare(left, right, *key, **options):
+        compared.append(left.count() + right.count())
+        return compare(left, right, *key, **options)
+
+    monkeypatch.setattr(merge, "differing_keys", count_and_compare)
+    gold.load_fact(lake, trips)
+    keys = rows(lake.fact.read(), "trip_id", "trip_sk")
+    gold.load_fact(lake, trips)
+    corrected = derive(trips, {"extra_charge": "if(pickup_zone_id = 3, 77, extra_charge)"})
+    gold.load_fact(lake, corrected)
+    assert compared == [0, 6]
+    assert rows(lake.fact.read().where("extra_charge = 77"), "month") == [(2,)]
+    assert rows(lake.fact.read(), "trip_id", "trip_sk") == keys
+
+
 def test_an_older_month_arrives_in_a_filled_silver(strict, folder, shuffled):
     table = Lake.scratch(strict).table("silver", "trip")
     for month in (2, 1):

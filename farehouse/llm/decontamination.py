@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from farehouse.llm.arrays import Ragged
 from farehouse.llm.frames import identified_texts, with_position, without_ids, workspace
 from farehouse.llm.latent import (
-    PACKED_ROW,
+    PACKED_ROWS,
     PASSAGE_WORDS,
     TERMS,
     Passages,
+    packed_rows,
     right_singular_vectors,
     sum_rows,
     term_ids,
@@ -167,13 +168,14 @@ class _Index:
     def candidates(self, words: Ragged, min_cosine: float) -> Iterator[tuple[int, int, int, float]]:
         """Passages that may leak one of the items': their text and start, that one, the cosine."""
         passages = Passages.of(words)
-        text, firsts = words.with_values(self.columns[term_ids(words).values]).spaced(WINDOW, 0)
+        numbered = words.with_values(self.columns.take(term_ids(words).values))
+        text, firsts = numbered.spaced(WINDOW, 0)
         for first in range(0, len(passages.terms), _PASSAGES_AT_ONCE):
             some = slice(first, first + _PASSAGES_AT_ONCE)
             owners, starts = passages.owners[some], passages.starts[some]
-            terms, places = passages.terms[some], firsts[owners] + starts
-            norms = np.linalg.norm(self.idf[terms], axis=1, keepdims=True)
-            cosines = (sum_rows(self.basis, self.columns[terms]) / norms) @ self.probes.T
+            terms, places = passages.terms[some].astype(np.intp), firsts[owners] + starts
+            norms = np.linalg.norm(self.idf.take(terms), axis=1, keepdims=True)
+            cosines = (sum_rows(self.basis, self.columns.take(terms)) / norms) @ self.probes.T
             close = np.flatnonzero((cosines >= min_cosine) | self.screen.marks(text, places))
             row, probe = np.divmod(close, len(self.probes))
             enough = self.screen.common_words(text, places[row], probe) >= self.least_words[probe]
@@ -269,14 +271,14 @@ def _latent_vectors(
         idf_of, column_of = tables.value
         for part in slices(batches):
             passages = Passages.of(plain_words(part["text"]))
-            norms = np.linalg.norm(idf_of[passages.terms], axis=1)
-            data = pa.py_buffer(column_of[passages.terms].tobytes())
-            packed = pa.Array.from_buffers(PACKED_ROW, len(norms), [None, data])
-            yield packed.cast(pa.binary()), part["weight"].to_numpy()[passages.owners] / norms
+            terms = passages.terms.astype(np.intp)
+            norms = np.linalg.norm(idf_of.take(terms), axis=1)
+            scales = part["weight"].to_numpy()[passages.owners] / norms
+            yield packed_rows(column_of.take(terms), scales)
 
     weighted = (side.select("text", F.lit(max(n, 1) ** -0.5).alias("weight")) for side, n in sides)
     with workspace() as keep:
-        rows = keep(map_batches(union_all(weighted), matrix_rows, "columns binary, scale double"))
+        rows = keep(map_batches(union_all(weighted), matrix_rows, PACKED_ROWS))
         tables.unpersist()
         return right_singular_vectors(rows, weights, rank)
 

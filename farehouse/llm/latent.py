@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from farehouse.llm.arrays import Ragged, offsets_of, ranges
-from farehouse.llm.tasks import Batches, sum_over_tasks
-from farehouse.llm.words import slices
+from farehouse.llm.tasks import Batches, Columns, sum_over_tasks
 
 # Words are hashed to terms from 1 to below this number. Term 0 is no word and weighs nothing.
 TERMS = 2**20
@@ -20,12 +20,14 @@ TERMS = 2**20
 PASSAGE_WORDS = 32
 _STRIDE = PASSAGE_WORDS // 2
 
-# A passage's columns as 32-bit numbers.
-PACKED_ROW = pa.binary(4 * PASSAGE_WORDS)
+# Many rows of a sparse matrix as one record, since Spark spends most of its time per record.
+PACKED_ROWS = "columns binary, lengths binary, scales binary"
+_PACKED_TYPES = {"columns": np.int32, "lengths": np.uint8, "scales": np.float32}
 
 _OVERSAMPLING = 16
 _POWER_STEPS = 1
 _PICKS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 10_000
 _FILES_PER_TASK = 8
 
 
@@ -68,6 +70,11 @@ def sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
     return total
 
 
+def packed_rows(columns: np.ndarray, scales: np.ndarray) -> Columns:
+    """One record of ``PACKED_ROWS`` for rows with these columns, where 0 is none, and scales."""
+    return [[part.tobytes()] for part in _packed_parts(columns, scales)]
+
+
 def right_singular_vectors(rows: DataFrame, weights: np.ndarray, rank: int) -> np.ndarray:
     """The leading right singular vectors of a sparse matrix ``A``, as columns (Halko et al., 2011).
 
@@ -75,7 +82,8 @@ def right_singular_vectors(rows: DataFrame, weights: np.ndarray, rank: int) -> n
     the small matrix that remains is decomposed here.
 
     Args:
-        rows: One row of ``A`` each: ``PASSAGE_WORDS`` packed ``columns``, and a ``scale``.
+        rows: The rows of ``A`` as ``packed_rows``, or one in each record: ``PASSAGE_WORDS``
+            ``columns`` as the bytes of 32-bit numbers, and a ``scale``.
         weights: An entry of ``A`` is its row's scale times its column's weight.
     """
     width = min(rank + _OVERSAMPLING, len(weights))
@@ -89,6 +97,36 @@ def right_singular_vectors(rows: DataFrame, weights: np.ndarray, rank: int) -> n
     return (subspace @ directions[:, ::-1][:, :real]).astype(np.float32)
 
 
+def _packed_parts(columns: np.ndarray, scales: np.ndarray) -> list[np.ndarray]:
+    filled = np.flatnonzero(columns != 0)
+    lengths = np.bincount(filled // PASSAGE_WORDS, minlength=len(columns))
+    parts = columns.take(filled), lengths, scales
+    return [part.astype(kind) for part, kind in zip(parts, _PACKED_TYPES.values())]
+
+
+def _read_parts(batch: pa.RecordBatch) -> list[np.ndarray]:
+    def joined(name: str) -> np.ndarray:
+        return np.frombuffer(b"".join(batch[name].to_pylist()), _PACKED_TYPES[name])
+
+    if "scale" in batch.column_names:
+        return _packed_parts(joined("columns").reshape(-1, PASSAGE_WORDS), np.array(batch["scale"]))
+    return list(map(joined, _PACKED_TYPES))
+
+
+def _stretches(batches: Batches) -> Iterator[tuple[Ragged, np.ndarray]]:
+    """The columns and scales of ``_ROWS_AT_ONCE`` rows at a time, however they were packed."""
+    waiting = [np.empty(0, kind) for kind in _PACKED_TYPES.values()]
+    for batch in batches:
+        columns, lengths, scales = map(np.concatenate, zip(waiting, _read_parts(batch)))
+        offsets, whole = offsets_of(lengths), len(lengths) - len(lengths) % _ROWS_AT_ONCE
+        for first, end in pairwise(range(0, whole + 1, _ROWS_AT_ONCE)):
+            own = offsets[first : end + 1]
+            yield Ragged(columns[own[0] : own[-1]], own - own[0]), scales[first:end]
+        waiting = columns[offsets[whole] :], lengths[whole:], scales[whole:]
+    columns, lengths, scales = waiting
+    yield Ragged(columns, offsets_of(lengths)), scales
+
+
 def _sum_lists(table: np.ndarray, picks: Ragged) -> np.ndarray:
     """``sum_rows`` for lists of any length. Those of one length are summed together."""
     total, lengths = np.zeros((len(picks), table.shape[1]), table.dtype), picks.lengths
@@ -113,14 +151,9 @@ def _share(rows: DataFrame, weights: np.ndarray, subspace: np.ndarray) -> Broadc
 
 def _images(batches: Batches, table: np.ndarray) -> Iterator[tuple[Ragged, np.ndarray, np.ndarray]]:
     """For some rows at a time: their columns, their scales, and the sums of ``table`` over them."""
-    for part in slices(batches, "columns", 2**21):
-        packed = part["columns"].cast(PACKED_ROW)
-        size, skip = len(packed) * PASSAGE_WORDS, packed.offset * PACKED_ROW.byte_width
-        entries = np.frombuffer(packed.buffers()[1], np.int32, size, skip)
-        filled = np.flatnonzero(entries != 0)
-        lengths = np.bincount(filled // PASSAGE_WORDS, minlength=len(part))
-        by_row = Ragged(entries[filled].astype(np.int64), offsets_of(lengths))
-        yield by_row, part["scale"].to_numpy().astype("f4")[:, None], _sum_lists(table, by_row)
+    for columns, scales in _stretches(batches):
+        by_row = columns.with_values(columns.values.astype(np.int64))
+        yield by_row, scales[:, None], _sum_lists(table, by_row)
 
 
 def _times_gram(rows: DataFrame, weights: np.ndarray, subspace: np.ndarray) -> np.ndarray:

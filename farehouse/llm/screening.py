@@ -133,7 +133,7 @@ def _inverted(lists: Ragged, words: int) -> Ragged:
 
 def _look_up(index: Ragged, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each place in the text with each entry that the index has for its word."""
-    counts = index.lengths[text]
-    places = np.flatnonzero(counts)
+    counts = index.lengths.take(text)
+    places = np.flatnonzero(counts > 0)
     entries = ranges(index.offsets[text[places]], counts[places])
     return np.repeat(places, counts[places]), index.values[entries]

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from farehouse.llm import latent
+from farehouse.llm import decontamination, latent
 from farehouse.llm.latent import PASSAGE_WORDS, Passages, right_singular_vectors, term_ids
 from farehouse.llm.words import plain_words
 from tests.llm.corpus import VOCABULARY, table
@@ -28,6 +28,37 @@ def test_the_leading_singular_vectors_are_those_of_the_dense_matrix(spark):
     np.testing.assert_allclose(np.abs(np.linalg.svd(dense).Vh[:5] @ found), np.eye(5), atol=0.01)
 
 
+def test_products_hold_every_row_once_however_the_rows_are_packed(monkeypatch):
+    monkeypatch.setattr(latent, "_ROWS_AT_ONCE", 7)
+    chance = np.random.default_rng(0)
+    columns = chance.integers(1, 50, (40, PASSAGE_WORDS))
+    columns *= chance.random(columns.shape) < np.linspace(0, 1, 40)[:, None]
+    scales, vectors = chance.random(40), np.vstack([np.zeros(3), chance.random((49, 3))])
+    names = ["columns", "lengths", "scales"]
+    for cuts in ([], [0, 1, 3, 7, 30, 40], range(40)):
+        records = map(latent.packed_rows, np.split(columns, cuts), np.split(scales, cuts))
+        batches = (pa.record_batch(record, names) for record in records)
+        found = np.vstack([scale * sums for _, scale, sums in latent._images(batches, vectors)])
+        np.testing.assert_allclose(found, scales[:, None] * vectors[columns].sum(axis=1), rtol=1e-6)
+
+
+def test_the_matrix_of_a_corpus_is_stored_in_few_records_and_without_zeros(spark, monkeypatch):
+    stored, decompose = [], decontamination.right_singular_vectors
+
+    def measure(rows, weights, rank):
+        stored.append(rows.selectExpr("count(*)", "sum(length(columns))").first())
+        return decompose(rows, weights, rank)
+
+    monkeypatch.setattr(decontamination, "right_singular_vectors", measure)
+    words = [f"w{n}" for n in range(16_000)]
+    docs = table(spark, "doc_id long, text string", [(1, " ".join(words))])
+    items = table(spark, "item_id long, text string", [(7, " ".join(words[100:130]))])
+    leaks = decontamination.find_leaks(docs, items)
+    assert leaks.select("doc_id", "item_id").collect() == [(1, 7)]
+    ((records, size),) = stored
+    assert records == 2 and size < 1000
+
+
 def test_few_tasks_send_products_and_the_last_product_is_small(spark, monkeypatch):
     passes, add_up = [], latent.sum_over_tasks
 

@@ -1,5 +1,6 @@
 """Loads and merges shuffle the trips that repeat or change, and leave the others in place."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from farehouse import session
@@ -9,9 +10,10 @@ from farehouse.operators.columns import derive
 from farehouse.plans import fact_queries, gold, load, silver
 from farehouse.plans.bronze import ingest_trips
 from farehouse.plans.lake import Lake
+from farehouse.schemas import STRING, TIMESTAMP, columns
 from farehouse.sources import files
 from farehouse.sources.datasets import read_trips
-from farehouse.sources.table import Table, store
+from farehouse.sources.table import Table, TableSpec, store
 from tests import made_up
 from tests.comparing import rows, shuffled_texts
 
@@ -184,6 +186,19 @@ def test_a_stored_hash_takes_little_more_than_its_32_bytes(spark):
     assert sum(files.size(spark, path) for path in stored.inputFiles()) < 40 * 10_000
 
 
+def test_sorted_times_take_little_space_and_a_span_of_them_is_read_back_whole(spark):
+    schema = columns(trip_id=STRING, at=TIMESTAMP)
+    table = Table.scratch(spark, TableSpec(schema, time_column="at"))
+    numbers = spark.range(0, 60_000, 1, 1)
+    instant = "timestamp_seconds(1700000000 + 3 * id + pmod(hash(id), 3)) AS at"
+    trips = numbers.selectExpr("sha2(string(id), 256) AS trip_id", instant)
+    table.append(trips)
+    (path,) = table.read().inputFiles()
+    assert pq.read_metadata(path).row_group(0).column(1).total_compressed_size < 1.2 * 60_000
+    span = "at BETWEEN timestamp_seconds(1700070000) AND timestamp_seconds(1700130000)"
+    assert rows(table.read().where(span)) == rows(trips.where(span))
+
+
 def test_giving_keys_over_three_loads(strict, folder, shuffled):
     keys = fact_queries.assign_surrogate_keys(strict, folder)
     assert rows(keys.groupBy("first_load").count()) == [(1, TRIPS - 3), (2, 3), (3, 1)]

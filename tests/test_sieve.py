@@ -50,3 +50,11 @@ def test_keys_given_in_place_are_unique_also_where_fingerprints_collide(spark):
     assert keyed.exceptAll(assign_surrogate_keys(ids, ["id"], "sk", 500, FINGERPRINTS)).isEmpty()
     with pytest.raises(Exception, match="A key is repeated"):
         assign_keys_in_place(values(spark, "(1), (1), (2)"), ["id"], "sk").collect()
+
+
+def test_known_suspects_give_the_same_keys_also_where_fingerprints_collide(spark):
+    ids = spark.range(1_000_000)
+    suspects, _ = split_repeats(ids, ["id"])
+    keyed = assign_keys_in_place(ids, ["id"], "sk", suspects=suspects)
+    assert keyed.selectExpr("count(*)", f"max(sk) > {FINGERPRINTS}").first() == (1_000_000, True)
+    assert keyed.exceptAll(assign_surrogate_keys(ids, ["id"], "sk", 0, FINGERPRINTS)).isEmpty()

@@ -5,7 +5,7 @@ import pytest
 
 from farehouse import session
 from farehouse.audits.integrity import verify_lake
-from farehouse.operators import merge
+from farehouse.operators import merge, sieve
 from farehouse.operators.columns import derive
 from farehouse.plans import fact_queries, gold, load, silver
 from farehouse.plans.bronze import ingest_trips
@@ -102,6 +102,19 @@ def test_extending_the_fact(lake, shuffled):
     assert max(shuffled) < FEW
 
 
+def test_filling_the_fact_searches_all_trips_for_repeats_once(lake, monkeypatch):
+    searched, list_keys = [], sieve.listed_keys
+
+    def count_and_list(trips, key):
+        searched.append(trips.count())
+        return list_keys(trips, key)
+
+    monkeypatch.setattr(sieve, "listed_keys", count_and_list)
+    gold.extend_fact(lake, lake.table("silver", "trip").read())
+    assert rows(lake.fact.read(), "count(*)", "count(DISTINCT trip_sk)") == [(TRIPS, TRIPS)]
+    assert sum(searched) < TRIPS + FEW
+
+
 def test_finishing_a_batch_that_is_nearly_stored(lake, folder, monkeypatch):
     whole, compared, subtract = lake.table("silver", "trip"), [], silver.subtract_copies
     torn = Table.scratch(lake.spark, whole.spec)

@@ -98,7 +98,7 @@ def test_a_quote_of_thirteen_words_from_anywhere_in_an_item_is_a_leak(spark):
 
 def test_every_passage_takes_part_in_the_latent_space(spark, monkeypatch):
     def counted(matrix, weights, rank):
-        sizes.append(matrix.count())
+        sizes.append(matrix.selectExpr("sum(length(lengths))").first()[0])
         return right_singular_vectors(matrix, weights, rank)
 
     dice, sizes = random.Random(6), []

@@ -16,12 +16,16 @@ Keep = Callable[[DataFrame], DataFrame]
 
 _MAX_BROADCAST_BYTES = 16 * 2**20
 
+# By itself, Parquet looks at a page's size only after 100 rows or more. With large records that
+# makes pages of many megabytes, and its codecs keep buffers of that size outside the JVM's heap.
+_SMALL_PAGES = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "100"}
+
 
 @contextmanager
 def workspace() -> Iterator[Keep]:
     """Gives a function that stores a frame in the shared folder until the block ends."""
     with ExitStack() as stack:
-        yield lambda df: stack.enter_context(materialized(df))
+        yield lambda df: stack.enter_context(materialized(df, **_SMALL_PAGES))
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

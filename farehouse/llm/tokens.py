@@ -9,12 +9,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from tokenizers import Tokenizer
 
 from farehouse.llm.arrays import Ragged, offsets_of, ranges
 
 TOKEN = np.dtype("<u4")
 
+_OFFSET = np.dtype(np.int32)
 _REMEMBERED_BYTES = 48 * 2**20
 _STRINGS_AT_ONCE = 2048
 _PROBE = " It's 42,\tcafe\u0301 \u0301!\n\nA  b "
@@ -39,8 +41,9 @@ class Encoder:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         entries = self._entries(words.dictionary)[words.indices.to_numpy()]
-        lengths = self._ids.lengths[entries]
-        values = self._ids.values[ranges(self._ids.offsets[entries], lengths)]
+        ids = self._ids.view()
+        lengths = ids.offsets[1:][entries] - ids.offsets[entries]
+        values = ids.values[ranges(ids.offsets[entries], lengths)]
         return Ragged(values, offsets_of(lengths)[split.offsets.to_numpy()])
 
     @cached_property
@@ -59,19 +62,19 @@ class Encoder:
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of the distinct words is remembered, once the new ones have been encoded."""
-        if self._words.nbytes + self._ids.values.nbytes > _REMEMBERED_BYTES:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        known = pc.index_in(self._words, words)
+        known = pc.index_in(_as_strings(self._words.view()), words)
         entries = np.full(len(words), -1)
         entries[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid().to_numpy(False))
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        added = self._directly(words.take(new).to_pylist())
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = Ragged(
-            np.append(self._ids.values, added.values),
-            np.append(self._ids.offsets, added.offsets[1:] + self._ids.offsets[-1]),
-        )
+        entries[new] = len(known) + np.arange(len(new))
+        for first in range(0, len(new), _STRINGS_AT_ONCE):
+            some = words.take(new[first : first + _STRINGS_AT_ONCE])
+            strings, sizes = some.to_pylist(), pc.binary_length(some).to_numpy()
+            spelled = np.frombuffer("".join(strings).encode(), np.uint8)
+            self._ids.extend(self._directly(strings))
+            self._words.extend(Ragged(spelled, offsets_of(sizes)))
         return entries
 
     def _directly(self, strings: list[str]) -> Ragged:
@@ -83,4 +86,30 @@ class Encoder:
         return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids))))
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), Ragged.of([], TOKEN)
+        self._words, self._ids = _GrowingLists(np.uint8), _GrowingLists(TOKEN)
+
+
+class _GrowingLists:
+    """Lists laid end to end that grow in place, where NumPy and Arrow would copy them all."""
+
+    def __init__(self, dtype: DTypeLike) -> None:
+        self._dtype, self._values, self._offsets = dtype, bytearray(), bytearray(_OFFSET.itemsize)
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._values) + len(self._offsets)
+
+    def view(self) -> Ragged:
+        """The lists so far. They cannot be extended while a view is alive."""
+        values = np.frombuffer(self._values, self._dtype)
+        return Ragged(values, np.frombuffer(self._offsets, _OFFSET))
+
+    def extend(self, lists: Ragged) -> None:
+        ends = lists.offsets[1:] + len(self.view().values)
+        self._offsets += ends.astype(_OFFSET).tobytes()
+        self._values += lists.values.tobytes()
+
+
+def _as_strings(spelled: Ragged) -> pa.Array:
+    offsets, data = pa.py_buffer(spelled.offsets), pa.py_buffer(spelled.values)
+    return pa.StringArray.from_buffers(len(spelled), offsets, data)

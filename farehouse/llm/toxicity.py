@@ -20,6 +20,7 @@ from farehouse.llm.tasks import (
     count_table,
     map_batches,
     prepare_tasks,
+    releasing_memory,
 )
 from farehouse.llm.text_cnn import WORD_IDS, TextCnn, word_evidence
 from farehouse.llm.words import distinct, plain_words, shingle_sets, slices
@@ -55,12 +56,15 @@ class ToxicityClassifier:
         prepare_tasks(docs.sparkSession)
         network = self.network
 
-        @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
+        def score_texts(texts: pa.Array) -> pa.Array:
             parts = slices([pa.record_batch([texts], ["text"])])
             scores = [network.value.scores(_word_ids(plain_words(p["text"]))) for p in parts]
             return pa.array(np.concatenate([np.empty(0), *scores]))
 
+        @F.arrow_udf("double")
+        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return releasing_memory(map(score_texts, batches))
+
         # Otherwise Spark copies the call into a later filter, and scores every text twice.
         score = toxicity.asNondeterministic()("text")
         scored = docs.drop("threshold").withColumn("score", score)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
+import string
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 
@@ -10,28 +13,48 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from farehouse.llm.arrays import Ragged, offsets_of, ranges
+from farehouse.llm.arrays import Ragged, hash_spans, offsets_of, ranges
 
 TOKEN = np.dtype("<u4")
 
 _OFFSET = np.dtype(np.int32)
 _REMEMBERED_BYTES = 48 * 2**20
 _STRINGS_AT_ONCE = 2048
+_WORDS_PER_LINE = 128
+_SLOTS_TRIED = 8
 _PROBE = " It's 42,\tcafe\u0301 \u0301!\n\nA  b "
 
+# How tokenizers of CLIP's kind prepare a text for their merges.
+_CLIP_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_CLIP_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _CLIP_PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_WORD_END = "</w>"
+_SPECIAL_START = "<"
+_CLOSING_MARKS = string.punctuation.replace(_SPECIAL_START, "")
+# Latin, Greek and Cyrillic lie below this code point. No two of their letters compose under NFC.
+_ALPHABETS_END = 0x530
+
 
 class Encoder:
     """Gives the ids of texts, without special tokens around them; a null text has none.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Words are then
-    encoded once and remembered, which is several times faster.
+    encoded once and remembered, which is several times faster. With a tokenizer of CLIP's kind,
+    most new words take the shorter way of ``_PlainWords`` to the same ids.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._forget()
+        self._is_like_clip = _is_like_clip(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
@@ -40,11 +63,8 @@ class Encoder:
             return self._directly(texts.to_pylist())
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        entries = self._entries(words.dictionary)[words.indices.to_numpy()]
-        ids = self._ids.view()
-        lengths = ids.offsets[1:][entries] - ids.offsets[entries]
-        values = ids.values[ranges(ids.offsets[entries], lengths)]
-        return Ragged(values, offsets_of(lengths)[split.offsets.to_numpy()])
+        ids = _take(self._word_ids(words.dictionary), words.indices.to_numpy())
+        return Ragged(ids.values.astype(TOKEN), ids.offsets[split.offsets.to_numpy()])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -60,33 +80,145 @@ class Encoder:
         whole, by_word = self._directly([_PROBE]), self._directly(_PROBE.split())
         return np.array_equal(whole.values, by_word.values)
 
+    @cached_property
+    def _plain(self) -> _PlainWords | None:
+        return _PlainWords(self._tokenizer) if self._is_like_clip else None
+
+    @cached_property
+    def _memory(self) -> _WordMemory:
+        largest_id = max(self._tokenizer.get_vocab().values(), default=0)
+        return _WordMemory(np.min_scalar_type(largest_id), _REMEMBERED_BYTES)
+
+    def _word_ids(self, words: pa.Array) -> Ragged:
+        """The ids of each of the distinct words."""
+        if self._plain is None:
+            return self._memory.ids(self._entries(words))
+        parts = self._plain.halves(words).dictionary_encode()
+        entries = self._entries(parts.dictionary)[parts.indices.to_numpy()]
+        ids = self._memory.ids(entries.reshape(2, -1).T.ravel())
+        return Ragged(ids.values, ids.offsets[::2])
+
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of the distinct words is remembered, once the new ones have been encoded."""
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        known = pc.index_in(_as_strings(self._words.view()), words)
-        entries = np.full(len(words), -1)
-        entries[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid().to_numpy(False))
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(known) + np.arange(len(new))
-        for first in range(0, len(new), _STRINGS_AT_ONCE):
-            some = words.take(new[first : first + _STRINGS_AT_ONCE])
-            strings, sizes = some.to_pylist(), pc.binary_length(some).to_numpy()
-            spelled = np.frombuffer("".join(strings).encode(), np.uint8)
-            self._ids.extend(self._directly(strings))
-            self._words.extend(Ragged(spelled, offsets_of(sizes)))
+        self._memory.forget_if_full()
+        entries = self._memory.find(words)
+
+        def learn(new: np.ndarray, encode: Callable[[list[str]], Ragged]) -> None:
+            for places in _chunks(new, _STRINGS_AT_ONCE):
+                some = words.take(places)
+                entries[places] = self._memory.add(some, encode(some.to_numpy(False).tolist()))
+
+        if self._plain is not None:
+            new = np.flatnonzero(entries < 0)
+            learn(new[self._plain.are_letters(words.take(new)).to_numpy(False)], self._plain.encode)
+        learn(np.flatnonzero(entries < 0), self._directly)
         return entries
 
     def _directly(self, strings: list[str]) -> Ragged:
-        ids = []
-        for first in range(0, len(strings), _STRINGS_AT_ONCE):
-            some = strings[first : first + _STRINGS_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids))))
+        return _encode(self._tokenizer, strings)
+
+
+class _PlainWords:
+    """Words of letters alone, perhaps with closing punctuation, for a tokenizer of CLIP's kind.
+
+    It merges the letters in lower case and apart from the punctuation, so "Word," and "word" share
+    that work. Lower-case letters pass its normalizers and its pattern unchanged, and those steps
+    take longer than the merges, so such words go straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        letters = list(filter(str.isalpha, map(chr, range(_ALPHABETS_END))))
+        alphabet = "".join(
+            letter
+            for letter, lower in zip(letters, pc.utf8_lower(letters).to_pylist())
+            if tokenizer.normalizer.normalize_str(letter + lower) == 2 * lower
+            and len(tokenizer.pre_tokenizer.pre_tokenize_str("a" + lower)) == 1
+        )
+        self._pattern = f"^[{alphabet}]+$"
+        self._merger = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        steps = [pre_tokenizers.WhitespaceSplit(), as_bytes]
+        self._merger.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        vocabulary = self._merger.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def are_letters(self, words: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(words, self._pattern)
+
+    def halves(self, words: pa.Array) -> pa.Array:
+        """The first halves of all words, then the second; a word's ids are those of its halves.
+
+        A plain word gives its letters in lower case, and its punctuation. Any other gives nothing,
+        and itself.
+        """
+        stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+        stems = pc.if_else(self.are_letters(stems), stems, "")
+        spelled, skipped = _spelled(words), pc.binary_length(stems).to_numpy()
+        rests = _spans(spelled.values, spelled.offsets[:-1] + skipped, spelled.lengths - skipped)
+        return pa.concat_arrays([pc.utf8_lower(stems), _as_strings(rests)])
+
+    def encode(self, words: list[str]) -> Ragged:
+        """The ids of words of lower-case letters. They share strings, as their ends are marked."""
+        lines = [" ".join(some) for some in _chunks(words, _WORDS_PER_LINE)]
+        ids = _encode(self._merger, lines).values
+        return Ragged(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+
+class _WordMemory:
+    """Words with their ids, in about ``capacity`` bytes and without a Python object for each.
+
+    A word's entry lies in one of a few slots from where its hash points, so a search takes no
+    longer when more is remembered. Hits are confirmed by spelling. A word that gets no free slot
+    is not found later, and is just encoded again.
+    """
+
+    def __init__(self, id_type: DTypeLike, capacity: int) -> None:
+        self._id_type, self._capacity = id_type, capacity
+        self._slots = np.empty(capacity // 4 // _OFFSET.itemsize + _SLOTS_TRIED, _OFFSET)
+        self._forget()
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The entry of each word, or -1."""
+        known, homes = _as_strings(self._words.view()), self._homes(_spelled(words))
+        entries, sought = np.full(len(words), -1), np.arange(len(words))
+        for step in range(_SLOTS_TRIED):
+            held = self._slots[homes[sought] + step]
+            sought, held = sought[held >= 0], held[held >= 0]
+            same = pc.equal(known.take(held), words.take(sought)).to_numpy(False)
+            entries[sought[same]] = held[same]
+            sought = sought[~same]
+        return entries
+
+    def add(self, words: pa.Array, ids: Ragged) -> np.ndarray:
+        """Remember the words, and give their entries."""
+        spelled, entries = _spelled(words), len(self._words.view()) + np.arange(len(words))
+        self._words.extend(spelled)
+        self._ids.extend(ids.with_values(ids.values.astype(self._id_type)))
+        slots, waiting = self._homes(spelled), entries
+        for _ in range(_SLOTS_TRIED):
+            free = self._slots[slots] < 0
+            self._slots[slots[free]] = waiting[free]
+            refused = self._slots[slots] != waiting
+            slots, waiting = slots[refused] + 1, waiting[refused]
+        return entries
+
+    def ids(self, entries: np.ndarray) -> Ragged:
+        return _take(self._ids.view(), entries)
+
+    def forget_if_full(self) -> None:
+        if self._slots.nbytes + self._words.nbytes + self._ids.nbytes > self._capacity:
+            self._forget()
 
     def _forget(self) -> None:
-        self._words, self._ids = _GrowingLists(np.uint8), _GrowingLists(TOKEN)
+        self._slots.fill(-1)
+        self._words, self._ids = _GrowingLists(np.uint8), _GrowingLists(self._id_type)
+
+    def _homes(self, spelled: Ragged) -> np.ndarray:
+        # One more byte gives an empty word at the end a place to start from.
+        data = spelled.values.tobytes() + b" "
+        hashes = hash_spans(data, spelled.offsets[:-1], spelled.lengths)
+        return (hashes % (len(self._slots) - _SLOTS_TRIED + 1)).astype(np.int64)
 
 
 class _GrowingLists:
@@ -110,6 +242,48 @@ class _GrowingLists:
         self._values += lists.values.tobytes()
 
 
+def _is_like_clip(definition: dict) -> bool:
+    """Whether all holds that ``_PlainWords`` takes for granted."""
+    model = definition["model"]
+    last_bytes = (byte + _WORD_END for byte in pre_tokenizers.ByteLevel.alphabet())
+    return (
+        (definition.get("normalizer") or {}).get("normalizers") == _CLIP_NORMALIZERS
+        and (definition.get("pre_tokenizer") or {}).get("pretokenizers") == _CLIP_PRE_TOKENIZERS
+        and all(t["content"].startswith(_SPECIAL_START) for t in definition.get("added_tokens", []))
+        and model.get("end_of_word_suffix") == _WORD_END
+        and not model.get("continuing_subword_prefix")
+        and not model.get("ignore_merges")
+        and all(token in model["vocab"] for token in last_bytes)
+    )
+
+
+def _encode(tokenizer: Tokenizer, strings: list[str]) -> Ragged:
+    ids = []
+    for some in _chunks(strings, _STRINGS_AT_ONCE):
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ids += [encoding.ids for encoding in encodings]
+    return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids))))
+
+
+def _chunks(items: list | np.ndarray, size: int) -> Iterator:
+    return (items[first : first + size] for first in range(0, len(items), size))
+
+
+def _take(lists: Ragged, numbers: np.ndarray) -> Ragged:
+    starts = lists.offsets[numbers]
+    return _spans(lists.values, starts, lists.offsets[1:][numbers] - starts)
+
+
+def _spans(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
+    return Ragged(values[ranges(starts, lengths)], offsets_of(lengths))
+
+
+def _spelled(words: pa.Array) -> Ragged:
+    _, offsets, data = words.buffers()
+    bounds = np.frombuffer(offsets, _OFFSET, len(words) + 1, words.offset * _OFFSET.itemsize)
+    return Ragged(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+
 def _as_strings(spelled: Ragged) -> pa.Array:
-    offsets, data = pa.py_buffer(spelled.offsets), pa.py_buffer(spelled.values)
-    return pa.StringArray.from_buffers(len(spelled), offsets, data)
+    offsets = pa.py_buffer(spelled.offsets.astype(_OFFSET, copy=False))
+    return pa.StringArray.from_buffers(len(spelled), offsets, pa.py_buffer(spelled.values))
